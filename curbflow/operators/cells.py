@@ -9,6 +9,18 @@ from pyspark.sql import DataFrame
 from curbflow.functions.grid import CITY, Grid
 from curbflow.operators.cleansing import IS_COMPLETE, POINTS, is_inside
 
+# A route is followed from its west end (_x, _y). In each column of tiles it covers the rows between
+# the heights at which it enters and leaves. Heights are kept as fractions over the route's width,
+# so corners are decided exactly. A column's east edge is not part of it, so a rising route leaves
+# just below its height there.
+_SEGMENT = ("_size", "_x", "_y", "_dx", "_dy")
+_ENTERS = """IF(tile_x * _size <= _x, _y div _size,
+    (_y * _dx + (tile_x * _size - _x) * _dy) div (_size * _dx))"""
+_LEAVES = """IF((tile_x + 1) * _size > _x + _dx, (_y + _dy) div _size,
+    (_y * _dx + ((tile_x + 1) * _size - _x) * _dy - int(_dy > 0)) div (_size * _dx))"""
+_COLUMNS = "sequence(int(_x div _size), int((_x + _dx) div _size))"
+_ROWS = f"sequence(int({_ENTERS}), int({_LEAVES}))"
+
 
 def with_event_cell(rides: DataFrame, grid: Grid = CITY, only_clean: bool = False) -> DataFrame:
     """Add `cell_id`: where a START starts or an END ends.
@@ -43,14 +55,25 @@ def along_route(rows: DataFrame, grid: Grid = CITY, points: Sequence[str] = POIN
 
 
 def along_tiles(rows: DataFrame, size: int | str, points: Sequence[str] = POINTS) -> DataFrame:
-    """Repeat each row for every (`tile_x`, `tile_y`) of `size` that holds a point of its route.
+    """Repeat each row for every (`tile_x`, `tile_y`) of `size` that holds a point of its route."""
+    return (
+        _with_segment(rows, size, points)
+        .selectExpr("*", f"explode({_COLUMNS}) AS tile_x")
+        .selectExpr("*", f"explode({_ROWS}) AS tile_y")
+        .drop(*_SEGMENT)
+    )
 
-    The route is followed from west to east. In each column of tiles it covers the rows between the
-    height at which it enters and that at which it leaves. Heights are kept as fractions over the
-    route's width, so corners are decided exactly.
-    """
+
+def with_route(rows: DataFrame, grid: Grid = CITY) -> DataFrame:
+    """Add `route`, the cells of `along_route` as one array."""
+    cells = f"transform({_ROWS}, tile_y -> tile_y * {grid.columns} + tile_x)"
+    route = f"flatten(transform({_COLUMNS}, tile_x -> {cells})) AS route"
+    return _with_segment(rows, grid.cell_size, POINTS).selectExpr("*", route).drop(*_SEGMENT)
+
+
+def _with_segment(rows: DataFrame, size: int | str, points: Sequence[str]) -> DataFrame:
     x0, y0, x1, y1 = points
-    segments = rows.selectExpr(
+    return rows.selectExpr(
         "*",
         f"bigint({size}) AS _size",
         f"bigint(least({x0}, {x1})) AS _x",
@@ -58,14 +81,3 @@ def along_tiles(rows: DataFrame, size: int | str, points: Sequence[str] = POINTS
         f"bigint(abs({x1} - {x0})) AS _dx",
         f"bigint(IF({x0} <= {x1}, {y1} - {y0}, {y0} - {y1})) AS _dy",
     )
-    enters = """IF(tile_x * _size <= _x, _y div _size,
-        (_y * _dx + (tile_x * _size - _x) * _dy) div (_size * _dx))"""
-    # A column's east edge is not part of it, so a rising route stops just short of that height.
-    leaves = """IF((tile_x + 1) * _size > _x + _dx, (_y + _dy) div _size,
-        (_y * _dx + ((tile_x + 1) * _size - _x) * _dy - int(_dy > 0)) div (_size * _dx))"""
-    columns = "sequence(int(_x div _size), int((_x + _dx) div _size))"
-    return (
-        segments.selectExpr("*", f"explode({columns}) AS tile_x")
-        .selectExpr("*", f"explode(sequence(int({enters}), int({leaves}))) AS tile_y")
-        .drop("_size", "_x", "_y", "_dx", "_dy")
-    )
