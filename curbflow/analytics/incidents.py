@@ -26,8 +26,10 @@ def timeline(rides: DataFrame, log: AccidentLog) -> DataFrame:
     slices = Slices.of(events.select(*EVENT_ORDER).union(log.events.select(*EVENT_ORDER)), EVENT_ORDER)
     shared = ["cell_id", *EVENT_ORDER, SLICE, COPIES]
 
-    ride_changes = ride_activity(events, log.grid, hot, log.in_cells).changes()
-    of_rides = log.crossed_by(slices.assign(ride_changes, EVENT_ORDER)).selectExpr(
+    ride_changes = ride_activity(events, log.grid, hot, log.may_be_blocked).changes()
+    crossings = log.crossed_by(slices.assign(ride_changes, EVENT_ORDER))
+    cells = log.events.select("cell_id").distinct()
+    of_rides = join_smaller(crossings, cells, ["cell_id"], "semi", log.fits_broadcast).selectExpr(
         *shared, "ride_id AS entity_id", "change AS rides", "0 AS accidents"
     )
     of_accidents = slices.assign(log.activity.changes(), EVENT_ORDER).selectExpr(

@@ -1,7 +1,9 @@
 """The city box and its grid.
 
 A position becomes a point (x, y) in whole microdegrees from the south-west corner. Everything after
-that is integer arithmetic, so a point on a cell edge falls on the same side in every job.
+that is exact arithmetic on whole numbers, so a point on a cell edge falls on the same side in every
+job. Sums and products are taken in doubles, which hold these numbers exactly and spare every route
+cell the overflow checks of ANSI mode.
 """
 
 from __future__ import annotations
@@ -12,6 +14,8 @@ from functools import cache
 
 MICRODEGREES = 1e6
 _MAX_INT = 2**31 - 1
+# Up to this many microdegrees, products of two lengths stay exact in a double.
+_MAX_SPAN = 30_000_000
 
 
 def _units(degrees: float) -> int:
@@ -37,7 +41,7 @@ def _in_range(degrees: str, low: float, high: float) -> str:
 
 
 def _offset(degrees: str, low: float, high: float) -> str:
-    units = f"floor({degrees} * {MICRODEGREES!r}D + 0.5D) - ({_units(low)})"
+    units = f"floor({degrees} * {MICRODEGREES!r}D + 0.5D) - ({_units(low)}D)"
     return f"IF({_in_range(degrees, low, high)}, int({units}), NULL)"
 
 
@@ -64,6 +68,8 @@ class Grid:
         for size in (self.cell_size, self.district_size):
             if not isinstance(size, int) or size < 1:
                 raise ValueError("cell and district sizes must be whole positive microdegrees")
+        if max(self.width, self.height, self.cell_size, self.district_size) > _MAX_SPAN:
+            raise ValueError(f"the box and its tiles may span at most {_MAX_SPAN} microdegrees")
         if not 0 < self.cells <= _MAX_INT:
             raise ValueError(f"a grid of {self.cells} cells cannot be numbered with 32 bits")
         if not (self.metres_per_x > 0 and self.metres_per_y > 0):
@@ -116,7 +122,7 @@ class Grid:
 
     def tile(self, x: str, y: str, size: int) -> str:
         """The number of the tile of `size` that holds a point."""
-        return f"int((({y}) div {size}) * {self.tiles_across(size)} + ({x}) div {size})"
+        return f"int((({y}) div {size}) * {self.tiles_across(size)}D + ({x}) div {size})"
 
     def cell(self, x: str, y: str) -> str:
         """The cell that holds a point."""

@@ -36,8 +36,7 @@ class DurationModel:
     @classmethod
     def train(cls, plausible_trips: DataFrame, grid: Grid = CITY) -> DurationModel:
         """Learn from trips, which are read several times. Without any, predictions are null."""
-        featured = with_features(plausible_trips, grid)
-        return cls(fit(featured, "ln(duration_ms)", plausible_trips.count()), grid)
+        return cls(fit(with_features(plausible_trips, grid), "ln(duration_ms)"), grid)
 
     @classmethod
     def load(cls, path: str, grid: Grid = CITY) -> DurationModel:
@@ -67,10 +66,9 @@ def anomaly_scores(trips: DataFrame, grid: Grid = CITY, unusual: float = 4.0) ->
     # The offsets of 100 metres and one minute keep tiny and missing values from dominating.
     distance = f"IF({is_usable_distance('travel_distance')}, travel_distance, 0)"
     logs = {"distance": f"ln({distance} + 0.1D)", "duration": "ln(duration_ms + 60000)"}
-    trips = materialize(trips)
-    scored, ordinary = with_features(trips, grid), plausible(trips).count()
+    scored = with_features(materialize(trips), grid)
     for name, value in logs.items():
-        scored = with_prediction(scored, fit(plausible(scored), value, ordinary), f"usual_{name}")
+        scored = with_prediction(scored, fit(plausible(scored), value), f"usual_{name}")
         scored = scored.selectExpr("*", f"{value} - usual_{name} AS {name}_z")
 
     deviations = [f"{name}_z" for name in logs]
@@ -105,9 +103,8 @@ def accident_effect(counted_trips: DataFrame, grid: Grid = CITY) -> DataFrame:
     trips are set against that. Trips of one hour share their accidents and traffic, so the standard
     error takes hours, not trips, to be independent. The interval covers 95%.
     """
-    trips = materialize(counted_trips)
-    featured = with_features(trips, grid, ["ln(travel_distance)"])
-    model = fit(featured.where("alerts = 0"), "ln(duration_ms)", trips.where("alerts = 0").count())
+    featured = with_features(materialize(counted_trips), grid, ["ln(travel_distance)"])
+    model = fit(featured.where("alerts = 0"), "ln(duration_ms)")
 
     band = """CASE WHEN travel_distance < 2 THEN 'under 2 km'
         WHEN travel_distance <= 5 THEN '2 to 5 km' ELSE 'over 5 km' END"""

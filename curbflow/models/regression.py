@@ -19,6 +19,9 @@ _ZONES_PER_AXIS = 14
 # Setting off and stopping take about as long as driving this far.
 _OVERHEAD_METRES = 300
 
+# Just enough to give overlapping features one solution.
+_PENALTY = 1e-4
+
 
 def with_features(rides: DataFrame, grid: Grid = CITY, extra: Sequence[str] = ()) -> DataFrame:
     """Add a `features` vector to rows with `start_time` and points, `extra` expressions included."""
@@ -52,14 +55,11 @@ def with_features(rides: DataFrame, grid: Grid = CITY, extra: Sequence[str] = ()
     return assembler.transform(encoded).drop(*numbers, *categories, *flags)
 
 
-def fit(featured: DataFrame, target: str, rows: int) -> LinearRegressionModel | None:
-    """Fit the expression `target` on that many `rows`; there is no model without any.
-
-    The penalty weighs about as much as a few rows, so it only steadies rarely seen zones and hours.
-    """
-    if not rows:
+def fit(featured: DataFrame, target: str) -> LinearRegressionModel | None:
+    """Fit the expression `target`; there is no model without rows."""
+    if featured.isEmpty():
         return None
-    ridge = LinearRegression(solver="normal", regParam=1 / rows, standardization=False, maxIter=300)
+    ridge = LinearRegression(solver="normal", regParam=_PENALTY)
     return ridge.fit(featured.selectExpr("features", f"double({target}) AS label"))
 
 

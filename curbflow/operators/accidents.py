@@ -16,6 +16,8 @@ from curbflow.operators.ordering import with_running
 from curbflow.operators.skew import hot_keys, per_key
 from curbflow.session import BROADCAST_ROWS, HOT_KEY_ROWS, limit
 
+_BITMAP_WORDS = 4096
+
 
 class AccidentLog:
     """Clean accident events and what follows from them.
@@ -39,8 +41,19 @@ class AccidentLog:
         return cls(clean_accidents(accidents, grid), grid, max_age)
 
     @cached_property
+    def _census(self) -> tuple[int, list[int]]:
+        """The number of events, and a bitmap of fixed size in which their cells are set."""
+        words = self.events.groupBy(F.expr(f"cell_id div 64 % {_BITMAP_WORDS}")).agg(
+            F.expr("bit_or(shiftleft(1L, cell_id % 64))"), F.count("*")
+        )
+        size, bitmap = 0, [0] * _BITMAP_WORDS
+        for word, bits, events in words.collect():
+            size, bitmap[word] = size + events, bits
+        return size, bitmap
+
+    @property
     def size(self) -> int:
-        return self.events.count()
+        return self._census[0]
 
     @property
     def fits_broadcast(self) -> bool:
@@ -65,18 +78,15 @@ class AccidentLog:
         """One row per period in which an accident is active in its cell."""
         return self.activity.periods(self.max_age)
 
-    def in_cells(self, rows: DataFrame) -> DataFrame:
-        """Keep the rows whose `cell_id` has any accident event."""
-        cells = self.events.select("cell_id")
-        if self.fits_broadcast:
-            return rows.join(F.broadcast(cells), "cell_id", "semi")
-        small_grid = self.grid.cells <= limit(rows.sparkSession, BROADCAST_ROWS)
-        strategy = "broadcast" if small_grid else "merge"
-        return rows.join(cells.distinct().hint(strategy), "cell_id", "semi")
+    @cached_property
+    def may_be_blocked(self) -> str:
+        """A cheap condition that every `cell_id` with an accident event meets, and few others."""
+        words = f"from_json('{self._census[1]}', 'array<bigint>')"
+        return f"getbit({words}[int(cell_id div 64) % {_BITMAP_WORDS}], cell_id % 64) = 1"
 
     def crossed_by(self, routes: DataFrame) -> DataFrame:
-        """Repeat each row for every `cell_id` on its route that has any accident event."""
-        return self.in_cells(along_route(routes, self.grid))
+        """Repeat each row for every `cell_id` on its route that may have an accident event."""
+        return along_route(routes, self.grid).where(self.may_be_blocked)
 
     def levels(self, periods: DataFrame | None = None) -> DataFrame:
         """Each beginning and end of a period, with the number then `active` in its cell.

@@ -24,6 +24,7 @@ from curbflow.session import task_count
 from curbflow.sources.scratch import materialize
 
 _OPENS = f"(kind <= {START})"
+_CLOSING = f"IF({_OPENS}, NULL, struct(event_time, seq))"
 
 
 class Activity:
@@ -81,32 +82,34 @@ class Activity:
         )
 
     def _until_closed(self, events: DataFrame) -> DataFrame:
-        """Once repeats are dropped, openings and closings alternate."""
+        """The openings that do not follow another opening, with the next closing."""
         inner = over(local_keys(events, self._track), EVENT_ORDER)
-        turns = (
-            events.selectExpr("*", f"lag({_OPENS}) {inner} AS _was_open")
-            .where(f"_was_open IS DISTINCT FROM {_OPENS}")
-            .selectExpr("*", f"lead(struct(event_time, seq)) {inner} AS _close")
+        seen = events.selectExpr(
+            "*",
+            f"lag({_OPENS}) {inner} AS _was_open",
+            f"lead({_CLOSING}) IGNORE NULLS {inner} AS _close",
+            f"lead(kind) {inner} IS NULL AS _is_last",
         )
+        begins = f"{_OPENS} AND _was_open IS NOT TRUE"
         if SLICE not in events.columns:
-            return turns.where(_OPENS)
+            return seen.where(begins)
 
-        # Only the first and the last turn of a slice depend on other slices.
+        # Slices meet in three rows each: the first, the last, and one whose period is still running.
+        is_edge = f"_was_open IS NULL OR _is_last OR {begins} AND _close IS NULL"
         outer = over(self._track, EVENT_ORDER)
-        first_close = f"IF({_OPENS}, _close, struct(event_time, seq))"
-        edges = turns.where("_was_open IS NULL OR _close IS NULL").withColumns(
+        later_close = f"lead(coalesce({_CLOSING}, _close)) IGNORE NULLS {outer}"
+        edges = seen.where(is_edge).withColumns(
             {
-                "_was_open": F.expr(f"coalesce(_was_open, lag({_OPENS}) {outer}, false)"),
-                "_close": F.expr(f"coalesce(_close, lead({first_close}) IGNORE NULLS {outer})"),
+                "_was_open": F.expr(f"coalesce(_was_open, lag({_OPENS}) {outer})"),
+                "_close": F.expr(f"coalesce(_close, {later_close})"),
             }
         )
-        settled = turns.where("_was_open IS NOT NULL AND _close IS NOT NULL")
-        return settled.unionByName(edges).where(f"{_OPENS} AND NOT _was_open")
+        return seen.where(f"NOT ({is_edge})").unionByName(edges).where(begins)
 
     def _openings(self, events: DataFrame) -> DataFrame:
         """Every opening, repeats too, with the next closing."""
-        close = ("min", f"IF({_OPENS}, NULL, struct(event_time, seq))")
-        return with_running(events, self._track, EVENT_ORDER, after={"_close": close}).where(_OPENS)
+        later = {"_close": ("min", _CLOSING)}
+        return with_running(events, self._track, EVENT_ORDER, after=later).where(_OPENS)
 
     def _until_lapsed(self, openings: DataFrame, max_age: timedelta) -> DataFrame:
         """Of the openings before one closing, the first counts, then the first after its lapse.
@@ -133,10 +136,7 @@ def accident_activity(events: DataFrame, hot: Sequence[int] | None = None) -> Ac
 
 
 def ride_activity(
-    events: DataFrame,
-    grid: Grid = CITY,
-    hot: Sequence[int] | None = None,
-    in_cells: Callable[[DataFrame], DataFrame] | None = None,
+    events: DataFrame, grid: Grid = CITY, hot: Sequence[int] | None = None, wanted: str = "true"
 ) -> Activity:
     """The activity of clean ride events in the cells of their routes; expand it by `along_route`.
 
@@ -145,34 +145,28 @@ def ride_activity(
     cell by cell, and its rows then have a route that begins and ends in that cell. Either way the
     shuffle moves events rather than the dozens of route cells of each.
 
-    `in_cells` may drop rows by `cell_id` to save work on cells that the caller will not look at.
+    `wanted` is a condition on `cell_id`. Cells that fail it may be left out to save work.
     """
 
     def into_legs(part: DataFrame) -> DataFrame:
         if SLICE in part.columns:
-            spread = part.repartition(task_count(part.sparkSession), "ride_id", SLICE)
-            return _cell_by_cell(spread, grid, in_cells)
-        ride = "OVER (PARTITION BY ride_id)"
-        agree = " AND ".join(f"min({name}) {ride} = max({name}) {ride}" for name in POINTS)
-        marked = part.selectExpr("*", f"{agree} AS _one_route")
+            part, one_route = part.repartition(task_count(part.sparkSession), "ride_id", SLICE), "false"
+        else:
+            ends = (f"shiftleft(bigint({end}_x), 32) + {end}_y" for end in ("start", "end"))
+            ride = "OVER (PARTITION BY ride_id)"
+            one_route = " AND ".join(f"min({end}) {ride} = max({end}) {ride}" for end in ends)
         # A ride with one route is followed from the origin to the origin, which yields one row.
-        legs = along_route(marked, grid, [f"IF(_one_route, 0, {name})" for name in POINTS])
-        return _pinned(legs, grid, unless="_one_route").drop("_one_route")
+        legs = along_route(
+            part.selectExpr("*", f"{one_route} AS _one_route"),
+            grid,
+            [f"IF(_one_route, 0, {name})" for name in POINTS],
+        )
+        x = f"cell_id % {grid.columns} * {grid.cell_size}"
+        y = f"int(cell_id div {grid.columns}) * {grid.cell_size}"
+        return legs.where(f"_one_route OR {wanted}").selectExpr(
+            f"* EXCEPT (_one_route, cell_id, {', '.join(POINTS)})",
+            *(f"IF(_one_route, {name}, {at}) AS {name}" for name, at in zip(POINTS, (x, y, x, y))),
+            "cell_id AS _leg",
+        )
 
     return Activity(events, "ride_id", "_leg", into_legs, hot)
-
-
-def _cell_by_cell(
-    events: DataFrame, grid: Grid, in_cells: Callable[[DataFrame], DataFrame] | None
-) -> DataFrame:
-    legs = along_route(events, grid)
-    return _pinned(in_cells(legs) if in_cells else legs, grid)
-
-
-def _pinned(legs: DataFrame, grid: Grid, unless: str = "false") -> DataFrame:
-    """Shrink each row's route to the corner of its `cell_id`, which becomes its `_leg`."""
-    x = f"cell_id % {grid.columns} * {grid.cell_size}"
-    y = f"int(cell_id div {grid.columns}) * {grid.cell_size}"
-    corners = zip(POINTS, (x, y, x, y))
-    pinned = legs.withColumns({name: F.expr(f"IF({unless}, {name}, {at})") for name, at in corners})
-    return pinned.withColumnRenamed("cell_id", "_leg")

@@ -34,7 +34,7 @@ def alerts(
 def ride_periods(rides: DataFrame, log: AccidentLog) -> DataFrame:
     """The periods of activity of raw rides, as far as they matter to the accidents of `log`."""
     events = clean_rides(rides, log.grid)
-    activity = ride_activity(events, log.grid, hot_keys(rides, "ride_id"), log.in_cells)
+    activity = ride_activity(events, log.grid, hot_keys(rides, "ride_id"), log.may_be_blocked)
     return activity.periods(log.max_age)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from curbflow.functions.grid import CITY, Grid
@@ -69,4 +70,4 @@ def backfill_alerts(
 
 
 def _dated(rows: DataFrame, time: str, name: str) -> DataFrame:
-    return rows.selectExpr("*", f"{utc_date(time)} AS {name}")
+    return rows.withColumn(name, F.expr(utc_date(time)))

@@ -6,20 +6,18 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from curbflow.functions.columns import computed_once
 from curbflow.functions.grid import CITY, Grid
 from curbflow.operators.cleansing import IS_COMPLETE, POINTS, is_inside
 
-# A route is followed from its west end (_x, _y). In each column of tiles it covers the rows between
-# the heights at which it enters and leaves. Heights are kept as fractions over the route's width,
-# so corners are decided exactly. A column's east edge is not part of it, so a rising route leaves
-# just below its height there.
-_SEGMENT = ("_size", "_x", "_y", "_dx", "_dy")
-_ENTERS = """IF(tile_x * _size <= _x, _y div _size,
-    (_y * _dx + (tile_x * _size - _x) * _dy) div (_size * _dx))"""
-_LEAVES = """IF((tile_x + 1) * _size > _x + _dx, (_y + _dy) div _size,
-    (_y * _dx + ((tile_x + 1) * _size - _x) * _dy - int(_dy > 0)) div (_size * _dx))"""
-_COLUMNS = "sequence(int(_x div _size), int((_x + _dx) div _size))"
-_ROWS = f"sequence(int({_ENTERS}), int({_LEAVES}))"
+# A route is a staircase from its west end, in which every step goes one tile east or one tile up or
+# down. `_CUT` says where the segment cuts the diagonal of tiles that a step reaches, and its whole
+# part is the number of steps east so far.
+_STAIRCASE = ("_column", "_row", "_vertical", "_steps", "_lead", "_gain", "_stride")
+_CUT = "((_lead + _step * _gain) / _stride)"
+_EAST = f"double(floor({_CUT}))"
+# A corner belongs to the tile north-east of it, so a route that rises through one skips a step.
+_IS_VISITED = f"_vertical < 0 OR _gain = 0 OR {_CUT} > {_EAST}"
 
 
 def with_event_cell(rides: DataFrame, grid: Grid = CITY, only_clean: bool = False) -> DataFrame:
@@ -50,34 +48,52 @@ def with_center(cells: DataFrame, grid: Grid = CITY, prefix: str = "") -> DataFr
 def along_route(rows: DataFrame, grid: Grid = CITY, points: Sequence[str] = POINTS) -> DataFrame:
     """Repeat each row for every `cell_id` that its straight route touches."""
     tiles = along_tiles(rows, grid.cell_size, points)
-    cell = f"tile_y * {grid.columns} + tile_x AS cell_id"
-    return tiles.selectExpr("*", cell).drop("tile_x", "tile_y")
+    cell = f"int(tile_y * {grid.columns}D + tile_x) AS cell_id"
+    return tiles.selectExpr("* EXCEPT (tile_x, tile_y)", cell)
 
 
 def along_tiles(rows: DataFrame, size: int | str, points: Sequence[str] = POINTS) -> DataFrame:
     """Repeat each row for every (`tile_x`, `tile_y`) of `size` that holds a point of its route."""
     return (
-        _with_segment(rows, size, points)
-        .selectExpr("*", f"explode({_COLUMNS}) AS tile_x")
-        .selectExpr("*", f"explode({_ROWS}) AS tile_y")
-        .drop(*_SEGMENT)
+        _with_staircase(rows, size, points)
+        .selectExpr("*", "explode(sequence(0, _steps)) AS _step")
+        .where(_IS_VISITED)
+        .selectExpr(
+            f"* EXCEPT (_step, {', '.join(_STAIRCASE)})",
+            f"int(_column + {_EAST}) AS tile_x",
+            f"int(_row + _vertical * (_step - {_EAST})) AS tile_y",
+        )
     )
 
 
 def with_route(rows: DataFrame, grid: Grid = CITY) -> DataFrame:
     """Add `route`, the cells of `along_route` as one array."""
-    cells = f"transform({_ROWS}, tile_y -> tile_y * {grid.columns} + tile_x)"
-    route = f"flatten(transform({_COLUMNS}, tile_x -> {cells})) AS route"
-    return _with_segment(rows, grid.cell_size, POINTS).selectExpr("*", route).drop(*_SEGMENT)
+    due_vertical = f"(_row + _vertical * _step) * {grid.columns} + _column"
+    cell = f"int({due_vertical} + {_EAST} * (1 - _vertical * {grid.columns}))"
+    route = f"transform(filter(sequence(0, _steps), _step -> {_IS_VISITED}), _step -> {cell})"
+    stairs = _with_staircase(rows, grid.cell_size, POINTS)
+    return stairs.selectExpr(f"* EXCEPT ({', '.join(_STAIRCASE)})", f"{route} AS route")
 
 
-def _with_segment(rows: DataFrame, size: int | str, points: Sequence[str]) -> DataFrame:
+def _with_staircase(rows: DataFrame, size: int | str, points: Sequence[str]) -> DataFrame:
     x0, y0, x1, y1 = points
-    return rows.selectExpr(
+    ends = rows.selectExpr(
         "*",
-        f"bigint({size}) AS _size",
-        f"bigint(least({x0}, {x1})) AS _x",
-        f"bigint(IF({x0} <= {x1}, {y0}, {y1})) AS _y",
-        f"bigint(abs({x1} - {x0})) AS _dx",
-        f"bigint(IF({x0} <= {x1}, {y1} - {y0}, {y0} - {y1})) AS _dy",
+        f"least({x0}, {x1}) AS _x0",
+        f"IF({x0} <= {x1}, {y0}, {y1}) AS _y0",
+        f"greatest({x0}, {x1}) AS _x1",
+        f"IF({x0} <= {x1}, {y1}, {y0}) AS _y1",
     )
+    dx, dy = "(double(_x1) - _x0)", "abs(double(_y1) - _y0)"
+    column, row = f"double(_x0 div {size})", f"double(_y0 div {size})"
+    to_next_row = f"IF(_y1 > _y0, double({size}) - _y0 % {size}, _y0 % {size})"
+    return computed_once(
+        ends,
+        _column=column,
+        _row=row,
+        _vertical="IF(_y1 > _y0, 1D, -1D)",
+        _steps=f"int(_x1 div {size} - {column} + abs(_y1 div {size} - {row}))",
+        _lead=f"{to_next_row} * {dx} + _x0 % {size} * {dy}",
+        _gain=f"{size} * {dx}",
+        _stride=f"{size} * greatest({dx} + {dy}, 1)",
+    ).drop("_x0", "_y0", "_x1", "_y1")

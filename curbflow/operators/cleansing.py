@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from curbflow.functions.grid import CITY, Grid
 from curbflow.functions.measures import is_finite
@@ -30,13 +31,11 @@ def geofence(rides: DataFrame, grid: Grid = CITY) -> DataFrame:
 
 def with_verdict(rides: DataFrame, grid: Grid = CITY) -> DataFrame:
     """Add `verdict`: 'kept' where `geofence` keeps the event, else the first reason it does not."""
-    return rides.selectExpr(
-        "*",
-        f"""CASE WHEN NOT {HAS_POSITION} THEN 'no_position'
-            WHEN NOT {grid.contains("start_lon", "start_lat")} THEN 'start_outside'
-            WHEN NOT {grid.contains("end_lon", "end_lat")} THEN 'end_outside'
-            ELSE 'kept' END AS verdict""",
-    )
+    verdict = f"""CASE WHEN NOT {HAS_POSITION} THEN 'no_position'
+        WHEN NOT {grid.contains("start_lon", "start_lat")} THEN 'start_outside'
+        WHEN NOT {grid.contains("end_lon", "end_lat")} THEN 'end_outside'
+        ELSE 'kept' END"""
+    return rides.withColumn("verdict", F.expr(verdict))
 
 
 def complete_events(rides: DataFrame) -> DataFrame:

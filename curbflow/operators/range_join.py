@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 
 from curbflow.operators.skew import join_smaller
 
-# Time is bucketed at widths of 2**bits microseconds: 36 minutes, 9.5 hours, 6 days and 102 days.
-_LEVEL_BITS = (31, 35, 39, 43)
+# Time is bucketed at widths of 2**bits microseconds: 72 minutes, 38 hours and 51 days.
+_LEVEL_BITS = (32, 37, 42)
 _ALL_TIME = len(_LEVEL_BITS)
 
 
@@ -35,7 +35,7 @@ def join_within(
     probes = [_bucket("_at", level) for level in range(_ALL_TIME)] + [f"{_ALL_TIME}L"]
     homes = " ".join(
         f"WHEN _last - _first < {2**bits}L THEN "
-        f"sequence({_bucket('_first', level)}, {_bucket('_last', level)}, {_ALL_TIME + 1}L)"
+        f"sequence({_bucket('_first', level)}, {_bucket('_last', level)}, 4L)"
         for level, bits in enumerate(_LEVEL_BITS)
     )
     instants = instants.selectExpr("*", f"{at} AS _at").selectExpr(
@@ -54,4 +54,5 @@ def join_within(
 
 
 def _bucket(time: str, level: int) -> str:
-    return f"shiftright({time}, {_LEVEL_BITS[level]}) * {_ALL_TIME + 1} + {level}"
+    """The bucket's number, with the level in the two lowest bits."""
+    return f"(shiftleft(shiftright({time}, {_LEVEL_BITS[level]}), 2) | {level})"

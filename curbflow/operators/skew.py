@@ -65,10 +65,10 @@ class Slices:
         """An expression for the slice of each row, a binary search over the cuts."""
         if not self.cuts:
             return "0"
-        cuts = f"from_json('{json.dumps(self.cuts)}', 'array<array<bigint>>')"
+        cuts = f"from_json('{json.dumps([[], *self.cuts])}', 'array<array<bigint>>')"
         position = f"array({', '.join(_as_integers(rows, order))})"
         steps = ", ".join(str(2**bit) for bit in reversed(range(len(self.cuts).bit_length())))
-        advance = f"IF(get({cuts}, _passed + _step - 1) <= {position}, _passed + _step, _passed)"
+        advance = f"IF(get({cuts}, _passed | _step) <= {position}, _passed | _step, _passed)"
         return f"aggregate(array({steps}), 0, (_passed, _step) -> {advance})"
 
     def assign(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:

@@ -43,6 +43,12 @@ def _citywide_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     return ride_activity(clean_rides(rides), hot=hot_keys(rides, "ride_id")).periods()
 
 
+def _in_brief(raised: DataFrame) -> DataFrame:
+    return raised.selectExpr(
+        "cell_id", "ride_id", "event_time AS start_time", "seq AS start_seq", "alert_time", "cause"
+    )
+
+
 def accident_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every accident event with its cell, null outside the city."""
     return with_accident_cell(read_table(spark, data_dir, "accidents"))
@@ -108,21 +114,22 @@ def accident_delays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_accident_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the alert job emits when it reads the delivered ride and accident text files."""
+    """The alerts that the job raises when it reads the delivered ride and accident text files.
+
+    Files may resend a START with other values, so an alert here only names its START.
+    """
     rides = parse_lines(use_all_cores(read_table(spark, data_dir, "ride_lines")), RIDE)
     accidents = parse_lines(read_table(spark, data_dir, "accident_lines"), ACCIDENT)
     replay, sink = Replay(rides), Table.scratch(spark, "alerts")
     feeds = replay.text_feed(rides, RIDE), replay.text_feed(accidents, ACCIDENT)
     replay.run(jobs.alert_job(*(feed.stream() for feed in feeds), sink, replay.path("job")))
-    return sink.read()
+    return _in_brief(sink.read())
 
 
 def stream_alerts_with_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streamed alerts when rides and accidents lapse two hours after they began."""
     expiring = partial(jobs.alert_job, max_age=DEFAULT_MAX_AGE)
-    return replay_into_table(expiring, *_tables(spark, data_dir)).selectExpr(
-        "cell_id", "ride_id", "event_time AS start_time", "seq AS start_seq", "alert_time", "cause"
-    )
+    return _in_brief(replay_into_table(expiring, *_tables(spark, data_dir)))
 
 
 def stream_all_clear(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -76,7 +76,9 @@ ACCIDENT_DELAYS = ALERT_UNION
 
 ACCIDENT_DELAYS_BACKFILL = ALERT_UNION
 
-STREAM_ACCIDENT_ALERTS = f"{FILE_DEFINITIONS} SELECT * FROM alerts"
+STREAM_ACCIDENT_ALERTS = f"""{FILE_DEFINITIONS}
+SELECT cell_id, ride_id, event_time AS start_time, seq AS start_seq, alert_time, cause
+FROM alerts"""
 
 STREAM_ALERTS_WITH_EXPIRY = f"""{DEFINITIONS},
 {_lapsing("young_rides", "crossings", "ride_id", "is_start")},

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from curbflow.analytics import traffic
+from curbflow.analytics.load import peak_loads
 from curbflow.operators.backfills import backfill_trips
 from curbflow.operators.cleansing import EVENT_ORDER, clean_rides
 from curbflow.operators.lateness import with_lateness
@@ -148,7 +149,7 @@ def rides_in_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cell_peak_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The greatest number of trips routed through each cell at once."""
-    return traffic.peak_loads(all_trips(spark, data_dir))
+    return peak_loads(all_trips(spark, data_dir))
 
 
 def shareable_rides(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,8 @@ from pyspark.sql.types import StructType
 
 from curbflow.schemas import require_schema
 from curbflow.sources.folders import Folder
-from curbflow.sources.lines import parse_lines, read_text, well_formed
+from curbflow.sources.lines import malformed, number_lines, parse_lines, read_text, well_formed
+from curbflow.sources.tables import Table
 
 FORMATS = ("parquet", "text")
 
@@ -32,10 +33,17 @@ class Feed:
         if not Folder(self.spark, self.path).exists():
             raise FileNotFoundError(f"there is no input at {self.path}")
 
-    def read(self) -> DataFrame:
-        """All events delivered so far. Parquet files may hold further columns, which stay."""
+    def read(self, quarantine: Table | None = None) -> DataFrame:
+        """All events delivered so far.
+
+        Further columns of Parquet files stay. Malformed lines of text files replace the content of
+        `quarantine`, with their file and line number.
+        """
         if self.format == "text":
-            return self._events(read_text(self.spark, self.path))
+            text = read_text(self.spark, self.path)
+            if quarantine is not None:
+                quarantine.replace(malformed(parse_lines(number_lines(text), self.schema), self.schema))
+            return self._events(text)
         rows = self.spark.read.parquet(self.path, recursiveFileLookup=True)
         return require_schema(rows, self.schema, self.path)
 

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from curbflow.functions.columns import computed_once
+
 # How a value of each column type is written.
 SPELLINGS = {
     "bigint": r"[+-]?[0-9]++",
@@ -48,18 +50,13 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
         ELSE 'malformed' END"""
 
     fields = rf"IF(line_text RLIKE r'\A{grammar}\z', split(line_text, ','), NULL)"
-    split = computed_once(lines, "_fields", fields)
-    typed = computed_once(split, "_event", f"struct({', '.join(values)})")
+    split = computed_once(lines, _fields=fields)
+    typed = computed_once(split, _event=f"struct({', '.join(values)})")
     return typed.withColumn("status", F.expr(status)).selectExpr(
         *lines.columns, "status", *values_if_ok("_event", schema)
     )
 
 
-def computed_once(rows: DataFrame, name: str, expression: str) -> DataFrame:
-    """Add a costly column as a generator's output, so that no pushed filter repeats its work."""
-    return rows.selectExpr("*", f"explode(array({expression})) AS {name}")
-
-
 def values_if_ok(struct: str, schema: StructType) -> list[str]:
     """The fields of a parsed struct as columns, null where the row's status is not ok."""
     return [f"IF(status = 'ok', {struct}.{name}, NULL) AS {name}" for name in schema.names]

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
+from curbflow.functions.columns import computed_once
 from curbflow.schemas import RIDE
-from curbflow.sources.lines import SPELLINGS, computed_once, values_if_ok
+from curbflow.sources.lines import SPELLINGS, values_if_ok
 
 ARRIVAL_ORDER = ("msg_time", "msg_partition", "msg_offset")
 
@@ -31,13 +32,13 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     columns are null unless it is ok.
     """
     members = {field.name: field.dataType.simpleString() for field in RIDE}
-    parsed = computed_once(messages, "_json", _read_object(members | {"event_time": "string"}))
+    parsed = computed_once(messages, _json=_read_object(members | {"event_time": "string"}))
     parsed = parsed.withColumn("_member", F.expr("get(_json.items, 0)"))
 
     time = rf"""IF(_member.event_time RLIKE r'\A{SPELLINGS["timestamp"]}\z',
                    try_cast(_member.event_time AS timestamp), NULL)"""
     values = [f"{time if name == 'event_time' else f'_member.{name}'} AS {name}" for name in members]
-    typed = computed_once(parsed, "_event", f"struct({', '.join(values)})")
+    typed = computed_once(parsed, _event=f"struct({', '.join(values)})")
 
     status = f"""CASE
         WHEN coalesce(length(msg_value), 0) = 0 THEN 'empty'
@@ -45,7 +46,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
             AND (_event.event_time IS NOT NULL OR _member.event_time IS NULL)
             AND is_valid_utf8(string(msg_value)) AND {_has_standard_numbers()} THEN 'ok'
         ELSE 'malformed' END"""
-    return computed_once(typed, "status", status).selectExpr(
+    return computed_once(typed, status=status).selectExpr(
         *messages.columns, "status", *values_if_ok("_event", RIDE)
     )
 
@@ -62,13 +63,15 @@ def _read_object(members: dict[str, str]) -> str:
 def _has_standard_numbers() -> str:
     """Reject the extra spellings of non-finite numbers that Spark's JSON reader allows.
 
-    Only the rare values that could hold one are parsed a second time.
+    Only the rare values that may hold one are parsed a second time.
     """
     fields = ", ".join(f"{name} string" for name in _NUMBERS)
     as_text = f"""from_json(string(msg_value), '{fields}, `not a member` string',
         map('columnNameOfCorruptRecord', 'not a member', 'allowNonNumericNumbers', 'false'))"""
     texts = ", ".join(f"it.{name}" for name in _NUMBERS)
-    return rf"""IF(string(msg_value) RLIKE r'NaN|INF|Inf|\\u00',
+    largest = f"greatest({', '.join(f'abs(_event.{name})' for name in _NUMBERS)})"
+    mentions = " OR ".join(f"contains(string(msg_value), '{it}')" for it in ("NaN", "INF", "Inf"))
+    return rf"""IF({largest} >= double('Infinity') OR {mentions},
         forall(array({as_text}), it -> it.`not a member` IS NULL
             AND NOT concat_ws(' ', {texts}) RLIKE r'INF|\+Inf'),
         true)"""

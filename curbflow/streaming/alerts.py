@@ -75,7 +75,7 @@ def alert_job(
     """
 
     def emit(scene: _Scene) -> None:
-        sink.append(scene.alerts(), scene.stretch.tag)
+        scene.stretch.write(sink.append, scene.alerts())
 
     return _watch(rides, accidents, checkpoint, grid, lateness, emit, max_age, whole_rides=True)
 
@@ -91,7 +91,7 @@ def all_clear_job(
     """Tell ongoing rides when the last accident in a cell on their route has been cleared."""
 
     def emit(scene: _Scene) -> None:
-        sink.append(all_clear_notices(scene.ride_periods, scene.log), scene.stretch.tag)
+        scene.stretch.write(sink.append, all_clear_notices(scene.ride_periods, scene.log))
 
     return _watch(rides, accidents, checkpoint, grid, lateness, emit)
 
@@ -114,7 +114,7 @@ def digest_job(
         notices = stretch.cache(merge_notices(parts, gap))
         is_final = f"unix_micros(last_time) <= {stretch.horizon - micros(gap)}L"
         finished = notices.where(is_final).selectExpr("* EXCEPT (cells)", "bigint(size(cells)) AS cells")
-        sink.append(finished, stretch.tag)
+        stretch.write(sink.append, finished)
         stretch.carry("notices", notices.where(f"NOT {is_final}"))
 
     return _watch(rides, accidents, checkpoint, grid, lateness, emit)
@@ -132,11 +132,10 @@ def occupancy_job(
     board = Table(rides.sparkSession, output, ["cell_id"])
 
     def update(scene: _Scene) -> None:
-        tag = scene.stretch.tag
         cells = occupancy(scene.open_rides, scene.open_accidents, grid)
-        if (shown := board.read_before(tag)) is not None:
+        if (shown := board.read_before(scene.stretch.tag)) is not None:
             cells = as_upserts(differences(shown, cells, board.keys, "full"), board.keys)
-        board.upsert(cells, tag)
+        scene.stretch.write(board.upsert, cells)
 
     return _watch(rides, accidents, checkpoint, grid, lateness, update)
 

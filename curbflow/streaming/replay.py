@@ -19,6 +19,9 @@ from curbflow.streaming.job import Job
 BY_EVENT_TIME = "unix_micros(event_time)"
 BY_MESSAGE_TIME = "unix_micros(msg_time)"
 
+# Every state partition costs files in every micro-batch, however few rows it has.
+_ROWS_WORTH_A_CORE = 25_000
+
 
 class Replay:
     """Hands tables to jobs as a series of file deliveries, resuming the jobs after each.
@@ -33,12 +36,14 @@ class Replay:
         self._folder = Folder(spark, scratch_path(spark, "replay"))
         self._staged: dict[str, list[str]] = {}
 
-        tasks = math.ceil(rows.count() / limit(spark, TASK_ROWS))
+        size = rows.count()
+        tasks = math.ceil(size / limit(spark, TASK_ROWS))
         deliveries = max(deliveries, math.ceil(tasks / task_count(spark)))
         shares = [number / deliveries for number in range(1, deliveries)]
         cuts = rows.selectExpr(f"{position} AS at").approxQuantile("at", shares, 0.1 / deliveries)
         self._deliveries = Slices([[int(cut)] for cut in sorted(set(cuts))])
-        self._partitions = max(spark.sparkContext.defaultParallelism, math.ceil(tasks / deliveries))
+        cores = min(spark.sparkContext.defaultParallelism, 2 + size // _ROWS_WORTH_A_CORE)
+        self._partitions = max(cores, math.ceil(tasks / deliveries))
 
     def path(self, name: str) -> str:
         """A place for a job's checkpoint or output."""

@@ -10,9 +10,11 @@ still under way, that the stretch before it carried over.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
 from datetime import timedelta
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +35,7 @@ class Stretch:
         self._job = job
         self._tables = tables
         self._cached: list[DataFrame] = []
+        self._writes: list[Callable[[], None]] = []
         self._batch = self.cache(batch)
         self._hot_rows = limit(job.spark, HOT_KEY_ROWS)
         self.horizon, self._size, self._most_copies = self._batch.selectExpr(
@@ -61,9 +64,19 @@ class Stretch:
 
     def carry(self, name: str, rows: DataFrame) -> None:
         """Keep exactly `rows` for the next stretch. A retry still sees what this one resumed."""
-        table = self._table(name)
-        table.replace(rows, self.tag)
-        table.forget_superseded()
+        self.write(self._table(name).replace, rows)
+
+    def write(self, writer: Callable[[DataFrame, str], None], rows: DataFrame) -> None:
+        """Have `writer` take `rows` and the stretch's tag when the stretch is committed."""
+        self._writes.append(inheritable_thread_target(self._job.spark)(lambda: writer(rows, self.tag)))
+
+    def commit(self) -> None:
+        """Run all writes side by side. Their tags make any order, and any retry, safe."""
+        with ThreadPoolExecutor() as pool:
+            for outcome in [pool.submit(write) for write in self._writes]:
+                outcome.result()
+        for table in self._tables.values():
+            table.forget_superseded()
 
     def cache(self, rows: DataFrame) -> DataFrame:
         """Keep `rows` at hand until the stretch is done."""
@@ -101,5 +114,6 @@ def _each_stretch(job: Job, stream: DataFrame, process: Callable[[Stretch], None
         with closing(Stretch(job, batch, tag, tables)) as stretch:
             if stretch.horizon is not None:
                 process(stretch)
+                stretch.commit()
 
     return job.each_batch("events", stream, run)

@@ -38,7 +38,7 @@ def speed_job(
 
     def emit(stretch: Stretch) -> None:
         trips = _pair(stretch, (*EVENT_ORDER, *_POSITION))
-        sink.append(trips.select("ride_id", "start_time", "end_time", "avg_speed"), stretch.tag)
+        stretch.write(sink.append, trips.select("ride_id", "start_time", "end_time", "avg_speed"))
 
     job = Job(messages.sparkSession, checkpoint)
     events = complete_events(consume_rides(job, messages, quarantine))
@@ -57,7 +57,7 @@ def arrival_speed_job(
     def emit(stretch: Stretch) -> None:
         speed = f"{unguarded_speed('travel_distance', 'duration_ms')} AS avg_speed"
         trips = _pair(stretch, ARRIVAL_ORDER, *_POSITION)
-        sink.append(trips.selectExpr(*_POSITION, "ride_id", "start_time", "end_time", speed), stretch.tag)
+        stretch.write(sink.append, trips.selectExpr(*_POSITION, "ride_id", "start_time", "end_time", speed))
 
     job = Job(messages.sparkSession, checkpoint)
     events = complete_events(consume_rides(job, messages, quarantine))
@@ -74,7 +74,7 @@ def trip_job(
     """Emit every trip inside the city with the columns of the trip table."""
     events = _clean(rides, grid).select(*_PAIRING_COLUMNS)
     job = Job(rides.sparkSession, checkpoint)
-    return in_event_order(job, events, lateness, lambda it: sink.append(_pair(it), it.tag))
+    return in_event_order(job, events, lateness, lambda it: it.write(sink.append, _pair(it)))
 
 
 def timeout_job(
@@ -95,7 +95,7 @@ def timeout_job(
         closed = outcomes.where(is_final).selectExpr(
             "seq AS start_seq", "ride_id", "event_time AS start_time", "outcome", "closed_time"
         )
-        sink.append(closed, stretch.tag)
+        stretch.write(sink.append, closed)
         stretch.carry("starts", outcomes.where(f"NOT {is_final}").select(stretch.events.columns))
 
     events = _clean(rides, grid).select("ride_id", *EVENT_ORDER)
@@ -131,7 +131,7 @@ def speed_window_job(
             "trips",
             "speeds / trips AS mean_speed",
         )
-        sink.append(closed, stretch.tag)
+        stretch.write(sink.append, closed)
         stretch.carry("windows", totals.where(f"NOT {is_final}"))
 
     events = _clean(rides, grid).select(*_PAIRING_COLUMNS, *POINTS)

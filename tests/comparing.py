@@ -18,6 +18,11 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
+def sql_tuples(data_dir: str, sql: str) -> list[tuple]:
+    """The same as plain tuples."""
+    return list(zip(*(column.to_pylist() for column in run_sql(data_dir, sql).columns)))
+
+
 def as_table(rows: DataFrame | pa.Table) -> pa.Table:
     """An Arrow table whose timestamps are plain UTC."""
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
