@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbflow.functions.grid import CITY, Grid
-from curbflow.operators.cells import along_route
 from curbflow.operators.cleansing import POINTS
 from curbflow.operators.ordering import over
+from curbflow.operators.route_arrays import expand_routes
 from curbflow.operators.skew import SLICE, Slices
 from curbflow.sources.scratch import materialize
 
@@ -39,13 +39,9 @@ def peak_loads(trips: DataFrame, grid: Grid = CITY) -> DataFrame:
     order = ["time", "change", "start_seq"]
     slices = Slices.of(moves, order)
     in_turn = slices.distribute(slices.assign(moves, order)).sortWithinPartitions(order)
-    stretches = (
-        along_route(in_turn, grid)
-        .select("cell_id", "change", "time", SLICE)
-        .mapInArrow(
-            partial(_count_through, grid.cells),
-            "cell_id int, slice int, trips bigint, net bigint, rise bigint, time bigint",
-        )
+    stretches = in_turn.mapInArrow(
+        partial(_count_through, grid.cell_size, grid.columns, grid.cells),
+        "cell_id int, slice int, trips bigint, net bigint, rise bigint, time bigint",
     )
     return (
         stretches.selectExpr("*", f"sum(net) {over(['cell_id'], ['slice'])} - net + rise AS peak")
@@ -58,24 +54,28 @@ def peak_loads(trips: DataFrame, grid: Grid = CITY) -> DataFrame:
     )
 
 
-def _count_through(cells: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_through(
+    cell_size: int, columns: int, cells: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Per cell of one slice: its starts, its net change, its highest rise and when that came."""
     trips, net, rise, rise_time = np.zeros((4, cells), np.int64)
     number = 0
     for batch in batches:
-        number, size = batch[SLICE][0].as_py(), len(batch)
-        by_cell = np.argsort(batch["cell_id"].to_numpy(), kind="stable")
-        cell, change, time = (batch[name].to_numpy()[by_cell] for name in ("cell_id", "change", "time"))
+        number = batch[SLICE][0].as_py()
+        points = np.array([batch[name] for name in POINTS], np.int64)
+        row, cell = expand_routes(points, cell_size, columns)
+        cell, row = np.divmod(np.sort(cell * np.int64(len(batch)) + row), len(batch))
+        change = batch["change"].to_numpy()[row]
         firsts = np.flatnonzero(np.diff(cell, prepend=-1))
         seen = cell[firsts]
 
         running = np.cumsum(change)
         offsets = net[seen] - running[firsts] + change[firsts]
-        level = running + np.repeat(offsets, np.diff(firsts, append=size))
-        highest, from_end = np.divmod(np.maximum.reduceat(level * size + np.arange(size)[::-1], firsts), size)
-        is_record = highest > rise[seen]
-        rise[seen[is_record]] = highest[is_record]
-        rise_time[seen[is_record]] = time[::-1][from_end[is_record]]
+        level = running + np.repeat(offsets, np.diff(firsts, append=len(cell)))
+        depth, at = np.divmod(np.minimum.reduceat(row - level * len(batch), firsts), len(batch))
+        is_record = -depth > rise[seen]
+        rise[seen[is_record]] = -depth[is_record]
+        rise_time[seen[is_record]] = batch["time"].to_numpy()[at[is_record]]
         net[seen] += np.add.reduceat(change, firsts)
         trips[seen] += np.add.reduceat(np.maximum(change, 0), firsts)
 

@@ -20,7 +20,6 @@ from curbflow.operators.cells import along_route
 from curbflow.operators.cleansing import EVENT_ORDER, POINTS, START
 from curbflow.operators.ordering import local_keys, over, with_neighbours, with_running
 from curbflow.operators.skew import COPIES, SLICE, per_key
-from curbflow.session import task_count
 from curbflow.sources.scratch import materialize
 
 _OPENS = f"(kind <= {START})"
@@ -150,7 +149,7 @@ def ride_activity(
 
     def into_legs(part: DataFrame) -> DataFrame:
         if SLICE in part.columns:
-            part, one_route = part.repartition(task_count(part.sparkSession), "ride_id", SLICE), "false"
+            one_route = "false"
         else:
             ends = (f"shiftleft(bigint({end}_x), 32) + {end}_y" for end in ("start", "end"))
             ride = "OVER (PARTITION BY ride_id)"

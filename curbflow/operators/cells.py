@@ -66,15 +66,6 @@ def along_tiles(rows: DataFrame, size: int | str, points: Sequence[str] = POINTS
     )
 
 
-def with_route(rows: DataFrame, grid: Grid = CITY) -> DataFrame:
-    """Add `route`, the cells of `along_route` as one array."""
-    due_vertical = f"(_row + _vertical * _step) * {grid.columns} + _column"
-    cell = f"int({due_vertical} + {_EAST} * (1 - _vertical * {grid.columns}))"
-    route = f"transform(filter(sequence(0, _steps), _step -> {_IS_VISITED}), _step -> {cell})"
-    stairs = _with_staircase(rows, grid.cell_size, POINTS)
-    return stairs.selectExpr(f"* EXCEPT ({', '.join(_STAIRCASE)})", f"{route} AS route")
-
-
 def _with_staircase(rows: DataFrame, size: int | str, points: Sequence[str]) -> DataFrame:
     x0, y0, x1, y1 = points
     ends = rows.selectExpr(

@@ -25,8 +25,11 @@ def over(keys: Sequence[str], order: Sequence[str], frame: str = "") -> str:
 
 
 def local_keys(rows: DataFrame, keys: Sequence[str]) -> list[str]:
-    """The keys of the groups that are sorted as one: `keys`, and the slice if there is one."""
-    return [*keys, SLICE] if SLICE in rows.columns else list(keys)
+    """The keys of the groups that are sorted as one: `keys`, and the slice if there is one.
+
+    Spark sorts fastest when the first column tells rows apart, which a hot key does not.
+    """
+    return [*reversed(keys), SLICE] if SLICE in rows.columns else list(keys)
 
 
 def with_neighbours(
@@ -90,4 +93,4 @@ def with_running(
         *(F.expr(f"{fold}({name}) AS {name}") for name, fold, _, _ in folds)
     )
     seeded = values.unionByName(running(totals, keys, [SLICE]), allowMissingColumns=True)
-    return running(seeded, [*keys, SLICE], order).where(f"{order[0]} IS NOT NULL")
+    return running(seeded, local_keys(rows, keys), order).where(f"{order[0]} IS NOT NULL")

@@ -109,8 +109,9 @@ def per_key(
         return result
 
     heavy = rows.where(is_hot)
-    merged = count_copies(heavy) if merge_copies else heavy.distinct()
-    return result.unionByName(transform(Slices.of(heavy, order).assign(merged, order)).drop(SLICE))
+    slices = Slices.of(heavy, order)
+    sliced = slices.assign(count_copies(heavy) if merge_copies else heavy.distinct(), order)
+    return result.unionByName(transform(slices.distribute(sliced)).drop(SLICE))
 
 
 def count_copies(rows: DataFrame) -> DataFrame:

@@ -72,6 +72,10 @@ class Stretch:
 
     def commit(self) -> None:
         """Run all writes side by side. Their tags make any order, and any retry, safe."""
+        if self._size >= self._hot_rows:
+            # Otherwise each of the writes would set about computing what they share.
+            for rows in self._cached[1:]:
+                rows.count()
         with ThreadPoolExecutor() as pool:
             for outcome in [pool.submit(write) for write in self._writes]:
                 outcome.result()

@@ -17,7 +17,6 @@ def spark() -> Iterator[SparkSession]:
     settings = {
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "2",
-        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.ui.showConsoleProgress": "false",
         # Results are in UTC whatever the session's zone, even one that is not a whole hour off.
         "spark.sql.session.timeZone": "Asia/Kathmandu",

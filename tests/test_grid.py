@@ -7,8 +7,9 @@ from collections import Counter
 import pytest
 
 from curbflow import Grid
-from curbflow.operators.cells import along_route, with_accident_cell, with_center, with_route
+from curbflow.operators.cells import along_route, with_accident_cell, with_center
 from curbflow.operators.cleansing import geofence, with_verdict
+from curbflow.operators.route_arrays import with_route
 from tests import sequential
 from tests.events import frame, start, tuples
 
