@@ -1,6 +1,13 @@
 """Taxi ride analytics on Spark: cleansing, trip speeds, popular places and accident alerts."""
 
+import sys
+
+from pyspark import cloudpickle
+
 from curbflow.functions.grid import CITY, Grid
 from curbflow.functions.times import SlidingWindow
 
 __all__ = ["CITY", "Grid", "SlidingWindow"]
+
+# Tasks receive the few functions that they run as code, so executors need not have this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -56,7 +56,11 @@ def crowds(
 
 
 def density_clusters(
-    pickups: DataFrame, grid: Grid = CITY, site_size: int = 100, radius: int = 3, min_pickups: int = 5
+    pickups: DataFrame,
+    grid: Grid = CITY,
+    site_size: int = 100,
+    radius: int = 3,
+    min_pickups: int = 5,
 ) -> DataFrame:
     """DBSCAN over start points snapped to small square sites.
 
@@ -75,13 +79,16 @@ def density_clusters(
         return reached.groupBy(F.expr("int(site_id + offset) AS site_id")).agg(F.expr(aggregate))
 
     crowded = seen_nearby(sites, "sum(pickups) AS nearby").where(f"nearby >= {min_pickups}")
-    cores = materialize(sites.join(crowded, "site_id", "semi").selectExpr("site_id", "site_id AS node"))
+    cores = materialize(
+        sites.join(crowded, "site_id", "semi").selectExpr("site_id", "site_id AS node")
+    )
     onward = _step_on_lattice(cores, "site_id", columns, rows, disc[len(disc) // 2 + 1 :])
     links = onward.selectExpr("node AS a", "int(node + offset) AS b").join(
         cores.selectExpr("node AS b"), "b", "semi"
     )
     clustered = seen_nearby(
-        with_component(cores, links), "struct(min(component) AS id, bool_or(offset = 0) AS own) AS found"
+        with_component(cores, links),
+        "struct(min(component) AS id, bool_or(offset = 0) AS own) AS found",
     )
     return sites.join(clustered, "site_id", "left").selectExpr(
         "site_id",

@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import sys
 from collections import Counter, deque
 from collections.abc import Iterator, Set
 from functools import partial
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from curbflow.operators.accidents import AccidentLog
@@ -17,8 +15,6 @@ from curbflow.operators.cleansing import CLEARANCE, EVENT_ORDER, ONSET, START
 from curbflow.operators.skew import SLICE, Slices
 from curbflow.sources.scratch import materialize
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def detours(events: DataFrame, log: AccidentLog) -> DataFrame:
     """For each distinct clean START that is alerted, a shortest way that avoids all blocked cells.
@@ -46,10 +42,13 @@ def detours(events: DataFrame, log: AccidentLog) -> DataFrame:
     last = slices.number(periods, ["closed_time", "closed_kind", "seq"])
     borders = (
         periods.selectExpr(
-            "*", f"explode(sequence({first}, nvl2(closed_time, {last}, {len(slices) - 1}))) AS {SLICE}"
+            "*",
+            f"explode(sequence({first}, nvl2(closed_time, {last}, {len(slices) - 1}))) AS {SLICE}",
         )
         .selectExpr(
-            SLICE, "cell_id", "stack(2, event_time, kind, closed_time, closed_kind) AS (event_time, kind)"
+            SLICE,
+            "cell_id",
+            "stack(2, event_time, kind, closed_time, closed_kind) AS (event_time, kind)",
         )
         .where("event_time IS NOT NULL")
     )
@@ -65,11 +64,14 @@ def detours(events: DataFrame, log: AccidentLog) -> DataFrame:
     return ways.selectExpr("* EXCEPT (path)", "array_size(path) - 1 AS moves", "path")
 
 
-def _walk_slice(columns: int, rows: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _walk_slice(
+    columns: int, rows: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     active: Counter[int] = Counter()
     for batch in batches:
         paths = []
-        for kind, cell, goal in zip(*(batch[name].to_pylist() for name in ("kind", "cell_id", "goal"))):
+        steps = batch.select(["kind", "cell_id", "goal"]).to_pydict()
+        for kind, cell, goal in zip(*steps.values()):
             if kind == START:
                 paths.append(shortest_way(cell, goal, active.keys(), columns, rows))
             else:
@@ -87,7 +89,9 @@ def _walk_slice(columns: int, rows: int, batches: Iterator[pa.RecordBatch]) -> I
         )
 
 
-def shortest_way(start: int, goal: int, blocked: Set[int], columns: int, rows: int) -> list[int] | None:
+def shortest_way(
+    start: int, goal: int, blocked: Set[int], columns: int, rows: int
+) -> list[int] | None:
     """The cells of a shortest way from `start` to `goal`, or None if there is none."""
     across = goal % columns - start % columns
     for corner in (start + across, goal - across):

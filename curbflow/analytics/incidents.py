@@ -12,10 +12,18 @@ from curbflow.functions.times import micros_between, utc_hour
 from curbflow.operators.accidents import AccidentLog
 from curbflow.operators.activity import ride_activity
 from curbflow.operators.cells import along_route, along_tiles
-from curbflow.operators.cleansing import EVENT_ORDER, POINTS, clean_rides
+from curbflow.operators.cleansing import EVENT_ORDER, ONSET, POINTS, clean_rides
 from curbflow.operators.ordering import with_running
 from curbflow.operators.range_join import join_within
-from curbflow.operators.skew import COPIES, COPY, SLICE, Slices, hot_keys, join_smaller, repeat_copies
+from curbflow.operators.skew import (
+    COPIES,
+    COPY,
+    SLICE,
+    Slices,
+    hot_keys,
+    join_smaller,
+    repeat_copies,
+)
 from curbflow.session import BROADCAST_ROWS, limit
 
 
@@ -23,7 +31,7 @@ def timeline(rides: DataFrame, log: AccidentLog) -> DataFrame:
     """The ordered history of every cell with an accident, with what is active after each event."""
     events = clean_rides(rides, log.grid).select("ride_id", *EVENT_ORDER, *POINTS)
     hot = hot_keys(rides, "ride_id")
-    slices = Slices.of(events.select(*EVENT_ORDER).union(log.events.select(*EVENT_ORDER)), EVENT_ORDER)
+    slices = Slices.of(events.unionByName(log.events, allowMissingColumns=True), EVENT_ORDER)
     shared = ["cell_id", *EVENT_ORDER, SLICE, COPIES]
 
     ride_changes = ride_activity(events, log.grid, hot, log.may_be_blocked).changes()
@@ -53,13 +61,30 @@ def timeline(rides: DataFrame, log: AccidentLog) -> DataFrame:
     )
 
 
+def unmatched_reports(log: AccidentLog) -> DataFrame:
+    """The distinct accident events that are not one end of a closed period, with a `reason`.
+
+    Those 'never_cleared' matter most, since they alert every later ride through their cell.
+    """
+    columns = ["seq", "accident_id", "event_time", "cell_id"]
+    standing = log.periods.where("closed_time IS NULL")
+    idle = log.activity.changes().where("change = 0")
+    return standing.selectExpr(*columns, "'never_cleared' AS reason").union(
+        idle.selectExpr(*columns, f"IF(kind = {ONSET}, 'repeated_onset', 'orphan_clearance')")
+    )
+
+
 def overlaps(ride_periods: DataFrame, log: AccidentLog) -> DataFrame:
     """Every ride period and accident period of one cell that share an instant.
 
     Of two such periods, one begins within the other. `caught` says that the ride came first.
     """
     rides = log.crossed_by(ride_periods).selectExpr(
-        "cell_id", "ride_id", "seq AS start_seq", "event_time AS start_time", "closed_time AS end_time"
+        "cell_id",
+        "ride_id",
+        "seq AS start_seq",
+        "event_time AS start_time",
+        "closed_time AS end_time",
     )
     accidents = log.periods.selectExpr(
         "cell_id", "accident_id", "seq AS onset_seq", "event_time AS onset_time", "closed_time"
@@ -112,14 +137,18 @@ def impact(ride_periods: DataFrame, log: AccidentLog) -> DataFrame:
 
 def black_spots(ride_periods: DataFrame, log: AccidentLog) -> DataFrame:
     """Per cell, its accidents and the time that cleared ones blocked it, against its traffic."""
-    crossings = along_route(ride_periods, log.grid).groupBy("cell_id").agg(F.expr("count(*) AS crossings"))
+    route_cells = along_route(ride_periods, log.grid)
+    crossings = route_cells.groupBy("cell_id").agg(F.expr("count(*) AS crossings"))
     accidents = log.periods.selectExpr("cell_id", "1 AS accidents")
     blocked = (
         log.levels(log.periods.where("closed_time IS NOT NULL"))
         .where("active > 0")
-        .selectExpr("cell_id", f"{micros_between('event_time', 'following.event_time')} AS blocked_us")
+        .selectExpr(
+            "cell_id", f"{micros_between('event_time', 'following.event_time')} AS blocked_us"
+        )
     )
-    parts = crossings.unionByName(accidents, True).unionByName(blocked, True)
+    of_accidents = accidents.unionByName(blocked, allowMissingColumns=True)
+    parts = crossings.unionByName(of_accidents, allowMissingColumns=True)
     totals = parts.groupBy("cell_id").agg(
         *(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in parts.columns[1:])
     )
@@ -173,7 +202,9 @@ def trips_near_onsets(trips: DataFrame, log: AccidentLog, radius: int = 300) ->
 
     tile = "shiftleft(bigint(tile_y), 32) + tile_x AS tile"
     onsets = (
-        log.onsets.selectExpr("seq AS onset_seq", "accident_id", "event_time AS onset_time", "x", "y")
+        log.onsets.selectExpr(
+            "seq AS onset_seq", "accident_id", "event_time AS onset_time", "x", "y"
+        )
         .distinct()
         .selectExpr("*", nearby("x"))
         .selectExpr("*", nearby("y"))

@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,8 +17,6 @@ from curbflow.operators.route_arrays import expand_routes
 from curbflow.operators.skew import SLICE, Slices
 from curbflow.sources.scratch import materialize
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def peak_loads(trips: DataFrame, grid: Grid = CITY) -> DataFrame:
     """Per cell: its `trips`, the `peak` number at one instant, and the earliest such `peak_time`.
@@ -29,8 +25,8 @@ def peak_loads(trips: DataFrame, grid: Grid = CITY) -> DataFrame:
     far more numerous route cells then arrive in order and only pass by a counter per cell, where a
     window would have to sort them all.
     """
-    lasting = trips.where("start_time < end_time").select("start_time", "end_time", "start_seq", *POINTS)
-    moves = materialize(lasting).selectExpr(
+    spans = trips.select("start_time", "end_time", "start_seq", *POINTS)
+    moves = materialize(spans.where("start_time < end_time")).selectExpr(
         "start_seq",
         *POINTS,
         "stack(2, unix_micros(start_time), 1, unix_micros(end_time), -1) AS (time, change)",

@@ -6,21 +6,17 @@ algorithm is one pass over them.
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Callable
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from curbflow.functions.grid import CITY, Grid
 from curbflow.operators.blocks import Block, Blocks
 from curbflow.operators.percentiles import exact_percentiles
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 _ENDS = ("source", "target")
 _UNREACHED = 2**62
 
@@ -63,7 +59,11 @@ def quickest_times(trips: DataFrame, grid: Grid = CITY) -> DataFrame:
                 best = better
     reached = best < _UNREACHED
     travel_ms, chain = np.divmod(best[reached], len(best))
-    times = {"cell_id": links.tiles[reached], "travel_ms": travel_ms, "links": chain.astype(np.int32)}
+    times = {
+        "cell_id": links.tiles[reached],
+        "travel_ms": travel_ms,
+        "links": chain.astype(np.int32),
+    }
     return trips.sparkSession.createDataFrame(pa.table(times))
 
 
@@ -117,8 +117,10 @@ def _inflow(per_trip: np.ndarray, block: Block) -> np.ndarray:
     return np.bincount(block["target"], block["count"] * per_trip[block["source"]], len(per_trip))
 
 
-def _solve(apply: Callable[[np.ndarray], np.ndarray], goal: np.ndarray, tolerance: float) -> np.ndarray:
-    """The x for which the linear map `apply` is within `tolerance` of `goal` everywhere, by GMRES."""
+def _solve(
+    apply: Callable[[np.ndarray], np.ndarray], goal: np.ndarray, tolerance: float
+) -> np.ndarray:
+    """Solve the linear system `apply(x) = goal` to within `tolerance` everywhere, by GMRES."""
     size = np.linalg.norm(goal)
     if size <= tolerance:
         return np.zeros_like(goal)

@@ -84,7 +84,9 @@ def _offset_coverage(messages: DataFrame) -> DataFrame:
         F.expr("max(msg_offset) AS last_offset"),
         F.expr("count_if(msg_key IS NULL) AS unkeyed"),
     )
-    carries = masks.where("mask < 0").selectExpr("msg_partition", "block + 1 AS block", "1L AS carry")
+    carries = masks.where("mask < 0").selectExpr(
+        "msg_partition", "block + 1 AS block", "1L AS carry"
+    )
     return (
         masks.join(carries, ["msg_partition", "block"], "left")
         .groupBy("msg_partition")

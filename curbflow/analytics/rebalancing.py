@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,8 +13,6 @@ from curbflow.functions.grid import CITY, Grid
 from curbflow.functions.times import HOUR, floor_to
 from curbflow.session import task_count
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def rebalancing_moves(trips: DataFrame, grid: Grid = CITY) -> DataFrame:
     """For each hour, the cheapest moves that even out what its trips leave behind.
@@ -55,8 +51,9 @@ def rebalancing_moves(trips: DataFrame, grid: Grid = CITY) -> DataFrame:
             }
         )
 
-    hours = surpluses.repartition(task_count(trips.sparkSession), "hour_start").groupBy("hour_start")
-    moves = hours.applyInArrow(
+    # The rows are few but the work is not, so adaptive execution must not merge the tasks.
+    spread = surpluses.repartition(task_count(trips.sparkSession), "hour_start")
+    moves = spread.groupBy("hour_start").applyInArrow(
         plan_hour, "hour_start bigint, from_district int, to_district int, taxis bigint"
     )
     return moves.withColumn("hour_start", F.timestamp_micros("hour_start"))
@@ -97,7 +94,7 @@ class _Transport:
         ]
 
     def _send_from(self, source: int) -> None:
-        """Reach a taker in want, redirecting other givers' taxis on the way, or mark all as stuck."""
+        """Reach a taker in want, redirecting others' taxis on the way, or mark all as stuck."""
         came_from: dict[int, tuple[int, int] | None] = {source: None}
         queue, unseen = [source], self._live_takers
         for giver in queue:

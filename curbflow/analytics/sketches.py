@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,8 +16,6 @@ from curbflow.operators.cells import along_route
 from curbflow.operators.cleansing import POINTS
 from curbflow.sources.scratch import materialize
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # 2**13 registers: at most 8 KiB per summary and a standard error near 1.2%.
 _SKETCH_BITS = 13
 _TOTAL = -1
@@ -59,7 +55,9 @@ def heavy_connections(events: DataFrame, grid: Grid = CITY, one_in: int = 10_000
         merged.where(f"item != {_TOTAL}")
         .where(F.col("rides") * (4 * one_in) >= total * 3)
         .selectExpr(
-            f"int(item div {grid.cells}) AS from_cell", f"int(item % {grid.cells}) AS to_cell", "rides"
+            f"int(item div {grid.cells}) AS from_cell",
+            f"int(item % {grid.cells}) AS to_cell",
+            "rides",
         )
     )
 

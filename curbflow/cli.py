@@ -35,14 +35,19 @@ class Commands:
 
     def cleanse(self) -> None:
         """Publish the ride events that start and end in the city to a topic."""
-        checkpoint = self._options.checkpoint
-        self._run(cleansing_job(self._rides(), self._topic(), checkpoint, self._quarantine(), self._grid()))
+        job = cleansing_job(
+            self._rides(), self._topic(), self._options.checkpoint, self._quarantine(), self._grid()
+        )
+        self._run(job)
 
     def speeds(self) -> None:
         """Pair the ride events of a topic and emit each trip's average speed."""
         options = self._options
         shared = self._topic().subscribe(), self._sink(), options.checkpoint, self._quarantine()
-        self._run(arrival_speed_job(*shared) if options.by_arrival else speed_job(*shared, options.lateness))
+        if options.by_arrival:
+            self._run(arrival_speed_job(*shared))
+        else:
+            self._run(speed_job(*shared, options.lateness))
 
     def popular_places(self) -> None:
         """Emit the cells with many departures or arrivals in each sliding window."""
@@ -87,7 +92,9 @@ class Commands:
 
     def backfill_alerts(self) -> None:
         """Rebuild the alert table from stored ride and accident events."""
-        backfills.backfill_alerts(self._history(), self._accidents().read(), self._table(), self._grid())
+        backfills.backfill_alerts(
+            self._history(), self._accidents().read(), self._table(), self._grid()
+        )
 
     def _run(self, job: Job) -> None:
         {"live": job.run, "catch-up": job.catch_up, "drain": job.drain}[self._options.mode]()
@@ -109,7 +116,12 @@ class Commands:
         if options.brokers is None:
             return FolderTopic(self._spark, options.topic, options.batch_size)
         return KafkaTopic(
-            self._spark, options.brokers, options.topic, options.group, options.offsets, options.batch_size
+            self._spark,
+            options.brokers,
+            options.topic,
+            options.group,
+            options.offsets,
+            options.batch_size,
         )
 
     def _table(self) -> Table:
@@ -176,7 +188,11 @@ _KAFKA = "brokers group offsets"
 # Each command with its required and its further options.
 _COMMANDS: list[tuple[Callable[[Commands], None], str, str]] = [
     (Commands.cleanse, "rides topic checkpoint", f"brokers quarantine {_FILES} {_LIVE}"),
-    (Commands.speeds, "topic checkpoint", f"output quarantine lateness by-arrival {_KAFKA} {_LIVE}"),
+    (
+        Commands.speeds,
+        "topic checkpoint",
+        f"output quarantine lateness by-arrival {_KAFKA} {_LIVE}",
+    ),
     (
         Commands.popular_places,
         "rides threshold checkpoint",
@@ -193,14 +209,18 @@ _COMMANDS: list[tuple[Callable[[Commands], None], str, str]] = [
 def build_parser() -> ArgumentParser:
     """One subcommand per job."""
     parser = ArgumentParser(prog="curbflow", description="Taxi ride analytics on Spark.")
-    parser.set_defaults(**{name.replace("-", "_"): it.get("default") for name, it in _OPTIONS.items()})
+    parser.set_defaults(
+        **{name.replace("-", "_"): it.get("default") for name, it in _OPTIONS.items()}
+    )
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
     for command, required, optional in _COMMANDS:
         name, purpose = command.__name__.replace("_", "-"), command.__doc__
         subparser = subparsers.add_parser(name, help=purpose, description=purpose)
         subparser.set_defaults(command=command)
         for option in f"{required} {optional}".split():
-            subparser.add_argument(f"--{option}", required=option in required.split(), **_OPTIONS[option])
+            subparser.add_argument(
+                f"--{option}", required=option in required.split(), **_OPTIONS[option]
+            )
     return parser
 
 

@@ -23,10 +23,12 @@ def hourly_pickups(starts: DataFrame, grid: Grid = CITY) -> DataFrame:
 def forecast_day(history: DataFrame, day: int) -> DataFrame:
     """The median `forecast` for each hour of a UTC day and each district in `hourly_pickups`.
 
-    The mean is a district's daily level, times its share for the hour, times a factor for the day of
-    the week. A quiet district borrows its shares from the whole city.
+    The mean is a district's daily level, times its share for the hour, times a factor for the day
+    of the week. A quiet district borrows its shares from the whole city.
     """
-    days = history.groupBy(F.expr(f"{utc_day('hour_start')} AS day")).agg(F.expr("sum(pickups) AS n"))
+    days = history.groupBy(F.expr(f"{utc_day('hour_start')} AS day")).agg(
+        F.expr("sum(pickups) AS n")
+    )
     alike = f"pmod(day - ({day}), 7) = 0"
     day_count, weekday_factor = days.selectExpr(
         "count(*)", f"coalesce((sum(IF({alike}, n, 0)) / avg(n) + 1) / (count_if({alike}) + 1), 1)"
@@ -43,7 +45,9 @@ def forecast_day(history: DataFrame, day: int) -> DataFrame:
         history.selectExpr("district", f"{utc_hour('hour_start')} AS hour", "pickups")
         .unionByName(every_hour)
         .groupBy("district", "hour")
-        .agg(F.expr(f"double(sum(pickups) - max(pickups) + least(max(pickups), {believable})) AS n"))
+        .agg(
+            F.expr(f"double(sum(pickups) - max(pickups) + least(max(pickups), {believable})) AS n")
+        )
     )
     in_district = "OVER (PARTITION BY district)"
     means = usual.selectExpr("*", "sum(n) OVER (PARTITION BY hour) AS citywide").selectExpr(

@@ -53,11 +53,13 @@ class DurationModel:
         """Add `predicted_ms`."""
         scored = with_prediction(with_features(starts, self.grid), self.regression, "_log_ms")
         bounded = f"least(greatest(exp(_log_ms), {SHORTEST_TRIP_MS}), {LONGEST_TRIP_MS})"
-        return scored.select(*starts.columns, F.expr(f"nvl2(_log_ms, {bounded}, NULL) AS predicted_ms"))
+        return scored.select(
+            *starts.columns, F.expr(f"nvl2(_log_ms, {bounded}, NULL) AS predicted_ms")
+        )
 
 
 def anomaly_scores(trips: DataFrame, grid: Grid = CITY, unusual: float = 4.0) -> DataFrame:
-    """Score every trip by how far its distance and duration are from those usual for its route and hour.
+    """Score how far each trip's distance and duration are from the usual for its route and hour.
 
     What is usual is learned from the plausible trips. `distance_z` and `duration_z` are deviations
     in robust standard units, and `score` combines them. `finding` is null for an ordinary trip;
@@ -98,10 +100,10 @@ def accident_effect(counted_trips: DataFrame, grid: Grid = CITY) -> DataFrame:
     """The minutes that an accident on the route adds to a trip, overall and by length of trip.
 
     `counted_trips` are plausible trips with their number of `alerts`. Long trips through the busy
-    centre are both slower and more often alerted, so the plain difference, `naive_minutes`, misleads.
-    Instead, unalerted trips teach what a route, distance and time of day usually take, and alerted
-    trips are set against that. Trips of one hour share their accidents and traffic, so the standard
-    error takes hours, not trips, to be independent. The interval covers 95%.
+    centre are both slower and more often alerted, so the plain difference, `naive_minutes`,
+    misleads. Instead, unalerted trips teach what a route, distance and time of day usually take,
+    and alerted trips are set against that. Trips of one hour share their accidents and traffic, so
+    the standard error takes hours, not trips, to be independent. The interval covers 95%.
     """
     featured = with_features(materialize(counted_trips), grid, ["ln(travel_distance)"])
     model = fit(featured.where("alerts = 0"), "ln(duration_ms)")
@@ -127,10 +129,11 @@ def accident_effect(counted_trips: DataFrame, grid: Grid = CITY) -> DataFrame:
         "trip_length",
         "band",
         "try_divide(band.other_minutes, band.other_usual) AS scale",
-        "try_divide(band.alerted_minutes - scale * band.alerted_usual, band.alerted_trips) AS added",
+        "band.alerted_minutes - scale * band.alerted_usual AS excess",
+        "try_divide(excess, band.alerted_trips) AS added",
+        "try_divide(band.alerted_usual, band.other_usual) AS leverage",
         """try_divide(alerted_minutes - scale * alerted_usual - added * alerted_trips
-            - (other_minutes - scale * other_usual) * try_divide(band.alerted_usual, band.other_usual),
-            band.alerted_trips) AS pull""",
+            - (other_minutes - scale * other_usual) * leverage, band.alerted_trips) AS pull""",
     )
     bands = estimated.groupBy("trip_length").agg(
         F.expr("first(band) AS band"),

@@ -5,13 +5,11 @@ MLlib's version cannot start from given centres and may leave clusters empty. Bo
 
 from __future__ import annotations
 
-import sys
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,14 +17,12 @@ from curbflow.functions.grid import CITY, Grid
 from curbflow.functions.times import utc_hour
 from curbflow.operators.blocks import Block, Blocks
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 _PROFILE_SIZE = 48
 _NEGLIGIBLE = 1e-24
 
 
 class _Tally(NamedTuple):
-    """Per centre, the weight and weighted sum of its points; and the points that are served worst."""
+    """Per centre, the weight and weighted sum of its points; and the worst-served points."""
 
     weights: np.ndarray
     sums: np.ndarray
@@ -69,7 +65,7 @@ def rhythm_clusters(placed: DataFrame, clusters: int = 4, min_events: int = 10)
     profiles are the least noisy.
     """
     slot = F.expr(f"{utc_hour('event_time')} + IF(is_start, 0, 24) AS slot")
-    shares = f"transform(sequence(0, {_PROFILE_SIZE - 1}), slot -> coalesce(counts[slot], 0) / events)"
+    shares = f"transform(sequence(0, {_PROFILE_SIZE - 1}), at -> coalesce(counts[at], 0) / events)"
     profiles = (
         placed.groupBy("cell_id", slot)
         .count()
@@ -120,7 +116,9 @@ def _settle(
             centres, earlier = tally.sums / tally.weights[:, np.newaxis], (centres, tally)
 
 
-def _nearest(points: np.ndarray, centres: np.ndarray, scale: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _nearest(
+    points: np.ndarray, centres: np.ndarray, scale: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """Each point's nearest centre, the first one in a tie, and its squared distance."""
     axes = np.ascontiguousarray(points.T)
     nearest, least = np.zeros(len(points), np.int64), np.full(len(points), np.inf)

@@ -24,9 +24,11 @@ _PENALTY = 1e-4
 
 
 def with_features(rides: DataFrame, grid: Grid = CITY, extra: Sequence[str] = ()) -> DataFrame:
-    """Add a `features` vector to rows with `start_time` and points, `extra` expressions included."""
+    """Add a `features` vector to rows with `start_time` and points, `extra` terms included."""
     length = f"log1p({grid.metres('end_x - start_x', 'end_y - start_y')} / {_OVERHEAD_METRES})"
-    numbers = {f"_number{n}": F.expr(it) for n, it in enumerate([length, f"pow({length}, 2)", *extra])}
+    numbers = {
+        f"_number{n}": F.expr(it) for n, it in enumerate([length, f"pow({length}, 2)", *extra])
+    }
 
     def zone(x: str, y: str) -> tuple[str, int]:
         column = f"int(({x}) / {grid.width} * {_ZONES_PER_AXIS})"
@@ -63,7 +65,9 @@ def fit(featured: DataFrame, target: str) -> LinearRegressionModel | None:
     return ridge.fit(featured.selectExpr("features", f"double({target}) AS label"))
 
 
-def with_prediction(featured: DataFrame, model: LinearRegressionModel | None, name: str) -> DataFrame:
+def with_prediction(
+    featured: DataFrame, model: LinearRegressionModel | None, name: str
+) -> DataFrame:
     """Add the model's prediction as `name`, or null if there is no model."""
     if model is None:
         return featured.selectExpr("*", f"double(NULL) AS {name}")

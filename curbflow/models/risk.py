@@ -54,14 +54,9 @@ def cell_hazards(
     )
     per_accident = (lasting + micros(ride_length)) / (observed + prior)
     suggested = f"share * {accidents * prior / observed!r}D"
-    return (
-        shares.join(history, "cell_id", "full")
-        .fillna(0)
-        .selectExpr(
-            "cell_id",
-            f"(accidents + {suggested}) * {per_accident!r}D + standing * {_STANDING_HAZARD} AS hazard",
-        )
-    )
+    passing = f"(accidents + {suggested}) * {per_accident!r}D"
+    cells = shares.join(history, "cell_id", "full").fillna(0)
+    return cells.selectExpr("cell_id", f"{passing} + standing * {_STANDING_HAZARD} AS hazard")
 
 
 def with_risk(starts: DataFrame, hazards: DataFrame, grid: Grid = CITY) -> DataFrame:

@@ -93,7 +93,7 @@ class Activity:
         if SLICE not in events.columns:
             return seen.where(begins)
 
-        # Slices meet in three rows each: the first, the last, and one whose period is still running.
+        # Slices meet in three rows each: the first, the last, and one that begins an open period.
         is_edge = f"_was_open IS NULL OR _is_last OR {begins} AND _close IS NULL"
         outer = over(self._track, EVENT_ORDER)
         later_close = f"lead(coalesce({_CLOSING}, _close)) IGNORE NULLS {outer}"

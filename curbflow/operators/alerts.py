@@ -89,7 +89,9 @@ def all_clear_notices(periods: DataFrame, log: AccidentLog) -> DataFrame:
         smaller="instants",
         broadcast=log.fits_broadcast,
     )
-    return matches.selectExpr("cleared_seq", "ride_id", "cell_id", "cleared_time", "seq AS start_seq")
+    return matches.selectExpr(
+        "cleared_seq", "ride_id", "cell_id", "cleared_time", "seq AS start_seq"
+    )
 
 
 def occupancy(open_rides: DataFrame, open_accidents: DataFrame, grid: Grid = CITY) -> DataFrame:

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import math
 import pickle
-import sys
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial, reduce
 from typing import Self
@@ -22,8 +21,6 @@ from pyspark.sql import DataFrame
 from curbflow.session import TASK_ROWS, limit
 from curbflow.sources.scratch import materialize
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 Block = dict[str, np.ndarray]
 
 _MAX_TILES = 2**22
@@ -54,7 +51,9 @@ class Blocks:
     def __exit__(self, *error: object) -> None:
         self._blocks.unpersist()
 
-    def sweep[T](self, visit: Callable[[Block], T], merge: Callable[[T, T], T] = np.add) -> T | None:
+    def sweep[T](
+        self, visit: Callable[[Block], T], merge: Callable[[T, T], T] = np.add
+    ) -> T | None:
         """Apply `visit` to every block and merge the answers in a tree; None without any rows."""
         answers = self._blocks.mapInArrow(partial(_fold, visit, merge), _PICKLED)
         partitions = self._partitions
@@ -76,7 +75,9 @@ def _distinct_values(rows: DataFrame, columns: Sequence[str]) -> np.ndarray:
     return np.sort(found)
 
 
-def _pack(convert: Callable, size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pack(
+    convert: Callable, size: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     waiting: list[pa.RecordBatch] = []
     for batch in batches:
         waiting.append(batch)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from curbflow.functions.columns import computed_once
 from curbflow.functions.grid import CITY, Grid
-from curbflow.operators.cleansing import IS_COMPLETE, POINTS, is_inside
+from curbflow.operators.cleansing import POINTS
 
 # A route is a staircase from its west end, in which every step goes one tile east or one tile up or
 # down. `_CUT` says where the segment cuts the diagonal of tiles that a step reaches, and its whole
@@ -20,15 +20,11 @@ _EAST = f"double(floor({_CUT}))"
 _IS_VISITED = f"_vertical < 0 OR _gain = 0 OR {_CUT} > {_EAST}"
 
 
-def with_event_cell(rides: DataFrame, grid: Grid = CITY, only_clean: bool = False) -> DataFrame:
-    """Add `cell_id`: where a START starts or an END ends.
-
-    It is null if that is unknown and, with `only_clean`, for every event that is not clean.
-    """
+def with_event_cell(rides: DataFrame, grid: Grid = CITY) -> DataFrame:
+    """Add `cell_id`: where a START starts or an END ends. It is null if that is unknown."""
     start, end = grid.cell_at("start_lon", "start_lat"), grid.cell_at("end_lon", "end_lat")
     cell = f"CASE WHEN is_start THEN {start} WHEN NOT is_start THEN {end} END"
-    wanted = f"{IS_COMPLETE} AND {is_inside(grid)}" if only_clean else "true"
-    return rides.selectExpr("*", f"IF({wanted}, {cell}, NULL) AS cell_id")
+    return rides.selectExpr("*", f"{cell} AS cell_id")
 
 
 def with_accident_cell(accidents: DataFrame, grid: Grid = CITY) -> DataFrame:

@@ -62,7 +62,9 @@ def clean_rides(rides: DataFrame, grid: Grid = CITY) -> DataFrame:
 def distinct_starts(rides: DataFrame, grid: Grid = CITY) -> DataFrame:
     """The clean STARTs, copies once, with `start_seq`, `ride_id`, `start_time` and their points."""
     starts = clean_rides(rides, grid).where("is_start")
-    return starts.selectExpr("seq AS start_seq", "ride_id", "event_time AS start_time", *POINTS).distinct()
+    return starts.selectExpr(
+        "seq AS start_seq", "ride_id", "event_time AS start_time", *POINTS
+    ).distinct()
 
 
 def clean_accidents(accidents: DataFrame, grid: Grid = CITY) -> DataFrame:

@@ -3,21 +3,16 @@
 from __future__ import annotations
 
 import math
-import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbflow.session import TASK_ROWS, limit
 from curbflow.sources.scratch import materialize
 
-# Tasks receive this module's functions as code, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def with_component(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Add to each `node` its `component`: the lowest node that `edges` (`a`, `b`) connect it to.

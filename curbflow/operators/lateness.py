@@ -8,21 +8,27 @@ from pyspark.sql import DataFrame
 
 from curbflow.functions.times import micros, micros_between
 from curbflow.operators.ordering import with_running
-from curbflow.operators.skew import SLICE, Slices, count_copies
+from curbflow.operators.skew import SLICE, Slices, matcher
 
 DEFAULT_ALLOWANCE = timedelta(minutes=10)
 
 
-def with_lateness(events: DataFrame, allowance: timedelta = DEFAULT_ALLOWANCE) -> DataFrame:
-    """The distinct events that have a time, with `_copies` and how late they came.
+def late_events(events: DataFrame, allowance: timedelta = DEFAULT_ALLOWANCE) -> DataFrame:
+    """The distinct events whose time is more than `allowance` behind an earlier arrival's.
 
-    `newest_time` is the greatest time among all earlier arrivals, by `seq`. An event `is_late` if
-    it is more than `allowance` behind that, and `behind_us` says by how much.
+    Arrival is by `seq`. `newest_time` is the greatest time before the event, and `behind_us` how
+    far the event is behind that.
     """
-    timed = events.where("event_time IS NOT NULL")
-    sliced = Slices.of(events, ["seq"]).assign(count_copies(timed), ["seq"])
+    timed = events.where("event_time IS NOT NULL").distinct()
+    sliced = Slices.of(events, ["seq"]).assign(timed, ["seq"])
     seen = with_running(sliced, [], ["seq"], before={"newest_time": ("max", "event_time")})
-    behind = micros_between("event_time", "newest_time")
-    return seen.drop(SLICE).selectExpr(
-        "*", f"{behind} AS behind_us", f"({behind} > {micros(allowance)}L) IS TRUE AS is_late"
-    )
+    behind = f"{micros_between('event_time', 'newest_time')} AS behind_us"
+    return seen.drop(SLICE).selectExpr("*", behind).where(f"behind_us > {micros(allowance)}L")
+
+
+def split_by_lateness(
+    events: DataFrame, allowance: timedelta = DEFAULT_ALLOWANCE
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that came in time and those that came late, both with their copies."""
+    match = matcher(late_events(events.select("seq", "event_time"), allowance), "seq")
+    return match(events, "anti"), match(events, "semi")

@@ -1,4 +1,4 @@
-"""Repairs of stored tables. Each computes its changes against what is stored, so it can be rerun."""
+"""Repairs of stored tables. Each finds its changes against what is stored, so it can be rerun."""
 
 from __future__ import annotations
 
@@ -9,16 +9,26 @@ from pyspark.sql import functions as F
 
 from curbflow.functions.grid import CITY, Grid
 from curbflow.functions.times import QUARTER_HOURS, SlidingWindow
+from curbflow.operators.alerts import alerts
+from curbflow.operators.cells import with_accident_cell
 from curbflow.operators.cleansing import POINTS
-from curbflow.operators.places import DEFAULT_THRESHOLD, WINDOW_PLACE, above_threshold, window_counts
-from curbflow.operators.skew import join_smaller
+from curbflow.operators.places import (
+    DEFAULT_THRESHOLD,
+    WINDOW_PLACE,
+    above_threshold,
+    window_counts,
+)
+from curbflow.operators.skew import matcher
 from curbflow.operators.trips import trips
 from curbflow.schemas import RIDE
-from curbflow.session import BROADCAST_ROWS, limit
 from curbflow.sources.scratch import materialize
 from curbflow.sources.tables import DELETED, Table
 
 TRIP_KEY = ("ride_id", "start_time")
+ALERT_KEY = ("cell_id", "ride_id", "start_seq", "alert_time", "cause")
+
+# What `differences` means for the stored row.
+OUTCOME = "IF(old IS NULL, 'inserted', IF(new IS NULL, 'deleted', 'updated')) AS outcome"
 
 
 def differences(stored: DataFrame, fresh: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -52,8 +62,7 @@ def merge_into_history(history: Table, delivered: DataFrame) -> None:
         F.max_by(F.struct(*RIDE.names), F.struct("file_id", "line_no")).alias("event")
     )
     changes = differences(history.read(), latest.select("event.*"), ["seq"], "right")
-    outcome = "IF(old IS NULL, 'inserted', 'updated') AS outcome"
-    history.upsert(changes.selectExpr("new.*", "seq", outcome))
+    history.upsert(changes.selectExpr("new.*", "seq", OUTCOME))
 
 
 def trip_rows(rides: DataFrame, grid: Grid = CITY) -> DataFrame:
@@ -66,16 +75,39 @@ def repair_trips(table: Table, rides: DataFrame, late: DataFrame, grid: Grid = C
 
     Only ride ids with a late event are paired again. Returns the `differences` that were applied.
     """
-    ids = materialize(late.select("ride_id").distinct())
-    few_ids = ids.count() <= limit(table.spark, BROADCAST_ROWS)
+    by_ride = matcher(late, "ride_id")
+    repaired = trip_rows(materialize(by_ride(rides, "semi")), grid)
+    return _apply(table, by_ride(table.read(), "semi"), repaired)
 
-    def affected(rows: DataFrame) -> DataFrame:
-        return join_smaller(rows, ids, ["ride_id"], "semi", broadcast=few_ids)
 
-    repaired = trip_rows(materialize(affected(rides)), grid)
-    changes = materialize(differences(affected(table.read()), repaired, TRIP_KEY, "full"))
-    table.upsert(as_upserts(changes, TRIP_KEY))
-    return changes
+def alert_rows(rides: DataFrame, accidents: DataFrame, grid: Grid = CITY) -> DataFrame:
+    """Alerts in a form that can be repaired: equal ones share a row that counts them."""
+    raised = alerts(rides, accidents, grid).withColumnRenamed("seq", "start_seq")
+    return raised.groupBy(*ALERT_KEY).agg(F.expr("count(*) AS alerts"))
+
+
+def repair_alerts(
+    table: Table,
+    rides: DataFrame,
+    late_rides: DataFrame,
+    accidents: DataFrame,
+    late_accidents: DataFrame,
+    grid: Grid = CITY,
+) -> DataFrame:
+    """Bring a table of `alert_rows` up to date with both histories, the late events included.
+
+    A late ride event can change only its own ride's alerts, and a late accident event only those of
+    its cell, so no others are raised again. Returns the `differences` that were applied.
+    """
+    by_ride = matcher(late_rides, "ride_id")
+    by_cell = matcher(with_accident_cell(late_accidents, grid), "cell_id")
+    in_those_cells = by_cell(with_accident_cell(accidents, grid), "semi")
+    repaired = alert_rows(materialize(by_ride(rides, "semi")), accidents, grid).unionByName(
+        alert_rows(by_ride(rides, "anti"), materialize(in_those_cells), grid)
+    )
+    stored = table.read()
+    affected = by_ride(stored, "semi").unionByName(by_cell(by_ride(stored, "anti"), "semi"))
+    return _apply(table, affected, repaired)
 
 
 def repair_popular_places(
@@ -94,3 +126,9 @@ def repair_popular_places(
     recounted = counts.join(touched, list(WINDOW_PLACE), "semi").select(*WINDOW_PLACE, "ride_count")
     changes = differences(table.read(), recounted, WINDOW_PLACE, "right")
     table.upsert(as_upserts(changes, WINDOW_PLACE))
+
+
+def _apply(table: Table, affected: DataFrame, repaired: DataFrame) -> DataFrame:
+    changes = materialize(differences(affected, repaired, table.keys, "full"))
+    table.upsert(as_upserts(changes, table.keys))
+    return changes

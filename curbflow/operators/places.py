@@ -9,7 +9,6 @@ from curbflow.functions.grid import CITY, Grid
 from curbflow.functions.times import QUARTER_HOURS, SlidingWindow
 from curbflow.operators.cells import with_center, with_event_cell
 from curbflow.operators.cleansing import clean_rides
-from curbflow.operators.skew import COPIES
 
 DEFAULT_THRESHOLD = 3
 
@@ -23,14 +22,13 @@ def placed_events(rides: DataFrame, grid: Grid = CITY) -> DataFrame:
 
 
 def window_counts(placed: DataFrame, window: SlidingWindow = QUARTER_HOURS) -> DataFrame:
-    """Count placed events per window, direction and cell, merged copies included.
+    """Count placed events per window, direction and cell.
 
     Events are counted once per pane, and only those counts are repeated into the overlapping
     windows. `leading_count` is the part of a window that the next one no longer covers.
     """
-    weight = COPIES if COPIES in placed.columns else "1"
     panes = placed.groupBy(F.expr(f"{window.pane('event_time')} AS pane"), *PLACE).agg(
-        F.expr(f"sum({weight}) AS events")
+        F.expr("count(*) AS events")
     )
     leads = f"unix_micros(pane) < start + {window.slide_us}L"
     return (

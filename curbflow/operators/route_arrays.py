@@ -6,19 +6,14 @@ means that four numbers per ride cross over to it, not dozens of rows.
 
 from __future__ import annotations
 
-import sys
-
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbflow.functions.grid import CITY, Grid
 from curbflow.operators.cleansing import POINTS
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def with_route(rows: DataFrame, grid: Grid = CITY) -> DataFrame:
     """Add `route`, the array of cells that a row's straight route touches."""

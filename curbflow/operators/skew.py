@@ -9,7 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbflow.session import HOT_KEY_ROWS, limit, task_count
+from curbflow.session import BROADCAST_ROWS, HOT_KEY_ROWS, limit, task_count
+from curbflow.sources.scratch import materialize
 
 SLICE = "_slice"
 COPIES = "_copies"
@@ -49,14 +50,18 @@ class Slices:
     @classmethod
     def of(cls, rows: DataFrame, order: Sequence[str]) -> Slices:
         """Place the cuts from a fixed-size sample of non-null integer or timestamp columns."""
-        count = min(_SLICES_PER_TASK * task_count(rows.sparkSession), _MAX_SLICES)
+        spark = rows.sparkSession
+        most = min(_SLICES_PER_TASK * task_count(spark), _MAX_SLICES)
         terms = _as_integers(rows, order)
         draw = f"xxhash64({', '.join(terms)})"
-        sample = rows.groupBy(F.expr(f"pmod({draw}, {count * _SAMPLES_PER_SLICE})")).agg(
-            *(F.expr(f"min_by({term}, {draw})") for term in terms)
+        sample = rows.groupBy(F.expr(f"pmod({draw}, {most * _SAMPLES_PER_SLICE})")).agg(
+            F.count("*"), *(F.expr(f"min_by({term}, {draw})") for term in terms)
         )
-        positions = sorted(list(row[1:]) for row in sample.collect())
-        return cls(positions[_SAMPLES_PER_SLICE::_SAMPLES_PER_SLICE])
+        drawn = sample.collect()
+        worthwhile = sum(row[1] for row in drawn) // limit(spark, HOT_KEY_ROWS)
+        count = min(max(worthwhile, spark.sparkContext.defaultParallelism), most, len(drawn))
+        positions = sorted(list(row[2:]) for row in drawn)
+        return cls([positions[len(drawn) * number // count] for number in range(1, count)])
 
     def __len__(self) -> int:
         return len(self.cuts) + 1
@@ -82,7 +87,9 @@ class Slices:
 
 def _as_integers(rows: DataFrame, order: Sequence[str]) -> list[str]:
     types = dict(rows.dtypes)
-    return [f"{'unix_micros' if types[name] == 'timestamp' else 'bigint'}({name})" for name in order]
+    return [
+        f"{'unix_micros' if types[name] == 'timestamp' else 'bigint'}({name})" for name in order
+    ]
 
 
 def per_key(
@@ -147,6 +154,13 @@ def join_smaller(
     return salted.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
+def matcher(source: DataFrame, key: str) -> Callable[[DataFrame, str], DataFrame]:
+    """A 'semi' or 'anti' join of any rows against the values of `key` in `source`, found once."""
+    values = materialize(source.select(key).distinct())
+    are_few = values.count() <= limit(source.sparkSession, BROADCAST_ROWS)
+    return lambda rows, how: join_smaller(rows, values, [key], how, are_few).select(rows.columns)
+
+
 def use_all_cores(scan: DataFrame) -> DataFrame:
     """Redistribute a scan of too few splits ahead of costly work. Large inputs are left alone."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

@@ -1,6 +1,6 @@
 """Ready-made queries over a data folder, each a function of `(spark, data_dir)`.
 
 They wire the tables to the operators and jobs with the standard parameters. Those that write do so
-in the session's shared working space and return what they wrote. Beside each module, a `_sql` module
-states the same results in DuckDB SQL, which the tests compare them with.
+in the session's shared working space and return what they wrote. Beside each module, a `_sql`
+module states the same results in DuckDB SQL, which the tests compare them with.
 """

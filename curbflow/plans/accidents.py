@@ -13,6 +13,8 @@ from curbflow.operators.alerts import alerts, onset_alerts, ride_periods, start_
 from curbflow.operators.backfills import backfill_alerts
 from curbflow.operators.cells import along_route, with_accident_cell
 from curbflow.operators.cleansing import clean_rides
+from curbflow.operators.lateness import split_by_lateness
+from curbflow.operators.merges import ALERT_KEY, OUTCOME, alert_rows, repair_alerts
 from curbflow.operators.skew import hot_keys, use_all_cores
 from curbflow.plans.trips import all_trips, plausible_trips
 from curbflow.schemas import ACCIDENT, RIDE
@@ -66,6 +68,11 @@ def active_accident_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def unmatched_accident_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accident reports that are never cleared or have no effect, each with the reason."""
+    return incidents.unmatched_reports(_log(spark, data_dir))
+
+
 def active_ride_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods during which each ride is active in each cell of its route."""
     return along_route(_citywide_periods(spark, data_dir)).selectExpr(
@@ -108,6 +115,17 @@ def accident_delays_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return output.read().drop("alert_date")
 
 
+def alert_late_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alerts that late ride and accident events add to, change in or take out of a table."""
+    rides, accidents = _tables(spark, data_dir)
+    on_time_rides, late_rides = split_by_lateness(rides)
+    on_time_accidents, late_accidents = split_by_lateness(accidents)
+    table = Table.scratch(spark, "alerts", ALERT_KEY)
+    table.replace(alert_rows(on_time_rides, on_time_accidents))
+    changes = repair_alerts(table, rides, late_rides, accidents, late_accidents)
+    return changes.selectExpr(*ALERT_KEY, OUTCOME, "old.alerts AS old_alerts", "new.alerts")
+
+
 def accident_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the alert job emits when both histories are replayed through it."""
     return replay_into_table(jobs.alert_job, *_tables(spark, data_dir))
@@ -168,7 +186,9 @@ def accident_rate_by_cell(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alerted_trip_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each alerted trip's duration against that of similar unalerted trips."""
-    counted = incidents.with_alert_count(plausible_trips(spark, data_dir), alert_union(spark, data_dir))
+    counted = incidents.with_alert_count(
+        plausible_trips(spark, data_dir), alert_union(spark, data_dir)
+    )
     return incidents.alerted_delays(materialize(counted))
 
 

@@ -1,6 +1,6 @@
 """The results of the queries in `accidents`, stated in DuckDB SQL."""
 
-from curbflow.plans.definitions_sql import DEFINITIONS, FILE_DEFINITIONS, alerts_of
+from curbflow.plans.definitions_sql import DEFINITIONS, FILE_DEFINITIONS, alerts_of, definitions
 
 _TIMELINE = """
 merged AS (
@@ -28,12 +28,18 @@ _MEETINGS = """
 meetings AS (
     SELECT r.cell_id, r.seq AS start_seq, a.seq AS onset_seq, ride_id, accident_id,
         greatest(r.event_time, a.event_time) AS overlap_start,
-        least(r.closed_time, a.closed_time) AS overlap_end, r.event_time < a.event_time AS ride_first
+        least(r.closed_time, a.closed_time) AS overlap_end,
+        r.event_time < a.event_time AS ride_first
     FROM ride_periods r JOIN accident_periods a ON r.cell_id = a.cell_id
         AND r.event_time <= coalesce(a.closed_time, 'infinity')
         AND a.event_time <= coalesce(r.closed_time, 'infinity'))"""
 
 
+def _on_time(table: str) -> str:
+    return f"""(SELECT * FROM {table} QUALIFY
+        (event_time < max(event_time) OVER (ORDER BY seq) - INTERVAL 10 MINUTE) IS NOT TRUE)"""
+
+
 def _lapsing(name: str, source: str, entity: str, opens: str) -> str:
     """Periods of at most two hours: each is followed by the first opening after its end."""
     return f"""
@@ -49,7 +55,8 @@ def _lapsing(name: str, source: str, entity: str, opens: str) -> str:
     UNION ALL
     (SELECT c.* FROM {name} p JOIN {name}_candidates c
         ON c.cell_id = p.cell_id AND c.{entity} = p.{entity} AND c.event_time > p.closed_time
-        QUALIFY row_number() OVER (PARTITION BY c.cell_id, c.{entity} ORDER BY c.event_time) = 1))"""
+        QUALIFY row_number() OVER (PARTITION BY c.cell_id, c.{entity} ORDER BY c.event_time) = 1))
+"""
 
 
 ACCIDENT_CELLS = f"{DEFINITIONS} SELECT * EXCLUDE (x, y) FROM located_accidents"
@@ -59,6 +66,15 @@ SELECT cell_id, accident_id, event_time AS onset_time, seq AS onset_seq,
     closed_time AS cleared_time, closed_seq AS cleared_seq
 FROM accident_periods"""
 
+UNMATCHED_ACCIDENT_EVENTS = f"""{DEFINITIONS}
+SELECT DISTINCT seq, accident_id, event_time, cell_id,
+    CASE WHEN is_cleared THEN 'orphan_clearance'
+        WHEN seq IN (SELECT seq FROM accident_periods) THEN 'never_cleared'
+        ELSE 'repeated_onset' END AS reason
+FROM clean_accidents
+WHERE seq NOT IN (
+    SELECT unnest([seq, closed_seq]) FROM accident_periods WHERE closed_seq IS NOT NULL)"""
+
 ACTIVE_RIDE_INTERVALS = f"""{DEFINITIONS}
 SELECT cell_id, ride_id, event_time AS start_time, seq AS start_seq,
     closed_time AS end_time, closed_seq AS end_seq
@@ -76,6 +92,19 @@ ACCIDENT_DELAYS = ALERT_UNION
 
 ACCIDENT_DELAYS_BACKFILL = ALERT_UNION
 
+_COUNTED_ALERTS = """
+SELECT cell_id, ride_id, seq AS start_seq, alert_time, cause, count(*) AS n
+FROM alerts GROUP BY ALL"""
+
+ALERT_LATE_MERGE = f"""
+SELECT cell_id, ride_id, start_seq, alert_time, cause,
+    CASE WHEN b.n IS NULL THEN 'inserted' WHEN a.n IS NULL THEN 'deleted' ELSE 'updated' END
+        AS outcome,
+    b.n AS old_alerts, a.n AS alerts
+FROM ({definitions(_on_time("rides"), _on_time("accidents"))} {_COUNTED_ALERTS}) b
+FULL JOIN ({DEFINITIONS} {_COUNTED_ALERTS}) a USING (cell_id, ride_id, start_seq, alert_time, cause)
+WHERE b.n IS DISTINCT FROM a.n"""
+
 STREAM_ACCIDENT_ALERTS = f"""{FILE_DEFINITIONS}
 SELECT cell_id, ride_id, event_time AS start_time, seq AS start_seq, alert_time, cause
 FROM alerts"""
@@ -125,7 +154,8 @@ covered AS (
         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))) AS added
     FROM accident_periods)
 SELECT cell_id, coalesce(r.n, 0) AS crossings, coalesce(a.n, 0) AS accidents,
-    coalesce(a.blocked, 0)::BIGINT AS blocked_us, coalesce(a.n, 0) * 1000 / r.n AS accidents_per_1000
+    coalesce(a.blocked, 0)::BIGINT AS blocked_us,
+    coalesce(a.n, 0) * 1000 / r.n AS accidents_per_1000
 FROM (SELECT cell_id, count(*) AS n FROM ride_periods GROUP BY 1) r
 FULL JOIN (SELECT cell_id, count(*) AS n, sum(greatest(added, 0)) AS blocked FROM covered
     GROUP BY 1) a USING (cell_id)"""

@@ -11,7 +11,8 @@ _PATTERNS = {"BIGINT": r"[+-]?\d+", "BOOLEAN": "(?i)true|false", "DOUBLE": _NUMB
 _JSON_TESTS = {
     "BIGINT": "{kind} IN ('BIGINT', 'UBIGINT')",
     "BOOLEAN": "{kind} = 'BOOLEAN'",
-    "DOUBLE": "{kind} IN ('BIGINT', 'UBIGINT', 'DOUBLE') OR {text} IN ('NaN', 'Infinity', '-Infinity')",
+    "DOUBLE": """{kind} IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+        OR {text} IN ('NaN', 'Infinity', '-Infinity')""",
     "TIME": "{kind} = 'VARCHAR'",
 }
 
@@ -125,7 +126,8 @@ def trips_of(source: str, order: str = "event_time, is_start DESC, seq") -> str:
         epoch_ms(date_trunc('millisecond', closer.event_time))
             - epoch_ms(date_trunc('millisecond', event_time)) AS duration_ms,
         closer.travel_distance * 3600000 / nullif(duration_ms, 0) AS avg_speed
-    FROM (SELECT e.*, lead(e) OVER (PARTITION BY ride_id ORDER BY {order}) AS closer FROM {source} e)
+    FROM (SELECT e.*, lead(e) OVER (PARTITION BY ride_id ORDER BY {order}) AS closer
+        FROM {source} e)
     WHERE is_start AND NOT closer.is_start"""
 
 

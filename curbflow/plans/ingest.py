@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 from curbflow.analytics import quality
 from curbflow.operators.backfills import backfill_cleansing, load_lines, load_messages
 from curbflow.operators.cleansing import geofence
-from curbflow.operators.lateness import with_lateness
+from curbflow.operators.lateness import late_events
 from curbflow.operators.merges import merge_into_history, start_history
 from curbflow.operators.skew import use_all_cores
 from curbflow.schemas import ACCIDENT, RIDE
@@ -114,7 +114,7 @@ def ride_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_ride_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that arrived more than ten minutes behind the newest one before them."""
     events = read_table(spark, data_dir, "rides").select("seq", "ride_id", "is_start", "event_time")
-    return with_lateness(events).where("is_late").select(*events.columns, "newest_time", "behind_us")
+    return late_events(events)
 
 
 def topic_partition_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,7 +60,8 @@ SELECT *, epoch_us(newest_time) - epoch_us(event_time) AS behind_us FROM late"""
 TOPIC_PARTITION_AUDIT = f"""{DEFINITIONS},
 marked AS (
     SELECT *,
-        msg_offset - 1 - lag(msg_offset) OVER (PARTITION BY msg_partition ORDER BY msg_offset) AS gap,
+        msg_offset - 1 - lag(msg_offset) OVER (PARTITION BY msg_partition ORDER BY msg_offset)
+            AS gap,
         row_number() OVER (PARTITION BY ride_id, seq
             ORDER BY msg_time, msg_partition, msg_offset) AS sending
     FROM decoded)

@@ -13,10 +13,10 @@ from curbflow.operators import places
 from curbflow.operators.backfills import backfill_popular_places
 from curbflow.operators.cells import along_route, with_center, with_event_cell
 from curbflow.operators.cleansing import clean_rides, distinct_starts, geofence, with_points
-from curbflow.operators.lateness import with_lateness
+from curbflow.operators.lateness import split_by_lateness
 from curbflow.operators.merges import repair_popular_places
 from curbflow.operators.places import WINDOW_PLACE, above_threshold, placed_events, window_counts
-from curbflow.operators.skew import COPIES, use_all_cores
+from curbflow.operators.skew import use_all_cores
 from curbflow.plans.ingest import load_text_table
 from curbflow.schemas import RIDE
 from curbflow.sources.datasets import read_table
@@ -48,7 +48,8 @@ def ride_event_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cell_centers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell in which a ride starts or ends, with its number of events and its centre."""
-    return with_center(_placed(spark, data_dir).groupBy("cell_id").agg(F.expr("count(*) AS events")))
+    used = _placed(spark, data_dir).groupBy("cell_id").agg(F.expr("count(*) AS events"))
+    return with_center(used)
 
 
 def route_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,17 +89,13 @@ def popular_places_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def popular_places_late_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The popular-places table after late events have corrected it, with what each row was."""
-    cells = with_event_cell(read_table(spark, data_dir, "rides"), only_clean=True)
-    judged = with_lateness(cells.select("seq", "event_time", *places.PLACE))
-    placed = materialize(
-        judged.where("cell_id IS NOT NULL").select("event_time", *places.PLACE, COPIES, "is_late")
-    )
-    on_time = window_counts(placed.where("NOT is_late")).select(*WINDOW_PLACE, "ride_count")
+    rides = read_table(spark, data_dir, "rides")
+    on_time, late_rides = split_by_lateness(rides)
     table = Table.scratch(spark, "places", WINDOW_PLACE)
-    table.replace(above_threshold(on_time))
+    table.replace(places.popular_places(on_time).select(*WINDOW_PLACE, "ride_count"))
 
-    late = placed.where("is_late")
-    repair_popular_places(table, placed, late)
+    late = materialize(placed_events(late_rides).select("event_time", *places.PLACE))
+    repair_popular_places(table, placed_events(rides), late)
     late_counts = window_counts(late).selectExpr(*WINDOW_PLACE, "ride_count AS late_count")
     return table.read().join(late_counts, list(WINDOW_PLACE), "left").selectExpr(
         *WINDOW_PLACE,

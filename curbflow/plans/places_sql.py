@@ -69,7 +69,8 @@ episodes AS (
     SELECT cell_id, is_start, min(window_start) AS episode_start, max(window_end) AS episode_end,
         count(*) AS windows, max(ride_count) AS peak_count,
         first(window_start ORDER BY ride_count DESC, window_start) AS peak_start
-    FROM (SELECT *, sum(begins::INT) OVER (PARTITION BY cell_id, is_start ORDER BY window_start) AS n
+    FROM (SELECT *,
+            sum(begins::INT) OVER (PARTITION BY cell_id, is_start ORDER BY window_start) AS n
         FROM popular)
     GROUP BY cell_id, is_start, n)
 SELECT e.*, count(*) AS events
@@ -104,9 +105,11 @@ marks AS (
     SELECT zoom, IF(is_start, sx, ex) // size AS x, IF(is_start, sy, ey) // size AS y,
         IF(is_start, 'departure', 'arrival') AS mark
     FROM zoomed
-    UNION ALL SELECT zoom, col, lane, 'crossing' FROM ({routes_of("zoomed", "size")}) WHERE is_start)
+    UNION ALL
+    SELECT zoom, col, lane, 'crossing' FROM ({routes_of("zoomed", "size")}) WHERE is_start)
 SELECT zoom::INT AS zoom, x::INT AS tile_x, y::INT AS tile_y,
-    count(*) FILTER (mark = 'departure') AS departures, count(*) FILTER (mark = 'arrival') AS arrivals,
+    count(*) FILTER (mark = 'departure') AS departures,
+    count(*) FILTER (mark = 'arrival') AS arrivals,
     count(*) FILTER (mark = 'crossing') AS crossings
 FROM marks GROUP BY ALL"""
 

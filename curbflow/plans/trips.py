@@ -8,14 +8,12 @@ from curbflow.analytics import traffic
 from curbflow.analytics.load import peak_loads
 from curbflow.operators.backfills import backfill_trips
 from curbflow.operators.cleansing import EVENT_ORDER, clean_rides
-from curbflow.operators.lateness import with_lateness
-from curbflow.operators.merges import TRIP_KEY, repair_trips, trip_rows
+from curbflow.operators.lateness import split_by_lateness
+from curbflow.operators.merges import OUTCOME, TRIP_KEY, repair_trips, trip_rows
 from curbflow.operators.skew import hot_keys, use_all_cores
 from curbflow.operators.trips import IMPLAUSIBILITY, link_events, plausible, trips, unpaired
-from curbflow.schemas import RIDE
 from curbflow.sources.datasets import read_full_table, read_table
 from curbflow.sources.messages import decode_messages
-from curbflow.sources.scratch import materialize
 from curbflow.sources.tables import Table
 from curbflow.sources.topics import FolderTopic
 from curbflow.streaming import trips as jobs
@@ -52,13 +50,14 @@ def ride_speed_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_late_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips that late events add to, change in or take out of a stored trip table."""
-    events = materialize(with_lateness(read_table(spark, data_dir, "rides")).select(*RIDE.names, "is_late"))
+    rides = read_table(spark, data_dir, "rides")
+    on_time, late = split_by_lateness(rides)
     table = Table.scratch(spark, "trips", TRIP_KEY)
-    table.replace(trip_rows(events.where("NOT is_late")))
-    changes = repair_trips(table, events, events.where("is_late"))
+    table.replace(trip_rows(on_time))
+    changes = repair_trips(table, rides, late)
     return changes.where("old.end_seq IS DISTINCT FROM new.end_seq").selectExpr(
         *TRIP_KEY,
-        "IF(old IS NULL, 'inserted', IF(new IS NULL, 'deleted', 'updated')) AS outcome",
+        OUTCOME,
         "old.end_time AS old_end_time",
         "old.end_seq AS old_end_seq",
         "new.end_time",

@@ -77,7 +77,8 @@ FROM plausible GROUP BY 1, 2"""
 
 ROUTE_SPEED_MAP = f"""{DEFINITIONS},
 passes AS (
-    SELECT cell_id, hour(start_time)::INT AS hour_of_day, avg_speed FROM ({routes_of("plausible")})),
+    SELECT cell_id, hour(start_time)::INT AS hour_of_day, avg_speed
+    FROM ({routes_of("plausible")})),
 all_day AS (SELECT cell_id, avg(avg_speed) AS usual FROM passes GROUP BY 1)
 SELECT cell_id, hour_of_day, count(*) AS trips, avg(avg_speed) AS mean_speed,
     avg(avg_speed) / any_value(usual) AS relative_speed

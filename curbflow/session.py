@@ -46,7 +46,8 @@ def build_session(
     name: str, master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """A session with the library's defaults. Without `master`, spark-submit's choice stands."""
-    builder = SparkSession.builder.appName(name).config(map=_SESSION_DEFAULTS | dict(settings or {}))
+    chosen = {**_SESSION_DEFAULTS, **(settings or {})}
+    builder = SparkSession.builder.appName(name).config(map=chosen)
     return (builder.master(master) if master else builder).getOrCreate()
 
 

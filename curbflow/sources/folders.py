@@ -29,7 +29,9 @@ class Folder:
         """The sorted names in a subfolder, none if it does not exist."""
         if not self._files.exists(self._child(name)):
             return []
-        return sorted(item.getPath().getName() for item in self._files.listStatus(self._child(name)))
+        return sorted(
+            item.getPath().getName() for item in self._files.listStatus(self._child(name))
+        )
 
     def publish(self, staged: str, name: str) -> None:
         """Give a finished subfolder its final name in one step, unless that name is taken."""

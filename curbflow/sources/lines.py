@@ -85,20 +85,24 @@ def read_text(
     )
 
 
-def number_lines(text: DataFrame) -> DataFrame:
-    """Turn the unshuffled rows of `read_text`, or one micro-batch of them, into numbered lines.
+def rank_lines(text: DataFrame) -> DataFrame:
+    """Mark the order of the unshuffled rows of `read_text`, or of one micro-batch of them."""
+    return text.withColumn("_rank", F.monotonically_increasing_id())
+
+
+def number_lines(chosen: DataFrame, ranked: DataFrame) -> DataFrame:
+    """Give some of the `ranked` lines their `line_no` within their file.
 
     Each split numbers its own lines and adds the sizes of the splits before it, so even one huge
     file is read in parallel.
     """
     split = ["file_path", "split_start"]
-    ranked = text.withColumn("_rank", F.monotonically_increasing_id())
     sizes = ranked.groupBy(*split).agg(F.count("*").alias("size"), F.max("_rank").alias("last"))
     offsets = sizes.selectExpr(
         *split, "sum(size) OVER (PARTITION BY file_path ORDER BY split_start) - last AS _offset"
     )
     return (
-        ranked.join(offsets, split)
+        chosen.join(offsets, split)
         .withColumn("line_no", F.expr("_rank + _offset"))
         .drop("split_start", "_rank", "_offset")
     )

@@ -145,8 +145,9 @@ class Table:
     def _load(self, writes: list[_Write]) -> DataFrame | None:
         if not writes:
             return None
-        reader = self.spark.read.schema(StructType.fromJson(self._description(writes[-1])["schema"]))
-        return reader.parquet(*(f"{self.path}/{write.name}" for write in writes))
+        schema = StructType.fromJson(self._description(writes[-1])["schema"])
+        paths = [f"{self.path}/{write.name}" for write in writes]
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def _description(self, write: _Write) -> dict:
         return json.loads(self._folder.read_text(f"{write.name}/{_DESCRIPTION}"))

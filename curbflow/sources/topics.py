@@ -101,7 +101,7 @@ class FolderTopic:
 
     @classmethod
     def create(cls, spark: SparkSession, path: str) -> FolderTopic:
-        """Open a topic and make sure that it exists, so that consumers can start before it fills."""
+        """Open a topic, creating it if need be, so that consumers can start before it fills."""
         Folder(spark, path).create()
         return cls(spark, path)
 

@@ -105,7 +105,7 @@ def digest_job(
     grid: Grid = CITY,
     lateness: timedelta = DEFAULT_ALLOWANCE,
 ) -> Job:
-    """Bundle each ride's alerts into notices, emitting one once `gap` has passed without another."""
+    """Bundle each ride's alerts into notices, each emitted after a `gap` without another."""
     require_positive(gap, "the gap")
 
     def emit(scene: _Scene) -> None:
@@ -113,7 +113,9 @@ def digest_job(
         parts = stretch.resume("notices", as_notices(scene.alerts(), gap))
         notices = stretch.cache(merge_notices(parts, gap))
         is_final = f"unix_micros(last_time) <= {stretch.horizon - micros(gap)}L"
-        finished = notices.where(is_final).selectExpr("* EXCEPT (cells)", "bigint(size(cells)) AS cells")
+        finished = notices.where(is_final).selectExpr(
+            "* EXCEPT (cells)", "bigint(size(cells)) AS cells"
+        )
         stretch.write(sink.append, finished)
         stretch.carry("notices", notices.where(f"NOT {is_final}"))
 
@@ -159,4 +161,6 @@ def _watch(
         accident_events.select(_ACCIDENT_COLUMNS), allowMissingColumns=True
     )
     job = Job(rides.sparkSession, checkpoint)
-    return in_event_order(job, events, lateness, lambda it: process(_Scene(it, columns, grid, max_age)))
+    return in_event_order(
+        job, events, lateness, lambda it: process(_Scene(it, columns, grid, max_age))
+    )

@@ -11,7 +11,7 @@ from curbflow.functions.grid import CITY, Grid
 from curbflow.operators.cleansing import geofence
 from curbflow.schemas import MESSAGE, RIDE, require_schema
 from curbflow.sources.feeds import Feed
-from curbflow.sources.lines import malformed, number_lines, parse_lines, well_formed
+from curbflow.sources.lines import malformed, number_lines, parse_lines, rank_lines, well_formed
 from curbflow.sources.messages import ARRIVAL_ORDER, decode_messages, encode_rides
 from curbflow.sources.scratch import cached
 from curbflow.sources.sinks import Sink
@@ -66,7 +66,7 @@ def archive_job(
 
 
 def consume_rides(job: Job, messages: DataFrame, quarantine: Sink | None) -> DataFrame:
-    """The ride events in a stream of messages. A second query of `job` sets malformed ones aside."""
+    """The ride events in a stream of messages. A second query sets malformed ones aside."""
     decoded = decode_messages(require_schema(messages, MESSAGE, "messages"))
     if quarantine is not None:
         job.each_batch("quarantine", malformed(decoded, RIDE), quarantine.append)
@@ -81,8 +81,8 @@ def _each_delivery(
         return job.each_batch("events", feed.stream(), process)
 
     def split(text: DataFrame, tag: str) -> None:
-        with cached(parse_lines(text, feed.schema)) as parsed:
+        with cached(parse_lines(rank_lines(text), feed.schema)) as parsed:
             process(well_formed(parsed, feed.schema), tag)
-            quarantine.append(malformed(number_lines(parsed), feed.schema), tag)
+            quarantine.append(number_lines(malformed(parsed, feed.schema), parsed), tag)
 
     return job.each_batch("events", feed.line_stream(), split)

@@ -17,8 +17,8 @@ from curbflow.sources.folders import Folder
 
 CLOCK = "_clock"
 
-# Spark's watermark starts at the epoch and takes anything up to it for late. The watermark therefore
-# runs on a clock that is ahead of event time by more than the years before 1970.
+# Spark's watermark starts at the epoch and takes anything up to it for late. The watermark
+# therefore runs on a clock that is ahead of event time by more than the years before 1970.
 CLOCK_LEAD = 720_000 * DAY
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
@@ -62,8 +62,9 @@ class Job:
         if lateness < timedelta(0):
             raise ValueError("the lateness allowance must not be negative")
         self._lateness_ms = lateness // timedelta(milliseconds=1)
-        # Spark plans each micro-batch without its idle sources, yet state keys must keep their shape.
-        # So ticks take part from the first batch on, and their null columns are read, not constant.
+        # Spark plans each micro-batch without its idle sources, yet state keys must keep their
+        # shape. So ticks take part from the first batch on, and their null columns are read, not
+        # constant.
         if not self.folder.names("ticks"):
             self.folder.publish_text("ticks", "\n")
         reader = self.spark.readStream.schema(StructType([*events.schema]).add("_millis", "long"))
@@ -93,7 +94,7 @@ class Job:
             _stop(queries)
 
     def catch_up(self) -> None:
-        """Process everything delivered so far and stop. Unfinished results wait for the next run."""
+        """Process what has been delivered and stop. Unfinished results wait for the next run."""
         queries = self._start(availableNow=True)
         try:
             for query in queries:

@@ -11,7 +11,13 @@ from curbflow.functions.grid import CITY, Grid
 from curbflow.functions.times import QUARTER_HOURS, SlidingWindow, shifted
 from curbflow.operators.cleansing import EVENT_ORDER, START
 from curbflow.operators.lateness import DEFAULT_ALLOWANCE
-from curbflow.operators.places import DEFAULT_THRESHOLD, PLACE, WINDOW_PLACE, place_report, placed_events
+from curbflow.operators.places import (
+    DEFAULT_THRESHOLD,
+    PLACE,
+    WINDOW_PLACE,
+    place_report,
+    placed_events,
+)
 from curbflow.schemas import RIDE, require_schema
 from curbflow.sources.sinks import Sink
 from curbflow.sources.tables import Table
@@ -27,7 +33,7 @@ def popular_places_job(
     window: SlidingWindow = QUARTER_HOURS,
     lateness: timedelta = DEFAULT_ALLOWANCE,
 ) -> Job:
-    """Emit, once per finished window, the cells with more departures or arrivals than `threshold`."""
+    """Emit, once per finished window, the places with more events than `threshold`."""
     job = Job(rides.sparkSession, checkpoint)
     events = job.watermarked(_placed(rides, grid).select("event_time", *PLACE), lateness)
     places = place_report(_window_counts(events, window, CLOCK, CLOCK_LEAD), threshold, grid)
@@ -56,9 +62,10 @@ def cell_counts_job(
 
 
 def ride_status_job(rides: DataFrame, output: str, checkpoint: str, grid: Grid = CITY) -> Job:
-    """Keep the table at `output` up to date with each ride's status and cell, by its newest event."""
+    """Keep the table at `output` up to date with each ride's newest status and cell."""
     seen = _placed(rides, grid).groupBy("ride_id").agg(
-        F.min("event_time").alias("first_time"), F.max(F.struct(*EVENT_ORDER, "cell_id")).alias("last")
+        F.min("event_time").alias("first_time"),
+        F.max(F.struct(*EVENT_ORDER, "cell_id")).alias("last"),
     )
     statuses = seen.selectExpr(
         "ride_id",
@@ -68,8 +75,8 @@ def ride_status_job(rides: DataFrame, output: str, checkpoint: str, grid: Grid =
         "last.seq AS last_seq",
         "last.cell_id",
     )
-    job = Job(rides.sparkSession, checkpoint)
-    return job.each_batch("statuses", statuses, Table(job.spark, output, ["ride_id"]).upsert, "update")
+    table = Table(rides.sparkSession, output, ["ride_id"])
+    return Job(table.spark, checkpoint).each_batch("statuses", statuses, table.upsert, "update")
 
 
 def _placed(rides: DataFrame, grid: Grid) -> DataFrame:

@@ -52,7 +52,7 @@ class Replay:
     def feed(
         self, rows: DataFrame, position: str | None = None, columns: Sequence[str] = ("*",)
     ) -> Feed:
-        """A Parquet feed that will receive `columns` of `rows`, by their own `position` if given."""
+        """A Parquet feed that will receive `columns` of `rows`, by `position` if given."""
         placed = rows.selectExpr(*columns, f"{position or self._position} AS _position")
         return Feed(self.spark, self._stage(placed, "parquet"), placed.drop("_position").schema)
 
@@ -84,7 +84,9 @@ class Replay:
         """Write rows into one folder per delivery, and return where those will appear."""
         feed = f"feed{len(self._staged)}"
         number = self._deliveries.number(placed, ["_position"])
-        rows = placed.selectExpr("* EXCEPT (_position)", f"nvl2(_position, {number}, 0) AS delivery")
+        rows = placed.selectExpr(
+            "* EXCEPT (_position)", f"nvl2(_position, {number}, 0) AS delivery"
+        )
         rows.write.save(self.path(f"{feed}/staged"), file_format, partitionBy="delivery")
         if not any(name.startswith("delivery=") for name in self._folder.names(f"{feed}/staged")):
             # Jobs create their outputs in their first batch, which takes at least an empty file.
@@ -95,7 +97,7 @@ class Replay:
 
 
 def replay_into_table(build_job: Callable[..., Job], *tables: DataFrame) -> DataFrame:
-    """Replay tables by event time through `build_job(*streams, sink, checkpoint)`; read the sink."""
+    """What `build_job(*streams, sink, checkpoint)` emits for tables replayed by event time."""
     replay = Replay(tables[0])
     sink = Table(replay.spark, replay.path("results"))
     streams = [replay.feed(rows).stream() for rows in tables]

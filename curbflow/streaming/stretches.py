@@ -68,7 +68,8 @@ class Stretch:
 
     def write(self, writer: Callable[[DataFrame, str], None], rows: DataFrame) -> None:
         """Have `writer` take `rows` and the stretch's tag when the stretch is committed."""
-        self._writes.append(inheritable_thread_target(self._job.spark)(lambda: writer(rows, self.tag)))
+        as_part_of_this_batch = inheritable_thread_target(self._job.spark)
+        self._writes.append(as_part_of_this_batch(lambda: writer(rows, self.tag)))
 
     def commit(self) -> None:
         """Run all writes side by side. Their tags make any order, and any retry, safe."""
@@ -102,7 +103,8 @@ def in_event_order(
 ) -> Job:
     """Give `process` a stream's events, which have a `kind`, once no earlier one can still come."""
     # One struct keeps the state key intact in batches where some of its fields are constant.
-    keyed = job.watermarked(events, lateness).select(CLOCK, F.struct(*events.columns).alias("event"))
+    event = F.struct(*events.columns).alias("event")
+    keyed = job.watermarked(events, lateness).select(CLOCK, event)
     return _each_stretch(job, count_copies(keyed).select("event.*", COPIES), process)
 
 

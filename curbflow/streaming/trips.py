@@ -57,7 +57,8 @@ def arrival_speed_job(
     def emit(stretch: Stretch) -> None:
         speed = f"{unguarded_speed('travel_distance', 'duration_ms')} AS avg_speed"
         trips = _pair(stretch, ARRIVAL_ORDER, *_POSITION)
-        stretch.write(sink.append, trips.selectExpr(*_POSITION, "ride_id", "start_time", "end_time", speed))
+        speeds = trips.selectExpr(*_POSITION, "ride_id", "start_time", "end_time", speed)
+        stretch.write(sink.append, speeds)
 
     job = Job(messages.sparkSession, checkpoint)
     events = complete_events(consume_rides(job, messages, quarantine))
@@ -110,7 +111,7 @@ def speed_window_job(
     window: SlidingWindow = QUARTER_HOURS,
     lateness: timedelta = DEFAULT_ALLOWANCE,
 ) -> Job:
-    """Emit, per finished window and district, the mean speed of the plausible trips ending there."""
+    """Emit, per finished window and district, the mean speed of plausible trips ending there."""
 
     def emit(stretch: Stretch) -> None:
         finished = plausible(_pair(stretch)).selectExpr(

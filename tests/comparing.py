@@ -45,6 +45,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         found, wanted = actual[name], expected[name]
         if pa.types.is_floating(found.type):
             assert found.is_null().equals(wanted.is_null()), f"nulls of {name} differ"
-            np.testing.assert_allclose(found.to_numpy(), wanted.to_numpy(), rtol=1e-11, err_msg=name)
+            np.testing.assert_allclose(
+                found.to_numpy(), wanted.to_numpy(), rtol=1e-11, err_msg=name
+            )
         else:
             assert found.equals(wanted), f"{name} differs"

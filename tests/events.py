@@ -64,7 +64,10 @@ def end(ride_id: int, minute: float, distance: float | None = 1.0, origin=HERE,
 
 
 def trip(ride_id: int, minute: float, minutes: float, origin, goal, distance=1.0) -> list[Ride]:
-    return [start(ride_id, minute, origin, goal), end(ride_id, minute + minutes, distance, origin, goal)]
+    return [
+        start(ride_id, minute, origin, goal),
+        end(ride_id, minute + minutes, distance, origin, goal),
+    ]
 
 
 def onset(accident_id: int, minute: float, point=HERE) -> Accident:
@@ -76,7 +79,9 @@ def clearance(accident_id: int, minute: float, point=HERE) -> Accident:
 
 
 def arrow_table(rows: Sequence[tuple], schema: StructType) -> pa.Table:
-    return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema))
+    return pa.Table.from_pylist(
+        [dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema)
+    )
 
 
 def frame(spark: SparkSession, rows: Sequence[tuple], schema: StructType = RIDE) -> DataFrame:
@@ -130,7 +135,9 @@ def tangled_events(seed: int = 0, size: int = 900) -> tuple[list[Ride], list[Acc
         ride_id = 0 if rng.random() < 1 / 3 else 1 + (number + rng.randrange(40)) // 6
         route = rng.choice(routes[:12]) if ride_id % 5 == 0 else routes[ride_id]
         when, distance = minute(number / size), rng.randrange(1, 60) / 4
-        event = start(ride_id, when, *route) if rng.random() < 0.55 else end(ride_id, when, distance, *route)
+        event = start(ride_id, when, *route) if rng.random() < 0.55 else end(
+            ride_id, when, distance, *route
+        )
         rides += [spoil(event)._replace(seq=7 * number - 1000)] * rng.choice([1] * 12 + [2])
     rides += [start(-5, minute(0.5), *routes[0])._replace(seq=7 * size)] * 60
 
@@ -138,7 +145,9 @@ def tangled_events(seed: int = 0, size: int = 900) -> tuple[list[Ride], list[Acc
     for number in range(size // 6):
         accident_id = rng.choice([1, 1, 2, 3, 4, 5 + number // 20])
         report = rng.choice([onset, clearance, clearance])
-        event = report(accident_id, minute(number * 6 / size), rng.choice(sites[: 1 + accident_id % 5]))
+        event = report(
+            accident_id, minute(number * 6 / size), rng.choice(sites[: 1 + accident_id % 5])
+        )
         accidents += [spoil(event)._replace(seq=7 * number - 1000)] * rng.choice([1] * 12 + [2])
     return rides, accidents
 
@@ -154,7 +163,9 @@ def write_data_folder(folder: Path, rides: Sequence[Ride], accidents: Sequence[A
         texts += [",".join(schema.names)] * bool(events)
         return [(rng.randrange(3), number, text) for number, text in enumerate(texts)]
 
-    offsets = [itertools.accumulate(iter(lambda: rng.choice([1] * 20 + [2, 70]), 0)) for _ in range(2)]
+    offsets = [
+        itertools.accumulate(iter(lambda: rng.choice([1] * 20 + [2, 70]), 0)) for _ in range(2)
+    ]
     messages = []
     for number, event in enumerate(resent):
         value = as_json(event)[: rng.choice([None] * 30 + [0, 20])]

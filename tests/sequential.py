@@ -63,10 +63,14 @@ def alerts(
     stories = defaultdict(list)
     for ride in clean(rides):
         for cell in route(*ends_of(ride)):
-            stories[cell].append((ride.event_time, 1 if ride.is_start else 2, ride.seq, ride.ride_id))
+            stories[cell].append(
+                (ride.event_time, 1 if ride.is_start else 2, ride.seq, ride.ride_id)
+            )
     for it in accidents:
         if None not in (*it[:3], where := point(it.lon, it.lat)):
-            stories[cell_of(where)].append((it.event_time, 3 * it.is_cleared, it.seq, it.accident_id))
+            stories[cell_of(where)].append(
+                (it.event_time, 3 * it.is_cleared, it.seq, it.accident_id)
+            )
 
     raised = []
     for cell, story in stories.items():

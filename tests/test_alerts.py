@@ -40,7 +40,9 @@ def test_cases(spark):
         place = (1250 * cell, 0)
         for minute, (entity, number, sign) in enumerate(case.split()):
             if entity == "R":
-                rides.append((start if sign == "+" else end)(int(number), minute, origin=place, goal=place))
+                rides.append(
+                    (start if sign == "+" else end)(int(number), minute, origin=place, goal=place)
+                )
             else:
                 accidents.append((onset if sign == "+" else clearance)(int(number), minute, place))
     counts = Counter((cell, cause) for cell, _, _, cause in raised(spark, rides, accidents))

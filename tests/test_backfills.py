@@ -20,7 +20,9 @@ from tests.events import end, frame, onset, start, tangled_events, tuples
 
 def test_a_rerun_replaces_the_dated_table(spark, tmp_path):
     for ride_id, minute in [(1, 10), (2, 1450)]:
-        backfill_trips(frame(spark, [start(ride_id, 0), end(ride_id, minute)]), Table(spark, str(tmp_path)))
+        backfill_trips(
+            frame(spark, [start(ride_id, 0), end(ride_id, minute)]), Table(spark, str(tmp_path))
+        )
     assert tuples(Table(spark, str(tmp_path)).read().select("ride_id")) == [(2,)]
     assert (max(tmp_path.iterdir()) / "end_date=2024-04-05").is_dir()
 
@@ -64,7 +66,9 @@ def test_repaired_tables_equal_a_rebuild_and_a_second_repair_changes_nothing(spa
     rides = frame(spark, tangled_events()[0])
     late, on_time = rides.where("seq % 5 = 0"), rides.where("seq % 5 != 0")
     counts = [*WINDOW_PLACE, "ride_count"]
-    trips, places = Table.scratch(spark, "trips", TRIP_KEY), Table.scratch(spark, "places", WINDOW_PLACE)
+    trips, places = Table.scratch(spark, "trips", TRIP_KEY), Table.scratch(
+        spark, "places", WINDOW_PLACE
+    )
     trips.replace(trip_rows(on_time))
     places.replace(popular_places(on_time).select(counts))
     for is_repeat in (False, True):

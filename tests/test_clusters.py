@@ -25,7 +25,12 @@ def groups(members, touch):
 def test_crowds_touch_on_the_map_and_never_around_its_edge(spark, crowded):
     rng = random.Random(0)
     spots = {
-        (rng.random() < 0.5, rng.randrange(-20, 20), rng.choice([0, 1, 2, 359]), rng.choice([0, 1, 2, 439]))
+        (
+            rng.random() < 0.5,
+            rng.randrange(-20, 20),
+            rng.choice([0, 1, 2, 359]),
+            rng.choice([0, 1, 2, 439]),
+        )
         for _ in range(260)
     }
 
@@ -36,9 +41,13 @@ def test_crowds_touch_on_the_map_and_never_around_its_edge(spark, crowded):
     def touch(one, other):
         return one[0] == other[0] and all(abs(a - b) <= 1 for a, b in zip(one, other))
 
-    expected = [(*row(it), *row(min(crowd))[::2], len(crowd)) for it, crowd in groups(spots, touch).items()]
+    expected = [
+        (*row(it), *row(min(crowd))[::2], len(crowd)) for it, crowd in groups(spots, touch).items()
+    ]
     columns = "window_start timestamp, is_start boolean, cell_id int, ride_count long"
-    assert sorted(tuples(crowds(spark.createDataFrame(map(row, spots), columns)))) == sorted(expected)
+    assert sorted(
+        tuples(crowds(spark.createDataFrame(map(row, spots), columns)))
+    ) == sorted(expected)
 
 
 def test_density_clusters_match_brute_force(spark, crowded):
@@ -50,12 +59,16 @@ def test_density_clusters_match_brute_force(spark, crowded):
     def near(one, other):
         return (one[0] - other[0]) ** 2 + (one[1] - other[1]) ** 2 <= 9
 
-    cores = groups([it for it in sites if sum(n for at, n in sites.items() if near(it, at)) >= 5], near)
+    cores = groups(
+        [it for it in sites if sum(n for at, n in sites.items() if near(it, at)) >= 5], near
+    )
     expected = []
     for site, pickups in sites.items():
         first = min((min(group) for core, group in cores.items() if near(site, core)), default=None)
         kind = "core" if site in cores else "border" if first else "noise"
-        expected.append((site[0] * 5500 + site[1], pickups, kind, first and first[0] * 5500 + first[1]))
+        expected.append(
+            (site[0] * 5500 + site[1], pickups, kind, first and first[0] * 5500 + first[1])
+        )
 
     assert {kind for _, _, kind, _ in expected} == {"core", "border", "noise"}
     found = density_clusters(spark.createDataFrame(points, "start_x int, start_y int"))

@@ -26,7 +26,9 @@ METRES = np.array([0.0843, 0.1112])
 
 @pytest.fixture
 def several_blocks(spark):
-    with overridden(spark, {"spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": 3}):
+    with overridden(
+        spark, {"spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": 3}
+    ):
         yield
 
 
@@ -39,7 +41,9 @@ def random_legs(places, count):
 
 
 def trips_along(spark, legs, minute=lambda number: 0):
-    events = [it for n, (a, b, minutes) in enumerate(legs) for it in trip(n, minute(n), minutes, a, b)]
+    events = [
+        it for n, (a, b, minutes) in enumerate(legs) for it in trip(n, minute(n), minutes, a, b)
+    ]
     return trips(frame(spark, events))
 
 
@@ -74,10 +78,14 @@ def test_quickest_times_match_dijkstra(spark, several_blocks):
 
 
 def test_no_move_and_no_union_improves_the_zones_much(spark, week_dir):
-    districts, totals, zone = np.transpose(sorted(tuples(dispatch.mobility_communities(spark, week_dir))))
+    districts, totals, zone = np.transpose(
+        sorted(tuples(dispatch.mobility_communities(spark, week_dir)))
+    )
     sql = "SELECT start_district, end_district FROM trips WHERE start_district != end_district"
     weights = np.zeros((len(districts), len(districts)))
-    np.add.at(weights, tuple(np.searchsorted(districts, sql_tuples(week_dir, DEFINITIONS + sql)).T), 1)
+    np.add.at(
+        weights, tuple(np.searchsorted(districts, sql_tuples(week_dir, DEFINITIONS + sql)).T), 1
+    )
     weights += weights.T
     assert np.array_equal(totals, weights.sum(axis=1))
     assert all(districts[zone == it].min() == it for it in set(zone))
@@ -85,7 +93,9 @@ def test_no_move_and_no_union_improves_the_zones_much(spark, week_dir):
     surplus = weights / totals.sum() - np.outer(totals, totals) / totals.sum() ** 2
     np.fill_diagonal(surplus, 0)
     squares = districts // 55 // 4 * 100 + districts % 55 // 4
-    assert surplus[np.equal.outer(zone, zone)].sum() > surplus[np.equal.outer(squares, squares)].sum()
+    assert surplus[np.equal.outer(zone, zone)].sum() > surplus[
+        np.equal.outer(squares, squares)
+    ].sum()
     member = np.equal.outer(zone, np.unique(zone))
     pull = surplus @ member
     assert 2 * (pull.max(axis=1) - pull[member]).max() < 0.001
@@ -109,7 +119,9 @@ def test_rebalancing_evens_out_every_hour_at_the_least_cost(spark):
     legs = random_legs(14, 7 * 24)
     moves = tuples(rebalancing_moves(trips_along(spark, legs, lambda number: number // 7 * 60)))
     for hour in range(24):
-        wanted, idle = ([district(leg[side]) for leg in legs[7 * hour : 7 * hour + 7]] for side in (0, 1))
+        wanted, idle = (
+            [district(leg[side]) for leg in legs[7 * hour : 7 * hour + 7]] for side in (0, 1)
+        )
         taxis = [(a, b) for time, a, b, count in moves if time.hour == hour for _ in range(count)]
         assert Counter(a for a, _ in taxis) == Counter(idle) - Counter(wanted)
         assert Counter(b for _, b in taxis) == Counter(wanted) - Counter(idle)
@@ -138,7 +150,9 @@ def assert_shortest(way, start, goal, blocked, columns, rows):
 def test_ways_through_random_mazes_are_shortest():
     rng = random.Random(0)
     for _ in range(2000):
-        maze = rng.randrange(63), rng.randrange(63), set(rng.sample(range(63), rng.randrange(30))), 9, 7
+        maze = rng.randrange(63), rng.randrange(63), set(
+            rng.sample(range(63), rng.randrange(30))
+        ), 9, 7
         assert_shortest(shortest_way(*maze), *maze)
 
 
@@ -146,9 +160,14 @@ def test_detours_avoid_the_accidents_of_their_moment(spark, tangled_dir):
     sql = """SELECT s.seq, start_cell, end_cell, list(a.cell_id)
         FROM clean s JOIN accident_periods a
             ON s.event_time BETWEEN a.event_time AND coalesce(a.closed_time, 'infinity')
-        WHERE s.seq IN (SELECT seq FROM alerts WHERE cause = 'ride_start') GROUP BY ALL ORDER BY 1"""
-    found = sorted(tuples(dispatch.accident_detours(spark, tangled_dir).select("start_seq", "moves", "path")))
-    for (seq, moves, way), expected in zip(found, sql_tuples(tangled_dir, DEFINITIONS + sql), strict=True):
+        WHERE s.seq IN (SELECT seq FROM alerts WHERE cause = 'ride_start')
+        GROUP BY ALL ORDER BY 1"""
+    found = sorted(
+        tuples(dispatch.accident_detours(spark, tangled_dir).select("start_seq", "moves", "path"))
+    )
+    for (seq, moves, way), expected in zip(
+        found, sql_tuples(tangled_dir, DEFINITIONS + sql), strict=True
+    ):
         assert (seq, moves) == (expected[0], way and len(way) - 1)
         assert_shortest(way, *expected[1:], 440, 360)
 
@@ -160,7 +179,9 @@ def test_stands_are_settled_and_beat_the_fullest_districts(spark, week_dir):
     def costs(sites):
         return (((points[:, np.newaxis] - sites) * METRES) ** 2).sum(axis=2)
 
-    stands = np.array(sorted(tuples(dispatch.taxi_stand_sites(spark, week_dir)), key=lambda it: it[1:]))
+    stands = np.array(
+        sorted(tuples(dispatch.taxi_stand_sites(spark, week_dir)), key=lambda it: it[1:])
+    )
     nearest, cost = costs(stands[:, 1:3]).argmin(axis=1), costs(stands[:, 1:3]).min(axis=1).sum()
     assert stands[:, 0].tolist() == list(range(1, 51))
     assert np.array_equal(stands[:, 3], np.bincount(nearest)) and stands[:, 3].all()
@@ -171,7 +192,12 @@ def test_stands_are_settled_and_beat_the_fullest_districts(spark, week_dir):
 
 
 @pytest.mark.parametrize("distinct", [1, 7, 52])
-def test_points_in_one_district_still_get_all_the_stands_they_can_use(spark, several_blocks, distinct):
+def test_points_in_one_district_still_get_all_the_stands_they_can_use(
+    spark, several_blocks, distinct
+):
     points = [(10 * n, n * n) for n in range(distinct)] * 2
-    pickups = [it.pickups for it in stand_sites(spark.createDataFrame(points, "start_x int, start_y int")).collect()]
+    pickups = [
+        it.pickups
+        for it in stand_sites(spark.createDataFrame(points, "start_x int, start_y int")).collect()
+    ]
     assert len(pickups) == min(distinct, 50) and min(pickups) > 0 and sum(pickups) == len(points)

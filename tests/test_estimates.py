@@ -63,4 +63,6 @@ def test_heavy_connections_among_far_more_rare_ones_than_counters(spark):
     bar = size / one_in
     assert len(exact) > 20 * one_in
     assert found.keys() >= {pair for pair, rides in exact.items() if rides >= bar} != set()
-    assert all(exact[pair] >= bar * 0.75 and 0 <= exact[pair] - found[pair] <= bar / 4 for pair in found)
+    assert all(
+        exact[pair] >= bar * 0.75 and 0 <= exact[pair] - found[pair] <= bar / 4 for pair in found
+    )

@@ -81,7 +81,9 @@ def line_with(name, text):
 
 
 def test_valid_spellings_give_their_values(spark):
-    cases = [(name, *case) for name, spellings in VALID_FIELDS.items() for case in spellings.items()]
+    cases = [
+        (name, *case) for name, spellings in VALID_FIELDS.items() for case in spellings.items()
+    ]
     rows = parse(spark, [line_with(name, text) for name, text, _ in cases]).toArrow().to_pylist()
     for row, (name, text, value) in zip(rows, cases, strict=True):
         assert (row["status"], row[name]) == ("ok", value), text
@@ -99,7 +101,9 @@ def test_every_other_line_is_accounted_for_and_has_no_values(spark):
 def test_message_statuses(spark):
     expected = {None: "empty", b"": "empty"}
     expected |= dict.fromkeys(VALID_VALUES, "ok") | dict.fromkeys(INVALID_VALUES, "malformed")
-    rows = tuples(decode_messages(spark.createDataFrame([(it,) for it in expected], "msg_value binary")))
+    rows = tuples(
+        decode_messages(spark.createDataFrame([(it,) for it in expected], "msg_value binary"))
+    )
     assert {row[0]: row[1] for row in rows} == expected
     assert {row[2:] for row in rows if row[1] != "ok"} == {(None,) * 9}
 
@@ -111,12 +115,17 @@ def test_extreme_values_survive_encoding_exactly(spark):
     rides = frame(spark, events)
     decoded = decode_messages(encode_rides(rides))
     assert repr(tuples(well_formed(decoded, RIDE))) == repr(tuples(rides))
-    assert {row.msg_key for row in decoded.select("msg_key").collect()} == {b"9223372036854775807", None}
+    assert {row.msg_key for row in decoded.select("msg_key").collect()} == {
+        b"9223372036854775807",
+        None,
+    }
 
 
 def test_the_encoded_history_decodes_to_itself(spark, week_dir):
     messages = ride_messages_encode(spark, week_dir).selectExpr("binary(msg_value) AS msg_value")
-    assert_same_rows(well_formed(decode_messages(messages), RIDE), read_table(spark, week_dir, "rides"))
+    assert_same_rows(
+        well_formed(decode_messages(messages), RIDE), read_table(spark, week_dir, "rides")
+    )
 
 
 def test_quarantined_lines_are_numbered_across_splits_and_in_compressed_files(spark, tmp_path):
@@ -128,5 +137,10 @@ def test_quarantined_lines_are_numbered_across_splits_and_in_compressed_files(sp
     quarantine = Table(spark, str(tmp_path / "quarantine"))
     with overridden(spark, {"spark.sql.files.maxPartitionBytes": 4000}):
         assert Feed(spark, str(inbox), RIDE, "text").read(quarantine).count() == 2 * 392
-    found = [(it.file_path.rpartition("/")[2], it.line_no, it.line_text) for it in quarantine.read().collect()]
-    assert sorted(found) == [(name, n, f"bad\r{n}") for name in ("a.txt", "b.txt.gz") for n in range(50, 401, 50)]
+    found = [
+        (it.file_path.rpartition("/")[2], it.line_no, it.line_text)
+        for it in quarantine.read().collect()
+    ]
+    assert sorted(found) == [
+        (name, n, f"bad\r{n}") for name in ("a.txt", "b.txt.gz") for n in range(50, 401, 50)
+    ]

@@ -17,7 +17,9 @@ SEGMENT = "start_x int, start_y int, end_x int, end_y int"
 
 
 def cells_at(spark, positions, **grid):
-    located = with_accident_cell(spark.createDataFrame(positions, "lon double, lat double"), Grid(**grid))
+    located = with_accident_cell(
+        spark.createDataFrame(positions, "lon double, lat double"), Grid(**grid)
+    )
     return [row.cell_id for row in located.collect()]
 
 
@@ -50,7 +52,13 @@ def test_every_centre_lies_in_its_own_cell(spark):
 
 @pytest.mark.parametrize(
     "settings",
-    [dict(west=-73.0), dict(north=math.nan), dict(cell_size=0), dict(cell_size=1), dict(east=100.0)],
+    [
+        dict(west=-73.0),
+        dict(north=math.nan),
+        dict(cell_size=0),
+        dict(cell_size=1),
+        dict(east=100.0),
+    ],
 )
 def test_impossible_grids_are_rejected(settings):
     with pytest.raises(ValueError):
@@ -63,7 +71,9 @@ def test_routes_match_exact_geometry_in_both_directions(spark):
     rng = random.Random(0)
     segments = {(0, 0, 0, 0), (0, 0, 549_999, 449_999), (0, 448_750, 448_750, 0)}
     for _ in range(1500):
-        segments.add(tuple(625 * rng.randrange(1, 12) + rng.choice([0, 0, 0, 1, -1]) for _ in range(4)))
+        segments.add(
+            tuple(625 * rng.randrange(1, 12) + rng.choice([0, 0, 0, 1, -1]) for _ in range(4))
+        )
     segments.update(tuple(rng.randrange(450_000) for _ in range(4)) for _ in range(30))
     segments.update([it[2:] + it[:2] for it in segments])
 

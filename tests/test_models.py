@@ -42,13 +42,16 @@ def assert_unmoved(found, other, keys, column):
 
 def test_durations_beat_a_constant_pace(spark, week_dir, thinned_dir):
     found = models.trip_duration_model(spark, week_dir).toArrow().to_pandas()
-    sql = "SELECT start_time, duration_ms, sqrt((ex - sx) ^ 2 + (ey - sy) ^ 2) AS length FROM plausible"
+    sql = """SELECT start_time, duration_ms, sqrt((ex - sx) ^ 2 + (ey - sy) ^ 2) AS length
+        FROM plausible"""
     known = run_sql(week_dir, DEFINITIONS + sql).to_pandas()
     is_past = known.start_time < LAST_DAY.replace(tzinfo=None)
     past, held_out = known[is_past], known[~is_past]
     baseline = held_out.length * past.duration_ms.sum() / past.length.sum()
     assert sorted(found.duration_ms) == sorted(held_out.duration_ms)
-    assert abs(found.predicted_ms - found.duration_ms).mean() < 0.6 * abs(baseline - held_out.duration_ms).mean()
+    assert abs(
+        found.predicted_ms - found.duration_ms
+    ).mean() < 0.6 * abs(baseline - held_out.duration_ms).mean()
     other = models.trip_duration_model(spark, thinned_dir)
     assert_unmoved(found, other, ["ride_id", "start_time"], "predicted_ms")
 
@@ -65,13 +68,17 @@ def test_the_forecast_beats_a_flat_day(spark, week_dir, thinned_dir):
     sql = "SELECT DISTINCT ON (seq) start_district, event_time FROM clean WHERE is_start"
     starts = sql_tuples(week_dir, DEFINITIONS + sql)
     past = Counter(district for district, time in starts if time.date() < LAST_DAY.date())
-    actual = Counter((district, time.hour) for district, time in starts if time.date() == LAST_DAY.date())
+    actual = Counter(
+        (district, time.hour) for district, time in starts if time.date() == LAST_DAY.date()
+    )
     assert sorted(zip(found.district, found.hour_start.dt.hour, found.pickups)) == [
         (district, hour, actual[district, hour]) for district in sorted(past) for hour in range(24)
     ]
     baseline = found.district.map(past) / (24 * 6)
     assert abs(found.forecast - found.pickups).sum() < 0.8 * abs(baseline - found.pickups).sum()
-    assert_unmoved(found, models.demand_forecast(spark, thinned_dir), ["district", "hour_start"], "forecast")
+    assert_unmoved(
+        found, models.demand_forecast(spark, thinned_dir), ["district", "hour_start"], "forecast"
+    )
 
 
 def test_risk_ranks_alerted_starts_first(spark, week_dir, thinned_dir):
@@ -79,7 +86,9 @@ def test_risk_ranks_alerted_starts_first(spark, week_dir, thinned_dir):
     sql = f"""SELECT DISTINCT seq, seq IN (SELECT seq FROM alerts) AS alerted FROM clean
         WHERE is_start AND event_time >= '{LAST_DAY.date()}' ORDER BY 1"""
     assert sorted(zip(found.start_seq, found.alerted)) == sql_tuples(week_dir, DEFINITIONS + sql)
-    margins = np.subtract.outer(*(found.risk[found.alerted == it].to_numpy() for it in (True, False)))
+    margins = np.subtract.outer(
+        *(found.risk[found.alerted == it].to_numpy() for it in (True, False))
+    )
     assert found.risk.between(0, 1).all() and (np.sign(margins).mean() + 1) / 2 > 0.8
     assert found.risk.mean() == pytest.approx(found.alerted.mean(), abs=0.08)
     assert_unmoved(found, models.ride_alert_risk_model(spark, thinned_dir), ["start_seq"], "risk")
@@ -105,7 +114,9 @@ def test_crossing_times_come_close_to_the_least_loss(spark):
 
 
 def test_rhythm_clusters_are_settled(spark, week_dir):
-    cells, events, cluster = np.transpose(sorted(tuples(models.place_rhythm_clusters(spark, week_dir))))
+    cells, events, cluster = np.transpose(
+        sorted(tuples(models.place_rhythm_clusters(spark, week_dir)))
+    )
     sql = """SELECT cell_id, list(hour(event_time) + IF(is_start, 0, 24)) FROM placed
         GROUP BY 1 HAVING count(*) >= 10 ORDER BY 1"""
     known = sql_tuples(week_dir, DEFINITIONS + sql)
@@ -113,12 +124,18 @@ def test_rhythm_clusters_are_settled(spark, week_dir):
     profiles = np.array([np.bincount(slots, minlength=48) / len(slots) for _, slots in known])
     names, own = np.unique(cluster, return_inverse=True)
     assert names.tolist() == [cells[own == number].min() for number in range(4)]
-    costs = np.column_stack([((profiles - profiles[own == n].mean(axis=0)) ** 2).sum(axis=1) for n in range(4)])
+    costs = np.column_stack(
+        [((profiles - profiles[own == n].mean(axis=0)) ** 2).sum(axis=1) for n in range(4)]
+    )
     assert costs.min(axis=1).sum() >= 0.99 * costs[np.arange(len(own)), own].sum()
 
 
 def test_equal_rhythms_share_a_cluster(spark):
-    events = [start(1, 60 * (n % 3 * (1 + cell % 2)), (1250 * cell, 0)) for cell in range(7) for n in range(10)]
+    events = [
+        start(1, 60 * (n % 3 * (1 + cell % 2)), (1250 * cell, 0))
+        for cell in range(7)
+        for n in range(10)
+    ]
     found = rhythm_clusters(placed_events(frame(spark, events)))
     assert sorted(tuples(found)) == [(cell, 10, cell % 2) for cell in range(7)]
 
@@ -140,7 +157,12 @@ def test_planted_anomalies_score_highest(spark):
         slower, further = factors.get(number, (1, 1))
         events += trip(number, minute, minutes * slower, origin, goal, distance * further)
     top = anomaly_scores(trips(frame(spark, events))).orderBy("score", ascending=False).take(4)
-    assert {it.ride_id: it.finding for it in top} == {0: "detour", 1: "slow", 2: "faulty_meter", 3: "faulty_meter"}
+    assert {it.ride_id: it.finding for it in top} == {
+        0: "detour",
+        1: "slow",
+        2: "faulty_meter",
+        3: "faulty_meter",
+    }
 
 
 def test_a_planted_delay_is_found_although_long_trips_meet_more_accidents(spark):

@@ -41,9 +41,15 @@ def test_routes_are_expanded_after_the_shuffle(plan_of):
 
 
 @pytest.mark.parametrize(
-    "query", [accidents.alert_union, accidents.ride_accident_overlaps, accidents.rides_near_accidents]
+    "query", [
+        accidents.alert_union,
+        accidents.ride_accident_overlaps,
+        accidents.rides_near_accidents,
+    ]
+)
+@pytest.mark.parametrize(
+    "limits, join", [("spark", "BroadcastHashJoin"), ("crowded", "SortMergeJoin")]
 )
-@pytest.mark.parametrize("limits, join", [("spark", "BroadcastHashJoin"), ("crowded", "SortMergeJoin")])
 def test_accidents_meet_rides_in_equi_joins_chosen_by_size(request, plan_of, query, limits, join):
     request.getfixturevalue(limits)
     steps = operators(plan_of(query))

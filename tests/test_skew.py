@@ -25,14 +25,17 @@ def test_slices_are_even_although_most_rows_share_an_instant(spark):
     rows = spark.range(100_000).selectExpr("IF(id % 4 = 0, id * id, 5000) AS time", "id AS seq")
     slices = Slices.of(rows, ["time", "seq"])
     ranges = slices.assign(rows, ["time", "seq"]).selectExpr(SLICE, "struct(time, seq) AS at")
-    assert ranges.groupBy(SLICE).count().agg({"count": "max"}).first()[0] < 2 * 100_000 / len(slices)
     numbers = [row[0] for row in tuples(ranges.orderBy("at").select(SLICE))]
     assert numbers == sorted(numbers)
+    assert max(Counter(numbers).values()) < 2 * 100_000 / len(slices)
 
 
 def test_slicing_changes_no_neighbour_and_no_running_total(spark):
     rows = spark.range(500).selectExpr(
-        "IF(id % 3 = 0, 0, id % 90) AS key", "id % 7 AS time", "id", "nullif(hash(id) % 5, 0) AS value"
+        "IF(id % 3 = 0, 0, id % 90) AS key",
+        "id % 7 AS time",
+        "id",
+        "nullif(hash(id) % 5, 0) AS value",
     )
     order = ["time", "id"]
 
@@ -45,7 +48,9 @@ def test_slicing_changes_no_neighbour_and_no_running_total(spark):
 
 
 def test_many_copies_are_restored_by_several_tasks(spark, crowded):
-    restored = repeat_copies(count_copies(spark.range(1000).selectExpr("1 AS key")), may_be_many=True)
+    restored = repeat_copies(
+        count_copies(spark.range(1000).selectExpr("1 AS key")), may_be_many=True
+    )
     rows = tuples(restored.selectExpr(COPY, "spark_partition_id()"))
     assert sorted(copy for copy, _ in rows) == list(range(1, 1001))
     assert max(Counter(task for _, task in rows).values()) <= 300
@@ -56,7 +61,9 @@ def test_instants_meet_periods_of_any_length_exactly_once(spark, smaller, broadc
     rng = random.Random(0)
 
     def time():
-        return rng.choice([-1, 1]) * 2 ** rng.choice([0, 31, 32, 33, 37, 42, 50]) + rng.randint(-1, 1)
+        return rng.choice([-1, 1]) * 2 ** rng.choice(
+            [0, 31, 32, 33, 37, 42, 50]
+        ) + rng.randint(-1, 1)
 
     instants = [(rng.randrange(2), time()) for _ in range(150)]
     periods = [(rng.randrange(2), time(), rng.choice([time(), time(), None])) for _ in range(400)]
@@ -80,8 +87,13 @@ def test_instants_meet_periods_of_any_length_exactly_once(spark, smaller, broadc
 
 def test_percentiles_are_exact(spark):
     rng = random.Random(0)
-    groups = {size: sorted(rng.randrange(-20, 40) * 300_000 for _ in range(size)) for size in (1, 2, 10, 301)}
-    rows = spark.createDataFrame([(k, v) for k, values in groups.items() for v in values], "k int, v long")
+    groups = {
+        size: sorted(rng.randrange(-20, 40) * 300_000 for _ in range(size))
+        for size in (1, 2, 10, 301)
+    }
+    rows = spark.createDataFrame(
+        [(k, v) for k, values in groups.items() for v in values], "k int, v long"
+    )
     assert sorted(tuples(exact_percentiles(rows, ["k"], "v", {"p50": 50, "p90": 90}))) == [
         (n, n, values[math.ceil(n / 2) - 1], values[math.ceil(9 * n / 10) - 1])
         for n, values in groups.items()
@@ -102,6 +114,10 @@ def test_long_shuffled_chains_and_a_star_are_components(spark, crowded):
 
 
 def test_a_sweep_over_many_partitions_sees_every_row_once(spark):
-    with Blocks(spark.range(0, 1000, 1, 40).selectExpr("id", "int(id % 3 * 10) AS cell"), ["cell"]) as blocks:
+    with Blocks(
+        spark.range(0, 1000, 1, 40).selectExpr("id", "int(id % 3 * 10) AS cell"), ["cell"]
+    ) as blocks:
         assert blocks.tiles.tolist() == [0, 10, 20]
-        assert blocks.sweep(lambda block: block["id"][block["cell"] == 2].sum()) == sum(range(2, 1000, 3))
+        assert blocks.sweep(
+            lambda block: block["id"][block["cell"] == 2].sum()
+        ) == sum(range(2, 1000, 3))

@@ -14,7 +14,12 @@ from curbflow.plans import (
 )
 from tests.comparing import assert_same_rows, run_sql
 
-MODULES = [(ingest, ingest_sql), (trips, trips_sql), (places, places_sql), (accidents, accidents_sql)]
+MODULES = [
+    (ingest, ingest_sql),
+    (trips, trips_sql),
+    (places, places_sql),
+    (accidents, accidents_sql),
+]
 
 each_query = pytest.mark.parametrize(
     "query, sql",

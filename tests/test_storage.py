@@ -53,7 +53,11 @@ def test_only_a_writers_own_superseded_snapshots_are_removed(spark, tmp_path):
     for value in (1, 2, 3):
         table.replace(pairs(spark, (0, value)), f"run{value}")
         table.forget_superseded()
-    assert [it.name.split("-")[2] for it in sorted(tmp_path.iterdir())] == ["earlier", "run2", "run3"]
+    assert [it.name.split("-")[2] for it in sorted(tmp_path.iterdir())] == [
+        "earlier",
+        "run2",
+        "run3",
+    ]
     assert tuples(table.read_before("run3")) == [(0, 2)]
 
 
@@ -69,7 +73,10 @@ def test_a_cluster_must_name_its_shared_folder():
 
 def test_kafka_options_and_columns(spark):
     topic = KafkaTopic(spark, "a:9092,b:9093", "rides", "speeds", max_offsets_per_trigger=10)
-    assert topic.producer_options() == {"kafka.bootstrap.servers": "a:9092,b:9093", "topic": "rides"}
+    assert topic.producer_options() == {
+        "kafka.bootstrap.servers": "a:9092,b:9093",
+        "topic": "rides",
+    }
     assert topic.consumer_options() == {
         "kafka.bootstrap.servers": "a:9092,b:9093",
         "subscribe": "rides",
@@ -77,13 +84,19 @@ def test_kafka_options_and_columns(spark):
         "groupIdPrefix": "speeds",
         "maxOffsetsPerTrigger": "10",
     }
-    connector = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
+    connector = "key binary, value binary, partition int, offset long, timestamp timestamp"
     assert from_kafka_records(spark.createDataFrame([], connector)).schema == MESSAGE
 
 
 @pytest.mark.parametrize(
     "settings",
-    [("a", "rides"), ("a:99999", "rides"), ("a:1", "two words"), ("a:1", ".."), ("a:1", "rides", " ")],
+    [
+        ("a", "rides"),
+        ("a:99999", "rides"),
+        ("a:1", "two words"),
+        ("a:1", ".."),
+        ("a:1", "rides", " "),
+    ],
 )
 def test_bad_kafka_settings_are_rejected(spark, settings):
     with pytest.raises(ValueError):

@@ -41,12 +41,16 @@ class Site:
 
     def deliver(self, name, *rows):
         self._deliveries += 1
-        pq.write_table(arrow_table(rows, self._schemas[name]), self.folder / name / str(self._deliveries))
+        pq.write_table(
+            arrow_table(rows, self._schemas[name]), self.folder / name / str(self._deliveries)
+        )
 
     def send(self, *events):
         values = [it if isinstance(it, bytes) else as_json(it) for it in events]
         numbered = enumerate(values, start=100 * self._deliveries)
-        self.deliver("messages", *((offset, 0, at(offset), None, value) for offset, value in numbered))
+        self.deliver(
+            "messages", *((offset, 0, at(offset), None, value) for offset, value in numbered)
+        )
 
     def table(self, name="output"):
         return Table(self.spark, str(self.folder / name))
@@ -95,7 +99,10 @@ def test_speeds_wait_for_stragglers_and_keep_only_pending_starts(site):
 
 
 def test_pairing_by_arrival_emits_at_once(site):
-    for events in [(start(1, 10), end(2, 5), start(3, 5)), (start(2, 0), end(1, 0, 2.5), end(3, 5))]:
+    for events in [
+        (start(1, 10), end(2, 5), start(3, 5)),
+        (start(2, 0), end(1, 0, 2.5), end(3, 5)),
+    ]:
         site.send(*events)
         arrival_speed_job(site.stream("messages"), site.table(), site.checkpoint).catch_up()
     assert site.rows("ride_id", "avg_speed") == [(1, -15.0), (3, float("inf"))]
@@ -126,7 +133,9 @@ def test_a_quiet_ride_expires_when_time_is_advanced(site):
 
 def test_alerts_go_on_while_either_feed_is_quiet(spark, site):
     def job():
-        return alert_job(site.stream("rides"), site.stream("accidents"), site.table(), site.checkpoint)
+        return alert_job(
+            site.stream("rides"), site.stream("accidents"), site.table(), site.checkpoint
+        )
 
     with overridden(spark, ROCKSDB):
         site.deliver("accidents", onset(1, 0), onset(2, 1), clearance(2, 2))
@@ -144,7 +153,9 @@ def test_alerts_go_on_while_either_feed_is_quiet(spark, site):
 
 
 def test_idle_cells_leave_the_board(site):
-    job = occupancy_job(site.stream("rides"), site.stream("accidents"), site.output, site.checkpoint)
+    job = occupancy_job(
+        site.stream("rides"), site.stream("accidents"), site.output, site.checkpoint
+    )
     site.deliver("rides", start(1, 0, goal=(1300, 100)))
     site.deliver("accidents", onset(1, 0))
     job.advance_to(at(1))
@@ -201,7 +212,9 @@ def test_reading_the_topic_again_adds_nothing_to_the_archive(site):
     first = end(None, 0, 1.0)
     site.send(first, start(2, 0), first._replace(travel_distance=2.0))
     for attempt in ("one", "two"):
-        archive_job(site.stream("messages"), site.table(), f"{site.checkpoint}/{attempt}").catch_up()
+        archive_job(
+            site.stream("messages"), site.table(), f"{site.checkpoint}/{attempt}"
+        ).catch_up()
     assert [distance for _, distance in site.rows("seq", "travel_distance")] == [1.0, None]
 
 
