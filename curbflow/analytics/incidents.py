@@ -49,7 +49,8 @@ def timeline(rides: DataFrame, log: AccidentLog) -> DataFrame:
         "active_accidents": ("sum", "accidents"),
     }
     counted = with_running(of_rides.unionByName(of_accidents), ["cell_id"], EVENT_ORDER, earlier)
-    return repeat_copies(counted, may_be_many=bool(hot or log.hot("accident_id"))).selectExpr(
+    many_copies = bool((hot and hot_keys(rides, "seq")) or log.hot("seq"))
+    return repeat_copies(counted, many_copies).selectExpr(
         "cell_id",
         f"steps + {COPY} AS step",
         "event_time",

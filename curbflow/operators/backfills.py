@@ -44,7 +44,7 @@ def backfill_cleansing(rides: DataFrame, kept: Table, rejects: Table, grid: Grid
 def backfill_trips(rides: DataFrame, output: Table, grid: Grid = CITY) -> None:
     """Write all trips with their average speed, by the date on which they end."""
     require_schema(rides, RIDE, "rides")
-    output.replace(_dated(trip_rows(rides, grid), "end_time", "end_date"), partition_by="end_date")
+    replace_by_date(output, _dated(trip_rows(rides, grid), "end_time", "end_date"), "end_date")
 
 
 def backfill_popular_places(
@@ -56,7 +56,7 @@ def backfill_popular_places(
 ) -> None:
     """Write the popular places of every window, by the date on which the window starts."""
     places = popular_places(require_schema(rides, RIDE, "rides"), threshold, grid, window)
-    output.replace(_dated(places, "window_start", "window_date"), partition_by="window_date")
+    replace_by_date(output, _dated(places, "window_start", "window_date"), "window_date")
 
 
 def backfill_alerts(
@@ -66,7 +66,12 @@ def backfill_alerts(
     require_schema(rides, RIDE, "rides")
     require_schema(accidents, ACCIDENT, "accidents")
     dated = _dated(alerts(rides, accidents, grid), "alert_time", "alert_date")
-    output.replace(dated, partition_by="alert_date")
+    replace_by_date(output, dated, "alert_date")
+
+
+def replace_by_date(output: Table, shuffled: DataFrame, date: str) -> None:
+    """Write a dated table in files of even size, rather than a small one per task and date."""
+    output.replace(shuffled.hint("rebalance", date), partition_by=date)
 
 
 def _dated(rows: DataFrame, time: str, name: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from curbflow.analytics import clusters, demand, sketches
 from curbflow.operators import places
-from curbflow.operators.backfills import backfill_popular_places
+from curbflow.operators.backfills import backfill_popular_places, replace_by_date
 from curbflow.operators.cells import along_route, with_center, with_event_cell
 from curbflow.operators.cleansing import clean_rides, distinct_starts, geofence, with_points
 from curbflow.operators.lateness import split_by_lateness
@@ -174,7 +174,7 @@ def approx_rides_per_route_cell(spark: SparkSession, data_dir: str) -> DataFrame
     """The estimated number of distinct rides through each cell, from stored daily summaries."""
     events = clean_rides(read_table(spark, data_dir, "rides"))
     summaries = Table.scratch(spark, "sketches")
-    summaries.replace(sketches.daily_ride_sketches(events), partition_by="event_date")
+    replace_by_date(summaries, sketches.daily_ride_sketches(events), "event_date")
     return sketches.rides_per_cell(summaries.read())
 
 

@@ -34,8 +34,10 @@ _CLUSTER_STREAMING = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# On a local disk, Spark's default way of renaming a checkpoint file starts several processes.
+# On a local disk, Spark's default way of renaming a checkpoint file starts several processes, and
+# Hadoop keeps a checksum of every file already.
 _LOCAL_STREAMING = {
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
     "spark.sql.streaming.checkpointFileManagerClass": (
         f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
     ),

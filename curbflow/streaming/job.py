@@ -24,6 +24,13 @@ CLOCK_LEAD = 720_000 * DAY
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 _END_OF_TIME_MS = 2**52
 
+_WITHIN_A_BATCH = {
+    # Spark turns this off for a stateful stream, but what is done with a batch is batch work.
+    "spark.sql.adaptive.enabled": "true",
+    # What a batch caches is read two or three times and then dropped.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+}
+
 
 class Job:
     """Resumes from `checkpoint`, which must be on shared storage and used by this job alone."""
@@ -45,8 +52,7 @@ class Job:
 
         def run_batch(batch: DataFrame, batch_id: int) -> None:
             query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-            # Spark turns adaptive execution off for a stateful stream; what follows is batch work.
-            with overridden(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+            with overridden(batch.sparkSession, _WITHIN_A_BATCH):
                 process(batch, f"{query_id}.{batch_id}")
 
         writer = stream.writeStream.outputMode(output_mode).foreachBatch(run_batch)
