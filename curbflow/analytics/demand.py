@@ -27,6 +27,7 @@ from curbflow.operators.cleansing import END, EVENT_ORDER, POINTS, START
 from curbflow.operators.ordering import over, with_running
 from curbflow.operators.places import DEFAULT_THRESHOLD, PLACE, above_threshold
 from curbflow.operators.skew import Slices
+from curbflow.sources.scratch import materialize
 
 
 def threshold_curve(counts: DataFrame) -> DataFrame:
@@ -82,7 +83,7 @@ def surges(
 ) -> DataFrame:
     """Popular slots with over `factor` times the place's mean at that time on the other days."""
     slot_start = F.expr(f"{floor_to('event_time', micros(slot))} AS slot_start")
-    slots = placed.groupBy(slot_start, *PLACE).agg(F.expr("count(*) AS ride_count"))
+    slots = materialize(placed.groupBy(slot_start, *PLACE).agg(F.expr("count(*) AS ride_count")))
     other_days = slots.selectExpr(f"count(DISTINCT {utc_day('slot_start')}) - 1").scalar()
     same_time = f"OVER (PARTITION BY is_start, cell_id, pmod(unix_micros(slot_start), {DAY}L))"
     compared = slots.selectExpr("*", f"sum(ride_count) {same_time} - ride_count AS elsewhen")

@@ -7,24 +7,25 @@ from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from curbflow.functions.grid import CITY, Grid
 from curbflow.functions.times import QUARTER_HOURS, SlidingWindow
 from curbflow.operators import backfills
 from curbflow.operators.lateness import DEFAULT_ALLOWANCE
-from curbflow.schemas import ACCIDENT, RIDE
 from curbflow.session import build_session
+from curbflow.sources.datasets import TABLES
 from curbflow.sources.feeds import FORMATS, Feed
 from curbflow.sources.sinks import ConsoleSink, Sink
 from curbflow.sources.tables import Table
 from curbflow.sources.topics import FolderTopic, KafkaTopic, Topic
 from curbflow.streaming.alerts import alert_job
-from curbflow.streaming.ingest import cleansing_job
+from curbflow.streaming.ingest import cleansing_job, quarantine_lines
 from curbflow.streaming.job import Job
 from curbflow.streaming.places import popular_places_job
 from curbflow.streaming.trips import arrival_speed_job, speed_job
 
+_MODES = {"live": Job.run, "catch-up": Job.catch_up, "drain": Job.drain}
+
 
 class Commands:
     """Each public method is a command, and its docstring is that command's help."""
@@ -32,18 +33,19 @@ class Commands:
     def __init__(self, spark: SparkSession, options: Namespace) -> None:
         self._spark = spark
         self._options = options
+        self._grid = Grid(*options.bounds, cell_size=options.cell_size)
+        self._window = SlidingWindow(options.window, options.slide)
 
     def cleanse(self) -> None:
         """Publish the ride events that start and end in the city to a topic."""
-        job = cleansing_job(
-            self._rides(), self._topic(), self._options.checkpoint, self._quarantine(), self._grid()
-        )
+        checkpoint, quarantine = self._options.checkpoint, self._quarantine("rides")
+        job = cleansing_job(self._feed("rides"), self._topic(), checkpoint, quarantine, self._grid)
         self._run(job)
 
     def speeds(self) -> None:
         """Pair the ride events of a topic and emit each trip's average speed."""
-        options = self._options
-        shared = self._topic().subscribe(), self._sink(), options.checkpoint, self._quarantine()
+        options, messages = self._options, self._topic().subscribe()
+        shared = messages, self._sink(), options.checkpoint, self._quarantine("messages")
         if options.by_arrival:
             self._run(arrival_speed_job(*shared))
         else:
@@ -52,64 +54,61 @@ class Commands:
     def popular_places(self) -> None:
         """Emit the cells with many departures or arrivals in each sliding window."""
         job = popular_places_job(
-            self._rides().stream(),
+            self._feed("rides").stream(),
             self._sink(),
             self._options.checkpoint,
             self._options.threshold,
-            self._grid(),
-            self._window(),
+            self._grid,
+            self._window,
             self._options.lateness,
         )
-        self._run(job)
+        self._run(job, "rides")
 
     def alerts(self) -> None:
         """Alert ongoing rides whose route crosses a cell with an ongoing accident."""
         job = alert_job(
-            self._rides().stream(),
-            self._accidents().stream(),
+            self._feed("rides").stream(),
+            self._feed("accidents").stream(),
             self._sink(),
             self._options.checkpoint,
             self._options.max_age,
-            self._grid(),
+            self._grid,
             self._options.lateness,
         )
-        self._run(job)
+        self._run(job, "rides", "accidents")
 
     def backfill_cleansing(self) -> None:
         """Divide stored ride events into a cleansed table and a table of rejects."""
         rejects = Table(self._spark, self._options.rejects)
-        backfills.backfill_cleansing(self._history(), self._table(), rejects, self._grid())
+        backfills.backfill_cleansing(self._history("rides"), self._table(), rejects, self._grid)
 
     def backfill_trips(self) -> None:
         """Rebuild the trip table from stored ride events."""
-        backfills.backfill_trips(self._history(), self._table(), self._grid())
+        backfills.backfill_trips(self._history("rides"), self._table(), self._grid)
 
     def backfill_places(self) -> None:
         """Rebuild the popular-places table from stored ride events."""
-        backfills.backfill_popular_places(
-            self._history(), self._table(), self._options.threshold, self._grid(), self._window()
-        )
+        rides, threshold = self._history("rides"), self._options.threshold
+        backfills.backfill_popular_places(rides, self._table(), threshold, self._grid, self._window)
 
     def backfill_alerts(self) -> None:
         """Rebuild the alert table from stored ride and accident events."""
-        backfills.backfill_alerts(
-            self._history(), self._accidents().read(), self._table(), self._grid()
-        )
+        rides, accidents = self._history("rides"), self._history("accidents")
+        backfills.backfill_alerts(rides, accidents, self._table(), self._grid)
 
-    def _run(self, job: Job) -> None:
-        {"live": job.run, "catch-up": job.catch_up, "drain": job.drain}[self._options.mode]()
+    def _run(self, job: Job, *streamed_feeds: str) -> None:
+        if self._options.format == "text" and self._options.quarantine:
+            for name in streamed_feeds:
+                quarantine_lines(job, name, self._feed(name), self._quarantine(name))
+        _MODES[self._options.mode](job)
 
-    def _feed(self, path: str, schema: StructType) -> Feed:
-        return Feed(self._spark, path, schema, self._options.format, self._options.batch_size)
-
-    def _rides(self) -> Feed:
-        return self._feed(self._options.rides, RIDE)
-
-    def _history(self) -> DataFrame:
-        return self._rides().read(self._quarantine())
+    def _feed(self, name: str) -> Feed:
+        options = self._options
+        path = getattr(options, name)
+        return Feed(self._spark, path, TABLES[name], options.format, options.batch_size)
 
-    def _accidents(self) -> Feed:
-        return self._feed(self._options.accidents, ACCIDENT)
+    def _history(self, name: str) -> DataFrame:
+        return self._feed(name).read(self._quarantine(name))
 
     def _topic(self) -> Topic:
         options = self._options
@@ -130,14 +129,9 @@ class Commands:
     def _sink(self) -> Sink:
         return self._table() if self._options.output else ConsoleSink()
 
-    def _quarantine(self) -> Table | None:
-        return Table(self._spark, self._options.quarantine) if self._options.quarantine else None
-
-    def _grid(self) -> Grid:
-        return Grid(*self._options.bounds, cell_size=self._options.cell_size)
-
-    def _window(self) -> SlidingWindow:
-        return SlidingWindow(self._options.window, self._options.slide)
+    def _quarantine(self, name: str) -> Table | None:
+        folder = self._options.quarantine
+        return Table(self._spark, f"{folder}/{name}") if folder else None
 
 
 def minutes(text: str) -> timedelta:
@@ -155,10 +149,10 @@ _OPTIONS = {
     "offsets": dict(choices=("earliest", "latest"), default="earliest", help="where to begin"),
     "output": dict(metavar="PATH", help="result table; a live job prints its results without one"),
     "rejects": dict(metavar="PATH", help="table of rejected events"),
-    "quarantine": dict(metavar="PATH", help="table of malformed lines or messages"),
+    "quarantine": dict(metavar="PATH", help="folder for malformed rows, one table per input"),
     "checkpoint": dict(metavar="PATH", help="shared folder from which this job resumes"),
     "mode": dict(
-        choices=("live", "catch-up", "drain"),
+        choices=_MODES,
         default="live",
         help="keep running, stop when caught up, or treat the input as ended and flush",
     ),
@@ -196,9 +190,13 @@ _COMMANDS: list[tuple[Callable[[Commands], None], str, str]] = [
     (
         Commands.popular_places,
         "rides threshold checkpoint",
-        f"output lateness window slide {_FILES} {_LIVE}",
+        f"output quarantine lateness window slide {_FILES} {_LIVE}",
+    ),
+    (
+        Commands.alerts,
+        "rides accidents checkpoint",
+        f"output quarantine lateness max-age {_FILES} {_LIVE}",
     ),
-    (Commands.alerts, "rides accidents checkpoint", f"output lateness max-age {_FILES} {_LIVE}"),
     (Commands.backfill_cleansing, "rides output rejects", f"quarantine {_FILES}"),
     (Commands.backfill_trips, "rides output", f"quarantine {_FILES}"),
     (Commands.backfill_places, "rides threshold output", f"quarantine window slide {_FILES}"),

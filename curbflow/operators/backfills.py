@@ -15,22 +15,18 @@ from curbflow.operators.places import DEFAULT_THRESHOLD, popular_places
 from curbflow.schemas import ACCIDENT, MESSAGE, RIDE, require_schema
 from curbflow.sources.lines import malformed, parse_lines
 from curbflow.sources.messages import decode_messages
-from curbflow.sources.scratch import cached
 from curbflow.sources.tables import Table
 
 
 def load_lines(lines: DataFrame, schema: StructType, typed: Table, quarantine: Table) -> None:
     """Write every numbered line's status and event, and the malformed lines with their text."""
-    with cached(parse_lines(lines, schema)) as parsed:
-        typed.replace(parsed.drop("line_text"))
-        quarantine.replace(malformed(parsed, schema))
+    _load(parse_lines(lines, schema), ["line_text"], schema, typed, quarantine)
 
 
 def load_messages(messages: DataFrame, typed: Table, quarantine: Table) -> None:
     """Write every message's status and event, and the malformed messages with their bytes."""
-    with cached(decode_messages(require_schema(messages, MESSAGE, "messages"))) as decoded:
-        typed.replace(decoded.drop("msg_key", "msg_value"))
-        quarantine.replace(malformed(decoded, RIDE))
+    decoded = decode_messages(require_schema(messages, MESSAGE, "messages"))
+    _load(decoded, ["msg_key", "msg_value"], RIDE, typed, quarantine)
 
 
 def backfill_cleansing(rides: DataFrame, kept: Table, rejects: Table, grid: Grid = CITY) -> None:
@@ -74,5 +70,14 @@ def replace_by_date(output: Table, shuffled: DataFrame, date: str) -> None:
     output.replace(shuffled.hint("rebalance", date), partition_by=date)
 
 
+def _load(
+    parsed: DataFrame, raw: list[str], schema: StructType, typed: Table, quarantine: Table
+) -> None:
+    """Only malformed rows keep their `raw` columns, so the quarantine needs no second parse."""
+    kept = {name: F.expr(f"IF(status = 'malformed', {name}, NULL)") for name in raw}
+    typed.replace(parsed.withColumns(kept))
+    quarantine.replace(malformed(typed.read(), schema))
+
+
 def _dated(rows: DataFrame, time: str, name: str) -> DataFrame:
     return rows.withColumn(name, F.expr(utc_date(time)))

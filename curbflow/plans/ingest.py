@@ -26,7 +26,7 @@ def load_text_table(spark: SparkSession, data_dir: str, name: str, schema: Struc
     typed = Table.scratch(spark, name)
     lines = use_all_cores(read_table(spark, data_dir, name))
     load_lines(lines, schema, typed, Table.scratch(spark, "quarantine"))
-    return typed.read()
+    return typed.read().drop("line_text")
 
 
 def ride_source(spark: SparkSession, data_dir: str) -> DataFrame:

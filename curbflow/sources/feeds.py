@@ -9,14 +9,7 @@ from pyspark.sql.types import StructType
 
 from curbflow.schemas import require_schema
 from curbflow.sources.folders import Folder
-from curbflow.sources.lines import (
-    malformed,
-    number_lines,
-    parse_lines,
-    rank_lines,
-    read_text,
-    well_formed,
-)
+from curbflow.sources.lines import malformed_lines, parse_lines, read_text, well_formed
 from curbflow.sources.tables import Table
 
 FORMATS = ("parquet", "text")
@@ -49,9 +42,7 @@ class Feed:
         if self.format == "text":
             text = read_text(self.spark, self.path)
             if quarantine is not None:
-                ranked = rank_lines(text)
-                unreadable = malformed(parse_lines(ranked, self.schema), self.schema)
-                quarantine.replace(number_lines(unreadable, ranked))
+                quarantine.replace(malformed_lines(text, self.schema))
             return self._events(text)
         rows = self.spark.read.parquet(self.path, recursiveFileLookup=True)
         return require_schema(rows, self.schema, self.path)

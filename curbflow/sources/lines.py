@@ -106,3 +106,9 @@ def number_lines(chosen: DataFrame, ranked: DataFrame) -> DataFrame:
         .withColumn("line_no", F.expr("_rank + _offset"))
         .drop("split_start", "_rank", "_offset")
     )
+
+
+def malformed_lines(text: DataFrame, schema: StructType) -> DataFrame:
+    """The file, line number and text of the malformed lines among the rows of `read_text`."""
+    ranked = rank_lines(text)
+    return number_lines(malformed(parse_lines(ranked, schema), schema), ranked)

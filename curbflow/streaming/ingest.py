@@ -11,7 +11,14 @@ from curbflow.functions.grid import CITY, Grid
 from curbflow.operators.cleansing import geofence
 from curbflow.schemas import MESSAGE, RIDE, require_schema
 from curbflow.sources.feeds import Feed
-from curbflow.sources.lines import malformed, number_lines, parse_lines, rank_lines, well_formed
+from curbflow.sources.lines import (
+    malformed,
+    malformed_lines,
+    number_lines,
+    parse_lines,
+    rank_lines,
+    well_formed,
+)
 from curbflow.sources.messages import ARRIVAL_ORDER, decode_messages, encode_rides
 from curbflow.sources.scratch import cached
 from curbflow.sources.sinks import Sink
@@ -73,6 +80,15 @@ def consume_rides(job: Job, messages: DataFrame, quarantine: Sink | None) -> Dat
     return well_formed(decoded, RIDE, *ARRIVAL_ORDER)
 
 
+def quarantine_lines(job: Job, name: str, feed: Feed, quarantine: Sink) -> None:
+    """Add a query to `job` that sets aside the lines which a text feed's stream leaves out."""
+
+    def set_aside(text: DataFrame, tag: str) -> None:
+        quarantine.append(malformed_lines(text, feed.schema), tag)
+
+    job.each_batch(f"quarantine-{name}", feed.line_stream(), set_aside)
+
+
 def _each_delivery(
     feed: Feed, checkpoint: str, quarantine: Sink | None, process: Callable[[DataFrame, str], None]
 ) -> Job:

@@ -105,7 +105,12 @@ def in_event_order(
     # One struct keeps the state key intact in batches where some of its fields are constant.
     event = F.struct(*events.columns).alias("event")
     keyed = job.watermarked(events, lateness).select(CLOCK, event)
-    return _each_stretch(job, count_copies(keyed).select("event.*", COPIES), process)
+
+    def unless_empty(stretch: Stretch) -> None:
+        if stretch.horizon is not None:
+            process(stretch)
+
+    return _each_stretch(job, count_copies(keyed).select("event.*", COPIES), unless_empty)
 
 
 def in_arrival_order(job: Job, events: DataFrame, process: Callable[[Stretch], None]) -> Job:
@@ -118,8 +123,7 @@ def _each_stretch(job: Job, stream: DataFrame, process: Callable[[Stretch], None
 
     def run(batch: DataFrame, tag: str) -> None:
         with closing(Stretch(job, batch, tag, tables)) as stretch:
-            if stretch.horizon is not None:
-                process(stretch)
-                stretch.commit()
+            process(stretch)
+            stretch.commit()
 
     return job.each_batch("events", stream, run)

@@ -15,7 +15,8 @@ def run(spark, tmp_path):
     rides = [start(1, 0), start(2, 2), end(1, 10, 2.5), start(3, 0, goal=(-1, 0)), end(3, 5)]
     for name, events in {"rides": rides, "accidents": [onset(1, 1)]}.items():
         (tmp_path / name).mkdir()
-        (tmp_path / name / "events.txt").write_text("\n".join(map(as_line, events)))
+        # The cut line at the end is made up for the test.
+        (tmp_path / name / "events.txt").write_text("\n".join([*map(as_line, events), "1,2"]))
     return lambda command: main([word.replace("@", f"{tmp_path}/") for word in command.split()])
 
 
@@ -42,6 +43,14 @@ def test_commands_write_their_tables(spark, tmp_path, run, command, rows):
     assert Table(spark, str(tmp_path / "output")).read().count() == rows
 
 
+def test_each_text_input_has_its_own_quarantine(spark, tmp_path, run):
+    inputs = "--rides @rides --accidents @accidents --format text"
+    run(f"alerts {inputs} --quarantine @bad --checkpoint @job --mode catch-up")
+    for name, line_no in {"rides": 6, "accidents": 2}.items():
+        (line,) = Table(spark, str(tmp_path / "bad" / name)).read().collect()
+        assert (line.line_no, line.line_text) == (line_no, "1,2")
+
+
 @pytest.mark.parametrize(
     "command, complaint",
     [

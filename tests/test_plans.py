@@ -60,6 +60,7 @@ def test_accidents_meet_rides_in_equi_joins_chosen_by_size(request, plan_of, que
     "query",
     [
         ingest.ride_cleansing,
+        trips.avg_ride_speed_by_arrival,
         trips.cleansed_ride_speeds,
         trips.cell_peak_load,
         places.crowd_events,
