@@ -25,6 +25,7 @@ from curbflow.operators.skew import (
     repeat_copies,
 )
 from curbflow.session import BROADCAST_ROWS, limit
+from curbflow.sources.scratch import materialize
 
 
 def timeline(rides: DataFrame, log: AccidentLog) -> DataFrame:
@@ -35,7 +36,7 @@ def timeline(rides: DataFrame, log: AccidentLog) -> DataFrame:
     shared = ["cell_id", *EVENT_ORDER, SLICE, COPIES]
 
     ride_changes = ride_activity(events, log.grid, hot, log.may_be_blocked).changes()
-    crossings = log.crossed_by(slices.assign(ride_changes, EVENT_ORDER))
+    crossings = log.crossed_by(materialize(slices.assign(ride_changes, EVENT_ORDER)))
     cells = log.events.select("cell_id").distinct()
     of_rides = join_smaller(crossings, cells, ["cell_id"], "semi", log.fits_broadcast).selectExpr(
         *shared, "ride_id AS entity_id", "change AS rides", "0 AS accidents"

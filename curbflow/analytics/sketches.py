@@ -14,6 +14,7 @@ from curbflow.functions.grid import CITY, Grid
 from curbflow.functions.times import utc_date
 from curbflow.operators.cells import along_route
 from curbflow.operators.cleansing import POINTS
+from curbflow.session import task_count
 from curbflow.sources.scratch import materialize
 
 # 2**13 registers: at most 8 KiB per summary and a standard error near 1.2%.
@@ -24,9 +25,12 @@ _TOTAL = -1
 def daily_ride_sketches(events: DataFrame, grid: Grid = CITY) -> DataFrame:
     """One HyperLogLog `sketch` of the ride ids per route cell and `event_date` of clean events."""
     routes = events.selectExpr("ride_id", f"{utc_date('event_time')} AS event_date", *POINTS)
-    # A ride's START and END usually agree, so this halves the routes to expand.
+    # A ride's START and END usually agree, so there are half as many routes as events. A task that
+    # gets those of one day and one part of town has few sketches to build and to send.
+    tasks = task_count(events.sparkSession)
+    local = routes.distinct().repartitionByRange(tasks, "event_date", *POINTS, "ride_id")
     return (
-        along_route(routes.distinct(), grid)
+        along_route(local, grid)
         .groupBy("cell_id", "event_date")
         .agg(F.hll_sketch_agg("ride_id", _SKETCH_BITS).alias("sketch"))
     )

@@ -68,7 +68,7 @@ def anomaly_scores(trips: DataFrame, grid: Grid = CITY, unusual: float = 4.0) ->
     # The offsets of 100 metres and one minute keep tiny and missing values from dominating.
     distance = f"IF({is_usable_distance('travel_distance')}, travel_distance, 0)"
     logs = {"distance": f"ln({distance} + 0.1D)", "duration": "ln(duration_ms + 60000)"}
-    scored = with_features(materialize(trips), grid)
+    scored = materialize(with_features(trips, grid))
     for name, value in logs.items():
         scored = with_prediction(scored, fit(plausible(scored), value), f"usual_{name}")
         scored = scored.selectExpr("*", f"{value} - usual_{name} AS {name}_z")
@@ -105,7 +105,7 @@ def accident_effect(counted_trips: DataFrame, grid: Grid = CITY) -> DataFrame:
     and alerted trips are set against that. Trips of one hour share their accidents and traffic, so
     the standard error takes hours, not trips, to be independent. The interval covers 95%.
     """
-    featured = with_features(materialize(counted_trips), grid, ["ln(travel_distance)"])
+    featured = materialize(with_features(counted_trips, grid, ["ln(travel_distance)"]))
     model = fit(featured.where("alerts = 0"), "ln(duration_ms)")
 
     band = """CASE WHEN travel_distance < 2 THEN 'under 2 km'

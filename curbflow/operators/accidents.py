@@ -16,7 +16,10 @@ from curbflow.operators.ordering import with_running
 from curbflow.operators.skew import hot_keys, per_key
 from curbflow.session import BROADCAST_ROWS, HOT_KEY_ROWS, limit
 
+# A cell's place in a bitmap of 32 KiB. On a grid with more cells than bits, some share one.
 _BITMAP_WORDS = 4096
+_WORD = f"shiftright(cell_id, 6) & {_BITMAP_WORDS - 1}"
+_BIT = "cell_id & 63"
 
 
 class AccidentLog:
@@ -43,8 +46,8 @@ class AccidentLog:
     @cached_property
     def _census(self) -> tuple[int, list[int]]:
         """The number of events, and a bitmap of fixed size in which their cells are set."""
-        words = self.events.groupBy(F.expr(f"cell_id div 64 % {_BITMAP_WORDS}")).agg(
-            F.expr("bit_or(shiftleft(1L, cell_id % 64))"), F.count("*")
+        words = self.events.groupBy(F.expr(_WORD)).agg(
+            F.expr(f"bit_or(shiftleft(1L, {_BIT}))"), F.count("*")
         )
         size, bitmap = 0, [0] * _BITMAP_WORDS
         for word, bits, events in words.collect():
@@ -82,7 +85,7 @@ class AccidentLog:
     def may_be_blocked(self) -> str:
         """A cheap condition that every `cell_id` with an accident event meets, and few others."""
         words = f"from_json('{self._census[1]}', 'array<bigint>')"
-        return f"getbit({words}[int(cell_id div 64) % {_BITMAP_WORDS}], cell_id % 64) = 1"
+        return f"getbit({words}[{_WORD}], {_BIT}) = 1"
 
     def crossed_by(self, routes: DataFrame) -> DataFrame:
         """Repeat each row for every `cell_id` on its route that may have an accident event."""

@@ -20,7 +20,7 @@ from curbflow.plans.trips import all_trips, plausible_trips
 from curbflow.schemas import ACCIDENT, RIDE
 from curbflow.sources.datasets import read_full_table, read_table
 from curbflow.sources.lines import parse_lines
-from curbflow.sources.scratch import materialize
+from curbflow.sources.scratch import materialize, scratch_path
 from curbflow.sources.tables import Table
 from curbflow.streaming import alerts as jobs
 from curbflow.streaming.replay import Replay, replay_into_table
@@ -140,7 +140,7 @@ def stream_accident_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     accidents = parse_lines(read_table(spark, data_dir, "accident_lines"), ACCIDENT)
     replay, sink = Replay(rides), Table.scratch(spark, "alerts")
     feeds = replay.text_feed(rides, RIDE), replay.text_feed(accidents, ACCIDENT)
-    replay.run(jobs.alert_job(*(feed.stream() for feed in feeds), sink, replay.path("job")))
+    replay.run(jobs.alert_job(*(feed.stream() for feed in feeds), sink, replay.checkpoint()))
     return _in_brief(sink.read())
 
 
@@ -163,10 +163,10 @@ def stream_ride_alert_digest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_cell_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The board of rides and accidents that are still active in each cell after the last event."""
     rides, accidents = _tables(spark, data_dir)
-    replay = Replay(rides)
+    replay, board = Replay(rides), scratch_path(spark, "board")
     streams = replay.feed(rides).stream(), replay.feed(accidents).stream()
-    replay.run(jobs.occupancy_job(*streams, replay.path("board"), replay.path("job")))
-    return Table(spark, replay.path("board")).read()
+    replay.run(jobs.occupancy_job(*streams, board, replay.checkpoint()))
+    return Table(spark, board).read()
 
 
 def ride_accident_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from curbflow.schemas import ACCIDENT, RIDE
 from curbflow.sources.datasets import read_full_table, read_table
 from curbflow.sources.lines import well_formed
 from curbflow.sources.messages import decode_messages, encode_rides
+from curbflow.sources.scratch import scratch_path
 from curbflow.sources.tables import Table
 from curbflow.sources.topics import FolderTopic
 from curbflow.streaming.ingest import archive_job, cleansing_job, ingest_job
@@ -44,7 +45,7 @@ def result_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_table(spark, data_dir, "accident_lines")
     replay, sink = Replay(lines, "file_id"), Table.scratch(spark, "accidents")
     feed, quarantine = replay.text_feed(lines, ACCIDENT), Table.scratch(spark, "quarantine")
-    replay.run(ingest_job(feed, sink, replay.path("job"), quarantine))
+    replay.run(ingest_job(feed, sink, replay.checkpoint(), quarantine))
     return sink.read()
 
 
@@ -73,10 +74,9 @@ def geofence_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 def ride_cleansing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic, decoded, that the cleansing job fills from a stream of ride files."""
     lines = read_table(spark, data_dir, "ride_lines")
-    replay = Replay(lines, "file_id")
-    topic, quarantine = FolderTopic(spark, replay.path("topic")), Table.scratch(spark, "quarantine")
+    replay, topic = Replay(lines, "file_id"), FolderTopic(spark, scratch_path(spark, "topic"))
     feed = replay.text_feed(use_all_cores(lines), RIDE)
-    replay.run(cleansing_job(feed, topic, replay.path("job"), quarantine))
+    replay.run(cleansing_job(feed, topic, replay.checkpoint(), Table.scratch(spark, "quarantine")))
     return decode_messages(topic.table.read()).selectExpr("string(msg_key) AS msg_key", *RIDE.names)
 
 
@@ -102,7 +102,7 @@ def stream_message_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     messages = read_table(spark, data_dir, "ride_messages")
     replay, archive = Replay(messages, BY_MESSAGE_TIME), Table.scratch(spark, "archive")
     topic = replay.feed(use_all_cores(messages)).stream()
-    replay.run(archive_job(topic, archive, replay.path("job"), Table.scratch(spark, "quarantine")))
+    replay.run(archive_job(topic, archive, replay.checkpoint(), Table.scratch(spark, "quarantine")))
     return archive.read()
 
 

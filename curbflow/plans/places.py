@@ -21,7 +21,7 @@ from curbflow.plans.ingest import load_text_table
 from curbflow.schemas import RIDE
 from curbflow.sources.datasets import read_table
 from curbflow.sources.lines import well_formed
-from curbflow.sources.scratch import materialize
+from curbflow.sources.scratch import materialize, scratch_path
 from curbflow.sources.tables import Table
 from curbflow.streaming import places as jobs
 from curbflow.streaming.job import Job
@@ -120,9 +120,9 @@ def _upserted_by_arrival(
     spark: SparkSession, data_dir: str, build_job: Callable[[DataFrame, str, str], Job]
 ) -> DataFrame:
     rides = read_table(spark, data_dir, "rides")
-    replay = Replay(rides, "seq")
-    replay.run(build_job(replay.feed(rides).stream(), replay.path("table"), replay.path("job")))
-    return Table(spark, replay.path("table")).read()
+    replay, output = Replay(rides, "seq"), scratch_path(spark, "serving")
+    replay.run(build_job(replay.feed(rides).stream(), output, replay.checkpoint()))
+    return Table(spark, output).read()
 
 
 def popularity_threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:

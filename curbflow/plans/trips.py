@@ -14,6 +14,7 @@ from curbflow.operators.skew import hot_keys, use_all_cores
 from curbflow.operators.trips import IMPLAUSIBILITY, link_events, plausible, trips, unpaired
 from curbflow.sources.datasets import read_full_table, read_table
 from curbflow.sources.messages import decode_messages
+from curbflow.sources.scratch import scratch_path
 from curbflow.sources.tables import Table
 from curbflow.sources.topics import FolderTopic
 from curbflow.streaming import trips as jobs
@@ -86,7 +87,7 @@ def avg_ride_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     replay, sink = Replay(messages, BY_MESSAGE_TIME), Table.scratch(spark, "speeds")
     topic = replay.feed(decode_messages(use_all_cores(messages)), BY_EVENT_TIME, messages.columns)
     quarantine = Table.scratch(spark, "quarantine")
-    replay.run(jobs.speed_job(topic.stream(), sink, replay.path("job"), quarantine))
+    replay.run(jobs.speed_job(topic.stream(), sink, replay.checkpoint(), quarantine))
     return sink.read()
 
 
@@ -95,7 +96,7 @@ def avg_ride_speed_by_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     messages = read_table(spark, data_dir, "ride_messages")
     replay, sink = Replay(messages, BY_MESSAGE_TIME), Table.scratch(spark, "speeds")
     topic = replay.feed(use_all_cores(messages))
-    replay.run(jobs.arrival_speed_job(topic.stream(), sink, replay.path("job")))
+    replay.run(jobs.arrival_speed_job(topic.stream(), sink, replay.checkpoint()))
     return sink.read()
 
 
@@ -103,10 +104,10 @@ def cleansed_ride_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The speeds that the cleansing job and the speed job give when a topic joins them."""
     rides = read_table(spark, data_dir, "rides")
     replay, sink = Replay(rides), Table.scratch(spark, "speeds")
-    topic = FolderTopic.create(spark, replay.path("topic"))
+    topic = FolderTopic.create(spark, scratch_path(spark, "topic"))
     replay.run(
-        cleansing_job(replay.feed(use_all_cores(rides)), topic, replay.path("cleansing")),
-        jobs.speed_job(topic.subscribe(), sink, replay.path("speed")),
+        cleansing_job(replay.feed(use_all_cores(rides)), topic, replay.checkpoint("cleansing")),
+        jobs.speed_job(topic.subscribe(), sink, replay.checkpoint("speed")),
     )
     return sink.read()
 

@@ -16,14 +16,16 @@ class Folder:
         self.path = path.rstrip("/")
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
-        self._published: set[str] = set()
+        self._made: set[str] = set()
 
     def exists(self) -> bool:
         """Whether anything has this path, which may be a glob pattern."""
         return bool(self._files.globStatus(self._hadoop_path(self.path)))
 
     def create(self, name: str = "") -> None:
-        self._files.mkdirs(self._child(name))
+        """Make a subfolder unless it exists."""
+        if not self._files.exists(self._child(name)) and self._files.mkdirs(self._child(name)):
+            self._made.add(name)
 
     def names(self, name: str = "") -> list[str]:
         """The sorted names in a subfolder, none if it does not exist."""
@@ -38,7 +40,7 @@ class Folder:
         target = self._child(name)
         if self._files.exists(target) or not self._files.rename(self._child(staged), target):
             raise OSError(f"could not publish {self.path}/{name}")
-        self._published.add(name)
+        self._made.add(name)
 
     def publish_text(self, folder: str, text: str) -> None:
         """Let a new text file appear in a subfolder, complete from the first moment."""
@@ -47,10 +49,10 @@ class Folder:
         self.publish(f"{folder}/_{name}", f"{folder}/{name}")
 
     def withdraw(self, name: str) -> None:
-        """Remove a subfolder if this very object published it; anything else is left alone."""
-        if name in self._published:
+        """Remove a subfolder if this very object made it; anything else is left alone."""
+        if name in self._made:
             self._files.delete(self._child(name), True)
-            self._published.remove(name)
+            self._made.remove(name)
 
     def write_text(self, name: str, text: str) -> None:
         stream = self._files.create(self._child(name), False)

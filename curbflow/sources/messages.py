@@ -68,12 +68,9 @@ def _has_standard_numbers() -> str:
     Only the rare values that may hold one are parsed a second time.
     """
     fields = ", ".join(f"{name} string" for name in _NUMBERS)
-    as_text = f"""from_json(string(msg_value), '{fields}, `not a member` string',
-        map('columnNameOfCorruptRecord', 'not a member', 'allowNonNumericNumbers', 'false'))"""
-    texts = ", ".join(f"it.{name}" for name in _NUMBERS)
+    strictly_read = f"""to_json(from_json(string(msg_value), '{fields}, fault string',
+        map('columnNameOfCorruptRecord', 'fault', 'allowNonNumericNumbers', 'false')))"""
     largest = f"greatest({', '.join(f'abs(_event.{name})' for name in _NUMBERS)})"
-    mentions = " OR ".join(f"contains(string(msg_value), '{it}')" for it in ("NaN", "INF", "Inf"))
+    mentions = " OR ".join(f"contains(msg_value, binary('{it}'))" for it in ("NaN", "INF", "Inf"))
     return rf"""IF({largest} >= double('Infinity') OR {mentions},
-        forall(array({as_text}), it -> it.`not a member` IS NULL
-            AND NOT concat_ws(' ', {texts}) RLIKE r'INF|\+Inf'),
-        true)"""
+        NOT {strictly_read} RLIKE r'fault|INF|\+Inf', true)"""

@@ -1,4 +1,4 @@
-"""Replaying stored history through streaming jobs, to try a job out or to rebuild its state."""
+"""Replaying stored history through streaming jobs, to see what they would have emitted."""
 
 from __future__ import annotations
 
@@ -22,6 +22,8 @@ BY_MESSAGE_TIME = "unix_micros(msg_time)"
 # Every state partition costs files in every micro-batch, however few rows it has.
 _ROWS_WORTH_A_CORE = 25_000
 
+_WORK = "work"
+
 
 class Replay:
     """Hands tables to jobs as a series of file deliveries, resuming the jobs after each.
@@ -34,6 +36,7 @@ class Replay:
         self.spark = spark = rows.sparkSession
         self._position = position
         self._folder = Folder(spark, scratch_path(spark, "replay"))
+        self._folder.create(_WORK)
         self._staged: dict[str, list[str]] = {}
 
         size = rows.count()
@@ -45,9 +48,9 @@ class Replay:
         cores = min(spark.sparkContext.defaultParallelism, 2 + size // _ROWS_WORTH_A_CORE)
         self._partitions = max(cores, math.ceil(tasks / deliveries))
 
-    def path(self, name: str) -> str:
-        """A place for a job's checkpoint or output."""
-        return f"{self._folder.path}/{name}"
+    def checkpoint(self, name: str = "job") -> str:
+        """A place for a job's checkpoint that lasts as long as the replay."""
+        return self._path(f"{_WORK}/checkpoints/{name}")
 
     def feed(
         self, rows: DataFrame, position: str | None = None, columns: Sequence[str] = ("*",)
@@ -79,27 +82,31 @@ class Replay:
                     step(job)
             for feed in self._staged:
                 self._folder.withdraw(f"{feed}/inbox/{number - 1}")
+        self._folder.withdraw(_WORK)
+
+    def _path(self, name: str) -> str:
+        return f"{self._folder.path}/{name}"
 
     def _stage(self, placed: DataFrame, file_format: str) -> str:
         """Write rows into one folder per delivery, and return where those will appear."""
-        feed = f"feed{len(self._staged)}"
+        feed = f"{_WORK}/feed{len(self._staged)}"
         number = self._deliveries.number(placed, ["_position"])
         rows = placed.selectExpr(
             "* EXCEPT (_position)", f"nvl2(_position, {number}, 0) AS delivery"
         )
-        rows.write.save(self.path(f"{feed}/staged"), file_format, partitionBy="delivery")
+        rows.write.save(self._path(f"{feed}/staged"), file_format, partitionBy="delivery")
         if not any(name.startswith("delivery=") for name in self._folder.names(f"{feed}/staged")):
             # Jobs create their outputs in their first batch, which takes at least an empty file.
-            rows.drop("delivery").write.save(self.path(f"{feed}/staged/delivery=0"), file_format)
+            rows.drop("delivery").write.save(self._path(f"{feed}/staged/delivery=0"), file_format)
         self._staged[feed] = self._folder.names(f"{feed}/staged")
         self._folder.create(f"{feed}/inbox")
-        return self.path(f"{feed}/inbox")
+        return self._path(f"{feed}/inbox")
 
 
 def replay_into_table(build_job: Callable[..., Job], *tables: DataFrame) -> DataFrame:
     """What `build_job(*streams, sink, checkpoint)` emits for tables replayed by event time."""
     replay = Replay(tables[0])
-    sink = Table(replay.spark, replay.path("results"))
+    sink = Table.scratch(replay.spark, "results")
     streams = [replay.feed(rows).stream() for rows in tables]
-    replay.run(build_job(*streams, sink, replay.path("job")))
+    replay.run(build_job(*streams, sink, replay.checkpoint()))
     return sink.read()

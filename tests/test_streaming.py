@@ -1,22 +1,39 @@
 """How the live jobs behave between deliveries: waiting, forgetting, failing and resuming."""
 
 from datetime import timedelta
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from curbflow.operators.alerts import alerts
 from curbflow.schemas import ACCIDENT, MESSAGE, RIDE
 from curbflow.session import overridden
 from curbflow.sources.feeds import Feed
+from curbflow.sources.folders import Folder
 from curbflow.sources.messages import decode_messages
 from curbflow.sources.tables import Table
 from curbflow.sources.topics import FolderTopic
 from curbflow.streaming.alerts import alert_job, occupancy_job
 from curbflow.streaming.ingest import archive_job, cleansing_job
 from curbflow.streaming.places import cell_counts_job, popular_places_job
+from curbflow.streaming.replay import Replay
 from curbflow.streaming.trips import arrival_speed_job, speed_job, timeout_job, trip_job
-from tests.events import arrow_table, as_json, as_line, at, clearance, end, onset, start, tuples
+from tests.comparing import assert_same_rows
+from tests.events import (
+    arrow_table,
+    as_json,
+    as_line,
+    at,
+    clearance,
+    end,
+    frame,
+    onset,
+    start,
+    tangled_events,
+    tuples,
+)
 
 ROCKSDB = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -218,6 +235,16 @@ def test_reading_the_topic_again_adds_nothing_to_the_archive(site):
     assert [distance for _, distance in site.rows("seq", "travel_distance")] == [1.0, None]
 
 
+def test_a_replay_in_many_deliveries_equals_the_batch_and_cleans_up_after_itself(spark, site):
+    rides, accidents = map(partial(frame, spark), tangled_events(seed=4), (RIDE, ACCIDENT))
+    replay, sink = Replay(rides, deliveries=5), site.table()
+    streams = replay.feed(rides).stream(), replay.feed(accidents).stream()
+    replay.run(alert_job(*streams, sink, replay.checkpoint()))
+    assert sink.version == 5
+    assert_same_rows(sink.read(), alerts(rides, accidents))
+    assert not Folder(spark, replay.checkpoint()).exists()
+
+
 def test_a_started_job_picks_up_files_as_they_come(site):
     (query,) = trip_job(site.stream("rides"), site.table(), site.checkpoint).start()
     try:
