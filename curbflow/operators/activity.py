@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from datetime import timedelta
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -52,7 +52,7 @@ class Activity:
         if max_age is None:
             found = self._per_track(self._until_closed)
         else:
-            found = self._until_lapsed(self._per_track(self._openings, merge_copies=True), max_age)
+            found = self._per_track(partial(self._until_lapsed, micros(max_age)))
         return found.select(
             *self._events.columns,
             F.expr("_close.event_time AS closed_time"),
@@ -105,28 +105,46 @@ class Activity:
         )
         return seen.where(f"NOT ({is_edge})").unionByName(edges).where(begins)
 
-    def _openings(self, events: DataFrame) -> DataFrame:
-        """Every opening, repeats too, with the next closing."""
-        later = {"_close": ("min", _CLOSING)}
-        return with_running(events, self._track, EVENT_ORDER, after=later).where(_OPENS)
-
-    def _until_lapsed(self, openings: DataFrame, max_age: timedelta) -> DataFrame:
-        """Of the openings before one closing, the first counts, then the first after its lapse.
-
-        Each pass settles one such generation for all ids at once and passes on only the openings
-        that outlive it, which are rare.
-        """
-        run = F.struct(*self._track, "_close").alias("_run")
-        lapse = shifted("_first.event_time", micros(max_age))
-        waiting, generations = materialize(openings.select("*", run)), []
-        while not generations or not waiting.isEmpty():
-            firsts = waiting.groupBy("_run").agg(F.expr("min(struct(event_time, seq)) AS _first"))
-            marked = waiting.join(firsts, "_run")
-            generations.append(marked.where("struct(event_time, seq) = _first"))
-            waiting = materialize(marked.where(f"event_time > {lapse}").drop("_first"))
+    def _until_lapsed(self, max_age_us: int, events: DataFrame) -> DataFrame:
+        """Of the openings before one closing, the first counts, then the first after its lapse."""
+        next_closing = {"_close": ("min", _CLOSING)}
+        followed = with_running(events, self._track, EVENT_ORDER, after=next_closing)
+        openings = followed.where(_OPENS).withColumn("_run", F.struct(*self._track, "_close"))
+        space_out = _space_out_in_passes if SLICE in events.columns else _space_out_in_place
+        lapse = shifted("event_time", max_age_us)
         close = f"""IF(_close.event_time <= {lapse}, _close,
             struct({lapse} AS event_time, bigint(NULL) AS seq))"""
-        return reduce(DataFrame.unionByName, generations).withColumn("_close", F.expr(close))
+        return space_out(openings, self._key, max_age_us).withColumn("_close", F.expr(close))
+
+
+def _space_out_in_place(openings: DataFrame, key: str, gap_us: int) -> DataFrame:
+    """Keep each opening that comes over `gap_us` after the last kept one of its `_run`.
+
+    A run is gathered into one row, so this is for ids that are not hot.
+    """
+    in_turn = """array_sort(_openings, (a, b) ->
+        IF((a.event_time, a.seq) < (b.event_time, b.seq), -1,
+            int((a.event_time, a.seq) > (b.event_time, b.seq))))"""
+    too_soon = f"it.event_time <= {shifted('try_element_at(kept, -1).event_time', gap_us)}"
+    keep = f"(kept, it) -> IF({too_soon}, kept, concat(kept, array(it)))"
+    runs = openings.groupBy(key, "_run").agg(F.collect_list(F.struct("*")).alias("_openings"))
+    return runs.selectExpr(f"inline(aggregate({in_turn}, slice(_openings, 1, 0), {keep}))")
+
+
+def _space_out_in_passes(openings: DataFrame, key: str, gap_us: int) -> DataFrame:
+    """The same for runs of any length.
+
+    Each pass keeps the first opening of every run and passes on those that come long enough after.
+    """
+    run = [key, "_run"]
+    waiting, kept = materialize(openings), []
+    while not kept or not waiting.isEmpty():
+        firsts = waiting.groupBy(run).agg(F.expr("min(struct(event_time, seq)) AS _first"))
+        marked = waiting.join(firsts, run)
+        kept.append(marked.where("struct(event_time, seq) = _first"))
+        later = marked.where(f"event_time > {shifted('_first.event_time', gap_us)}")
+        waiting = materialize(later.drop("_first"))
+    return reduce(DataFrame.unionByName, kept).drop("_first")
 
 
 def accident_activity(events: DataFrame, hot: Sequence[int] | None = None) -> Activity:
