@@ -46,10 +46,12 @@ class Commands:
         """Pair the ride events of a topic and emit each trip's average speed."""
         options, messages = self._options, self._topic().subscribe()
         shared = messages, self._sink(), options.checkpoint, self._quarantine("messages")
+        if options.by_arrival and options.max_age is not None:
+            raise ValueError("--max-age needs event order, so it cannot go with --by-arrival")
         if options.by_arrival:
             self._run(arrival_speed_job(*shared))
         else:
-            self._run(speed_job(*shared, options.lateness))
+            self._run(speed_job(*shared, options.lateness, options.max_age))
 
     def popular_places(self) -> None:
         """Emit the cells with many departures or arrivals in each sliding window."""
@@ -185,7 +187,7 @@ _COMMANDS: list[tuple[Callable[[Commands], None], str, str]] = [
     (
         Commands.speeds,
         "topic checkpoint",
-        f"output quarantine lateness by-arrival {_KAFKA} {_LIVE}",
+        f"output quarantine lateness max-age by-arrival {_KAFKA} {_LIVE}",
     ),
     (
         Commands.popular_places,

@@ -17,9 +17,9 @@ def micros(duration: timedelta) -> int:
     return duration // timedelta(microseconds=1)
 
 
-def require_positive(duration: timedelta, label: str) -> None:
-    """Reject a duration of zero or less."""
-    if duration <= timedelta(0):
+def require_positive(duration: timedelta | None, label: str) -> None:
+    """Reject a duration of zero or less. An absent one is fine."""
+    if duration is not None and duration <= timedelta(0):
         raise ValueError(f"{label} must be positive, not {duration}")
 
 

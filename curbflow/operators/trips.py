@@ -87,10 +87,17 @@ def start_outcomes(linked: DataFrame, max_age: timedelta) -> DataFrame:
     )
 
 
-def trips(rides: DataFrame, grid: Grid = CITY) -> DataFrame:
+def within_age(found: DataFrame, max_age: timedelta | None) -> DataFrame:
+    """The trips that remain if a START waits at most `max_age` for its END."""
+    if max_age is None:
+        return found
+    return found.where(f"end_time <= {shifted('start_time', micros(max_age))}")
+
+
+def trips(rides: DataFrame, grid: Grid = CITY, max_age: timedelta | None = None) -> DataFrame:
     """All trips inside the city, with duration, distance, average speed and points."""
     events = clean_rides(rides, grid).select("ride_id", *EVENT_ORDER, "travel_distance", *POINTS)
-    return paired(link_events(events, hot=hot_keys(rides, "ride_id")))
+    return within_age(paired(link_events(events, hot=hot_keys(rides, "ride_id"))), max_age)
 
 
 def plausible(all_trips: DataFrame) -> DataFrame:

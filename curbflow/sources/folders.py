@@ -35,6 +35,10 @@ class Folder:
             item.getPath().getName() for item in self._files.listStatus(self._child(name))
         )
 
+    def size(self, name: str) -> int:
+        """The bytes in a subfolder."""
+        return self._files.getContentSummary(self._child(name)).getLength()
+
     def publish(self, staged: str, name: str) -> None:
         """Give a finished subfolder its final name in one step, unless that name is taken."""
         target = self._child(name)

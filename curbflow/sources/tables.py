@@ -77,15 +77,18 @@ class Table:
     def upsert(self, changes: DataFrame, tag: str | None = None, compact_every: int = 32) -> None:
         """Set one row per key, or remove the key where the optional `_deleted` column is true.
 
-        Only the changes are written. Once enough have piled up they are folded into a snapshot.
+        Only the changes are written. Every so often they are folded into a new snapshot, but only
+        if they outweigh the last one, so that all rewriting costs about as much as the changes did.
         """
         if not self.keys:
             raise ValueError("an upsert needs a table with keys")
         if DELETED not in changes.columns:
             changes = changes.withColumn(DELETED, F.lit(False))
         self._write(changes, "changes", tag)
-        if len(_since_snapshot(self._writes())) > compact_every:
-            self.replace(self.read(), tag)
+        if self.version % compact_every == 0:
+            oldest, *later = (self._folder.size(it.name) for it in _since_snapshot(self._writes()))
+            if sum(later) >= oldest:
+                self.replace(self.read(), tag)
 
     def read(self) -> DataFrame:
         """The current content."""

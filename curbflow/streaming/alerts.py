@@ -2,6 +2,8 @@
 
 The two streams share one watermark, so a quiet accident feed holds nothing up. In return, an
 accident feed must not lag the rides by more than the lateness allowance.
+
+With a `max_age`, rides never ended and accidents never cleared are forgotten after that long.
 """
 
 from __future__ import annotations
@@ -69,10 +71,7 @@ def alert_job(
     grid: Grid = CITY,
     lateness: timedelta = DEFAULT_ALLOWANCE,
 ) -> Job:
-    """Alert ongoing rides whose route crosses a cell with an ongoing accident.
-
-    With a `max_age`, rides never ended and accidents never cleared are forgotten after that long.
-    """
+    """Alert ongoing rides whose route crosses a cell with an ongoing accident."""
 
     def emit(scene: _Scene) -> None:
         scene.stretch.write(sink.append, scene.alerts())
@@ -102,6 +101,7 @@ def digest_job(
     sink: Sink,
     checkpoint: str,
     gap: timedelta = DEFAULT_GAP,
+    max_age: timedelta | None = None,
     grid: Grid = CITY,
     lateness: timedelta = DEFAULT_ALLOWANCE,
 ) -> Job:
@@ -119,7 +119,7 @@ def digest_job(
         stretch.write(sink.append, finished)
         stretch.carry("notices", notices.where(f"NOT {is_final}"))
 
-    return _watch(rides, accidents, checkpoint, grid, lateness, emit)
+    return _watch(rides, accidents, checkpoint, grid, lateness, emit, max_age)
 
 
 def occupancy_job(
@@ -127,6 +127,7 @@ def occupancy_job(
     accidents: DataFrame,
     output: str,
     checkpoint: str,
+    max_age: timedelta | None = None,
     grid: Grid = CITY,
     lateness: timedelta = DEFAULT_ALLOWANCE,
 ) -> Job:
@@ -139,7 +140,7 @@ def occupancy_job(
             cells = as_upserts(differences(shown, cells, board.keys, "full"), board.keys)
         scene.stretch.write(board.upsert, cells)
 
-    return _watch(rides, accidents, checkpoint, grid, lateness, update)
+    return _watch(rides, accidents, checkpoint, grid, lateness, update, max_age)
 
 
 def _watch(
@@ -152,8 +153,7 @@ def _watch(
     max_age: timedelta | None = None,
     whole_rides: bool = False,
 ) -> Job:
-    if max_age is not None:
-        require_positive(max_age, "the maximum age")
+    require_positive(max_age, "the maximum age")
     ride_events = clean_rides(require_schema(rides, RIDE, "rides"), grid)
     accident_events = clean_accidents(require_schema(accidents, ACCIDENT, "accidents"), grid)
     columns = ride_events.columns if whole_rides else _ROUTE_COLUMNS

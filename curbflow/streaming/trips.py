@@ -1,4 +1,7 @@
-"""Jobs that pair ride events as they stream in."""
+"""Jobs that pair ride events as they stream in.
+
+Given a `max_age`, a job forgets a START that has waited longer than that for its END.
+"""
 
 from __future__ import annotations
 
@@ -9,11 +12,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbflow.functions.grid import CITY, Grid
-from curbflow.functions.measures import unguarded_speed
-from curbflow.functions.times import QUARTER_HOURS, SlidingWindow, require_positive
+from curbflow.functions.measures import LONGEST_TRIP_MS, unguarded_speed
+from curbflow.functions.times import QUARTER_HOURS, SlidingWindow, micros, require_positive
 from curbflow.operators.cleansing import EVENT_ORDER, POINTS, clean_rides, complete_events
 from curbflow.operators.lateness import DEFAULT_ALLOWANCE
-from curbflow.operators.trips import link_events, paired, pending, plausible, start_outcomes
+from curbflow.operators.trips import (
+    link_events,
+    paired,
+    pending,
+    plausible,
+    start_outcomes,
+    within_age,
+)
 from curbflow.schemas import RIDE, require_schema
 from curbflow.sources.messages import ARRIVAL_ORDER
 from curbflow.sources.sinks import Sink
@@ -25,6 +35,7 @@ DEFAULT_MAX_AGE = timedelta(hours=2)
 
 _PAIRING_COLUMNS = ("ride_id", *EVENT_ORDER, "travel_distance")
 _POSITION = ("msg_partition", "msg_offset")
+_BEYOND_PLAUSIBLE = timedelta(milliseconds=LONGEST_TRIP_MS + 1)
 
 
 def speed_job(
@@ -33,11 +44,13 @@ def speed_job(
     checkpoint: str,
     quarantine: Sink | None = None,
     lateness: timedelta = DEFAULT_ALLOWANCE,
+    max_age: timedelta | None = None,
 ) -> Job:
     """Pair the events of a topic in order of their times and emit each trip's average speed."""
+    require_positive(max_age, "the maximum age")
 
     def emit(stretch: Stretch) -> None:
-        trips = _pair(stretch, (*EVENT_ORDER, *_POSITION))
+        trips = _pair(stretch, max_age, order=(*EVENT_ORDER, *_POSITION))
         stretch.write(sink.append, trips.select("ride_id", "start_time", "end_time", "avg_speed"))
 
     job = Job(messages.sparkSession, checkpoint)
@@ -56,7 +69,7 @@ def arrival_speed_job(
 
     def emit(stretch: Stretch) -> None:
         speed = f"{unguarded_speed('travel_distance', 'duration_ms')} AS avg_speed"
-        trips = _pair(stretch, ARRIVAL_ORDER, *_POSITION)
+        trips = _pair(stretch, order=ARRIVAL_ORDER, keep=_POSITION)
         speeds = trips.selectExpr(*_POSITION, "ride_id", "start_time", "end_time", speed)
         stretch.write(sink.append, speeds)
 
@@ -71,11 +84,16 @@ def trip_job(
     checkpoint: str,
     grid: Grid = CITY,
     lateness: timedelta = DEFAULT_ALLOWANCE,
+    max_age: timedelta | None = None,
 ) -> Job:
     """Emit every trip inside the city with the columns of the trip table."""
+    require_positive(max_age, "the maximum age")
+
+    def emit(stretch: Stretch) -> None:
+        stretch.write(sink.append, _pair(stretch, max_age))
+
     events = _clean(rides, grid).select(*_PAIRING_COLUMNS)
-    job = Job(rides.sparkSession, checkpoint)
-    return in_event_order(job, events, lateness, lambda it: it.write(sink.append, _pair(it)))
+    return in_event_order(Job(rides.sparkSession, checkpoint), events, lateness, emit)
 
 
 def timeout_job(
@@ -114,7 +132,7 @@ def speed_window_job(
     """Emit, per finished window and district, the mean speed of plausible trips ending there."""
 
     def emit(stretch: Stretch) -> None:
-        finished = plausible(_pair(stretch)).selectExpr(
+        finished = plausible(_pair(stretch, _BEYOND_PLAUSIBLE)).selectExpr(
             f"explode({window.starts('end_time')}) AS start",
             f"{grid.district('end_x', 'end_y')} AS district",
             "1L AS trips",
@@ -143,9 +161,17 @@ def _clean(rides: DataFrame, grid: Grid) -> DataFrame:
     return clean_rides(require_schema(rides, RIDE, "rides"), grid)
 
 
-def _pair(stretch: Stretch, order: Sequence[str] = EVENT_ORDER, *keep: str) -> DataFrame:
+def _pair(
+    stretch: Stretch,
+    max_age: timedelta | None = None,
+    order: Sequence[str] = EVENT_ORDER,
+    keep: Sequence[str] = (),
+) -> DataFrame:
     """The trips that end in a stretch. Only STARTs that are still waiting are carried on."""
     events = stretch.resume("starts", stretch.events)
     linked = stretch.cache(link_events(events, order, stretch.hot("ride_id")))
-    stretch.carry("starts", pending(linked).select(events.columns))
-    return paired(linked, *keep)
+    waiting = pending(linked).select(events.columns)
+    if max_age is not None:
+        waiting = waiting.where(f"unix_micros(event_time) > {stretch.horizon - micros(max_age)}L")
+    stretch.carry("starts", waiting)
+    return within_age(paired(linked, *keep), max_age)

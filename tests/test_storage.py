@@ -47,6 +47,18 @@ def test_upserts_set_and_remove_keys(spark, tmp_path, compact_every):
     assert content(spark, tmp_path) == [(1, 2), (2, 6), (3, 0), (None, 5)]
 
 
+def test_a_table_is_rewritten_only_when_its_changes_outweigh_it(spark, tmp_path):
+    def rows(count):
+        return spark.range(0, count, 1, 1).selectExpr("id AS k", "hash(id) AS v")
+
+    table = Table(spark, str(tmp_path), ["k"])
+    table.replace(rows(10_000))
+    for count, snapshots in [(10, 1), (10, 1), (20_000, 2)]:
+        table.upsert(rows(count), compact_every=1)
+        assert len(list(tmp_path.glob("*-snapshot-*"))) == snapshots
+    assert table.read().count() == 20_000
+
+
 def test_only_a_writers_own_superseded_snapshots_are_removed(spark, tmp_path):
     Table(spark, str(tmp_path)).replace(pairs(spark, (0, 0)), "earlier")
     table = Table(spark, str(tmp_path))

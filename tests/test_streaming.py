@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from curbflow.operators.alerts import alerts
+from curbflow.operators.trips import trips
 from curbflow.schemas import ACCIDENT, MESSAGE, RIDE
 from curbflow.session import overridden
 from curbflow.sources.feeds import Feed
@@ -148,6 +149,21 @@ def test_a_quiet_ride_expires_when_time_is_advanced(site):
     assert site.rows("ride_id", name="checkpoint/carried/starts") == [(2,)]
 
 
+def test_a_maximum_age_bounds_the_pending_starts_as_it_does_in_a_batch(spark, site):
+    max_age = timedelta(minutes=30)
+    job = trip_job(site.stream("rides"), site.table(), site.checkpoint, max_age=max_age)
+    earlier = [start(1, 0), start(2, 20), start(3, 0), end(3, 31)]
+    later = [end(1, 50), end(2, 50)]
+    site.deliver("rides", *earlier)
+    job.advance_to(at(40))
+    job.catch_up()
+    assert site.rows("ride_id", name="checkpoint/carried/starts") == [(2,)]
+    site.deliver("rides", *later)
+    job.drain()
+    in_a_batch = trips(frame(spark, earlier + later), max_age=max_age)
+    assert site.rows("ride_id") == tuples(in_a_batch.select("ride_id")) == [(2,)]
+
+
 def test_alerts_go_on_while_either_feed_is_quiet(spark, site):
     def job():
         return alert_job(
@@ -170,17 +186,19 @@ def test_alerts_go_on_while_either_feed_is_quiet(spark, site):
 
 
 def test_idle_cells_leave_the_board(site):
-    job = occupancy_job(
-        site.stream("rides"), site.stream("accidents"), site.output, site.checkpoint
-    )
+    streams = site.stream("rides"), site.stream("accidents")
+    job = occupancy_job(*streams, site.output, site.checkpoint, max_age=timedelta(hours=1))
     site.deliver("rides", start(1, 0, goal=(1300, 100)))
     site.deliver("accidents", onset(1, 0))
     job.advance_to(at(1))
     job.catch_up()
     assert site.rows("cell_id", "active_rides", "active_accidents") == [(0, 1, 1), (1, 1, 0)]
     site.deliver("rides", end(1, 20, goal=(1300, 100)))
-    job.drain()
+    job.advance_to(at(59))
+    job.catch_up()
     assert site.rows("cell_id", "active_rides", "active_accidents") == [(0, 0, 1)]
+    job.drain()
+    assert site.rows("cell_id") == []
 
 
 def test_each_window_is_reported_once_when_it_is_finished(site):
