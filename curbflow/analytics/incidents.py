@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from curbflow.functions.grid import CITY, Grid
 from curbflow.functions.times import micros_between, utc_hour
 from curbflow.operators.accidents import AccidentLog
-from curbflow.operators.activity import ride_activity
+from curbflow.operators.activity import RideActivity
 from curbflow.operators.cells import along_route, along_tiles
 from curbflow.operators.cleansing import EVENT_ORDER, ONSET, POINTS, clean_rides
 from curbflow.operators.ordering import with_running
@@ -35,7 +35,7 @@ def timeline(rides: DataFrame, log: AccidentLog) -> DataFrame:
     slices = Slices.of(events.unionByName(log.events, allowMissingColumns=True), EVENT_ORDER)
     shared = ["cell_id", *EVENT_ORDER, SLICE, COPIES]
 
-    ride_changes = ride_activity(events, log.grid, hot, log.may_be_blocked).changes()
+    ride_changes = RideActivity(events, log.grid, hot, log.may_be_blocked).changes()
     crossings = log.crossed_by(materialize(slices.assign(ride_changes, EVENT_ORDER)))
     cells = log.events.select("cell_id").distinct()
     of_rides = join_smaller(crossings, cells, ["cell_id"], "semi", log.fits_broadcast).selectExpr(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from curbflow.functions.grid import CITY, Grid
 from curbflow.operators.cleansing import POINTS
 from curbflow.operators.ordering import over
-from curbflow.operators.route_arrays import expand_routes
+from curbflow.operators.route_arrays import crossings_by_cell
 from curbflow.operators.skew import SLICE, Slices
 from curbflow.sources.scratch import materialize
 
@@ -58,9 +58,7 @@ def _count_through(
     number = 0
     for batch in batches:
         number = batch[SLICE][0].as_py()
-        points = np.array([batch[name] for name in POINTS], np.int64)
-        row, cell = expand_routes(points, cell_size, columns)
-        cell, row = np.divmod(np.sort(cell * np.int64(len(batch)) + row), len(batch))
+        cell, row = crossings_by_cell(batch, cell_size, columns)
         change = batch["change"].to_numpy()[row]
         firsts = np.flatnonzero(np.diff(cell, prepend=-1))
         seen = cell[firsts]

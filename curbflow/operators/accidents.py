@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbflow.functions.grid import CITY, Grid
-from curbflow.operators.activity import Activity, accident_activity
+from curbflow.operators.activity import Activity
 from curbflow.operators.cells import along_route
 from curbflow.operators.cleansing import CLEARANCE, EVENT_ORDER, ONSET, clean_accidents
 from curbflow.operators.ordering import with_running
@@ -74,7 +74,7 @@ class AccidentLog:
 
     @cached_property
     def activity(self) -> Activity:
-        return accident_activity(self.events, self.hot("accident_id"))
+        return Activity(self.events, "accident_id", "cell_id", self.hot("accident_id"))
 
     @cached_property
     def periods(self) -> DataFrame:

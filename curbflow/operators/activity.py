@@ -7,7 +7,7 @@ maximum age it also lapses, which sets only `closed_time`, and a later opening s
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import timedelta
 from functools import partial, reduce
 
@@ -18,41 +18,36 @@ from curbflow.functions.grid import CITY, Grid
 from curbflow.functions.times import micros, shifted
 from curbflow.operators.cells import along_route
 from curbflow.operators.cleansing import EVENT_ORDER, POINTS, START
+from curbflow.operators.hot_rides import scan_legs
 from curbflow.operators.ordering import local_keys, over, with_neighbours, with_running
 from curbflow.operators.skew import COPIES, SLICE, per_key
 from curbflow.sources.scratch import materialize
 
 _OPENS = f"(kind <= {START})"
 _CLOSING = f"IF({_OPENS}, NULL, struct(event_time, seq))"
+_BEGINS = f"({_OPENS} AND _was_open IS NOT TRUE)"
 
 
 class Activity:
     """The periods of the ids in column `key`, which are tracked apart per value of `lane`.
 
-    `into_lanes` adds that column where the events do not have it. `hot` names the hot ids if they
-    are known already.
+    `hot` names the hot ids if they are known already.
     """
 
     def __init__(
-        self,
-        events: DataFrame,
-        key: str,
-        lane: str,
-        into_lanes: Callable[[DataFrame], DataFrame] = lambda events: events,
-        hot: Sequence[int] | None = None,
+        self, events: DataFrame, key: str, lane: str, hot: Sequence[int] | None = None
     ) -> None:
         self._events = events
         self._key = key
         self._track = [key, lane]
-        self._into_lanes = into_lanes
-        self._hot = hot
+        self._per_key = partial(per_key, events, key, EVENT_ORDER, hot=hot)
 
     def periods(self, max_age: timedelta | None = None) -> DataFrame:
         """One row per period of activity."""
         if max_age is None:
-            found = self._per_track(self._until_closed)
+            found = self._per_key(self._until_closed)
         else:
-            found = self._per_track(partial(self._until_lapsed, micros(max_age)))
+            found = self._per_key(partial(self._until_lapsed, micros(max_age)))
         return found.select(
             *self._events.columns,
             F.expr("_close.event_time AS closed_time"),
@@ -61,54 +56,52 @@ class Activity:
 
     def changes(self) -> DataFrame:
         """Each distinct event with its `_copies` and the `change`, +1, 0 or -1, that it makes."""
-        linked = self._per_track(
-            lambda part: with_neighbours(part, self._track, EVENT_ORDER, ["kind"]),
+        linked = self._per_key(
+            lambda part: with_neighbours(self._in_lanes(part), self._track, EVENT_ORDER, ["kind"]),
             merge_copies=True,
         )
         change = f"int({_OPENS}) - int((previous_kind <= {START}) IS TRUE) AS change"
         return linked.select(*self._events.columns, COPIES, F.expr(change))
 
-    def _per_track(
-        self, transform: Callable[[DataFrame], DataFrame], merge_copies: bool = False
-    ) -> DataFrame:
-        return per_key(
-            self._events,
-            self._key,
-            EVENT_ORDER,
-            lambda part: transform(self._into_lanes(part)),
-            self._hot,
-            merge_copies,
-        )
+    def _in_lanes(self, events: DataFrame) -> DataFrame:
+        """One row per event and lane."""
+        return events
 
-    def _until_closed(self, events: DataFrame) -> DataFrame:
-        """The openings that do not follow another opening, with the next closing."""
+    def _look_around(self, events: DataFrame) -> DataFrame:
+        """Add whether the event before was an opening, `_was_open`, and the next `_close`."""
         inner = over(local_keys(events, self._track), EVENT_ORDER)
-        seen = events.selectExpr(
+        return self._in_lanes(events).selectExpr(
             "*",
             f"lag({_OPENS}) {inner} AS _was_open",
             f"lead({_CLOSING}) IGNORE NULLS {inner} AS _close",
             f"lead(kind) {inner} IS NULL AS _is_last",
         )
-        begins = f"{_OPENS} AND _was_open IS NOT TRUE"
-        if SLICE not in events.columns:
-            return seen.where(begins)
-
-        # Slices meet in three rows each: the first, the last, and one that begins an open period.
-        is_edge = f"_was_open IS NULL OR _is_last OR {begins} AND _close IS NULL"
-        outer = over(self._track, EVENT_ORDER)
-        later_close = f"lead(coalesce({_CLOSING}, _close)) IGNORE NULLS {outer}"
-        edges = seen.where(is_edge).withColumns(
-            {
+
+    def _settled_and_edges(self, sliced: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Slices meet in three rows each: the first, the last and an open period's beginning."""
+        seen = self._look_around(sliced)
+        is_edge = f"(_was_open IS NULL OR _is_last OR {_BEGINS} AND _close IS NULL)"
+        return seen.where(f"NOT {is_edge}"), seen.where(is_edge)
+
+    def _until_closed(self, events: DataFrame) -> DataFrame:
+        """The openings that do not follow another opening, with the next closing."""
+        if SLICE in events.columns:
+            settled, edges = self._settled_and_edges(events)
+            outer = over(self._track, EVENT_ORDER)
+            later_close = f"lead(coalesce({_CLOSING}, _close)) IGNORE NULLS {outer}"
+            across = {
                 "_was_open": F.expr(f"coalesce(_was_open, lag({_OPENS}) {outer})"),
                 "_close": F.expr(f"coalesce(_close, {later_close})"),
             }
-        )
-        return seen.where(f"NOT ({is_edge})").unionByName(edges).where(begins)
+            seen = settled.unionByName(edges.withColumns(across))
+        else:
+            seen = self._look_around(events)
+        return seen.where(_BEGINS).drop("_was_open", "_is_last")
 
     def _until_lapsed(self, max_age_us: int, events: DataFrame) -> DataFrame:
         """Of the openings before one closing, the first counts, then the first after its lapse."""
-        next_closing = {"_close": ("min", _CLOSING)}
-        followed = with_running(events, self._track, EVENT_ORDER, after=next_closing)
+        upcoming = {"_close": ("min", _CLOSING)}
+        followed = with_running(self._in_lanes(events), self._track, EVENT_ORDER, after=upcoming)
         openings = followed.where(_OPENS).withColumn("_run", F.struct(*self._track, "_close"))
         space_out = _space_out_in_passes if SLICE in events.columns else _space_out_in_place
         lapse = shifted("event_time", max_age_us)
@@ -117,6 +110,60 @@ class Activity:
         return space_out(openings, self._key, max_age_us).withColumn("_close", F.expr(close))
 
 
+class RideActivity(Activity):
+    """The activity of clean ride events in the cells of their routes; expand it by `along_route`.
+
+    Nearly all rides report one route in all their events, so all its cells have the same periods.
+    Such a ride is tracked once and keeps its route. Only a ride whose events disagree is tracked
+    cell by cell, and its rows then have a route that begins and ends in that cell. Either way the
+    shuffle moves events rather than the dozens of route cells of each.
+
+    `wanted` is a condition on `cell_id`. Cells that fail it may be left out to save work.
+    """
+
+    def __init__(
+        self,
+        events: DataFrame,
+        grid: Grid = CITY,
+        hot: Sequence[int] | None = None,
+        wanted: str | None = None,
+    ) -> None:
+        super().__init__(events, "ride_id", "_leg", hot)
+        self._grid = grid
+        self._wanted = wanted
+
+    def _in_lanes(self, events: DataFrame) -> DataFrame:
+        if SLICE in events.columns:
+            one_route = "false"
+        else:
+            ends = (f"shiftleft(bigint({end}_x), 32) | {end}_y" for end in ("start", "end"))
+            ride = "OVER (PARTITION BY ride_id)"
+            one_route = " AND ".join(f"min({end}) {ride} = max({end}) {ride}" for end in ends)
+        # A ride with one route is followed from the origin to the origin, which yields one row.
+        crossings = along_route(
+            events.selectExpr("*", f"{one_route} AS _one_route"),
+            self._grid,
+            [f"IF(_one_route, 0, {name})" for name in POINTS],
+        )
+        if self._wanted:
+            crossings = crossings.where(f"_one_route OR {self._wanted}")
+        legs = crossings.withColumnRenamed("cell_id", "_leg")
+        return self._pinned(legs, unless="_one_route").drop("_one_route")
+
+    def _settled_and_edges(self, sliced: DataFrame) -> tuple[DataFrame, DataFrame]:
+        if self._wanted:
+            return super()._settled_and_edges(sliced)
+        settled = scan_legs(sliced, self._grid, edges=False)
+        return self._pinned(settled), self._pinned(scan_legs(sliced, self._grid, edges=True))
+
+    def _pinned(self, legs: DataFrame, unless: str = "false") -> DataFrame:
+        """Shrink each row's route to the corner of its `_leg`."""
+        x = f"_leg % {self._grid.columns} * {self._grid.cell_size}D"
+        y = f"_leg div {self._grid.columns} * {self._grid.cell_size}D"
+        corner = zip(POINTS, (x, y, x, y))
+        return legs.withColumns({it: F.expr(f"IF({unless}, {it}, int({at}))") for it, at in corner})
+
+
 def _space_out_in_place(openings: DataFrame, key: str, gap_us: int) -> DataFrame:
     """Keep each opening that comes over `gap_us` after the last kept one of its `_run`.
 
@@ -145,45 +192,3 @@ def _space_out_in_passes(openings: DataFrame, key: str, gap_us: int) -> DataFram
         later = marked.where(f"event_time > {shifted('_first.event_time', gap_us)}")
         waiting = materialize(later.drop("_first"))
     return reduce(DataFrame.unionByName, kept).drop("_first")
-
-
-def accident_activity(events: DataFrame, hot: Sequence[int] | None = None) -> Activity:
-    """The activity of clean accident events, each in its own cell."""
-    return Activity(events, "accident_id", "cell_id", hot=hot)
-
-
-def ride_activity(
-    events: DataFrame, grid: Grid = CITY, hot: Sequence[int] | None = None, wanted: str = "true"
-) -> Activity:
-    """The activity of clean ride events in the cells of their routes; expand it by `along_route`.
-
-    Nearly all rides report one route in all their events, so all its cells have the same periods.
-    Such a ride is tracked once and keeps its route. Only a ride whose events disagree is tracked
-    cell by cell, and its rows then have a route that begins and ends in that cell. Either way the
-    shuffle moves events rather than the dozens of route cells of each.
-
-    `wanted` is a condition on `cell_id`. Cells that fail it may be left out to save work.
-    """
-
-    def into_legs(part: DataFrame) -> DataFrame:
-        if SLICE in part.columns:
-            one_route = "false"
-        else:
-            ends = (f"shiftleft(bigint({end}_x), 32) + {end}_y" for end in ("start", "end"))
-            ride = "OVER (PARTITION BY ride_id)"
-            one_route = " AND ".join(f"min({end}) {ride} = max({end}) {ride}" for end in ends)
-        # A ride with one route is followed from the origin to the origin, which yields one row.
-        legs = along_route(
-            part.selectExpr("*", f"{one_route} AS _one_route"),
-            grid,
-            [f"IF(_one_route, 0, {name})" for name in POINTS],
-        )
-        x = f"cell_id % {grid.columns} * {grid.cell_size}"
-        y = f"int(cell_id div {grid.columns}) * {grid.cell_size}"
-        return legs.where(f"_one_route OR {wanted}").selectExpr(
-            f"* EXCEPT (_one_route, cell_id, {', '.join(POINTS)})",
-            *(f"IF(_one_route, {name}, {at}) AS {name}" for name, at in zip(POINTS, (x, y, x, y))),
-            "cell_id AS _leg",
-        )
-
-    return Activity(events, "ride_id", "_leg", into_legs, hot)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from curbflow.functions.grid import CITY, Grid
 from curbflow.operators.accidents import AccidentLog
-from curbflow.operators.activity import ride_activity
+from curbflow.operators.activity import RideActivity
 from curbflow.operators.cells import along_route
 from curbflow.operators.cleansing import CLEARANCE, POINTS, START, clean_rides
 from curbflow.operators.range_join import join_within
@@ -34,7 +34,7 @@ def alerts(
 def ride_periods(rides: DataFrame, log: AccidentLog) -> DataFrame:
     """The periods of activity of raw rides, as far as they matter to the accidents of `log`."""
     events = clean_rides(rides, log.grid)
-    activity = ride_activity(events, log.grid, hot_keys(rides, "ride_id"), log.may_be_blocked)
+    activity = RideActivity(events, log.grid, hot_keys(rides, "ride_id"), log.may_be_blocked)
     return activity.periods(log.max_age)
 
 

@@ -40,8 +40,8 @@ class Blocks:
         self.rows = materialize(rows)
         self.tiles = _distinct_values(self.rows, tiles) if tiles else np.empty(0, np.int32)
         convert = partial(_as_block, dict.fromkeys(tiles, self.tiles))
-        pack = partial(_pack, convert, limit(rows.sparkSession, TASK_ROWS))
-        self._blocks = self.rows.mapInArrow(pack, _PICKLED)
+        size = limit(rows.sparkSession, TASK_ROWS)
+        self._blocks = self.rows.mapInArrow(lambda it: map(convert, in_chunks(it, size)), _PICKLED)
         self._partitions = self.rows.rdd.getNumPartitions()
 
     def __enter__(self) -> Self:
@@ -75,23 +75,22 @@ def _distinct_values(rows: DataFrame, columns: Sequence[str]) -> np.ndarray:
     return np.sort(found)
 
 
-def _pack(
-    convert: Callable, size: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def in_chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of `size`, and a last one with the rest."""
     waiting: list[pa.RecordBatch] = []
     for batch in batches:
         waiting.append(batch)
-        if sum(map(len, waiting)) >= size:
-            yield convert(waiting)
-            waiting = []
+        while sum(map(len, waiting)) >= size:
+            joined = pa.concat_batches(waiting)
+            yield joined.slice(0, size)
+            waiting = [joined.slice(size)]
     if sum(map(len, waiting)):
-        yield convert(waiting)
+        yield pa.concat_batches(waiting)
 
 
-def _as_block(tiles: dict[str, np.ndarray], batches: list[pa.RecordBatch]) -> pa.RecordBatch:
-    table, block = pa.Table.from_batches(batches), {}
-    for name in table.column_names:
-        column = table[name].combine_chunks()
+def _as_block(tiles: dict[str, np.ndarray], chunk: pa.RecordBatch) -> pa.RecordBatch:
+    block = {}
+    for name, column in zip(chunk.column_names, chunk.columns):
         if pa.types.is_list(column.type):
             block[f"{name}_sizes"] = column.value_lengths().to_numpy()
             column = column.flatten()

@@ -21,13 +21,21 @@ def with_route(rows: DataFrame, grid: Grid = CITY) -> DataFrame:
 
     @F.arrow_udf("array<int>")
     def route(x0: pa.Array, y0: pa.Array, x1: pa.Array, y1: pa.Array) -> pa.Array:
-        row, cell = expand_routes(np.array([x0, y0, x1, y1], np.int64), size, columns)
+        row, cell = _expand(np.array([x0, y0, x1, y1], np.int64), size, columns)
         return pa.ListArray.from_arrays(np.searchsorted(row, np.arange(len(x0) + 1)), cell)
 
     return rows.withColumn("route", route(*POINTS))
 
 
-def expand_routes(points: np.ndarray, size: int, columns: int) -> tuple[np.ndarray, np.ndarray]:
+def crossings_by_cell(
+    batch: pa.RecordBatch, size: int, columns: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each cell on the routes of a batch with the row that crosses it, by cell and then by row."""
+    row, cell = _expand(np.array([batch[name] for name in POINTS], np.int64), size, columns)
+    return np.divmod(np.sort(cell * np.int64(len(batch)) + row), len(batch))
+
+
+def _expand(points: np.ndarray, size: int, columns: int) -> tuple[np.ndarray, np.ndarray]:
     """For 64-bit rows of x0, y0, x1 and y1: the ascending index of a route, and a cell on it."""
     x0, y0, x1, y1 = np.where(points[0] <= points[2], points, points[[2, 3, 0, 1]])
     dx, dy, rises = x1 - x0, abs(y1 - y0), y1 > y0

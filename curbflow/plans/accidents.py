@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from curbflow.analytics import incidents
 from curbflow.operators.accidents import AccidentLog
-from curbflow.operators.activity import ride_activity
+from curbflow.operators.activity import RideActivity
 from curbflow.operators.alerts import alerts, onset_alerts, ride_periods, start_alerts
 from curbflow.operators.backfills import backfill_alerts
 from curbflow.operators.cells import along_route, with_accident_cell
@@ -42,7 +42,7 @@ def _periods_and_log(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Acc
 
 def _citywide_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     rides = read_table(spark, data_dir, "rides")
-    return ride_activity(clean_rides(rides), hot=hot_keys(rides, "ride_id")).periods()
+    return RideActivity(clean_rides(rides), hot=hot_keys(rides, "ride_id")).periods()
 
 
 def _in_brief(raised: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from curbflow.functions.grid import CITY, Grid
 from curbflow.functions.times import micros, require_positive
 from curbflow.operators.accidents import AccidentLog
-from curbflow.operators.activity import ride_activity
+from curbflow.operators.activity import RideActivity
 from curbflow.operators.alerts import all_clear_notices, occupancy, onset_alerts, start_alerts
 from curbflow.operators.cleansing import EVENT_ORDER, ONSET, POINTS, clean_accidents, clean_rides
 from curbflow.operators.lateness import DEFAULT_ALLOWANCE
@@ -41,7 +41,7 @@ class _Scene:
         self.stretch = stretch
         self._ride_columns = ride_columns
         rides = stretch.resume("rides", self._rides(stretch.events))
-        activity = ride_activity(rides, grid, stretch.hot("ride_id"))
+        activity = RideActivity(rides, grid, stretch.hot("ride_id"))
         self.ride_periods = stretch.cache(activity.periods(max_age))
         accidents = stretch.events.where("accident_id IS NOT NULL").select(_ACCIDENT_COLUMNS)
         self.log = AccidentLog(stretch.cache(stretch.resume("accidents", accidents)), grid, max_age)
