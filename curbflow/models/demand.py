@@ -30,8 +30,9 @@ def forecast_day(history: DataFrame, day: int) -> DataFrame:
         F.expr("sum(pickups) AS n")
     )
     alike = f"pmod(day - ({day}), 7) = 0"
+    ratio, seen = f"median(IF({alike}, n, NULL)) / median(n)", f"count_if({alike})"
     day_count, weekday_factor = days.selectExpr(
-        "count(*)", f"coalesce((sum(IF({alike}, n, 0)) / avg(n) + 1) / (count_if({alike}) + 1), 1)"
+        "count(*)", f"coalesce(({ratio} * {seen} + 1) / ({seen} + 1), 1)"
     ).first()
 
     # A crowd leaving a venue should not be expected again, so an hour's busiest day counts only as

@@ -8,6 +8,7 @@ and a rerun replaces it without destroying anything. A table has one writer at a
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -22,6 +23,7 @@ from curbflow.sources.scratch import scratch_path
 DELETED = "_deleted"
 
 _DESCRIPTION = "_table.json"
+_WRITE_NAME = re.compile(r"([0-9]{10})-(snapshot|rows|changes)-(.+)")
 
 
 class _Write(NamedTuple):
@@ -127,8 +129,8 @@ class Table:
         """All writes, oldest first. The writer knows them without listing the folder again."""
         if self._written is not None:
             return self._written
-        parts = (name.split("-", 2) for name in self._folder.names())
-        return [_Write(*part) for part in parts if len(part) == 3 and part[0].isdigit()]
+        matches = map(_WRITE_NAME.fullmatch, self._folder.names())
+        return [_Write(*match.groups()) for match in matches if match]
 
     def _write(
         self, rows: DataFrame, kind: str, tag: str | None, partition_by: str | None = None

@@ -1,7 +1,7 @@
 """Jobs that watch the ride and accident streams together.
 
-The two streams share one watermark, so a quiet accident feed holds nothing up. In return, an
-accident feed must not lag the rides by more than the lateness allowance.
+Only the rides move the watermark, so the accident feed may be quiet or run far ahead. In return, it
+must not lag the rides by more than the lateness allowance.
 
 With a `max_age`, rides never ended and accidents never cleared are forgotten after that long.
 """
@@ -157,10 +157,10 @@ def _watch(
     ride_events = clean_rides(require_schema(rides, RIDE, "rides"), grid)
     accident_events = clean_accidents(require_schema(accidents, ACCIDENT, "accidents"), grid)
     columns = ride_events.columns if whole_rides else _ROUTE_COLUMNS
-    events = ride_events.select(columns).unionByName(
-        accident_events.select(_ACCIDENT_COLUMNS), allowMissingColumns=True
-    )
-    job = Job(rides.sparkSession, checkpoint)
     return in_event_order(
-        job, events, lateness, lambda it: process(_Scene(it, columns, grid, max_age))
+        Job(rides.sparkSession, checkpoint),
+        ride_events.select(columns),
+        lateness,
+        lambda stretch: process(_Scene(stretch, columns, grid, max_age)),
+        alongside=accident_events.select(_ACCIDENT_COLUMNS),
     )

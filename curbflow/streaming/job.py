@@ -32,6 +32,11 @@ _WITHIN_A_BATCH = {
 }
 
 
+def with_clock(events: DataFrame) -> DataFrame:
+    """Add `_clock`, each event's time as the watermark sees it."""
+    return events.selectExpr("*", f"{shifted('event_time', CLOCK_LEAD)} AS {CLOCK}")
+
+
 class Job:
     """Resumes from `checkpoint`, which must be on shared storage and used by this job alone."""
 
@@ -76,16 +81,17 @@ class Job:
         reader = self.spark.readStream.schema(StructType([*events.schema]).add("_millis", "long"))
         ticks = reader.json(f"{self.folder.path}/ticks")
         ticks = ticks.withColumn("event_time", F.timestamp_millis("_millis")).drop("_millis")
-        return (
-            events.unionByName(ticks)
-            .selectExpr("*", f"{shifted('event_time', CLOCK_LEAD)} AS {CLOCK}")
-            .withWatermark(CLOCK, f"{self._lateness_ms} milliseconds")
-        )
+        clocked = with_clock(events.unionByName(ticks))
+        return clocked.withWatermark(CLOCK, f"{self._lateness_ms} milliseconds")
 
     def advance_to(self, time: datetime) -> None:
-        """Declare that every event up to `time` has been delivered, so a quiet feed moves on."""
+        """Move a quiet feed on: no event up to `time` will come after the next micro-batch."""
         self._tick(micros(time - _EPOCH) // 1000)
 
+    def end_input(self) -> None:
+        """Declare that no event at all will come after the next micro-batch."""
+        self._tick(_END_OF_TIME_MS)
+
     def start(self, interval: str = "0 seconds") -> list[StreamingQuery]:
         """Start the queries in the background, with one micro-batch per `interval` at most."""
         return self._start(processingTime=interval)
@@ -110,7 +116,8 @@ class Job:
 
     def drain(self) -> None:
         """Catch up on a feed that has ended for good, and emit all results that were held back."""
-        self._tick(_END_OF_TIME_MS)
+        self.catch_up()
+        self.end_input()
         self.catch_up()
 
     def _tick(self, millis: int) -> None:

@@ -65,7 +65,7 @@ class Replay:
         return Feed(self.spark, self._stage(placed, "text"), schema, "text")
 
     def run(self, *jobs: Job) -> None:
-        """Make the deliveries, letting each job in turn catch up, and drain them after the last."""
+        """Let each job in turn take each delivery as one micro-batch; the last ends its input."""
         for number in range(len(self._deliveries)):
             for feed, names in self._staged.items():
                 if (name := f"delivery={number}") in names:
@@ -76,10 +76,11 @@ class Replay:
                 # The next delivery releases what this one completed, without a batch in between.
                 "spark.sql.streaming.noDataMicroBatches.enabled": is_last,
             }
-            step = Job.drain if is_last else Job.catch_up
             with overridden(self.spark, settings):
                 for job in jobs:
-                    step(job)
+                    if is_last:
+                        job.end_input()
+                    job.catch_up()
             for feed in self._staged:
                 self._folder.withdraw(f"{feed}/inbox/{number - 1}")
         self._folder.withdraw(_WORK)

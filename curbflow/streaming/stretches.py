@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from curbflow.operators.skew import COPIES, COPY, count_copies, hot_keys, repeat_copies
 from curbflow.session import HOT_KEY_ROWS, limit
 from curbflow.sources.tables import Table
-from curbflow.streaming.job import CLOCK, Job
+from curbflow.streaming.job import CLOCK, Job, with_clock
 
 
 class Stretch:
@@ -99,12 +99,21 @@ class Stretch:
 
 
 def in_event_order(
-    job: Job, events: DataFrame, lateness: timedelta, process: Callable[[Stretch], None]
+    job: Job,
+    events: DataFrame,
+    lateness: timedelta,
+    process: Callable[[Stretch], None],
+    alongside: DataFrame | None = None,
 ) -> Job:
-    """Give `process` a stream's events, which have a `kind`, once no earlier one can still come."""
+    """Give `process` a stream's events, which have a `kind`, once no earlier one can still come.
+
+    The events of a stream `alongside` are released with them but do not move time on.
+    """
+    clocked = job.watermarked(events, lateness)
+    if alongside is not None:
+        clocked = clocked.unionByName(with_clock(alongside), allowMissingColumns=True)
     # One struct keeps the state key intact in batches where some of its fields are constant.
-    event = F.struct(*events.columns).alias("event")
-    keyed = job.watermarked(events, lateness).select(CLOCK, event)
+    keyed = clocked.select(CLOCK, F.struct(*clocked.drop(CLOCK).columns).alias("event"))
 
     def unless_empty(stretch: Stretch) -> None:
         if stretch.horizon is not None:

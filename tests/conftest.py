@@ -50,3 +50,9 @@ def tangled_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     """A data folder whose tables have no rows."""
     return write_data_folder(tmp_path_factory.mktemp("empty"), [], [])
+
+
+@pytest.fixture(params=["tangled_dir", "week_dir"])
+def any_dir(request: pytest.FixtureRequest) -> str:
+    """The tangled events and the realistic week in turn."""
+    return request.getfixturevalue(request.param)

@@ -78,6 +78,21 @@ def clearance(accident_id: int, minute: float, point=HERE) -> Accident:
     return Accident(accident_id, at(minute), True, *degrees(point), _next_seq())
 
 
+def with_odd_rows(events: Sequence[Ride]) -> list[Ride]:
+    """The events, plus copies and spoilt variants that add no trip and no distinct clean event."""
+    faults = [
+        {"ride_id": None},
+        {"event_time": None},
+        {"is_start": None},
+        {"start_lon": math.nan},
+        {"start_lat": None},
+        {"end_lon": math.inf},
+        {"end_lat": 0.0},
+    ]
+    pairs = zip(events[::3], itertools.cycle(faults))
+    return [*events, *events[::5], *(it._replace(seq=_next_seq(), **fault) for it, fault in pairs)]
+
+
 def arrow_table(rows: Sequence[tuple], schema: StructType) -> pa.Table:
     return pa.Table.from_pylist(
         [dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema)

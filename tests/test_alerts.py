@@ -10,22 +10,22 @@ from curbflow.schemas import ACCIDENT
 from tests import sequential
 from tests.events import clearance, end, frame, onset, start, tangled_events, tuples
 
-# Events of one cell, a minute apart: + opens and - closes a ride R or an accident A. They give this
-# many alerts on a ride's start and on an accident's onset.
+# Events of one cell, a minute apart and each with its id, and how many alerts they give on a ride's
+# start and on an accident's onset.
 CASES = {
-    "A1+ R1+": (1, 0),
-    "R1+ A1+": (0, 1),
-    "A1+ A2+ R1+": (1, 0),
-    "R1+ A1+ A2+": (0, 2),
-    "R1+ R2+ A1+": (0, 2),
-    "A1+ A1- R1+": (0, 0),
-    "R1+ R1- A1+": (0, 0),
-    "A1+ A2+ A1- R1+": (1, 0),
-    "R1+ R1+ A1+": (0, 1),
-    "A1+ R1+ R1+": (2, 0),
-    "R1+ A1+ A1+": (0, 2),
-    "A1+ A1+ A1- R1+": (0, 0),
-    "R1- A1- A1+ R1+": (1, 0),
+    "onset:1 start:1": (1, 0),
+    "start:1 onset:1": (0, 1),
+    "onset:1 onset:2 start:1": (1, 0),
+    "start:1 onset:1 onset:2": (0, 2),
+    "start:1 start:2 onset:1": (0, 2),
+    "onset:1 clearance:1 start:1": (0, 0),
+    "start:1 end:1 onset:1": (0, 0),
+    "onset:1 onset:2 clearance:1 start:1": (1, 0),
+    "start:1 start:1 onset:1": (0, 1),
+    "onset:1 start:1 start:1": (2, 0),
+    "start:1 onset:1 onset:1": (0, 2),
+    "onset:1 onset:1 clearance:1 start:1": (0, 0),
+    "end:1 clearance:1 onset:1 start:1": (1, 0),
 }
 
 
@@ -38,13 +38,13 @@ def test_cases(spark):
     rides, accidents = [], []
     for cell, case in enumerate(CASES):
         place = (1250 * cell, 0)
-        for minute, (entity, number, sign) in enumerate(case.split()):
-            if entity == "R":
-                rides.append(
-                    (start if sign == "+" else end)(int(number), minute, origin=place, goal=place)
-                )
+        for minute, word in enumerate(case.split()):
+            kind, number = word.split(":")
+            event = {"start": start, "end": end, "onset": onset, "clearance": clearance}[kind]
+            if event in (start, end):
+                rides.append(event(int(number), minute, origin=place, goal=place))
             else:
-                accidents.append((onset if sign == "+" else clearance)(int(number), minute, place))
+                accidents.append(event(int(number), minute, place))
     counts = Counter((cell, cause) for cell, _, _, cause in raised(spark, rides, accidents))
     for cell, (case, expected) in enumerate(CASES.items()):
         assert (counts[cell, "ride_start"], counts[cell, "accident_onset"]) == expected, case

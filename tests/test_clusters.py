@@ -4,8 +4,11 @@ import random
 from collections import Counter
 from datetime import timedelta
 
-from curbflow.analytics.clusters import crowds, density_clusters
-from tests.events import MIDNIGHT, tuples
+from curbflow.analytics.clusters import crowds
+from curbflow.plans.definitions_sql import DEFINITIONS
+from curbflow.plans.places import crowd_events, pickup_density_clusters
+from tests.comparing import sql_tuples
+from tests.events import MIDNIGHT, start, tuples, with_odd_rows, write_data_folder
 
 
 def groups(members, touch):
@@ -22,6 +25,29 @@ def groups(members, touch):
     return found
 
 
+def spot_row(spot):
+    """The window, direction and cell of a spot given as (direction, step, grid row, column)."""
+    is_start, step, row, column = spot
+    return MIDNIGHT.replace(1970, 1, 1) + timedelta(minutes=5 * step), is_start, row * 440 + column
+
+
+def assert_crowds(found, spots):
+    def touch(one, other):
+        return one[0] == other[0] and all(abs(a - b) <= 1 for a, b in zip(one, other))
+
+    expected = [
+        (*spot_row(spot), *spot_row(min(crowd))[::2], len(crowd))
+        for spot, crowd in groups(spots, touch).items()
+    ]
+    assert sorted(tuples(found.drop("ride_count"))) == sorted(expected) != []
+
+
+def test_crowds_of_tangled_events(spark, tangled_dir):
+    sql = """SELECT is_start, epoch_ms(window_start) // 300000, cell_id // 440, cell_id % 440
+        FROM counts WHERE ride_count > 3"""
+    assert_crowds(crowd_events(spark, tangled_dir), sql_tuples(tangled_dir, DEFINITIONS + sql))
+
+
 def test_crowds_touch_on_the_map_and_never_around_its_edge(spark, crowded):
     rng = random.Random(0)
     spots = {
@@ -33,24 +59,12 @@ def test_crowds_touch_on_the_map_and_never_around_its_edge(spark, crowded):
         )
         for _ in range(260)
     }
-
-    def row(spot):
-        time = MIDNIGHT.replace(1970, 1, 1) + timedelta(minutes=5 * spot[1])
-        return time, spot[0], spot[2] * 440 + spot[3], 4
-
-    def touch(one, other):
-        return one[0] == other[0] and all(abs(a - b) <= 1 for a, b in zip(one, other))
-
-    expected = [
-        (*row(it), *row(min(crowd))[::2], len(crowd)) for it, crowd in groups(spots, touch).items()
-    ]
     columns = "window_start timestamp, is_start boolean, cell_id int, ride_count long"
-    assert sorted(
-        tuples(crowds(spark.createDataFrame(map(row, spots), columns)))
-    ) == sorted(expected)
+    popular = spark.createDataFrame([(*spot_row(spot), 4) for spot in spots], columns)
+    assert_crowds(crowds(popular), spots)
 
 
-def test_density_clusters_match_brute_force(spark, crowded):
+def test_density_clusters_match_brute_force(spark, crowded, tmp_path):
     rng = random.Random(0)
     points = [(rng.randrange(-3000, 3000) % 550_000, rng.randrange(4000)) for _ in range(330)]
     points += [(20_000, 20_000)] * 150
@@ -71,5 +85,6 @@ def test_density_clusters_match_brute_force(spark, crowded):
         )
 
     assert {kind for _, _, kind, _ in expected} == {"core", "border", "noise"}
-    found = density_clusters(spark.createDataFrame(points, "start_x int, start_y int"))
+    rides = with_odd_rows([start(1, 0, point) for point in points])
+    found = pickup_density_clusters(spark, write_data_folder(tmp_path, rides, []))
     assert sorted(tuples(found)) == sorted(expected)

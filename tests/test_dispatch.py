@@ -13,12 +13,13 @@ from curbflow.analytics.detours import shortest_way
 from curbflow.analytics.network import communities, importance, quickest_times
 from curbflow.analytics.rebalancing import rebalancing_moves
 from curbflow.models.kmeans import stand_sites
+from curbflow.operators.cleansing import distinct_starts
 from curbflow.operators.trips import trips
 from curbflow.plans import dispatch
 from curbflow.plans.definitions_sql import DEFINITIONS
 from curbflow.session import overridden
 from tests.comparing import sql_tuples
-from tests.events import frame, trip, tuples
+from tests.events import frame, start, trip, tuples, with_odd_rows
 from tests.sequential import cell_of
 
 METRES = np.array([0.0843, 0.1112])
@@ -44,7 +45,7 @@ def trips_along(spark, legs, minute=lambda number: 0):
     events = [
         it for n, (a, b, minutes) in enumerate(legs) for it in trip(n, minute(n), minutes, a, b)
     ]
-    return trips(frame(spark, events))
+    return trips(frame(spark, with_odd_rows(events)))
 
 
 def test_importance_is_the_limit_of_the_walk(spark, several_blocks):
@@ -93,9 +94,8 @@ def test_no_move_and_no_union_improves_the_zones_much(spark, week_dir):
     surplus = weights / totals.sum() - np.outer(totals, totals) / totals.sum() ** 2
     np.fill_diagonal(surplus, 0)
     squares = districts // 55 // 4 * 100 + districts % 55 // 4
-    assert surplus[np.equal.outer(zone, zone)].sum() > surplus[
-        np.equal.outer(squares, squares)
-    ].sum()
+    of_zones, of_squares = (surplus[np.equal.outer(it, it)].sum() for it in (zone, squares))
+    assert of_zones > of_squares
     member = np.equal.outer(zone, np.unique(zone))
     pull = surplus @ member
     assert 2 * (pull.max(axis=1) - pull[member]).max() < 0.001
@@ -150,9 +150,8 @@ def assert_shortest(way, start, goal, blocked, columns, rows):
 def test_ways_through_random_mazes_are_shortest():
     rng = random.Random(0)
     for _ in range(2000):
-        maze = rng.randrange(63), rng.randrange(63), set(
-            rng.sample(range(63), rng.randrange(30))
-        ), 9, 7
+        blocked = set(rng.sample(range(63), rng.randrange(30)))
+        maze = rng.randrange(63), rng.randrange(63), blocked, 9, 7
         assert_shortest(shortest_way(*maze), *maze)
 
 
@@ -196,8 +195,6 @@ def test_points_in_one_district_still_get_all_the_stands_they_can_use(
     spark, several_blocks, distinct
 ):
     points = [(10 * n, n * n) for n in range(distinct)] * 2
-    pickups = [
-        it.pickups
-        for it in stand_sites(spark.createDataFrame(points, "start_x int, start_y int")).collect()
-    ]
+    rides = frame(spark, with_odd_rows([start(1, 0, point) for point in points]))
+    pickups = [it.pickups for it in stand_sites(distinct_starts(rides)).collect()]
     assert len(pickups) == min(distinct, 50) and min(pickups) > 0 and sum(pickups) == len(points)

@@ -21,29 +21,29 @@ def assert_quantiles(values, estimates, shares, error):
         assert abs(positions - share * len(values)).min() <= error * len(values) + 1
 
 
-def test_distinct_rides_per_cell(spark, week_dir):
+def test_distinct_rides_per_cell(spark, any_dir):
     sql = "SELECT cell_id, count(DISTINCT event_time::DATE), count(DISTINCT ride_id) FROM crossings"
-    exact = np.array(sql_tuples(week_dir, f"{DEFINITIONS} {sql} GROUP BY 1 ORDER BY 1"))
-    found = np.array(sorted(tuples(approx_rides_per_route_cell(spark, week_dir))))
+    exact = np.array(sql_tuples(any_dir, f"{DEFINITIONS} {sql} GROUP BY 1 ORDER BY 1"))
+    found = np.array(sorted(tuples(approx_rides_per_route_cell(spark, any_dir))))
     assert np.array_equal(found[:, :2], exact[:, :2])
     errors = abs(found[:, 2] - exact[:, 2])
     assert (errors <= np.maximum(2, 0.05 * exact[:, 2])).all()
 
 
-def test_speed_quantiles(spark, week_dir):
+def test_speed_quantiles(spark, any_dir):
     sql = "SELECT start_district, hour(start_time), list(avg_speed) FROM plausible GROUP BY 1, 2"
-    exact = sorted(sql_tuples(week_dir, f"{DEFINITIONS} {sql}"))
-    found = sorted(tuples(approx_speed_quantiles(spark, week_dir)))
+    exact = sorted(sql_tuples(any_dir, f"{DEFINITIONS} {sql}"))
+    found = sorted(tuples(approx_speed_quantiles(spark, any_dir)))
     for row, (district, hour, speeds) in zip(found, exact, strict=True):
         assert row[:3] == (district, hour, len(speeds))
         assert_quantiles(speeds, row[3:], [0.1, 0.5, 0.9], 0.01)
 
 
-def test_delivery_lag(spark, week_dir):
+def test_delivery_lag(spark, any_dir):
     sql = """SELECT date_trunc('hour', msg_time), list(epoch_us(msg_time) - epoch_us(event_time))
         FROM decoded WHERE event_time IS NOT NULL GROUP BY 1 ORDER BY 1"""
-    found = sorted(tuples(approx_delivery_lag(spark, week_dir)))
-    for row, (hour, lags) in zip(found, sql_tuples(week_dir, f"{DEFINITIONS} {sql}"), strict=True):
+    found = sorted(tuples(approx_delivery_lag(spark, any_dir)))
+    for row, (hour, lags) in zip(found, sql_tuples(any_dir, f"{DEFINITIONS} {sql}"), strict=True):
         assert row[0].replace(tzinfo=None) == hour
         assert row[1:4] == (len(lags), sum(lag > 600e6 for lag in lags), max(lags))
         assert_quantiles(lags, row[4:], [0.5, 0.95, 0.99], 0.001)

@@ -17,7 +17,17 @@ from curbflow.plans import models
 from curbflow.plans.definitions_sql import DEFINITIONS
 from tests import sequential
 from tests.comparing import run_sql, sql_tuples
-from tests.events import at, frame, start, trip, tuples, write_data_folder
+from tests.events import (
+    at,
+    clearance,
+    frame,
+    onset,
+    start,
+    trip,
+    tuples,
+    with_odd_rows,
+    write_data_folder,
+)
 
 LAST_DAY = at(6 * 1440)
 
@@ -33,6 +43,10 @@ def thinned_dir(week_dir, tmp_path_factory):
     return str(folder)
 
 
+def trips_of(spark, events):
+    return trips(frame(spark, with_odd_rows(events)))
+
+
 def assert_unmoved(found, other, keys, column):
     """What happens on the held-out day must not change any prediction for it."""
     both = found.merge(other.toArrow().to_pandas(), on=keys)
@@ -59,7 +73,7 @@ def test_durations_beat_a_constant_pace(spark, week_dir, thinned_dir):
 @pytest.mark.parametrize("first_minute, expected", [(1440, None), (0, 300_000)])
 def test_durations_from_no_or_one_earlier_trip(spark, tmp_path, first_minute, expected):
     rides = trip(1, first_minute, 5, (0, 0), (9000, 0)) + trip(2, 1500, 9, (0, 0), (0, 0))
-    found = models.trip_duration_model(spark, write_data_folder(tmp_path, rides, []))
+    found = models.trip_duration_model(spark, write_data_folder(tmp_path, with_odd_rows(rides), []))
     assert found.where("ride_id = 2").first().predicted_ms == pytest.approx(expected)
 
 
@@ -81,6 +95,27 @@ def test_the_forecast_beats_a_flat_day(spark, week_dir, thinned_dir):
     )
 
 
+def test_the_forecast_follows_a_daily_habit_and_not_a_single_crowd(spark, tmp_path):
+    habit = [start(1, 1440 * day + 60 * 8) for day in range(8) for _ in range(40)]
+    crowd = [start(1, 1440 + 60 * 20) for _ in range(500)]
+    folder = write_data_folder(tmp_path, with_odd_rows(habit + crowd), [])
+    hours = sorted(tuples(models.demand_forecast(spark, folder)))
+    assert [pickups for _, _, pickups, _ in hours] == [0] * 8 + [40] + [0] * 15
+    assert all(abs(forecast - pickups) <= 1 for _, _, pickups, forecast in hours)
+
+
+def test_risk_rises_from_a_quiet_cell_to_a_black_spot_to_a_standing_accident(spark, tmp_path):
+    places = quiet, black_spot, blocked = (0, 0), (5000, 0), (9000, 0)
+    rides = [start(n, 1440 * day, it, it) for day in range(4) for n, it in enumerate(places)]
+    accidents = [onset(1, 60, blocked), onset(2, 3 * 1440 + 5, quiet)]
+    for minute in range(100, 4000, 400):
+        accidents += [onset(3, minute, black_spot), clearance(3, minute + 60, black_spot)]
+    folder = write_data_folder(tmp_path, with_odd_rows(rides), accidents)
+    found = models.ride_alert_risk_model(spark, folder).orderBy("ride_id").collect()
+    low, raised, certain = (it.risk for it in found)
+    assert 0 < low < raised < 0.5 and certain > 0.99
+
+
 def test_risk_ranks_alerted_starts_first(spark, week_dir, thinned_dir):
     found = models.ride_alert_risk_model(spark, week_dir).toArrow().to_pandas()
     sql = f"""SELECT DISTINCT seq, seq IN (SELECT seq FROM alerts) AS alerted FROM clean
@@ -108,18 +143,18 @@ def test_crossing_times_come_close_to_the_least_loss(spark):
         return ((seconds - uses @ times) ** 2).sum() + 100 * ((times - mean) ** 2).sum()
 
     best = np.linalg.solve(uses.T @ uses + 100 * np.eye(len(cells)), uses.T @ seconds + 100 * mean)
-    found = np.transpose(sorted(tuples(crossing_times(trips(frame(spark, events))))))
+    found = np.transpose(sorted(tuples(crossing_times(trips_of(spark, events)))))
     assert np.array_equal(found[:2], [cells, uses.sum(axis=0)])
     assert loss(found[2]) <= 1.015 * loss(best)
 
 
-def test_rhythm_clusters_are_settled(spark, week_dir):
+def test_rhythm_clusters_are_settled(spark, any_dir):
     cells, events, cluster = np.transpose(
-        sorted(tuples(models.place_rhythm_clusters(spark, week_dir)))
+        sorted(tuples(models.place_rhythm_clusters(spark, any_dir)))
     )
     sql = """SELECT cell_id, list(hour(event_time) + IF(is_start, 0, 24)) FROM placed
         GROUP BY 1 HAVING count(*) >= 10 ORDER BY 1"""
-    known = sql_tuples(week_dir, DEFINITIONS + sql)
+    known = sql_tuples(any_dir, DEFINITIONS + sql)
     assert list(zip(cells, events)) == [(cell, len(slots)) for cell, slots in known]
     profiles = np.array([np.bincount(slots, minlength=48) / len(slots) for _, slots in known])
     names, own = np.unique(cluster, return_inverse=True)
@@ -156,7 +191,7 @@ def test_planted_anomalies_score_highest(spark):
     for number, (minute, minutes, origin, goal, distance) in enumerate(ordinary_trips(2000)):
         slower, further = factors.get(number, (1, 1))
         events += trip(number, minute, minutes * slower, origin, goal, distance * further)
-    top = anomaly_scores(trips(frame(spark, events))).orderBy("score", ascending=False).take(4)
+    top = anomaly_scores(trips_of(spark, events)).orderBy("score", ascending=False).take(4)
     assert {it.ride_id: it.finding for it in top} == {
         0: "detour",
         1: "slow",
@@ -170,7 +205,7 @@ def test_a_planted_delay_is_found_although_long_trips_meet_more_accidents(spark)
     for number, (minute, minutes, origin, goal, distance) in enumerate(ordinary_trips(6000)):
         is_hit = rng.random() < distance / 15
         events += trip(2 * number + is_hit, minute, minutes + 4 * is_hit, origin, goal, distance)
-    counted = trips(frame(spark, events)).selectExpr("*", "ride_id % 2 AS alerts")
+    counted = trips_of(spark, events).selectExpr("*", "ride_id % 2 AS alerts")
     overall = accident_effect(counted).where("trip_length = 'all'").first()
     assert overall.naive_minutes > 6
     assert 3.5 < overall.low_minutes < 4 < overall.high_minutes < 4.5

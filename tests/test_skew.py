@@ -61,9 +61,8 @@ def test_instants_meet_periods_of_any_length_exactly_once(spark, smaller, broadc
     rng = random.Random(0)
 
     def time():
-        return rng.choice([-1, 1]) * 2 ** rng.choice(
-            [0, 31, 32, 33, 37, 42, 50]
-        ) + rng.randint(-1, 1)
+        border = 2 ** rng.choice([0, 31, 32, 33, 37, 42, 50])
+        return rng.choice([-border, border]) + rng.randint(-1, 1)
 
     instants = [(rng.randrange(2), time()) for _ in range(150)]
     periods = [(rng.randrange(2), time(), rng.choice([time(), time(), None])) for _ in range(400)]
@@ -118,6 +117,5 @@ def test_a_sweep_over_many_partitions_sees_every_row_once(spark):
         spark.range(0, 1000, 1, 40).selectExpr("id", "int(id % 3 * 10) AS cell"), ["cell"]
     ) as blocks:
         assert blocks.tiles.tolist() == [0, 10, 20]
-        assert blocks.sweep(
-            lambda block: block["id"][block["cell"] == 2].sum()
-        ) == sum(range(2, 1000, 3))
+        in_last_cell = blocks.sweep(lambda block: block["id"][block["cell"] == 2].sum())
+        assert in_last_cell == sum(range(2, 1000, 3))

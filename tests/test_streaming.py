@@ -54,8 +54,8 @@ class Site:
         for name in self._schemas:
             (folder / name).mkdir()
 
-    def stream(self, name):
-        return Feed(self.spark, str(self.folder / name), self._schemas[name]).stream()
+    def stream(self, name, **pace):
+        return Feed(self.spark, str(self.folder / name), self._schemas[name], **pace).stream()
 
     def deliver(self, name, *rows):
         self._deliveries += 1
@@ -164,7 +164,7 @@ def test_a_maximum_age_bounds_the_pending_starts_as_it_does_in_a_batch(spark, si
     assert site.rows("ride_id") == tuples(in_a_batch.select("ride_id")) == [(2,)]
 
 
-def test_alerts_go_on_while_either_feed_is_quiet(spark, site):
+def test_alerts_go_on_while_the_accident_feed_is_quiet(spark, site):
     def job():
         return alert_job(
             site.stream("rides"), site.stream("accidents"), site.table(), site.checkpoint
@@ -185,6 +185,24 @@ def test_alerts_go_on_while_either_feed_is_quiet(spark, site):
     assert site.rows("alert_time", "ride_id") == [(at(5), 1), (at(6), 2), (at(40), 1)]
 
 
+def test_an_accident_feed_that_runs_ahead_makes_no_ride_late(site):
+    job = alert_job(site.stream("rides"), site.stream("accidents"), site.table(), site.checkpoint)
+    site.deliver("rides", start(1, 0))
+    job.catch_up()
+    site.deliver("accidents", onset(1, 5), clearance(1, 600))
+    job.catch_up()
+    site.deliver("rides", start(2, 20))
+    job.drain()
+    assert site.rows("ride_id", "cause") == [(1, "accident_onset"), (2, "ride_start")]
+
+
+def test_draining_works_through_a_paced_backlog_first(site):
+    for ride_id in range(4):
+        site.deliver("rides", start(ride_id, 0), end(ride_id, 5))
+    trip_job(site.stream("rides", max_files_per_trigger=1), site.table(), site.checkpoint).drain()
+    assert site.rows("ride_id") == [(0,), (1,), (2,), (3,)]
+
+
 def test_idle_cells_leave_the_board(site):
     streams = site.stream("rides"), site.stream("accidents")
     job = occupancy_job(*streams, site.output, site.checkpoint, max_age=timedelta(hours=1))

@@ -11,27 +11,27 @@ from curbflow.operators.trips import trips
 from tests import sequential
 from tests.events import at, end, frame, start, tangled_events, tuples
 
-# Events of one ride id in order of delivery, as S<minute> or E<minute>:<distance>, and its speeds.
+# Events of one ride id in order of delivery, as kind:minute:distance, and the speeds they give.
 PAIRING_CASES = {
-    "S0 E10:2.5": [15.0],
-    "E10:2.5": [],
-    "S0": [],
-    "S0 S2 E10:2.0": [15.0],
-    "S0 E10:2.5 E12:9.0": [15.0],
-    "S0 S2 E10:2.0 E12:9.0": [15.0],
-    "S0 E10:2.5 S20 E50:5.0": [15.0, 10.0],
-    "E5:1.0 S5": [None],
-    "E10:2.5 S0": [15.0],
-    "S10 E0:2.5": [],
-    "S0 E30:-1.0": [-2.0],
+    "start:0 end:10:2.5": [15.0],
+    "end:10:2.5": [],
+    "start:0": [],
+    "start:0 start:2 end:10:2.0": [15.0],
+    "start:0 end:10:2.5 end:12:9.0": [15.0],
+    "start:0 start:2 end:10:2.0 end:12:9.0": [15.0],
+    "start:0 end:10:2.5 start:20 end:50:5.0": [15.0, 10.0],
+    "end:5:1.0 start:5": [None],
+    "end:10:2.5 start:0": [15.0],
+    "start:10 end:0:2.5": [],
+    "start:0 end:30:-1.0": [-2.0],
 }
 
 
 def test_pairing_cases(spark):
     events = [
-        (start if word[0] == "S" else end)(ride_id, *map(float, word[1:].split(":")))
+        (start if kind == "start" else end)(ride_id, *map(float, numbers))
         for ride_id, case in enumerate(PAIRING_CASES)
-        for word in case.split()
+        for kind, *numbers in (word.split(":") for word in case.split())
     ]
     found = trips(frame(spark, events)).orderBy("start_time").collect()
     for ride_id, (case, speeds) in enumerate(PAIRING_CASES.items()):
