@@ -1,5 +1,6 @@
 """Scalar building blocks: grid geometry, UTC time arithmetic and speeds.
 
-They take and return Spark SQL expressions as text, for `selectExpr`, `where` or `F.expr`. All of
-them are made of built-in functions, ignore the session's time zone and work in either ANSI mode.
+Apart from `columns.computed_once`, they take and return Spark SQL expressions as text, for
+`selectExpr`, `where` or `F.expr`. All are made of built-in functions, ignore the session's time
+zone and work in either ANSI mode.
 """

@@ -120,9 +120,14 @@ def repair_popular_places(
     """Bring a table of popular counts up to date with `placed` events, the `late` ones among them.
 
     A place may only now pass the threshold, so the touched ones are counted again from the events.
+    The history outside the span of the late events is not read.
     """
     touched = window_counts(late, window)
-    counts = above_threshold(window_counts(placed, window), threshold)
+    first, last = touched.selectExpr(
+        "coalesce(unix_micros(min(window_start)), 0)", "coalesce(unix_micros(max(window_end)), 0)"
+    ).first()
+    then = f"event_time BETWEEN timestamp_micros({first}L) AND timestamp_micros({last}L)"
+    counts = above_threshold(window_counts(placed.where(then), window), threshold)
     recounted = counts.join(touched, list(WINDOW_PLACE), "semi").select(*WINDOW_PLACE, "ride_count")
     changes = differences(table.read(), recounted, WINDOW_PLACE, "right")
     table.upsert(as_upserts(changes, WINDOW_PLACE))

@@ -86,10 +86,8 @@ class Slices:
 
 
 def _as_integers(rows: DataFrame, order: Sequence[str]) -> list[str]:
-    types = dict(rows.dtypes)
-    return [
-        f"{'unix_micros' if types[name] == 'timestamp' else 'bigint'}({name})" for name in order
-    ]
+    times = {name for name, kind in rows.dtypes if kind == "timestamp"}
+    return [f"unix_micros({name})" if name in times else f"bigint({name})" for name in order]
 
 
 def per_key(

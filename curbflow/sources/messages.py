@@ -37,10 +37,9 @@ def decode_messages(messages: DataFrame) -> DataFrame:
 
     time = rf"""IF(_member.event_time RLIKE r'\A{SPELLINGS["timestamp"]}\z',
                    try_cast(_member.event_time AS timestamp), NULL)"""
-    values = [
-        f"{time if name == 'event_time' else f'_member.{name}'} AS {name}" for name in members
-    ]
-    typed = computed_once(parsed, _event=f"struct({', '.join(values)})")
+    values = {name: f"_member.{name}" for name in members} | {"event_time": time}
+    fields = ", ".join(f"{value} AS {name}" for name, value in values.items())
+    typed = computed_once(parsed, _event=f"struct({fields})")
 
     status = f"""CASE
         WHEN coalesce(length(msg_value), 0) = 0 THEN 'empty'
