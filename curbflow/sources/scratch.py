@@ -4,15 +4,21 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbflow.session import is_local
+from curbflow.session import is_local, overridden
+from curbflow.sources.folders import Folder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+Store = Callable[[DataFrame], DataFrame]
+
+# Once a table is written, nothing needs the shuffle files that led to it.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may fall back to a temporary one."""
@@ -38,6 +44,30 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Write `rows` as a new Parquet table, by default in the shared folder, and read them back.
+
+    Unlike a checkpoint, the table is compressed and its readers skip the columns they don't use.
+    """
+    spark = rows.sparkSession
+    path = path or scratch_path(spark, "table")
+    with overridden(spark, _RELEASE_SHUFFLES):
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def workspace(spark: SparkSession, label: str) -> Iterator[Store]:
+    """A version of `stored` for intermediate tables, which are removed when the block ends."""
+    parent, _, name = scratch_path(spark, label).rpartition("/")
+    folder = Folder(spark, parent)
+    folder.create(name)
+    try:
+        yield lambda rows: stored(rows, f"{parent}/{name}/{uuid.uuid4().hex}")
+    finally:
+        folder.withdraw(name)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors inside a block. Whatever gets lost is computed again."""
