@@ -1,10 +1,23 @@
-"""Controlling how often Spark evaluates an expression."""
+"""Small helpers for writing SQL expressions."""
 
 from __future__ import annotations
 
+import json
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 
+def quoted(name: str) -> str:
+    """A column name in a form that may hold dots, spaces and backticks."""
+    return f"`{name.replace('`', '``')}`"
+
+
+def integer_array(values: Sequence[int]) -> str:
+    """A constant array, which stays a single node of the plan however long it is."""
+    return f"from_json('{json.dumps(list(values), separators=(',', ':'))}', 'array<bigint>')"
+
+
 def computed_once(rows: DataFrame, **columns: str) -> DataFrame:
     """Add costly columns as the output of a one-row generator.
 

@@ -13,7 +13,7 @@ from curbflow.operators.activity import Activity
 from curbflow.operators.cells import along_route
 from curbflow.operators.cleansing import CLEARANCE, EVENT_ORDER, ONSET, clean_accidents
 from curbflow.operators.ordering import with_running
-from curbflow.operators.skew import hot_keys, per_key
+from curbflow.operators.skew import HotKeys, hot_keys, per_key
 from curbflow.session import BROADCAST_ROWS, HOT_KEY_ROWS, limit
 
 # A cell's place in a bitmap of 32 KiB. On a grid with more cells than bits, some share one.
@@ -62,10 +62,10 @@ class AccidentLog:
     def fits_broadcast(self) -> bool:
         return self.size <= limit(self.events.sparkSession, BROADCAST_ROWS)
 
-    def hot(self, key: str) -> list[int]:
+    def hot(self, key: str) -> HotKeys:
         """The hot values of a column. A small log cannot have any."""
         if self.size < limit(self.events.sparkSession, HOT_KEY_ROWS):
-            return []
+            return HotKeys()
         return hot_keys(self.events, key)
 
     @property

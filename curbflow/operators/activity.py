@@ -7,20 +7,20 @@ maximum age it also lapses, which sets only `closed_time`, and a later opening s
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import timedelta
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from curbflow.functions.columns import quoted
 from curbflow.functions.grid import CITY, Grid
 from curbflow.functions.times import micros, shifted
 from curbflow.operators.cells import along_route
 from curbflow.operators.cleansing import EVENT_ORDER, POINTS, START
 from curbflow.operators.hot_rides import scan_legs
 from curbflow.operators.ordering import local_keys, over, with_neighbours, with_running
-from curbflow.operators.skew import COPIES, SLICE, per_key
+from curbflow.operators.skew import COPIES, SLICE, HotKeys, Slices, per_key
 from curbflow.sources.scratch import materialize
 
 _OPENS = f"(kind <= {START})"
@@ -34,9 +34,7 @@ class Activity:
     `hot` names the hot ids if they are known already.
     """
 
-    def __init__(
-        self, events: DataFrame, key: str, lane: str, hot: Sequence[int] | None = None
-    ) -> None:
+    def __init__(self, events: DataFrame, key: str, lane: str, hot: HotKeys | None = None) -> None:
         self._events = events
         self._key = key
         self._track = [key, lane]
@@ -49,7 +47,7 @@ class Activity:
         else:
             found = self._per_key(partial(self._until_lapsed, micros(max_age)))
         return found.select(
-            *self._events.columns,
+            *map(quoted, self._events.columns),
             F.expr("_close.event_time AS closed_time"),
             F.expr("_close.seq AS closed_seq"),
         )
@@ -61,7 +59,7 @@ class Activity:
             merge_copies=True,
         )
         change = f"int({_OPENS}) - int((previous_kind <= {START}) IS TRUE) AS change"
-        return linked.select(*self._events.columns, COPIES, F.expr(change))
+        return linked.select(*map(quoted, self._events.columns), COPIES, F.expr(change))
 
     def _in_lanes(self, events: DataFrame) -> DataFrame:
         """One row per event and lane."""
@@ -103,7 +101,7 @@ class Activity:
         upcoming = {"_close": ("min", _CLOSING)}
         followed = with_running(self._in_lanes(events), self._track, EVENT_ORDER, after=upcoming)
         openings = followed.where(_OPENS).withColumn("_run", F.struct(*self._track, "_close"))
-        space_out = _space_out_in_passes if SLICE in events.columns else _space_out_in_place
+        space_out = _space_out_by_doubling if SLICE in events.columns else _space_out_in_place
         lapse = shifted("event_time", max_age_us)
         close = f"""IF(_close.event_time <= {lapse}, _close,
             struct({lapse} AS event_time, bigint(NULL) AS seq))"""
@@ -125,7 +123,7 @@ class RideActivity(Activity):
         self,
         events: DataFrame,
         grid: Grid = CITY,
-        hot: Sequence[int] | None = None,
+        hot: HotKeys | None = None,
         wanted: str | None = None,
     ) -> None:
         super().__init__(events, "ride_id", "_leg", hot)
@@ -153,8 +151,8 @@ class RideActivity(Activity):
     def _settled_and_edges(self, sliced: DataFrame) -> tuple[DataFrame, DataFrame]:
         if self._wanted:
             return super()._settled_and_edges(sliced)
-        settled = scan_legs(sliced, self._grid, edges=False)
-        return self._pinned(settled), self._pinned(scan_legs(sliced, self._grid, edges=True))
+        legs = self._pinned(materialize(scan_legs(sliced, self._grid)))
+        return legs.where("NOT _is_edge").drop("_is_edge"), legs.where("_is_edge").drop("_is_edge")
 
     def _pinned(self, legs: DataFrame, unless: str = "false") -> DataFrame:
         """Shrink each row's route to the corner of its `_leg`."""
@@ -178,17 +176,33 @@ def _space_out_in_place(openings: DataFrame, key: str, gap_us: int) -> DataFrame
     return runs.selectExpr(f"inline(aggregate({in_turn}, slice(_openings, 1, 0), {keep}))")
 
 
-def _space_out_in_passes(openings: DataFrame, key: str, gap_us: int) -> DataFrame:
-    """The same for runs of any length.
+def _space_out_by_doubling(openings: DataFrame, key: str, gap_us: int) -> DataFrame:
+    """The same for runs of any length, in logarithmically many passes.
 
-    Each pass keeps the first opening of every run and passes on those that come long enough after.
+    Every instant with an opening points `_to` the first one after its lapse, and the kept ones are
+    the chain from the run's first. Each pass keeps what the kept instants point to, and then makes
+    every pointer reach twice as far.
     """
-    run = [key, "_run"]
-    waiting, kept = materialize(openings), []
-    while not kept or not waiting.isEmpty():
-        firsts = waiting.groupBy(run).agg(F.expr("min(struct(event_time, seq)) AS _first"))
-        marked = waiting.join(firsts, run)
-        kept.append(marked.where("struct(event_time, seq) = _first"))
-        later = marked.where(f"event_time > {shifted('_first.event_time', gap_us)}")
-        waiting = materialize(later.drop("_first"))
-    return reduce(DataFrame.unionByName, kept).drop("_first")
+    run, order = [key, "_run"], ["_when", "_lapses"]
+    openings = materialize(openings.selectExpr("*", "unix_micros(event_time) AS _at"))
+    instants = openings.groupBy(*run, "_at").agg(F.min("seq").alias("seq"))
+    story = instants.selectExpr("*", f"stack(2, _at, 0, _at + {gap_us}L, 1) AS (_when, _lapses)")
+    seen = with_running(
+        Slices.of(story, order).assign(story, order),
+        run,
+        order,
+        before={"_first": ("min", "_at")},
+        after={"_to": ("min", "IF(_lapses = 0, _at, NULL)")},
+    )
+    own = [*run, "_at", "seq"]
+    chain = materialize(seen.where("_lapses = 1").selectExpr(*own, "_to", "_first = _at AS _kept"))
+    while not chain.where("_kept AND _to IS NOT NULL").isEmpty():
+        reached = chain.where("_kept").selectExpr(*run, "_to AS _at", "true AS _reached")
+        onward = chain.selectExpr(*run, "_at AS _via", "_to")
+        chain = materialize(
+            chain.join(reached, [*run, "_at"], "left")
+            .selectExpr(*own, "coalesce(_to, _at) AS _via", "_kept OR _reached IS TRUE AS _kept")
+            .join(onward, [*run, "_via"], "left")
+            .drop("_via")
+        )
+    return openings.join(chain.where("_kept"), own, "semi").drop("_at")

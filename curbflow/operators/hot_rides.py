@@ -20,16 +20,20 @@ from curbflow.operators.route_arrays import crossings_by_cell
 from curbflow.session import HOT_KEY_ROWS, limit
 
 
-def scan_legs(sliced: DataFrame, grid: Grid, edges: bool) -> DataFrame:
+def scan_legs(sliced: DataFrame, grid: Grid) -> DataFrame:
     """Events per route cell, `_leg`, with `_was_open` and `_close` as far as their chunk shows.
 
-    Without `edges`, the rows are the periods that lie within one chunk. With it, they are each
-    leg's first and last event in a chunk, and the beginning of a period that outlasts the chunk.
+    Rows with `_is_edge` are each leg's first and last event in a chunk, and the beginning of a
+    period that outlasts the chunk. The others are the periods that lie within one chunk.
     """
     schema = sliced.selectExpr(
-        "*", "0 AS _leg", "boolean(NULL) AS _was_open", "struct(event_time, seq) AS _close"
+        "*",
+        "0 AS _leg",
+        "boolean(NULL) AS _was_open",
+        "struct(event_time, seq) AS _close",
+        "true AS _is_edge",
     ).schema.toNullable()
-    scan_chunk = partial(_scan_chunk, grid.cell_size, grid.columns, edges)
+    scan_chunk = partial(_scan_chunk, grid.cell_size, grid.columns)
     chunk_size = limit(sliced.sparkSession, HOT_KEY_ROWS)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -38,7 +42,7 @@ def scan_legs(sliced: DataFrame, grid: Grid, edges: bool) -> DataFrame:
     return sliced.sortWithinPartitions("ride_id", *EVENT_ORDER).mapInArrow(scan, schema)
 
 
-def _scan_chunk(size: int, columns: int, edges: bool, chunk: pa.RecordBatch) -> pa.RecordBatch:
+def _scan_chunk(size: int, columns: int, chunk: pa.RecordBatch) -> pa.RecordBatch:
     cell, row = crossings_by_cell(chunk, size, columns)
     ride, opens = chunk["ride_id"].to_numpy()[row], (chunk["kind"].to_numpy() == START)[row]
     is_first = np.append(True, (cell[1:] != cell[:-1]) | (ride[1:] != ride[:-1]))
@@ -49,7 +53,7 @@ def _scan_chunk(size: int, columns: int, edges: bool, chunk: pa.RecordBatch) ->
     stop = np.flatnonzero(stops)[np.cumsum(stops) - stops]
     runs_on, begins = opens[stop], opens & ~was_open
     is_edge = is_first | is_last | (begins & runs_on)
-    chosen = np.flatnonzero(is_edge if edges else begins & ~is_edge)
+    chosen = np.flatnonzero(is_edge | begins)
 
     positions = chunk.select(["event_time", "seq"]).to_struct_array()
     return (
@@ -57,4 +61,5 @@ def _scan_chunk(size: int, columns: int, edges: bool, chunk: pa.RecordBatch) ->
         .append_column("_leg", pa.array(cell[chosen], pa.int32()))
         .append_column("_was_open", pa.array(was_open[chosen], mask=is_first[chosen]))
         .append_column("_close", positions.take(pa.array(row[stop[chosen]], mask=runs_on[chosen])))
+        .append_column("_is_edge", pa.array(is_edge[chosen]))
     )

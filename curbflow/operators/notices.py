@@ -38,12 +38,13 @@ def merge_notices(parts: DataFrame, gap: timedelta = DEFAULT_GAP) -> DataFrame:
     return (
         parts.selectExpr("*", f"{pause} > {micros(gap)}L AS begins")
         .selectExpr("*", f"count_if(begins) {in_turn} AS notice")
+        .selectExpr("*", "posexplode(cells) AS (place, cell_id)")
         .groupBy("ride_id", "notice")
         .agg(
             F.expr("min(first_time) AS first_time"),
             F.expr("max(last_time) AS last_time"),
-            F.expr("sum(alerts) AS alerts"),
-            F.expr("array_distinct(flatten(collect_list(cells))) AS cells"),
+            F.expr("sum(IF(place = 0, alerts, 0)) AS alerts"),
+            F.expr("collect_set(cell_id) AS cells"),
         )
         .drop("notice")
     )

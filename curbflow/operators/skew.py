@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from curbflow.functions.columns import quoted
 from curbflow.session import BROADCAST_ROWS, HOT_KEY_ROWS, limit, task_count
 from curbflow.sources.scratch import materialize
 
@@ -16,26 +17,52 @@ SLICE = "_slice"
 COPIES = "_copies"
 COPY = "_copy"
 
-# Any key beyond the hottest thousand holds less than a thousandth of the rows.
-_MAX_HOT_KEYS = 1000
+# Up to this many keys are written into a filter, which reaches the scan. More are joined.
+_LISTED_KEYS = 1000
 _SAMPLES_PER_HOT_KEY = 100
 _SLICES_PER_TASK = 2
-_MAX_SLICES = 8192
 _SAMPLES_PER_SLICE = 32
 _SALTS = 16
 
 
-def hot_keys(rows: DataFrame, key: str) -> list[int]:
-    """The values of an integer column that a sample shows to be too frequent for one task.
+@dataclass(frozen=True)
+class HotKeys:
+    """The hot values of an integer column, as a list if they are few and else as a table."""
+
+    listed: tuple[int, ...] = ()
+    table: DataFrame | None = None
+    size: int = 0
+
+    def __len__(self) -> int:
+        return self.size
+
+    def split(self, rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+        """The rows whose `key` is ordinary or null, and those whose `key` is hot."""
+        if self.table is None:
+            is_hot = F.col(key).isin(*self.listed)
+            return rows.where(F.col(key).isNull() | ~is_hot), rows.where(is_hot)
+        names = list(map(quoted, rows.columns))
+        are_few = self.size <= limit(rows.sparkSession, BROADCAST_ROWS)
+        return tuple(
+            join_smaller(rows, self.table.toDF(key), [key], how, are_few).select(names)
+            for how in ("anti", "semi")
+        )
+
+
+def hot_keys(rows: DataFrame, key: str) -> HotKeys:
+    """All values of an integer column that a sample shows to be too frequent for one task.
 
     The answer only steers how work is divided; no result depends on it.
     """
     threshold = limit(rows.sparkSession, HOT_KEY_ROWS)
     fraction = min(1.0, _SAMPLES_PER_HOT_KEY / threshold)
-    sample = rows.select(key).sample(fraction, seed=0)
-    frequent = sample.groupBy(key).count().where(f"count >= {threshold * fraction}")
-    hottest = frequent.dropna().orderBy(F.desc("count")).limit(_MAX_HOT_KEYS)
-    return [row[key] for row in hottest.collect()]
+    sample = rows.select(key).sample(fraction, seed=0).dropna()
+    frequent = sample.groupBy(key).count().where(f"count >= {threshold * fraction}").select(key)
+    listed = sorted(row[key] for row in frequent.take(_LISTED_KEYS + 1))
+    if len(listed) <= _LISTED_KEYS:
+        return HotKeys(tuple(listed), size=len(listed))
+    table = materialize(frequent)
+    return HotKeys(table=table, size=table.count())
 
 
 @dataclass(frozen=True)
@@ -51,7 +78,7 @@ class Slices:
     def of(cls, rows: DataFrame, order: Sequence[str]) -> Slices:
         """Place the cuts from a fixed-size sample of non-null integer or timestamp columns."""
         spark = rows.sparkSession
-        most = min(_SLICES_PER_TASK * task_count(spark), _MAX_SLICES)
+        most = _SLICES_PER_TASK * task_count(spark)
         terms = _as_integers(rows, order)
         draw = f"xxhash64({', '.join(terms)})"
         sample = rows.groupBy(F.expr(f"pmod({draw}, {most * _SAMPLES_PER_SLICE})")).agg(
@@ -95,33 +122,31 @@ def per_key(
     key: str,
     order: Sequence[str],
     transform: Callable[[DataFrame], DataFrame],
-    hot: Sequence[int] | None = None,
+    hot: HotKeys | None = None,
     merge_copies: bool = False,
 ) -> DataFrame:
     """Apply an order-dependent `transform` so that no key has to fit one task.
 
     Ordinary keys reach it as they are and cost a single shuffle. Hot keys, found by sampling unless
-    given, reach it separately with a slice column and with copies merged. `merge_copies` merges
-    them for all keys and leaves their number in `_copies`; without it, the transform must be one
-    that copies do not affect. The key and the order must not be null.
+    given, are read once and reach it separately, with a slice column and with copies merged.
+    `merge_copies` merges them for all keys and leaves their number in `_copies`; without it, the
+    transform must be one that copies do not affect. The key and the order must not be null.
     """
     hot = hot_keys(rows, key) if hot is None else hot
-    is_hot = f"{key} IN ({', '.join(f'{value}L' for value in hot)})" if hot else "false"
-
-    ordinary = rows.where(f"NOT ({is_hot})")
+    ordinary, heavy = hot.split(rows, key) if hot else (rows, None)
     result = transform(count_copies(ordinary.repartition(key)) if merge_copies else ordinary)
     if not hot:
         return result
 
-    heavy = rows.where(is_hot)
+    heavy = materialize(count_copies(heavy))
     slices = Slices.of(heavy, order)
-    sliced = slices.assign(count_copies(heavy) if merge_copies else heavy.distinct(), order)
+    sliced = slices.assign(heavy if merge_copies else heavy.drop(COPIES), order)
     return result.unionByName(transform(slices.distribute(sliced)).drop(SLICE))
 
 
 def count_copies(rows: DataFrame) -> DataFrame:
     """One row per set of equal rows, with their number in `_copies`."""
-    return rows.groupBy(*rows.columns).agg(F.expr(f"count(*) AS {COPIES}"))
+    return rows.groupBy(*map(quoted, rows.columns)).agg(F.expr(f"count(*) AS {COPIES}"))
 
 
 def repeat_copies(rows: DataFrame, may_be_many: bool) -> DataFrame:
@@ -153,13 +178,30 @@ def join_smaller(
 
 
 def matcher(source: DataFrame, key: str) -> Callable[[DataFrame, str], DataFrame]:
-    """A 'semi' or 'anti' join of any rows against the values of `key` in `source`, found once."""
+    """A 'semi' or 'anti' join of any rows against the values of `key` in `source`, found once.
+
+    Too many values to broadcast are shuffled once each. Only those that are hot among the rows are
+    joined apart.
+    """
+    most = limit(source.sparkSession, BROADCAST_ROWS)
     values = materialize(source.select(key).distinct())
-    are_few = values.count() <= limit(source.sparkSession, BROADCAST_ROWS)
-    return lambda rows, how: join_smaller(rows, values, [key], how, are_few).select(rows.columns)
+    are_few = values.count() <= most
+
+    def match(rows: DataFrame, how: str) -> DataFrame:
+        names = list(map(quoted, rows.columns))
+        hot = HotKeys() if are_few else hot_keys(rows, key)
+        if not hot:
+            return rows.join(F.broadcast(values) if are_few else values, key, how).select(names)
+        ordinary, heavy = hot.split(rows, key)
+        spread = join_smaller(heavy, hot.split(values, key)[1], [key], how, len(hot) <= most)
+        return ordinary.join(values, key, how).unionByName(spread).select(names)
+
+    return match
 
 
 def use_all_cores(scan: DataFrame) -> DataFrame:
     """Redistribute a scan of too few splits ahead of costly work. Large inputs are left alone."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
+    spark = scan.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cores = min(spark.sparkContext.defaultParallelism, partitions)
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan

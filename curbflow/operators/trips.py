@@ -16,7 +16,9 @@ from curbflow.functions.grid import CITY, Grid
 from curbflow.functions.times import micros, shifted
 from curbflow.operators.cleansing import END, EVENT_ORDER, POINTS, START, clean_rides
 from curbflow.operators.ordering import with_neighbours
-from curbflow.operators.skew import hot_keys, per_key
+from curbflow.operators.skew import HotKeys, hot_keys, per_key
+
+SPEED_COLUMNS = ("ride_id", "start_time", "end_time", "avg_speed")
 
 # Why a trip cannot be right, or null if it can.
 IMPLAUSIBILITY = f"""CASE
@@ -29,7 +31,7 @@ IMPLAUSIBILITY = f"""CASE
 def link_events(
     events: DataFrame,
     order: Sequence[str] = EVENT_ORDER,
-    hot: Sequence[int] | None = None,
+    hot: HotKeys | None = None,
     merge_copies: bool = False,
 ) -> DataFrame:
     """Show each complete event the one before and after it among those of its ride id."""

@@ -3,22 +3,61 @@
 import math
 import random
 from collections import Counter
+from datetime import timedelta
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
+from curbflow.operators import activity
 from curbflow.operators.blocks import Blocks
+from curbflow.operators.cleansing import clean_rides
 from curbflow.operators.components import with_component
 from curbflow.operators.ordering import with_neighbours, with_running
 from curbflow.operators.percentiles import exact_percentiles
 from curbflow.operators.range_join import join_within
-from curbflow.operators.skew import COPY, SLICE, Slices, count_copies, hot_keys, repeat_copies
+from curbflow.operators.skew import (
+    COPY,
+    SLICE,
+    Slices,
+    count_copies,
+    hot_keys,
+    matcher,
+    per_key,
+    repeat_copies,
+)
 from tests.comparing import assert_same_rows
-from tests.events import tuples
+from tests.events import at, frame, start, tuples
 
 
 def test_a_key_with_a_third_of_the_rows_is_found(spark):
     rows = spark.range(600_000).selectExpr("CASE id % 3 WHEN 0 THEN -7 WHEN 1 THEN id END AS key")
-    assert hot_keys(rows, "key") == [-7]
+    assert hot_keys(rows, "key").listed == (-7,)
+
+
+def test_any_number_of_hot_keys_is_split(spark, crowded):
+    rows = spark.range(40_000).selectExpr("IF(id < 36000, id % 1200, id) AS key", "id")
+    seen = per_key(rows, "key", ["id"], lambda it: it.withColumn("cut", F.lit(SLICE in it.columns)))
+    summary = seen.groupBy("cut").agg(F.countDistinct("key"), F.count("*"))
+    assert sorted(tuples(summary)) == [(False, 4000, 4000), (True, 1200, 36_000)]
+
+
+def test_matching_many_values_repeats_only_the_hot_ones(spark, crowded, capsys):
+    match = matcher(spark.range(0, 900, 3), "id")
+    match(spark.range(900), "semi").explain()
+    assert "Generate" not in capsys.readouterr().out
+
+    rows = spark.range(1100).selectExpr("CASE WHEN id < 900 THEN id WHEN id < 1090 THEN id % 2 END id")
+    assert (match(rows, "semi").count(), match(rows, "anti").count()) == (300 + 95, 600 + 95 + 10)
+
+
+def test_a_week_of_starts_on_one_hot_id_lapses_in_logarithmically_many_passes(spark, crowded):
+    events = clean_rides(frame(spark, [start(0, 10 * step) for step in range(7 * 144)]))
+    with patch.object(activity, "materialize", wraps=activity.materialize) as checkpoints:
+        periods = activity.RideActivity(events).periods(timedelta(hours=2))
+    kept = [(at(minute),) for minute in range(0, 7 * 1440, 130)]
+    assert sorted(tuples(periods.select("event_time"))) == kept
+    assert checkpoints.call_count <= 2 + math.ceil(math.log2(len(kept)))
 
 
 def test_slices_are_even_although_most_rows_share_an_instant(spark):
