@@ -6,6 +6,7 @@ from collections import Counter, deque
 from collections.abc import Iterator, Set
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -15,6 +16,8 @@ from curbflow.operators.cleansing import CLEARANCE, EVENT_ORDER, ONSET, START
 from curbflow.operators.skew import SLICE, Slices
 from curbflow.sources.scratch import materialize
 
+_PATH = pa.list_(pa.int32())
+
 
 def detours(events: DataFrame, log: AccidentLog) -> DataFrame:
     """For each distinct clean START that is alerted, a shortest way that avoids all blocked cells.
@@ -69,13 +72,16 @@ def _walk_slice(
 ) -> Iterator[pa.RecordBatch]:
     active: Counter[int] = Counter()
     for batch in batches:
-        paths = []
-        steps = batch.select(["kind", "cell_id", "goal"]).to_pydict()
-        for kind, cell, goal in zip(*steps.values()):
-            if kind == START:
-                paths.append(shortest_way(cell, goal, active.keys(), columns, rows))
-            else:
-                active[cell] += 1 if kind == ONSET else -1
+        kinds, cells = batch["kind"].to_numpy(), batch["cell_id"].to_numpy()
+        goals = batch["goal"].fill_null(0).to_numpy()
+        paths, first = [], 0
+        for border in [*np.flatnonzero(kinds != START), len(batch)]:
+            if border > first:
+                ends = cells[first:border], goals[first:border]
+                paths.append(shortest_ways(*ends, set(active), columns, rows))
+            if border < len(batch):
+                cell, first = int(cells[border]), border + 1
+                active[cell] += 1 if kinds[border] == ONSET else -1
                 if not active[cell]:
                     del active[cell]
         starts = batch.filter(batch["goal"].is_valid())
@@ -84,20 +90,44 @@ def _walk_slice(
                 "start_seq": starts["seq"],
                 "ride_id": starts["ride_id"],
                 "start_time": starts["event_time"],
-                "path": pa.array(paths, pa.list_(pa.int32())),
+                "path": pa.chunked_array(paths, _PATH).combine_chunks(),
             }
         )
 
 
+def shortest_ways(
+    starts: np.ndarray, goals: np.ndarray, blocked: Set[int], columns: int, rows: int
+) -> pa.Array:
+    """A shortest way, or null, for many pairs of cells that face the same `blocked` cells.
+
+    Both L-shaped ways of all distinct pairs are tried at once. Only the rest need a search.
+    """
+    pairs, pair_of = np.unique(starts.astype(np.int64) << 32 | goals, return_inverse=True)
+    starts, goals = (np.tile(cells, 2) for cells in np.divmod(pairs, 2**32))
+    across, up = goals % columns - starts % columns, goals // columns - starts // columns
+    lengths = abs(across) + abs(up) + 1
+    offsets = np.append(0, np.cumsum(lengths))
+    way = np.repeat(np.arange(len(lengths)), lengths)
+    step = np.arange(len(way)) - offsets[way]
+    # The first copy of each pair goes across and then up or down, the second the other way round.
+    sideways = np.clip(step - (way >= len(pairs)) * abs(up[way]), 0, abs(across[way]))
+    vertical = (step - sideways) * np.sign(up[way]) * columns
+    cells = starts[way] + sideways * np.sign(across[way]) + vertical
+    is_stopped = np.isin(cells, list(blocked)) & (step > 0) & (step < lengths[way] - 1)
+    stopped = np.logical_or.reduceat(is_stopped, offsets[:-1]).reshape(2, -1)
+
+    choice = np.arange(len(pairs)) + len(pairs) * stopped[0]
+    hard = np.flatnonzero(stopped.all(axis=0))
+    choice[hard] = len(lengths) + np.arange(len(hard))
+    searched = [shortest_way(int(starts[it]), int(goals[it]), blocked, columns, rows) for it in hard]
+    simple = pa.ListArray.from_arrays(offsets.astype(np.int32), cells.astype(np.int32))
+    return pa.concat_arrays([simple, pa.array(searched, _PATH)]).take(choice[pair_of])
+
+
 def shortest_way(
     start: int, goal: int, blocked: Set[int], columns: int, rows: int
 ) -> list[int] | None:
     """The cells of a shortest way from `start` to `goal`, or None if there is none."""
-    across = goal % columns - start % columns
-    for corner in (start + across, goal - across):
-        way = [*_straight(start, corner, columns), *_straight(corner, goal, columns), goal]
-        if blocked.isdisjoint(way[1:-1]):
-            return way
     # Searching from both ends in step finds out quickly when either of them is walled in.
     forward = _search(start, goal, blocked, columns, rows)
     backward = _search(goal, start, blocked, columns, rows)
@@ -107,11 +137,6 @@ def shortest_way(
     return None
 
 
-def _straight(start: int, stop: int, columns: int) -> range:
-    stride = columns if start % columns == stop % columns else 1
-    return range(start, stop, stride if stop > start else -stride)
-
-
 def _search(
     start: int, goal: int, blocked: Set[int], columns: int, rows: int
 ) -> Iterator[list[int] | None]:

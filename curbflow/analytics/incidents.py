@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from curbflow.operators.accidents import AccidentLog
 from curbflow.operators.activity import RideActivity
 from curbflow.operators.cells import along_route, along_tiles
 from curbflow.operators.cleansing import EVENT_ORDER, ONSET, POINTS, clean_rides
-from curbflow.operators.ordering import with_running
+from curbflow.operators.ordering import with_neighbours, with_running
 from curbflow.operators.range_join import join_within
 from curbflow.operators.skew import (
     COPIES,
@@ -22,6 +23,7 @@ from curbflow.operators.skew import (
     Slices,
     hot_keys,
     join_smaller,
+    per_key,
     repeat_copies,
 )
 from curbflow.session import BROADCAST_ROWS, limit
@@ -125,16 +127,78 @@ def overlaps(ride_periods: DataFrame, log: AccidentLog) -> DataFrame:
 
 
 def impact(ride_periods: DataFrame, log: AccidentLog) -> DataFrame:
-    """Per accident period, the rides that it caught under way and those that set out during it."""
-    met = overlaps(ride_periods, log).groupBy("onset_seq").agg(
-        F.expr("count_if(caught) AS caught"),
-        F.expr("count_if(NOT caught) AS entered"),
-        F.expr("count(DISTINCT ride_id) AS ride_ids"),
+    """Per accident period, the rides that it caught under way and those that set out during it.
+
+    Both numbers are differences of running totals per cell, so no ride is paired with an accident.
+    An id counts once too often for each *pause* between two of its periods that the accident spans.
+    """
+    rides = materialize(_with_pauses(log.crossed_by(ride_periods)))
+    accidents = log.periods.selectExpr(
+        "seq AS onset_seq",
+        "accident_id",
+        "cell_id",
+        "event_time AS onset_time",
+        "unix_micros(event_time) AS first",
+        "unix_micros(closed_time) AS last",
+    )
+    totals = _totals_around(accidents, rides)
+    cleared = accidents.where("last IS NOT NULL")
+    spanned = join_within(
+        rides.where("paused IS NOT NULL"),
+        "paused",
+        cleared,
+        "first",
+        "last",
+        "cell_id",
+        smaller="periods",
+        broadcast=log.fits_broadcast,
+    )
+    spanned = spanned.where("opened <= last").groupBy("onset_seq").agg(F.count("*").alias("pauses"))
+    return totals.join(spanned, "onset_seq", "left").selectExpr(
+        "onset_seq",
+        "accident_id",
+        "cell_id",
+        "onset_time",
+        "before.opened - before.closed AS caught",
+        "after.opened - before.opened AS entered",
+        "caught + entered - nvl2(last, nvl(pauses, 0), after.paused - before.paused) AS ride_ids",
+    )
+
+
+def _with_pauses(crossings: DataFrame) -> DataFrame:
+    """When each ride period of a cell `opened` and `closed`, and when its id last `paused` there."""
+    periods = materialize(
+        crossings.selectExpr(
+            "cell_id",
+            "ride_id",
+            "seq",
+            "unix_micros(event_time) AS opened",
+            "unix_micros(closed_time) AS closed",
+        )
+    )
+    order = ["opened", "seq"]
+    look_back = partial(with_neighbours, keys=["ride_id", "cell_id"], order=order, columns=["closed"])
+    linked = per_key(periods, "ride_id", order, look_back)
+    return linked.selectExpr("cell_id", "opened", "closed", "previous_closed AS paused")
+
+
+def _totals_around(accidents: DataFrame, rides: DataFrame) -> DataFrame:
+    """How many ride periods had opened, closed and paused just `before` and `after` each accident."""
+    counters, order = ("opened", "closed", "paused"), ["at", "turn"]
+    steps = rides.unpivot("cell_id", list(counters), "step", "at").dropna().groupBy("cell_id", "at")
+    steps = steps.agg(*(F.expr(f"count_if(step = '{it}') AS {it}") for it in counters))
+    probes = accidents.selectExpr("*", f"stack(2, first, 0, nvl(last, {2**63 - 1}), 2) AS (at, turn)")
+    story = materialize(
+        steps.withColumn("turn", F.lit(1)).unionByName(probes, allowMissingColumns=True)
     )
-    periods = log.periods.selectExpr(
-        "seq AS onset_seq", "accident_id", "cell_id", "event_time AS onset_time"
+    sums = {name: ("sum", name) for name in counters}
+    seen = with_running(Slices.of(story, order).assign(story, order), ["cell_id"], order, sums)
+    state = F.struct(*counters)
+    return (
+        seen.where("turn != 1")
+        .groupBy(accidents.columns)
+        .agg(F.min_by(state, "turn").alias("before"), F.max_by(state, "turn").alias("after"))
     )
-    return periods.join(met, "onset_seq", "left").fillna(0, ["caught", "entered", "ride_ids"])
 
 
 def black_spots(ride_periods: DataFrame, log: AccidentLog) -> DataFrame:

@@ -1,7 +1,7 @@
 """The network that trips weave between cells and between districts.
 
-Trips are first counted per link. The links stay distributed as `Blocks`, and each step of an
-algorithm is one pass over them.
+Trips are first counted per link. The links stay distributed, and each step of an algorithm is one
+pass over them.
 """
 
 from __future__ import annotations
@@ -12,10 +12,13 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from curbflow.functions.columns import integer_array
 from curbflow.functions.grid import CITY, Grid
 from curbflow.operators.blocks import Block, Blocks
 from curbflow.operators.percentiles import exact_percentiles
+from curbflow.sources.scratch import materialize
 
 _ENDS = ("source", "target")
 _UNREACHED = 2**62
@@ -73,27 +76,26 @@ def communities(
     """Zones of districts that mostly exchange trips among themselves.
 
     Zones start as squares of `square` districts a side. Districts then move, and zones unite, as
-    long as that raises the modularity by more than `tolerance`. No step ever lowers it.
+    long as that raises the modularity by more than `tolerance`. No step ever lowers it. In each
+    pass the executors sum the sparse ties and find everyone's best move; only that comes back.
     """
     one_way = _between(trips, grid.district).where("source != target").groupBy(*_ENDS).count()
     both_ways = "stack(2, source, target, target, source) AS (source, target)"
-    with Blocks(one_way.selectExpr(both_ways, "count"), _ENDS) as links:
-        across = grid.tiles_across(grid.district_size)
-        row, column = np.divmod(links.tiles, across)
-        zone = row // square * across + column // square
-        weight, _ = _degrees(links)
-        while weight.any():
-            _, zone = np.unique(zone, return_inverse=True)
-            ties = links.sweep(partial(_zone_ties, zone)) / weight.sum()
-            improved = _move_districts(zone, ties, tolerance)
-            if np.array_equal(improved, zone):
-                improved = _unite_zones(zone, ties, tolerance)
-            if np.array_equal(improved, zone):
-                break
-            zone = improved
-
-    _, lowest, zone = np.unique(zone, return_index=True, return_inverse=True)
-    zoning = {"district": links.tiles, "trips": weight, "zone_id": links.tiles[lowest][zone]}
+    links = materialize(one_way.selectExpr(both_ways, "count"))
+    degrees = links.groupBy("source").sum("count").toArrow().sort_by("source")
+    districts, totals = (column.to_numpy() for column in degrees.columns)
+    weight = np.bincount(districts, totals, grid.districts).astype(np.int64)
+
+    own, across = np.arange(grid.districts), grid.tiles_across(grid.district_size)
+    zone = own // across // square * across + own % across // square
+    while weight.any():
+        improved = _move(links, own, zone, weight, tolerance)
+        if improved is None and (improved := _move(links, zone, zone, weight, tolerance)) is None:
+            break
+        zone = improved
+
+    _, lowest, zone = np.unique(zone[districts], return_index=True, return_inverse=True)
+    zoning = {"district": districts, "trips": totals, "zone_id": districts[lowest][zone]}
     return trips.sparkSession.createDataFrame(pa.table(zoning))
 
 
@@ -151,50 +153,47 @@ def _relax(best: np.ndarray, block: Block) -> np.ndarray:
     return best
 
 
-def _zone_ties(zone: np.ndarray, block: Block) -> np.ndarray:
-    """The weight between each district and each zone."""
-    zones = zone.max() + 1
-    slots = block["source"] * zones + zone[block["target"]]
-    return np.bincount(slots, block["count"], len(zone) * zones).reshape(len(zone), zones)
+def _move(
+    links: DataFrame, unit: np.ndarray, zone: np.ndarray, weight: np.ndarray, tolerance: float
+) -> np.ndarray | None:
+    """Move units, which are districts or whole zones, to better zones; None if that gains little.
 
-
-def _move_districts(zone: np.ndarray, ties: np.ndarray, tolerance: float) -> np.ndarray:
-    """Move districts to better zones, the most promising first, unless the total gain is small.
-
-    The ties are not updated in between. So no district joins a zone that has just shrunk or leaves
-    one that has just grown, and then every move gains at least what the ties promise.
+    The most promising go first, and the ties are not updated in between. So no unit joins a zone that
+    has just shrunk or leaves one that has just grown, and then every move gains what it promises.
     """
-    weight = ties.sum(axis=1)
-    volume = np.bincount(zone, weight, ties.shape[1])
+    whole = float(weight.sum())
+    size, volume = (np.bincount(it, weight, len(weight)).astype(np.int64) for it in (unit, zone))
+    home = np.zeros_like(zone)
+    home[unit] = zone
     shrunk, grown = np.zeros((2, len(volume)), bool)
-
-    def gains(district: int) -> np.ndarray:
-        own, size = zone[district], weight[district]
-        return 2 * (ties[district] - ties[district, own] - size * (volume - volume[own] + size))
-
-    moved, total = zone.copy(), 0.0
-    for district in sorted(np.flatnonzero(weight), key=lambda it: -gains(it).max()):
-        options = np.where(shrunk, 0, gains(district))
-        own, best = zone[district], options.argmax()
-        if options[best] > 0 and not grown[own]:
-            moved[district], total = best, total + options[best]
-            volume[[own, best]] += -weight[district], weight[district]
+    total = 0.0
+    for mover, best, pull in _best_moves(links, unit, zone, size, volume):
+        own = home[mover]
+        gain = 2 * (pull - size[mover] / whole * (volume[best] - volume[own] + size[mover])) / whole
+        if gain > 0 and not grown[own] and not shrunk[best]:
+            home[mover], total = best, total + gain
+            volume[[own, best]] += -size[mover], size[mover]
             shrunk[own] = grown[best] = True
-    return moved if total > tolerance else zone
-
-
-def _unite_zones(zone: np.ndarray, ties: np.ndarray, tolerance: float) -> np.ndarray:
-    """Unite the two zones that gain most, again and again, unless the total gain is small."""
-    between = np.zeros((ties.shape[1], ties.shape[1]))
-    np.add.at(between, zone, ties)
-    united, total = zone.copy(), 0.0
-    while True:
-        volume = between.sum(axis=1)
-        gains = np.triu(2 * (between - np.outer(volume, volume)), 1)
-        keeps, joins = np.unravel_index(gains.argmax(), gains.shape)
-        if gains[keeps, joins] <= 0:
-            return united if total > tolerance else zone
-        united[united == joins], total = keeps, total + gains[keeps, joins]
-        between[keeps] += between[joins]
-        between[:, keeps] += between[:, joins]
-        between[joins] = between[:, joins] = 0
+    return home[unit] if total > tolerance else None
+
+
+def _best_moves(
+    links: DataFrame, unit: np.ndarray, zone: np.ndarray, size: np.ndarray, volume: np.ndarray
+) -> list[tuple[int, int, int]]:
+    """Each unit that gains by moving, its best zone, and how much stronger its ties there are."""
+    units, zones, sizes, volumes = (integer_array(it.tolist()) for it in (unit, zone, size, volume))
+    ties = (
+        links.where(f"{units}[source] != {units}[target]")
+        .selectExpr(
+            f"{units}[source] AS unit", f"{zones}[source] AS own", f"{zones}[target] AS zone", "count"
+        )
+        .groupBy("unit", "own", "zone")
+        .agg(F.sum("count").alias("tie"))
+    )
+    crowding = f"double({sizes}[unit]) * ({volumes}[zone] - {volumes}[own] + {sizes}[unit])"
+    options = ties.selectExpr(
+        "*", "tie - sum(IF(zone = own, tie, 0)) OVER (PARTITION BY unit) AS pull"
+    ).selectExpr("unit", "zone", "pull", f"pull - {crowding} / {volume.sum()}L AS gain")
+    best = options.where("gain > 0").groupBy("unit").agg(F.max(F.struct("gain", "zone", "pull")))
+    ranked = sorted(best.collect(), key=lambda row: (-row[1].gain, row.unit))
+    return [(mover, move.zone, move.pull) for mover, move in ranked]
