@@ -1,4 +1,4 @@
-"""The command line: the four live jobs and their backfills."""
+"""The command line: the live jobs, their backfills and their repairs."""
 
 from __future__ import annotations
 
@@ -10,19 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from curbflow.functions.grid import CITY, Grid
 from curbflow.functions.times import QUARTER_HOURS, SlidingWindow
-from curbflow.operators import backfills
-from curbflow.operators.lateness import DEFAULT_ALLOWANCE
+from curbflow.operators import backfills, merges
+from curbflow.operators.lateness import DEFAULT_ALLOWANCE, allowance_us
+from curbflow.operators.places import placed_events, require_threshold
 from curbflow.session import build_session
 from curbflow.sources.datasets import TABLES
 from curbflow.sources.feeds import FORMATS, Feed
 from curbflow.sources.sinks import ConsoleSink, Sink
 from curbflow.sources.tables import Table
 from curbflow.sources.topics import FolderTopic, KafkaTopic, Topic
-from curbflow.streaming.alerts import alert_job
-from curbflow.streaming.ingest import cleansing_job, quarantine_lines
+from curbflow.streaming.alerts import alert_job, arrival_alert_job
+from curbflow.streaming.ingest import cleansing_job, quarantine_lines, relay_job
 from curbflow.streaming.job import Job
 from curbflow.streaming.places import popular_places_job
-from curbflow.streaming.trips import arrival_speed_job, speed_job
+from curbflow.streaming.trips import arrival_speed_job, speed_job, trip_job
 
 _MODES = {"live": Job.run, "catch-up": Job.catch_up, "drain": Job.drain}
 
@@ -35,6 +36,11 @@ class Commands:
         self._options = options
         self._grid = Grid(*options.bounds, cell_size=options.cell_size)
         self._window = SlidingWindow(options.window, options.slide)
+        allowance_us(options.lateness)
+        if options.threshold is not None:
+            require_threshold(options.threshold)
+        if options.by_arrival and options.max_age is not None:
+            raise ValueError("--max-age needs event order, so it cannot go with --by-arrival")
 
     def cleanse(self) -> None:
         """Publish the ride events that start and end in the city to a topic."""
@@ -42,17 +48,30 @@ class Commands:
         job = cleansing_job(self._feed("rides"), self._topic(), checkpoint, quarantine, self._grid)
         self._run(job)
 
+    def relay(self) -> None:
+        """Pass the messages of in-city rides on to a second topic, as whole records."""
+        options = self._options
+        if options.topic.rstrip("/") == options.to_topic.rstrip("/"):
+            raise ValueError("--topic and --to-topic must differ")
+        messages, target = self._topic().subscribe(), self._topic(options.to_topic)
+        quarantine = self._quarantine("messages")
+        self._run(relay_job(messages, target, options.checkpoint, quarantine, self._grid))
+
     def speeds(self) -> None:
         """Pair the ride events of a topic and emit each trip's average speed."""
         options, messages = self._options, self._topic().subscribe()
         shared = messages, self._sink(), options.checkpoint, self._quarantine("messages")
-        if options.by_arrival and options.max_age is not None:
-            raise ValueError("--max-age needs event order, so it cannot go with --by-arrival")
         if options.by_arrival:
             self._run(arrival_speed_job(*shared))
         else:
             self._run(speed_job(*shared, options.lateness, options.max_age))
 
+    def trips(self) -> None:
+        """Pair the ride events inside the city and add each trip to the trip table."""
+        options, rides = self._options, self._feed("rides").stream()
+        settings = self._grid, options.lateness, options.max_age
+        self._run(trip_job(rides, self._sink(), options.checkpoint, *settings), "rides")
+
     def popular_places(self) -> None:
         """Emit the cells with many departures or arrivals in each sliding window."""
         job = popular_places_job(
@@ -68,15 +87,13 @@ class Commands:
 
     def alerts(self) -> None:
         """Alert ongoing rides whose route crosses a cell with an ongoing accident."""
-        job = alert_job(
-            self._feed("rides").stream(),
-            self._feed("accidents").stream(),
-            self._sink(),
-            self._options.checkpoint,
-            self._options.max_age,
-            self._grid,
-            self._options.lateness,
-        )
+        options = self._options
+        streams = self._feed("rides").stream(), self._feed("accidents").stream()
+        shared = *streams, self._sink(), options.checkpoint
+        if options.by_arrival:
+            job = arrival_alert_job(*shared, self._grid)
+        else:
+            job = alert_job(*shared, options.max_age, self._grid, options.lateness)
         self._run(job, "rides", "accidents")
 
     def backfill_cleansing(self) -> None:
@@ -86,7 +103,8 @@ class Commands:
 
     def backfill_trips(self) -> None:
         """Rebuild the trip table from stored ride events."""
-        backfills.backfill_trips(self._history("rides"), self._table(), self._grid)
+        rides = self._history("rides")
+        backfills.backfill_trips(rides, self._table(), self._grid, self._options.max_age)
 
     def backfill_places(self) -> None:
         """Rebuild the popular-places table from stored ride events."""
@@ -96,7 +114,39 @@ class Commands:
     def backfill_alerts(self) -> None:
         """Rebuild the alert table from stored ride and accident events."""
         rides, accidents = self._history("rides"), self._history("accidents")
-        backfills.backfill_alerts(rides, accidents, self._table(), self._grid)
+        settings = self._grid, self._options.max_age
+        backfills.backfill_alerts(rides, accidents, self._table(), *settings)
+
+    def repair_speeds(self) -> None:
+        """Correct the speed job's table with the events that came too late for it."""
+        if (late := self._late_events()) is not None:
+            merges.repair_speeds(self._table(), self._topic().read(), late, self._options.max_age)
+
+    def repair_trips(self) -> None:
+        """Correct the trip table with the events that came too late for its live job."""
+        if (late := self._late_events()) is not None:
+            rides = self._history("rides")
+            merges.repair_trips(self._table(), rides, late, self._grid, self._options.max_age)
+
+    def repair_places(self) -> None:
+        """Correct the popular-places table with the events that came too late for its live job."""
+        if (late := self._late_events()) is not None:
+            placed = placed_events(self._history("rides"), self._grid)
+            settings = self._options.threshold, self._window, self._grid
+            merges.repair_popular_places(self._table(), placed, late, *settings)
+
+    def repair_alerts(self) -> None:
+        """Correct the alert table with the events that came too late for its live job."""
+        if (late := self._late_events()) is not None:
+            rides, accidents = self._history("rides"), self._history("accidents")
+            settings = self._grid, self._options.max_age
+            merges.repair_alerts(self._table(), rides, late, accidents, late, *settings)
+
+    def _late_events(self) -> DataFrame | None:
+        job = Job(self._spark, self._options.checkpoint)
+        if not job.folder.exists():
+            raise FileNotFoundError(f"there is no checkpoint at {job.folder.path}")
+        return job.late_events.read_before(None)
 
     def _run(self, job: Job, *streamed_feeds: str) -> None:
         if self._options.format == "text" and self._options.quarantine:
@@ -112,24 +162,20 @@ class Commands:
     def _history(self, name: str) -> DataFrame:
         return self._feed(name).read(self._quarantine(name))
 
-    def _topic(self) -> Topic:
+    def _topic(self, name: str | None = None) -> Topic:
         options = self._options
+        name = options.topic if name is None else name
         if options.brokers is None:
-            return FolderTopic(self._spark, options.topic, options.batch_size)
+            return FolderTopic(self._spark, name, options.batch_size)
         return KafkaTopic(
-            self._spark,
-            options.brokers,
-            options.topic,
-            options.group,
-            options.offsets,
-            options.batch_size,
+            self._spark, options.brokers, name, options.group, options.offsets, options.batch_size
         )
 
     def _table(self) -> Table:
         return Table(self._spark, self._options.output)
 
     def _sink(self) -> Sink:
-        return self._table() if self._options.output else ConsoleSink()
+        return ConsoleSink() if self._options.output == "-" else self._table()
 
     def _quarantine(self, name: str) -> Table | None:
         folder = self._options.quarantine
@@ -146,10 +192,11 @@ _OPTIONS = {
     "accidents": dict(metavar="PATH", help="folder of accident event files"),
     "format": dict(choices=FORMATS, default="parquet", help="format of the event files"),
     "topic": dict(help="Kafka topic with --brokers, otherwise a folder that stands in for one"),
+    "to-topic": dict(help="the topic to write to, of the same kind"),
     "brokers": dict(metavar="HOST:PORT,...", help="Kafka bootstrap servers"),
-    "group": dict(help="prefix of the Kafka consumer group ids"),
+    "group": dict(help="Kafka consumer group, used exactly as given"),
     "offsets": dict(choices=("earliest", "latest"), default="earliest", help="where to begin"),
-    "output": dict(metavar="PATH", help="result table; a live job prints its results without one"),
+    "output": dict(metavar="PATH", help="result table; with -, a live job prints instead"),
     "rejects": dict(metavar="PATH", help="table of rejected events"),
     "quarantine": dict(metavar="PATH", help="folder for malformed rows, one table per input"),
     "checkpoint": dict(metavar="PATH", help="shared folder from which this job resumes"),
@@ -179,30 +226,33 @@ _OPTIONS = {
 
 _FILES = "format bounds cell-size"
 _LIVE = "mode batch-size"
+_IN_ORDER = f"quarantine lateness {_LIVE}"
 _KAFKA = "brokers group offsets"
 
 # Each command with its required and its further options.
 _COMMANDS: list[tuple[Callable[[Commands], None], str, str]] = [
     (Commands.cleanse, "rides topic checkpoint", f"brokers quarantine {_FILES} {_LIVE}"),
-    (
-        Commands.speeds,
-        "topic checkpoint",
-        f"output quarantine lateness max-age by-arrival {_KAFKA} {_LIVE}",
-    ),
+    (Commands.relay, "topic to-topic checkpoint", f"quarantine bounds {_KAFKA} {_LIVE}"),
+    (Commands.speeds, "topic output checkpoint", f"by-arrival max-age {_KAFKA} {_IN_ORDER}"),
+    (Commands.trips, "rides output checkpoint", f"max-age {_FILES} {_IN_ORDER}"),
     (
         Commands.popular_places,
-        "rides threshold checkpoint",
-        f"output quarantine lateness window slide {_FILES} {_LIVE}",
+        "rides threshold output checkpoint",
+        f"window slide {_FILES} {_IN_ORDER}",
     ),
     (
         Commands.alerts,
-        "rides accidents checkpoint",
-        f"output quarantine lateness max-age {_FILES} {_LIVE}",
+        "rides accidents output checkpoint",
+        f"by-arrival max-age {_FILES} {_IN_ORDER}",
     ),
     (Commands.backfill_cleansing, "rides output rejects", f"quarantine {_FILES}"),
-    (Commands.backfill_trips, "rides output", f"quarantine {_FILES}"),
+    (Commands.backfill_trips, "rides output", f"quarantine max-age {_FILES}"),
     (Commands.backfill_places, "rides threshold output", f"quarantine window slide {_FILES}"),
-    (Commands.backfill_alerts, "rides accidents output", f"quarantine {_FILES}"),
+    (Commands.backfill_alerts, "rides accidents output", f"quarantine max-age {_FILES}"),
+    (Commands.repair_speeds, "topic output checkpoint", "brokers max-age"),
+    (Commands.repair_trips, "rides output checkpoint", f"max-age {_FILES}"),
+    (Commands.repair_places, "rides threshold output checkpoint", f"window slide {_FILES}"),
+    (Commands.repair_alerts, "rides accidents output checkpoint", f"max-age {_FILES}"),
 ]
 
 

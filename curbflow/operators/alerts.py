@@ -11,6 +11,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from curbflow.functions.columns import quoted
 from curbflow.functions.grid import CITY, Grid
 from curbflow.operators.accidents import AccidentLog
 from curbflow.operators.activity import RideActivity
@@ -61,10 +62,16 @@ def start_alerts(events: DataFrame, log: AccidentLog) -> DataFrame:
     return _as_alerts(matches, events, "event_time", "ride_start")
 
 
-def onset_alerts(periods: DataFrame, onsets: DataFrame, log: AccidentLog) -> DataFrame:
-    """One alert for each of the log's `onsets` and each ride period then running in its cell."""
+def onset_alerts(
+    periods: DataFrame, onsets: DataFrame, log: AccidentLog, **of_onset: str
+) -> DataFrame:
+    """One alert for each of the log's `onsets` and each ride period then running in its cell.
+
+    `of_onset` adds columns that are computed from the onset.
+    """
+    added = [f"{value} AS {name}" for name, value in of_onset.items()]
     matches = join_within(
-        onsets.selectExpr("cell_id", "event_time AS _onset_time"),
+        onsets.selectExpr("cell_id", "event_time AS _onset_time", *added),
         "unix_micros(_onset_time)",
         log.crossed_by(periods),
         "unix_micros(event_time) + 1",
@@ -73,7 +80,7 @@ def onset_alerts(periods: DataFrame, onsets: DataFrame, log: AccidentLog) -> Dat
         smaller="instants",
         broadcast=log.fits_broadcast,
     )
-    return _as_alerts(matches, periods, "_onset_time", "accident_onset")
+    return _as_alerts(matches, periods, "_onset_time", "accident_onset", *of_onset)
 
 
 def all_clear_notices(periods: DataFrame, log: AccidentLog) -> DataFrame:
@@ -110,6 +117,10 @@ def occupancy(open_rides: DataFrame, open_accidents: DataFrame, grid: Grid = CIT
     )
 
 
-def _as_alerts(matches: DataFrame, rides: DataFrame, time: str, cause: str) -> DataFrame:
-    own = [f"`{name}`" for name in rides.columns if name not in _WORKING_COLUMNS]
-    return matches.selectExpr("cell_id", *own, f"{time} AS alert_time", f"'{cause}' AS cause")
+def _as_alerts(
+    matches: DataFrame, rides: DataFrame, time: str, cause: str, *keep: str
+) -> DataFrame:
+    own = [quoted(name) for name in rides.columns if name not in _WORKING_COLUMNS]
+    return matches.selectExpr(
+        "cell_id", *own, f"{time} AS alert_time", f"'{cause}' AS cause", *keep
+    )

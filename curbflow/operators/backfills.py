@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from curbflow.functions.grid import CITY, Grid
-from curbflow.functions.times import QUARTER_HOURS, SlidingWindow, utc_date
+from curbflow.functions.times import QUARTER_HOURS, SlidingWindow
 from curbflow.operators.alerts import alerts
 from curbflow.operators.cleansing import geofence, with_verdict
+from curbflow.operators.layouts import ALERTS, EVENTS, PLACES, TRIPS
 from curbflow.operators.merges import trip_rows
 from curbflow.operators.places import DEFAULT_THRESHOLD, popular_places
 from curbflow.schemas import ACCIDENT, MESSAGE, RIDE, require_schema
@@ -32,15 +35,17 @@ def load_messages(messages: DataFrame, typed: Table, quarantine: Table) -> None:
 def backfill_cleansing(rides: DataFrame, kept: Table, rejects: Table, grid: Grid = CITY) -> None:
     """Divide the events into those inside the city and the others, which say why, by date."""
     require_schema(rides, RIDE, "rides")
-    judged = with_verdict(_dated(rides, "event_time", "event_date"), grid)
-    kept.replace(geofence(judged, grid), partition_by="event_date")
-    rejects.replace(judged.where("verdict != 'kept'"), partition_by="event_date")
+    judged = with_verdict(EVENTS.rows(rides), grid)
+    kept.replace(geofence(judged, grid), partition_by=EVENTS.date)
+    rejects.replace(judged.where("verdict != 'kept'"), partition_by=EVENTS.date)
 
 
-def backfill_trips(rides: DataFrame, output: Table, grid: Grid = CITY) -> None:
+def backfill_trips(
+    rides: DataFrame, output: Table, grid: Grid = CITY, max_age: timedelta | None = None
+) -> None:
     """Write all trips with their average speed, by the date on which they end."""
     require_schema(rides, RIDE, "rides")
-    replace_by_date(output, _dated(trip_rows(rides, grid), "end_time", "end_date"), "end_date")
+    replace_by_date(output, trip_rows(rides, grid, max_age), TRIPS.date)
 
 
 def backfill_popular_places(
@@ -52,17 +57,20 @@ def backfill_popular_places(
 ) -> None:
     """Write the popular places of every window, by the date on which the window starts."""
     places = popular_places(require_schema(rides, RIDE, "rides"), threshold, grid, window)
-    replace_by_date(output, _dated(places, "window_start", "window_date"), "window_date")
+    replace_by_date(output, PLACES.rows(places), PLACES.date)
 
 
 def backfill_alerts(
-    rides: DataFrame, accidents: DataFrame, output: Table, grid: Grid = CITY
+    rides: DataFrame,
+    accidents: DataFrame,
+    output: Table,
+    grid: Grid = CITY,
+    max_age: timedelta | None = None,
 ) -> None:
     """Write every accident alert, by the date on which it is raised."""
     require_schema(rides, RIDE, "rides")
     require_schema(accidents, ACCIDENT, "accidents")
-    dated = _dated(alerts(rides, accidents, grid), "alert_time", "alert_date")
-    replace_by_date(output, dated, "alert_date")
+    replace_by_date(output, ALERTS.rows(alerts(rides, accidents, grid, max_age)), ALERTS.date)
 
 
 def replace_by_date(output: Table, shuffled: DataFrame, date: str) -> None:
@@ -77,7 +85,3 @@ def _load(
     kept = {name: F.expr(f"IF(status = 'malformed', {name}, NULL)") for name in raw}
     typed.replace(parsed.withColumns(kept))
     quarantine.replace(malformed(typed.read(), schema))
-
-
-def _dated(rows: DataFrame, time: str, name: str) -> DataFrame:
-    return rows.withColumn(name, F.expr(utc_date(time)))

@@ -13,6 +13,13 @@ from curbflow.operators.skew import SLICE, Slices, matcher
 DEFAULT_ALLOWANCE = timedelta(minutes=10)
 
 
+def allowance_us(allowance: timedelta) -> int:
+    """A lateness allowance in microseconds."""
+    if allowance < timedelta(0):
+        raise ValueError("the lateness allowance must not be negative")
+    return micros(allowance)
+
+
 def late_events(events: DataFrame, allowance: timedelta = DEFAULT_ALLOWANCE) -> DataFrame:
     """The distinct events whose time is more than `allowance` behind an earlier arrival's.
 

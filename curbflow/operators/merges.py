@@ -1,32 +1,34 @@
-"""Repairs of stored tables. Each finds its changes against what is stored, so it can be rerun."""
+"""Repairs of stored tables. Each finds its changes against what is stored, so it can be rerun.
+
+A repair takes the table that a live job or a backfill wrote, the whole history, and the late events
+among it, such as those of `Job.late_events`. Give it the settings that the table was written with,
+and run it while the table has no other writer. It returns the `differences` that it applied.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from curbflow.functions.columns import quoted
 from curbflow.functions.grid import CITY, Grid
 from curbflow.functions.times import QUARTER_HOURS, SlidingWindow
 from curbflow.operators.alerts import alerts
 from curbflow.operators.cells import with_accident_cell
-from curbflow.operators.cleansing import POINTS
-from curbflow.operators.places import (
-    DEFAULT_THRESHOLD,
-    WINDOW_PLACE,
-    above_threshold,
-    window_counts,
-)
+from curbflow.operators.cleansing import EVENT_ORDER, POINTS, complete_events
+from curbflow.operators.layouts import ALERTS, PLACES, TRIPS
+from curbflow.operators.places import DEFAULT_THRESHOLD, place_report, window_counts
 from curbflow.operators.skew import matcher
-from curbflow.operators.trips import trips
-from curbflow.schemas import RIDE
+from curbflow.operators.trips import SPEED_COLUMNS, link_events, paired, trips, within_age
+from curbflow.schemas import RIDE, require_schema
+from curbflow.sources.lines import well_formed
+from curbflow.sources.messages import POSITION, decode_messages
 from curbflow.sources.scratch import materialize
 from curbflow.sources.tables import DELETED, Table
 
-TRIP_KEY = ("ride_id", "start_time")
-ALERT_KEY = ("cell_id", "ride_id", "start_seq", "alert_time", "cause")
-
 # What `differences` means for the stored row.
 OUTCOME = "IF(old IS NULL, 'inserted', IF(new IS NULL, 'deleted', 'updated')) AS outcome"
 
@@ -37,7 +39,7 @@ def differences(stored: DataFrame, fresh: DataFrame, keys: Sequence[str], how: s
     A struct is null where its side lacks the key. `how` is 'right' to look only at the keys of
     `fresh`, or 'full' to notice keys that have gone. Null equals null, and NaN equals NaN.
     """
-    values = [name for name in fresh.columns if name not in keys]
+    values = [quoted(name) for name in fresh.columns if name not in keys]
     old = stored.select(*keys, F.struct(*values).alias("old"))
     new = fresh.select(*keys, F.struct(*values).alias("new"))
     return old.join(new, list(keys), how).where("old IS DISTINCT FROM new")
@@ -65,25 +67,33 @@ def merge_into_history(history: Table, delivered: DataFrame) -> None:
     history.upsert(changes.selectExpr("new.*", "seq", OUTCOME))
 
 
-def trip_rows(rides: DataFrame, grid: Grid = CITY) -> DataFrame:
+def trip_rows(rides: DataFrame, grid: Grid = CITY, max_age: timedelta | None = None) -> DataFrame:
     """Trips with the columns that a trip table stores."""
-    return trips(rides, grid).drop(*POINTS)
-
+    return TRIPS.rows(trips(rides, grid, max_age).drop(*POINTS))
 
-def repair_trips(table: Table, rides: DataFrame, late: DataFrame, grid: Grid = CITY) -> DataFrame:
-    """Bring a trip table up to date with `rides`, of which it has not seen the `late` events.
 
-    Only ride ids with a late event are paired again. Returns the `differences` that were applied.
-    """
+def repair_trips(
+    table: Table,
+    rides: DataFrame,
+    late: DataFrame,
+    grid: Grid = CITY,
+    max_age: timedelta | None = None,
+) -> DataFrame:
+    """Bring a trip table up to date. Only the ride ids of the `late` events are paired again."""
     by_ride = matcher(late, "ride_id")
-    repaired = trip_rows(materialize(by_ride(rides, "semi")), grid)
-    return _apply(table, by_ride(table.read(), "semi"), repaired)
+    repaired = trip_rows(materialize(by_ride(rides, "semi")), grid, max_age)
+    return _apply(table, TRIPS.keys, by_ride(table.read(), "semi"), repaired)
 
 
-def alert_rows(rides: DataFrame, accidents: DataFrame, grid: Grid = CITY) -> DataFrame:
-    """Alerts in a form that can be repaired: equal ones share a row that counts them."""
-    raised = alerts(rides, accidents, grid).withColumnRenamed("seq", "start_seq")
-    return raised.groupBy(*ALERT_KEY).agg(F.expr("count(*) AS alerts"))
+def repair_speeds(
+    table: Table, messages: DataFrame, late: DataFrame, max_age: timedelta | None = None
+) -> DataFrame:
+    """The same for the speed job's table, from all `messages` of its topic."""
+    by_ride = matcher(late, "ride_id")
+    events = complete_events(well_formed(decode_messages(messages), RIDE, *POSITION))
+    linked = link_events(materialize(by_ride(events, "semi")), (*EVENT_ORDER, *POSITION))
+    repaired = within_age(paired(linked), max_age).select(*SPEED_COLUMNS)
+    return _apply(table, TRIPS.keys, by_ride(table.read(), "semi"), repaired)
 
 
 def repair_alerts(
@@ -93,21 +103,32 @@ def repair_alerts(
     accidents: DataFrame,
     late_accidents: DataFrame,
     grid: Grid = CITY,
+    max_age: timedelta | None = None,
 ) -> DataFrame:
-    """Bring a table of `alert_rows` up to date with both histories, the late events included.
+    """Bring an alert table up to date. In the differences, each key has its number of `alerts`.
 
     A late ride event can change only its own ride's alerts, and a late accident event only those of
-    its cell, so no others are raised again. Returns the `differences` that were applied.
+    its accident's cells, so no others are raised again.
     """
+    placed = with_accident_cell(accidents, grid)
     by_ride = matcher(late_rides, "ride_id")
-    by_cell = matcher(with_accident_cell(late_accidents, grid), "cell_id")
-    in_those_cells = by_cell(with_accident_cell(accidents, grid), "semi")
-    repaired = alert_rows(materialize(by_ride(rides, "semi")), accidents, grid).unionByName(
-        alert_rows(by_ride(rides, "anti"), materialize(in_those_cells), grid)
-    )
-    stored = table.read()
+    by_cell = matcher(matcher(late_accidents, "accident_id")(placed, "semi"), "cell_id")
+    repaired = alerts(materialize(by_ride(rides, "semi")), accidents, grid, max_age)
+    if not (in_those_cells := materialize(by_cell(placed, "semi"))).isEmpty():
+        repaired = repaired.unionByName(
+            alerts(by_ride(rides, "anti"), in_those_cells, grid, max_age)
+        )
+    repaired, stored = materialize(ALERTS.rows(repaired)), table.read()
     affected = by_ride(stored, "semi").unionByName(by_cell(by_ride(stored, "anti"), "semi"))
-    return _apply(table, affected, repaired)
+
+    keys = list(ALERTS.keys)
+    old, new = (it.groupBy(keys).agg(F.count("*").alias("alerts")) for it in (affected, repaired))
+    changes = materialize(differences(old, new, keys, "full"))
+    if not changes.isEmpty():
+        withdrawn = changes.select(*keys, F.lit(True).alias(DELETED))
+        raised = repaired.join(changes, keys, "semi")
+        table.upsert(raised.unionByName(withdrawn, allowMissingColumns=True), keys=keys)
+    return changes
 
 
 def repair_popular_places(
@@ -116,24 +137,28 @@ def repair_popular_places(
     late: DataFrame,
     threshold: int = DEFAULT_THRESHOLD,
     window: SlidingWindow = QUARTER_HOURS,
-) -> None:
-    """Bring a table of popular counts up to date with `placed` events, the `late` ones among them.
+    grid: Grid = CITY,
+) -> DataFrame:
+    """Bring a table of popular places up to date with `placed` events and the `late` ones of them.
 
     A place may only now pass the threshold, so the touched ones are counted again from the events.
     The history outside the span of the late events is not read.
     """
-    touched = window_counts(late, window)
+    keys, touched = list(PLACES.keys), materialize(window_counts(late, window))
     first, last = touched.selectExpr(
         "coalesce(unix_micros(min(window_start)), 0)", "coalesce(unix_micros(max(window_end)), 0)"
     ).first()
-    then = f"event_time BETWEEN timestamp_micros({first}L) AND timestamp_micros({last}L)"
-    counts = above_threshold(window_counts(placed.where(then), window), threshold)
-    recounted = counts.join(touched, list(WINDOW_PLACE), "semi").select(*WINDOW_PLACE, "ride_count")
-    changes = differences(table.read(), recounted, WINDOW_PLACE, "right")
-    table.upsert(as_upserts(changes, WINDOW_PLACE))
+    span = f"BETWEEN timestamp_micros({first}L) AND timestamp_micros({last}L)"
+    counts = window_counts(placed.where(f"event_time {span}"), window).join(touched, keys, "semi")
+    affected = table.read().where(f"window_start {span}").join(touched, keys, "semi")
+    return _apply(table, keys, affected, PLACES.rows(place_report(counts, threshold, grid)))
 
 
-def _apply(table: Table, affected: DataFrame, repaired: DataFrame) -> DataFrame:
-    changes = materialize(differences(affected, repaired, table.keys, "full"))
-    table.upsert(as_upserts(changes, table.keys))
+def _apply(
+    table: Table, keys: Sequence[str], affected: DataFrame, repaired: DataFrame
+) -> DataFrame:
+    require_schema(affected, repaired.schema, table.path)
+    changes = materialize(differences(affected, repaired, keys, "full"))
+    if not changes.isEmpty():
+        table.upsert(as_upserts(changes, keys), keys=keys)
     return changes

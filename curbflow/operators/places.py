@@ -43,10 +43,15 @@ def window_counts(placed: DataFrame, window: SlidingWindow = QUARTER_HOURS) -> D
     )
 
 
-def above_threshold(counts: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
-    """Keep the counts that are strictly above `threshold`."""
+def require_threshold(threshold: int) -> None:
+    """Reject a popularity threshold that is not a whole number from 0."""
     if not isinstance(threshold, int) or threshold < 0:
         raise ValueError(f"the threshold must be a whole number from 0, not {threshold!r}")
+
+
+def above_threshold(counts: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
+    """Keep the counts that are strictly above `threshold`."""
+    require_threshold(threshold)
     return counts.where(f"ride_count > {threshold}")
 
 

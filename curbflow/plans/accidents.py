@@ -14,7 +14,8 @@ from curbflow.operators.backfills import backfill_alerts
 from curbflow.operators.cells import along_route, with_accident_cell
 from curbflow.operators.cleansing import clean_rides
 from curbflow.operators.lateness import split_by_lateness
-from curbflow.operators.merges import ALERT_KEY, OUTCOME, alert_rows, repair_alerts
+from curbflow.operators.layouts import ALERTS
+from curbflow.operators.merges import OUTCOME, repair_alerts
 from curbflow.operators.skew import hot_keys, use_all_cores
 from curbflow.plans.trips import all_trips, plausible_trips
 from curbflow.schemas import ACCIDENT, RIDE
@@ -112,7 +113,7 @@ def accident_delays_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     rides, accidents = (read_full_table(spark, data_dir, name) for name in ("rides", "accidents"))
     output = Table.scratch(spark, "alerts")
     backfill_alerts(rides, accidents, output)
-    return output.read().drop("alert_date")
+    return output.read().drop(ALERTS.date)
 
 
 def alert_late_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,15 +121,22 @@ def alert_late_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     rides, accidents = _tables(spark, data_dir)
     on_time_rides, late_rides = split_by_lateness(rides)
     on_time_accidents, late_accidents = split_by_lateness(accidents)
-    table = Table.scratch(spark, "alerts", ALERT_KEY)
-    table.replace(alert_rows(on_time_rides, on_time_accidents))
+    table = Table.scratch(spark, "alerts")
+    backfill_alerts(materialize(on_time_rides), materialize(on_time_accidents), table)
     changes = repair_alerts(table, rides, late_rides, accidents, late_accidents)
-    return changes.selectExpr(*ALERT_KEY, OUTCOME, "old.alerts AS old_alerts", "new.alerts")
+    report = changes.selectExpr(*ALERTS.keys, OUTCOME, "old.alerts AS old_alerts", "new.alerts")
+    return report.withColumnRenamed("seq", "start_seq")
 
 
 def accident_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the alert job emits when both histories are replayed through it."""
-    return replay_into_table(jobs.alert_job, *_tables(spark, data_dir))
+    return replay_into_table(jobs.alert_job, *_tables(spark, data_dir)).drop(ALERTS.date)
+
+
+def accident_delays_by_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alerts that are raised at once when both histories are replayed in order of arrival."""
+    rides, accidents = (read_full_table(spark, data_dir, name) for name in ("rides", "accidents"))
+    return replay_into_table(jobs.arrival_alert_job, rides, accidents, position="seq")
 
 
 def stream_accident_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,11 +14,11 @@ from curbflow.operators.skew import use_all_cores
 from curbflow.schemas import ACCIDENT, RIDE
 from curbflow.sources.datasets import read_full_table, read_table
 from curbflow.sources.lines import well_formed
-from curbflow.sources.messages import decode_messages, encode_rides
+from curbflow.sources.messages import EXTRA_NAMES, decode_messages, encode_rides
 from curbflow.sources.scratch import scratch_path
 from curbflow.sources.tables import Table
 from curbflow.sources.topics import FolderTopic
-from curbflow.streaming.ingest import archive_job, cleansing_job, ingest_job
+from curbflow.streaming.ingest import archive_job, cleansing_job, ingest_job, relay_job
 from curbflow.streaming.replay import BY_MESSAGE_TIME, Replay
 
 
@@ -80,6 +80,21 @@ def ride_cleansing(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_messages(topic.table.read()).selectExpr("string(msg_key) AS msg_key", *RIDE.names)
 
 
+def ride_topic_relay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The topic of in-city rides that the relay job fills, with each record's further members."""
+    messages = read_table(spark, data_dir, "ride_messages")
+    replay = Replay(messages, BY_MESSAGE_TIME)
+    raw = replay.feed(use_all_cores(messages)).stream()
+    cleansed = FolderTopic(spark, scratch_path(spark, "topic"))
+    replay.run(relay_job(raw, cleansed, replay.checkpoint(), Table.scratch(spark, "quarantine")))
+    return decode_messages(cleansed.table.read()).selectExpr(
+        "string(msg_key) AS msg_key",
+        *RIDE.names,
+        f"{EXTRA_NAMES} AS extra_names",
+        "string(msg_value) AS msg_value",
+    )
+
+
 def ride_cleansing_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dated tables of kept and of rejected ride events, together."""
     kept, rejects = Table.scratch(spark, "cleansed"), Table.scratch(spark, "rejects")

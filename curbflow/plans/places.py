@@ -14,6 +14,7 @@ from curbflow.operators.backfills import backfill_popular_places, replace_by_dat
 from curbflow.operators.cells import along_route, with_center, with_event_cell
 from curbflow.operators.cleansing import clean_rides, distinct_starts, geofence, with_points
 from curbflow.operators.lateness import split_by_lateness
+from curbflow.operators.layouts import PLACES
 from curbflow.operators.merges import repair_popular_places
 from curbflow.operators.places import WINDOW_PLACE, above_threshold, placed_events, window_counts
 from curbflow.operators.skew import use_all_cores
@@ -70,13 +71,15 @@ def popularity_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def popular_places(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the popular-places job emits when the ride history is replayed through it."""
-    return replay_into_table(jobs.popular_places_job, read_table(spark, data_dir, "rides"))
+    rides = read_table(spark, data_dir, "rides")
+    return replay_into_table(jobs.popular_places_job, rides).drop(PLACES.date)
 
 
 def stream_sliding_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every finished window's counts from the stream, with no place held back by a threshold."""
     every_place = partial(jobs.popular_places_job, threshold=0)
-    return replay_into_table(every_place, read_table(spark, data_dir, "rides")).drop("lon", "lat")
+    counts = replay_into_table(every_place, read_table(spark, data_dir, "rides"))
+    return counts.drop("lon", "lat", PLACES.date)
 
 
 def popular_places_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,15 +87,15 @@ def popular_places_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     rides = well_formed(load_text_table(spark, data_dir, "ride_lines", RIDE), RIDE)
     output = Table.scratch(spark, "places")
     backfill_popular_places(rides, output, _ARCHIVE_THRESHOLD)
-    return output.read().drop("window_date")
+    return output.read().drop(PLACES.date)
 
 
 def popular_places_late_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The popular-places table after late events have corrected it, with what each row was."""
     rides = read_table(spark, data_dir, "rides")
     on_time, late_rides = split_by_lateness(rides)
-    table = Table.scratch(spark, "places", WINDOW_PLACE)
-    table.replace(places.popular_places(on_time).select(*WINDOW_PLACE, "ride_count"))
+    table = Table.scratch(spark, "places")
+    backfill_popular_places(on_time, table)
 
     late = materialize(placed_events(late_rides).select("event_time", *places.PLACE))
     repair_popular_places(table, placed_events(rides), late)

@@ -9,7 +9,8 @@ from curbflow.analytics.load import peak_loads
 from curbflow.operators.backfills import backfill_trips
 from curbflow.operators.cleansing import EVENT_ORDER, clean_rides
 from curbflow.operators.lateness import split_by_lateness
-from curbflow.operators.merges import OUTCOME, TRIP_KEY, repair_trips, trip_rows
+from curbflow.operators.layouts import TRIPS
+from curbflow.operators.merges import OUTCOME, repair_trips
 from curbflow.operators.skew import hot_keys, use_all_cores
 from curbflow.operators.trips import IMPLAUSIBILITY, link_events, plausible, trips, unpaired
 from curbflow.sources.datasets import read_full_table, read_table
@@ -46,18 +47,18 @@ def ride_speed_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dated trip table, rebuilt from the whole ride history."""
     output = Table.scratch(spark, "trips")
     backfill_trips(read_full_table(spark, data_dir, "rides"), output)
-    return output.read().drop("end_date")
+    return output.read().drop(TRIPS.date)
 
 
 def trip_late_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips that late events add to, change in or take out of a stored trip table."""
     rides = read_table(spark, data_dir, "rides")
     on_time, late = split_by_lateness(rides)
-    table = Table.scratch(spark, "trips", TRIP_KEY)
-    table.replace(trip_rows(on_time))
+    table = Table.scratch(spark, "trips")
+    backfill_trips(on_time, table)
     changes = repair_trips(table, rides, late)
     return changes.where("old.end_seq IS DISTINCT FROM new.end_seq").selectExpr(
-        *TRIP_KEY,
+        *TRIPS.keys,
         OUTCOME,
         "old.end_time AS old_end_time",
         "old.end_seq AS old_end_seq",
@@ -76,7 +77,7 @@ def unpaired_ride_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def implausible_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips whose distance, duration or speed cannot be right, each with the reason."""
     judged = all_trips(spark, data_dir).selectExpr(
-        *TRIP_KEY, "end_time", "travel_distance", "duration_ms", f"{IMPLAUSIBILITY} AS reason"
+        *TRIPS.keys, "end_time", "travel_distance", "duration_ms", f"{IMPLAUSIBILITY} AS reason"
     )
     return judged.where("reason IS NOT NULL")
 
@@ -114,7 +115,7 @@ def cleansed_ride_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_trip_pairing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trip table as the streaming job builds it from the ride feed."""
-    return replay_into_table(jobs.trip_job, read_table(spark, data_dir, "rides"))
+    return replay_into_table(jobs.trip_job, read_table(spark, data_dir, "rides")).drop(TRIPS.date)
 
 
 def stream_trip_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,16 +48,22 @@ class Feed:
         return require_schema(rows, self.schema, self.path)
 
     def stream(self) -> DataFrame:
-        """The events as their files arrive."""
+        """The events as their files arrive.
+
+        Further columns of Parquet files stay if `schema` declares them or a file has them already.
+        """
         if self.format == "text":
             return self._events(self.line_stream())
-        reader = self.spark.readStream.schema(self.schema).options(**self._pace())
+        reader = self.spark.readStream.schema(self._stored_schema()).options(**self._pace())
         return reader.parquet(self.path, recursiveFileLookup=True)
 
     def line_stream(self) -> DataFrame:
         """The raw lines of a text feed as their files arrive."""
         return read_text(self.spark, self.path, streaming=True, **self._pace())
 
+    def _stored_schema(self) -> StructType:
+        return self.read().schema if Folder(self.spark, self.path).has_data() else self.schema
+
     def _events(self, text: DataFrame) -> DataFrame:
         return well_formed(parse_lines(text, self.schema), self.schema)
 

@@ -22,6 +22,17 @@ class Folder:
         """Whether anything has this path, which may be a glob pattern."""
         return bool(self._files.globStatus(self._hadoop_path(self.path)))
 
+    def has_data(self) -> bool:
+        """Whether a file that Spark's readers do not skip lies at or under this path."""
+        waiting = list(self._files.globStatus(self._hadoop_path(self.path)) or ())
+        while waiting:
+            item = waiting.pop()
+            if item.isFile():
+                return True
+            inside = self._files.globStatus(self._hadoop_path(item.getPath(), "[^_.]*"))
+            waiting += inside or ()
+        return False
+
     def create(self, name: str = "") -> None:
         """Make a subfolder unless it exists."""
         if not self._files.exists(self._child(name)) and self._files.mkdirs(self._child(name)):
@@ -46,11 +57,12 @@ class Folder:
             raise OSError(f"could not publish {self.path}/{name}")
         self._made.add(name)
 
-    def publish_text(self, folder: str, text: str) -> None:
-        """Let a new text file appear in a subfolder, complete from the first moment."""
-        name = uuid.uuid4().hex
-        self.write_text(f"{folder}/_{name}", text)
-        self.publish(f"{folder}/_{name}", f"{folder}/{name}")
+    def publish_text(self, folder: str, text: str, name: str | None = None) -> None:
+        """Let a text file appear in a subfolder, complete from the first moment, unless it exists."""
+        attempt = uuid.uuid4().hex
+        if not self._files.exists(self._child(target := f"{folder}/{name or attempt}")):
+            self.write_text(f"{folder}/_{attempt}", text)
+            self.publish(f"{folder}/_{attempt}", target)
 
     def withdraw(self, name: str) -> None:
         """Remove a subfolder if this very object made it; anything else is left alone."""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
@@ -10,18 +12,33 @@ from curbflow.functions.columns import computed_once
 from curbflow.schemas import RIDE
 from curbflow.sources.lines import SPELLINGS, values_if_ok
 
-ARRIVAL_ORDER = ("msg_time", "msg_partition", "msg_offset")
+POSITION = ("msg_partition", "msg_offset")
+ARRIVAL_ORDER = ("msg_time", *POSITION)
+RIDE_KEY = "binary(string(ride_id)) AS msg_key"
+
+# The sorted names of a well-formed value's members that are not null and not ride columns.
+EXTRA_NAMES = f"""sort_array(array_except(
+    filter(
+        map_entries(from_json(string(msg_value), 'map<string, string>')), it -> it.value IS NOT NULL
+    ).key,
+    array({", ".join(map(repr, RIDE.names))})))"""
 
 _TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 _NUMBERS = [field.name for field in RIDE if field.dataType == DoubleType()]
 
+# A value is parsed inside a wrapper. It cannot guess the wrapper's name or closing mark, so it
+# cannot close the wrapper early and pass for one object.
+_WRAPPER = f"items{secrets.token_hex(8)}"
+_CLOSING_MARK = secrets.randbits(62)
+
 
 def encode_rides(rides: DataFrame, *keep: str) -> DataFrame:
-    """One message per event, with binary `msg_key` and `msg_value` and the columns in `keep`."""
-    value = F.to_json(F.struct(*RIDE.names), {"timestampFormat": _TIME_FORMAT, "timeZone": "UTC"})
-    return rides.select(
-        *keep, F.expr("binary(string(ride_id)) AS msg_key"), value.cast("binary").alias("msg_value")
-    )
+    """One message per event, with binary `msg_key` and `msg_value` and the columns in `keep`.
+
+    The value holds the whole row, columns beyond the declared ones included.
+    """
+    value = F.to_json(F.struct("*"), {"timestampFormat": _TIME_FORMAT, "timeZone": "UTC"})
+    return rides.select(*keep, F.expr(RIDE_KEY), value.cast("binary").alias("msg_value"))
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
@@ -33,7 +50,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     """
     members = {field.name: field.dataType.simpleString() for field in RIDE}
     parsed = computed_once(messages, _json=_read_object(members | {"event_time": "string"}))
-    parsed = parsed.withColumn("_member", F.expr("get(_json.items, 0)"))
+    parsed = parsed.withColumn("_member", F.expr(f"get(_json.{_WRAPPER}, 0)"))
 
     time = rf"""IF(_member.event_time RLIKE r'\A{SPELLINGS["timestamp"]}\z',
                    try_cast(_member.event_time AS timestamp), NULL)"""
@@ -43,7 +60,8 @@ def decode_messages(messages: DataFrame) -> DataFrame:
 
     status = f"""CASE
         WHEN coalesce(length(msg_value), 0) = 0 THEN 'empty'
-        WHEN _json.fault IS NULL AND size(_json.items) = 2 AND _event.seq IS NOT NULL
+        WHEN _json.fault IS NULL AND size(_json.{_WRAPPER}) = 2
+            AND get(_json.{_WRAPPER}, 1).seq = {_CLOSING_MARK}L AND _event.seq IS NOT NULL
             AND (_event.event_time IS NOT NULL OR _member.event_time IS NULL)
             AND is_valid_utf8(string(msg_value)) AND {_has_standard_numbers()} THEN 'ok'
         ELSE 'malformed' END"""
@@ -56,8 +74,8 @@ def _read_object(members: dict[str, str]) -> str:
     """Parse the value as the first of two array items, which exposes any text that trails it."""
     fields = ", ".join(f"{name}: {kind}" for name, kind in members.items())
     return f"""from_json(
-        concat('{{"items":[', string(msg_value), ',{{}}]}}'),
-        'items array<struct<{fields}>>, fault string',
+        concat('{{"{_WRAPPER}":[', string(msg_value), ',{{"seq":{_CLOSING_MARK}}}]}}'),
+        '{_WRAPPER} array<struct<{fields}>>, fault string',
         map('columnNameOfCorruptRecord', 'fault', 'allowSingleQuotes', 'false'))"""
 
 

@@ -10,20 +10,24 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from curbflow.schemas import SchemaError
 from curbflow.sources.folders import Folder
 from curbflow.sources.scratch import scratch_path
 
 DELETED = "_deleted"
 
+_VERSION = "_version"
 _DESCRIPTION = "_table.json"
-_WRITE_NAME = re.compile(r"([0-9]{10})-(snapshot|rows|changes)-(.+)")
+_KINDS = ("snapshot", "rows", "changes")
+_WRITE_NAME = re.compile(rf"([0-9]{{10}})-({'|'.join(_KINDS)})-(.+)")
 
 
 class _Write(NamedTuple):
@@ -39,6 +43,8 @@ class _Write(NamedTuple):
 class Table:
     """A folder of Parquet writes. Give it `keys` to upsert into it, or none to append to it.
 
+    Only `replace` may change the columns or the keys; any other such write is refused unmade.
+
     A write may carry a `tag`, such as the identity of a micro-batch. If the latest write of that
     kind has the same tag, the new one is a retry and is skipped.
     """
@@ -64,6 +70,17 @@ class Table:
         writes = self._writes()
         return int(writes[-1].number) if writes else 0
 
+    @property
+    def current_paths(self) -> list[str]:
+        """The folders of the current content. After `replace` it is one, for any Parquet reader."""
+        return [f"{self.path}/{write.name}" for write in _since_snapshot(self._writes())]
+
+    @property
+    def superseded_paths(self) -> list[str]:
+        """The folders that no reader needs any more, for a retention policy to remove."""
+        paths = [f"{self.path}/{write.name}" for write in self._writes()]
+        return paths[: -len(self.current_paths)]
+
     def replace(
         self, rows: DataFrame, tag: str | None = None, partition_by: str | None = None
     ) -> None:
@@ -76,17 +93,26 @@ class Table:
             raise ValueError("a table with keys takes upserts, not appends")
         self._write(rows, "rows", tag)
 
-    def upsert(self, changes: DataFrame, tag: str | None = None, compact_every: int = 32) -> None:
-        """Set one row per key, or remove the key where the optional `_deleted` column is true.
+    def upsert(
+        self,
+        changes: DataFrame,
+        tag: str | None = None,
+        compact_every: int = 32,
+        keys: Sequence[str] = (),
+    ) -> None:
+        """Replace all rows of each key by those of `changes` whose optional `_deleted` is not true.
+
+        With `keys`, this also corrects a table that is otherwise appended to.
 
         Only the changes are written. Every so often they are folded into a new snapshot, but only
         if they outweigh the last one, so that all rewriting costs about as much as the changes did.
         """
-        if not self.keys:
-            raise ValueError("an upsert needs a table with keys")
+        if not (keys := keys or self.keys):
+            raise ValueError("an upsert needs keys")
         if DELETED not in changes.columns:
             changes = changes.withColumn(DELETED, F.lit(False))
-        self._write(changes, "changes", tag)
+        numbered = changes.withColumn(_VERSION, F.lit(self.version + 1))
+        self._write(numbered, "changes", tag, keys=keys)
         if self.version % compact_every == 0:
             oldest, *later = (self._folder.size(it.name) for it in _since_snapshot(self._writes()))
             if sum(later) >= oldest:
@@ -99,22 +125,26 @@ class Table:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
         return rows
 
-    def read_before(self, tag: str | None) -> DataFrame | None:
-        """The content without the writes that carry `tag`, or None if there are no others."""
+    def read_before(
+        self, tag: str | None, choose: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame | None:
+        """The content without the writes that carry `tag`, or None if there are no others.
+
+        `choose` may narrow it to some keys, which happens before changes are merged.
+        """
         writes = _since_snapshot([write for write in self._writes() if write.tag != tag])
-        stored = self._load([write for write in writes if write.kind != "changes"])
-        changes = self._load([write for write in writes if write.kind == "changes"])
-        if changes is None:
-            return stored
-        keys = self._description(writes[-1])["keys"]
-        newest = changes.groupBy(*keys).agg(
-            F.max_by(F.struct(*changes.columns), "_metadata.file_path").alias("_row")
-        )
-        current = newest.select("_row.*").where(f"NOT {DELETED}").drop(DELETED)
-        if stored is None:
-            return current
-        same_key = [stored[key].eqNullSafe(changes[key]) for key in keys]
-        return stored.join(changes, same_key, "anti").unionByName(current)
+        kinds = {kind: [it for it in writes if it.kind == kind] for kind in _KINDS}
+        parts = [choose(self._load(own)) for own in kinds.values() if own]
+        if not parts:
+            return None
+        rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+        if not kinds["changes"]:
+            return rows
+        key = F.struct(*self._description(kinds["changes"][-1])["keys"])
+        latest = parts[-1].groupBy(key.alias("_key")).agg(F.max(_VERSION).alias("_latest"))
+        is_replaced = (key == F.col("_key")) & F.expr(f"coalesce({_VERSION}, 0) < _latest")
+        current = rows.where(f"{DELETED} IS NOT TRUE").join(latest, is_replaced, "anti")
+        return current.drop(DELETED, _VERSION)
 
     def forget_superseded(self) -> None:
         """Remove what this object wrote before the last two snapshots; a retry needs no more."""
@@ -133,23 +163,39 @@ class Table:
         return [_Write(*match.groups()) for match in matches if match]
 
     def _write(
-        self, rows: DataFrame, kind: str, tag: str | None, partition_by: str | None = None
+        self,
+        rows: DataFrame,
+        kind: str,
+        tag: str | None,
+        partition_by: str | None = None,
+        keys: Sequence[str] = (),
     ) -> None:
         self._written = self._writes()
         if any((write.kind, write.tag) == (kind, tag) for write in self._written[-2:]):
             return
+        keys = list(keys or self.keys)
+        if kind != "snapshot" and self._written:
+            keys = self._fitting_keys(rows.schema, keys)
         attempt = uuid.uuid4().hex
         staged = f"_staged-{attempt}"
         rows.write.parquet(f"{self.path}/{staged}", partitionBy=partition_by)
-        description = {"schema": rows.schema.jsonValue(), "keys": self.keys}
+        description = {"schema": rows.schema.jsonValue(), "keys": keys}
         self._folder.write_text(f"{staged}/{_DESCRIPTION}", json.dumps(description))
         write = _Write(f"{self.version + 1:010d}", kind, tag or attempt)
         self._folder.publish(staged, write.name)
         self._written.append(write)
 
-    def _load(self, writes: list[_Write]) -> DataFrame | None:
-        if not writes:
-            return None
+    def _fitting_keys(self, schema: StructType, keys: list[str]) -> list[str]:
+        """The table's keys after a write, which must agree with the one before it."""
+        earlier = self._description(self._written[-1])
+        stored, given = _columns(StructType.fromJson(earlier["schema"])), _columns(schema)
+        if stored != given:
+            raise SchemaError(f"{self.path} and the new rows differ in {sorted(stored ^ given)}")
+        if keys and earlier["keys"] not in ([], keys):
+            raise SchemaError(f"{self.path} has the keys {earlier['keys']}, not {keys}")
+        return keys or earlier["keys"]
+
+    def _load(self, writes: list[_Write]) -> DataFrame:
         schema = StructType.fromJson(self._description(writes[-1])["schema"])
         paths = [f"{self.path}/{write.name}" for write in writes]
         return self.spark.read.schema(schema).parquet(*paths)
@@ -158,6 +204,10 @@ class Table:
         return json.loads(self._folder.read_text(f"{write.name}/{_DESCRIPTION}"))
 
 
+def _columns(schema: StructType) -> set[str]:
+    return {field.simpleString() for field in schema if field.name not in (DELETED, _VERSION)}
+
+
 def _since_snapshot(writes: list[_Write]) -> list[_Write]:
     snapshots = [place for place, write in enumerate(writes) if write.kind == "snapshot"]
     return writes[snapshots[-1] :] if snapshots else writes

@@ -29,13 +29,17 @@ class Topic(Protocol):
     def subscribe(self) -> DataFrame:
         """The messages as a stream with the message schema."""
 
+    def read(self) -> DataFrame:
+        """All messages that the topic holds now."""
+
 
 @dataclass(frozen=True)
 class KafkaTopic:
     """A Kafka topic. Needs Spark's Kafka connector on the class path.
 
     Kafka delivers at least once. Pairing is unaffected by a repeated message, and the archive job
-    drops repeats. Offsets live in the consumer's checkpoint, and `group` prefixes its group ids.
+    drops repeats. Offsets live in the consumer's checkpoint, and `group` is used exactly as given,
+    so no two running jobs should share one.
     """
 
     spark: SparkSession
@@ -67,7 +71,7 @@ class KafkaTopic:
             "kafka.bootstrap.servers": self.brokers,
             "subscribe": self.name,
             "startingOffsets": self.starting_offsets,
-            "groupIdPrefix": self.group,
+            "kafka.group.id": self.group,
             "maxOffsetsPerTrigger": self.max_offsets_per_trigger,
         }
         return {name: str(value) for name, value in options.items() if value is not None}
@@ -80,6 +84,10 @@ class KafkaTopic:
         reader = self.spark.readStream.format("kafka").options(**self.consumer_options())
         return from_kafka_records(reader.load())
 
+    def read(self) -> DataFrame:
+        options = {"kafka.bootstrap.servers": self.brokers, "subscribe": self.name}
+        return from_kafka_records(self.spark.read.format("kafka").options(**options).load())
+
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """Rename the Kafka connector's columns to those of the message schema."""
@@ -119,3 +127,6 @@ class FolderTopic:
     def subscribe(self) -> DataFrame:
         spark, path = self.table.spark, self.table.path
         return Feed(spark, path, MESSAGE, "parquet", self._max_files_per_trigger).stream()
+
+    def read(self) -> DataFrame:
+        return Feed(self.table.spark, self.table.path, MESSAGE).read()

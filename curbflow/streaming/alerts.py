@@ -1,7 +1,7 @@
 """Jobs that watch the ride and accident streams together.
 
-Only the rides move the watermark, so the accident feed may be quiet or run far ahead. In return, it
-must not lag the rides by more than the lateness allowance.
+Only the rides move time on, so the accident feed may be quiet or run far ahead. If it lags by more
+than the lateness allowance, its events are kept as late ones, and a clearance still frees its cell.
 
 With a `max_age`, rides never ended and accidents never cleared are forgotten after that long.
 """
@@ -12,54 +12,79 @@ from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from curbflow.functions.grid import CITY, Grid
 from curbflow.functions.times import micros, require_positive
 from curbflow.operators.accidents import AccidentLog
 from curbflow.operators.activity import RideActivity
 from curbflow.operators.alerts import all_clear_notices, occupancy, onset_alerts, start_alerts
-from curbflow.operators.cleansing import EVENT_ORDER, ONSET, POINTS, clean_accidents, clean_rides
+from curbflow.operators.cleansing import (
+    CLEARANCE,
+    EVENT_ORDER,
+    ONSET,
+    POINTS,
+    clean_accidents,
+    clean_rides,
+)
 from curbflow.operators.lateness import DEFAULT_ALLOWANCE
-from curbflow.operators.merges import as_upserts, differences
+from curbflow.operators.layouts import ALERTS
 from curbflow.operators.notices import DEFAULT_GAP, as_notices, merge_notices
 from curbflow.schemas import ACCIDENT, RIDE, require_schema
 from curbflow.sources.sinks import Sink
 from curbflow.sources.tables import Table
+from curbflow.streaming.board import board_changes
 from curbflow.streaming.job import Job
-from curbflow.streaming.stretches import Stretch, in_event_order
+from curbflow.streaming.stretches import OpenRides, Stretch, in_arrival_order, in_event_order
 
 _ROUTE_COLUMNS = ["ride_id", *EVENT_ORDER, *POINTS]
 _ACCIDENT_COLUMNS = ["accident_id", *EVENT_ORDER, "cell_id"]
 
 
 class _Scene:
-    """The rides and accidents active during a stretch. Those that outlast it are carried on."""
+    """The rides and accidents active during a stretch. Those that outlast it are carried on.
+
+    Only the rides that the stretch touches are sequenced. `backdate` is applied to carried rows.
+    """
 
     def __init__(
-        self, stretch: Stretch, ride_columns: list[str], grid: Grid, max_age: timedelta | None
+        self,
+        stretch: Stretch,
+        grid: Grid,
+        max_age: timedelta | None = None,
+        backdate: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> None:
-        self.stretch = stretch
-        self._ride_columns = ride_columns
-        rides = stretch.resume("rides", self._rides(stretch.events))
-        activity = RideActivity(rides, grid, stretch.hot("ride_id"))
-        self.ride_periods = stretch.cache(activity.periods(max_age))
-        accidents = stretch.events.where("accident_id IS NOT NULL").select(_ACCIDENT_COLUMNS)
-        self.log = AccidentLog(stretch.cache(stretch.resume("accidents", accidents)), grid, max_age)
-
+        self.stretch, self._backdate = stretch, backdate
+        self.rides = stretch.events.where("ride_id IS NOT NULL").drop("accident_id", "cell_id")
+        self.onsets = stretch.events.where(f"kind = {ONSET}")
         outlasts = f"closed_time IS NULL OR unix_micros(closed_time) > {stretch.horizon}L"
-        self.open_rides = self.ride_periods.where(outlasts).select(ride_columns)
+
+        self.carried = OpenRides(stretch, "rides", self.rides, max_age)
+        rides = self.rides.unionByName(backdate(self.carried.touched))
+        activity = RideActivity(rides, grid, stretch.hot(rides, "ride_id"))
+        self._touched_periods = stretch.share(activity.periods(max_age))
+        self.open_rides = self._touched_periods.where(outlasts).drop("closed_time", "closed_seq")
+        self.carried.keep(self.open_rides)
+
+        reports = stretch.events.where("accident_id IS NOT NULL").select(_ACCIDENT_COLUMNS)
+        self.carried_accidents = backdate(stretch.resume("accidents", reports.limit(0)))
+        accidents = stretch.cache(reports.unionByName(self.carried_accidents))
+        self.log = AccidentLog(accidents, grid, max_age)
         self.open_accidents = self.log.periods.where(outlasts).select(_ACCIDENT_COLUMNS)
-        stretch.carry("rides", self.open_rides)
-        stretch.carry("accidents", self.open_accidents)
+        if max_age is not None or stretch.may_have(ONSET, CLEARANCE):
+            stretch.carry("accidents", self.open_accidents)
+
+    def periods_for(self, kind: int) -> DataFrame:
+        """The ride periods that accident events of `kind` meet. Without any, no old ride is read."""
+        if not self.stretch.may_have(kind):
+            return self._touched_periods.limit(0)
+        dormant = self._backdate(self.carried.dormant)
+        return self._touched_periods.unionByName(dormant, allowMissingColumns=True)
 
     def alerts(self) -> DataFrame:
         """The alerts that the stretch's own events cause."""
-        causes = self.stretch.events_with_copies
-        on_onset = onset_alerts(self.ride_periods, causes.where(f"kind = {ONSET}"), self.log)
-        return start_alerts(self._rides(causes), self.log).unionByName(on_onset)
-
-    def _rides(self, events: DataFrame) -> DataFrame:
-        return events.where("ride_id IS NOT NULL").select(self._ride_columns)
+        on_onset = onset_alerts(self.periods_for(ONSET), self.onsets, self.log)
+        return start_alerts(self.rides, self.log).unionByName(on_onset)
 
 
 def alert_job(
@@ -74,11 +99,44 @@ def alert_job(
     """Alert ongoing rides whose route crosses a cell with an ongoing accident."""
 
     def emit(scene: _Scene) -> None:
-        scene.stretch.write(sink.append, scene.alerts())
+        scene.stretch.write(sink.append, ALERTS.rows(scene.alerts()))
 
     return _watch(rides, accidents, checkpoint, grid, lateness, emit, max_age, whole_rides=True)
 
 
+def arrival_alert_job(
+    rides: DataFrame, accidents: DataFrame, sink: Sink, checkpoint: str, grid: Grid = CITY
+) -> Job:
+    """Alert in the micro-batch that brings the causing event, whose `seq` becomes `cause_seq`.
+
+    Event times order nothing, so nothing waits and nothing is late. Earlier batches come first, and
+    within one the order is by `seq` across both feeds, accidents first. An END or a clearance that
+    finds nothing active is dropped.
+    """
+
+    def timed_by_arrival(events: DataFrame) -> DataFrame:
+        # At equal times a clearance comes last, so it is moved to the end of the step before.
+        turn = F.expr(f"timestamp_micros(seq - int(kind = {CLEARANCE}))")
+        return events.withColumns({"_stamp": F.col("event_time"), "event_time": turn})
+
+    def emit(stretch: Stretch) -> None:
+        first = min((group.first for group in stretch.census), default=0)
+        before = F.timestamp_micros(F.lit(first - 1))
+        scene = _Scene(stretch, grid, backdate=lambda rows: rows.withColumn("event_time", before))
+        periods = scene.periods_for(ONSET)
+        raised = start_alerts(scene.rides, scene.log).selectExpr("*", "_stamp AS _caused")
+        raised = raised.unionByName(onset_alerts(periods, scene.onsets, scene.log, _caused="_stamp"))
+        stamps = {
+            "event_time": F.col("_stamp"),
+            "alert_time": F.col("_caused"),
+            "cause_seq": F.unix_micros("alert_time"),
+        }
+        stretch.write(sink.append, raised.withColumns(stamps).drop("_stamp", "_caused"))
+
+    events = timed_by_arrival(_both_feeds(rides, accidents, grid, whole_rides=True))
+    return in_arrival_order(Job(rides.sparkSession, checkpoint), events, emit)
+
+
 def all_clear_job(
     rides: DataFrame,
     accidents: DataFrame,
@@ -90,7 +148,8 @@ def all_clear_job(
     """Tell ongoing rides when the last accident in a cell on their route has been cleared."""
 
     def emit(scene: _Scene) -> None:
-        scene.stretch.write(sink.append, all_clear_notices(scene.ride_periods, scene.log))
+        notices = all_clear_notices(scene.periods_for(CLEARANCE), scene.log)
+        scene.stretch.write(sink.append, notices)
 
     return _watch(rides, accidents, checkpoint, grid, lateness, emit)
 
@@ -111,7 +170,7 @@ def digest_job(
     def emit(scene: _Scene) -> None:
         stretch = scene.stretch
         parts = stretch.resume("notices", as_notices(scene.alerts(), gap))
-        notices = stretch.cache(merge_notices(parts, gap))
+        notices = stretch.share(merge_notices(parts, gap))
         is_final = f"unix_micros(last_time) <= {stretch.horizon - micros(gap)}L"
         finished = notices.where(is_final).selectExpr(
             "* EXCEPT (cells)", "bigint(size(cells)) AS cells"
@@ -135,10 +194,11 @@ def occupancy_job(
     board = Table(rides.sparkSession, output, ["cell_id"])
 
     def update(scene: _Scene) -> None:
-        cells = occupancy(scene.open_rides, scene.open_accidents, grid)
-        if (shown := board.read_before(scene.stretch.tag)) is not None:
-            cells = as_upserts(differences(shown, cells, board.keys, "full"), board.keys)
-        scene.stretch.write(board.upsert, cells)
+        stretch, cells = scene.stretch, occupancy(scene.open_rides, scene.open_accidents, grid)
+        if (shown := board.read_before(stretch.tag)) is not None:
+            before = occupancy(scene.carried.touched, scene.carried_accidents, grid)
+            cells = board_changes(shown, before, cells, scene.carried.dormant, grid, stretch.cache)
+        stretch.write(board.upsert, cells)
 
     return _watch(rides, accidents, checkpoint, grid, lateness, update, max_age)
 
@@ -154,13 +214,16 @@ def _watch(
     whole_rides: bool = False,
 ) -> Job:
     require_positive(max_age, "the maximum age")
-    ride_events = clean_rides(require_schema(rides, RIDE, "rides"), grid)
-    accident_events = clean_accidents(require_schema(accidents, ACCIDENT, "accidents"), grid)
-    columns = ride_events.columns if whole_rides else _ROUTE_COLUMNS
     return in_event_order(
         Job(rides.sparkSession, checkpoint),
-        ride_events.select(columns),
+        _both_feeds(rides, accidents, grid, whole_rides),
         lateness,
-        lambda stretch: process(_Scene(stretch, columns, grid, max_age)),
-        alongside=accident_events.select(_ACCIDENT_COLUMNS),
+        lambda stretch: process(_Scene(stretch, grid, max_age)),
     )
+
+
+def _both_feeds(rides: DataFrame, accidents: DataFrame, grid: Grid, whole_rides: bool) -> DataFrame:
+    rides = clean_rides(require_schema(rides, RIDE, "rides"), grid)
+    accidents = clean_accidents(require_schema(accidents, ACCIDENT, "accidents"), grid)
+    rides = rides if whole_rides else rides.select(_ROUTE_COLUMNS)
+    return rides.unionByName(accidents.select(_ACCIDENT_COLUMNS), allowMissingColumns=True)

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbflow.functions.grid import CITY, Grid
-from curbflow.operators.cleansing import geofence
+from curbflow.operators.cleansing import END, IS_COMPLETE, START, geofence
 from curbflow.schemas import MESSAGE, RIDE, require_schema
 from curbflow.sources.feeds import Feed
 from curbflow.sources.lines import (
@@ -19,12 +19,13 @@ from curbflow.sources.lines import (
     rank_lines,
     well_formed,
 )
-from curbflow.sources.messages import ARRIVAL_ORDER, decode_messages, encode_rides
+from curbflow.sources.messages import ARRIVAL_ORDER, RIDE_KEY, decode_messages, encode_rides
 from curbflow.sources.scratch import cached
 from curbflow.sources.sinks import Sink
 from curbflow.sources.tables import Table
 from curbflow.sources.topics import Topic
 from curbflow.streaming.job import Job
+from curbflow.streaming.stretches import MALFORMED
 
 
 def ingest_job(feed: Feed, sink: Sink, checkpoint: str, quarantine: Sink | None = None) -> Job:
@@ -43,6 +44,28 @@ def cleansing_job(
     return _each_delivery(rides, checkpoint, quarantine, publish)
 
 
+def relay_job(
+    messages: DataFrame,
+    topic: Topic,
+    checkpoint: str,
+    quarantine: Sink | None = None,
+    grid: Grid = CITY,
+) -> Job:
+    """Pass the messages whose ride starts and ends in the city on to `topic`, keyed by ride id.
+
+    A value is forwarded byte for byte, so members that this library does not know reach consumers.
+    """
+
+    def relay(batch: DataFrame, tag: str) -> None:
+        with cached(decode_messages(batch)) as decoded:
+            topic.publish(geofence(decoded, grid).selectExpr(RIDE_KEY, "msg_value"), tag)
+            if quarantine is not None:
+                quarantine.append(malformed(decoded, RIDE), tag)
+
+    require_schema(messages, MESSAGE, "messages")
+    return Job(messages.sparkSession, checkpoint).each_batch("relay", messages, relay)
+
+
 def archive_job(
     messages: DataFrame, archive: Table, checkpoint: str, quarantine: Sink | None = None
 ) -> Job:
@@ -58,10 +81,8 @@ def archive_job(
                 .groupBy(F.struct("ride_id", "seq").alias("identity"))
                 .agg(F.min_by(F.struct(*RIDE.names), F.struct(*ARRIVAL_ORDER)).alias("event"))
             )
-            low, high = decoded.selectExpr("min(seq)", "max(seq)").first()
             if (stored := archive.read_before(tag)) is not None:
-                # Events are stored roughly by seq, so this skips nearly all of a long archive.
-                known = stored.where(F.col("seq").between(low, high))
+                known = stored.where(_near_seqs(decoded))
                 seen = known.select(F.struct("ride_id", "seq").alias("identity"))
                 firsts = firsts.join(seen, "identity", "anti")
             archive.append(firsts.select("event.*"), tag)
@@ -72,12 +93,31 @@ def archive_job(
     return Job(messages.sparkSession, checkpoint).each_batch("archive", messages, store)
 
 
-def consume_rides(job: Job, messages: DataFrame, quarantine: Sink | None) -> DataFrame:
-    """The ride events in a stream of messages. A second query sets malformed ones aside."""
-    decoded = decode_messages(require_schema(messages, MESSAGE, "messages"))
-    if quarantine is not None:
-        job.each_batch("quarantine", malformed(decoded, RIDE), quarantine.append)
-    return well_formed(decoded, RIDE, *ARRIVAL_ORDER)
+def _near_seqs(events: DataFrame) -> str:
+    """A condition that all `seq` values of `events` meet, as a few ranges.
+
+    Events are stored roughly by seq, so it skips nearly all of a long archive. The ranges are cut by
+    order of magnitude behind the newest, so an old resend adds a small one and widens no other.
+    """
+    seqs = events.select("seq").dropna()
+    newest = seqs.agg(F.max("seq")).first()[0] or 0
+    magnitude = F.expr(f"floor(log2({newest}D - seq + 1))")
+    ranges = seqs.groupBy(magnitude).agg(F.min("seq"), F.max("seq")).collect()
+    return " OR ".join(f"seq BETWEEN {low}L AND {high}L" for _, low, high in ranges) or "false"
+
+
+def consume_rides(messages: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The `columns` of a message stream's complete events, and its malformed messages beside them."""
+    decoded = decode_messages(require_schema(messages, MESSAGE, "messages").select(MESSAGE.names))
+    return (
+        decoded.where(f"status = 'malformed' OR {IS_COMPLETE}")
+        .selectExpr(
+            "*",
+            f"CASE WHEN is_start THEN {START} WHEN NOT is_start THEN {END} END AS kind",
+            f"IF(status = 'malformed', struct({', '.join(MESSAGE.names)}), NULL) AS {MALFORMED}",
+        )
+        .select(*columns, MALFORMED)
+    )
 
 
 def quarantine_lines(job: Job, name: str, feed: Feed, quarantine: Sink) -> None:

@@ -3,26 +3,22 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
-from datetime import UTC, datetime, timedelta
+from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
-from curbflow.functions.times import DAY, micros, shifted
+from curbflow.functions.times import micros
 from curbflow.session import overridden, streaming_defaults
 from curbflow.sources.folders import Folder
+from curbflow.sources.tables import Table
+from curbflow.streaming.progress import END_OF_TIME, Progress
 
-CLOCK = "_clock"
-
-# Spark's watermark starts at the epoch and takes anything up to it for late. The watermark
-# therefore runs on a clock that is ahead of event time by more than the years before 1970.
-CLOCK_LEAD = 720_000 * DAY
+TICK = "_tick"
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
-_END_OF_TIME_MS = 2**52
 
 _WITHIN_A_BATCH = {
     # Spark turns this off for a stateful stream, but what is done with a batch is batch work.
@@ -32,19 +28,19 @@ _WITHIN_A_BATCH = {
 }
 
 
-def with_clock(events: DataFrame) -> DataFrame:
-    """Add `_clock`, each event's time as the watermark sees it."""
-    return events.selectExpr("*", f"{shifted('event_time', CLOCK_LEAD)} AS {CLOCK}")
-
-
 class Job:
-    """Resumes from `checkpoint`, which must be on shared storage and used by this job alone."""
+    """Resumes from `checkpoint`, which must be on shared storage and used by this job alone.
+
+    Events that arrive too late to count are kept in the table `late_events`, for the repairs.
+    """
 
     def __init__(self, spark: SparkSession, checkpoint: str) -> None:
         self.spark = spark
         self.folder = Folder(spark, checkpoint)
+        self.late_events = Table(spark, f"{self.folder.path}/late")
+        self._side_tables: dict[str, Table] = {}
         self._writers: list[DataStreamWriter] = []
-        self._lateness_ms: int | None = None
+        self._has_ticks = False
 
     def each_batch(
         self,
@@ -59,38 +55,48 @@ class Job:
             query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
             with overridden(batch.sparkSession, _WITHIN_A_BATCH):
                 process(batch, f"{query_id}.{batch_id}")
+            for table in self._side_tables.values():
+                table.forget_superseded()
 
         writer = stream.writeStream.outputMode(output_mode).foreachBatch(run_batch)
         self._writers.append(writer.option("checkpointLocation", f"{self.folder.path}/{name}"))
         return self
 
-    def watermarked(self, events: DataFrame, lateness: timedelta) -> DataFrame:
-        """Add the job's ticks, which have only a time, and a `_clock` column with the watermark.
-
-        Events may arrive up to `lateness` behind the newest one. Later ones may be dropped, which
-        the query's progress reports count.
-        """
-        if lateness < timedelta(0):
-            raise ValueError("the lateness allowance must not be negative")
-        self._lateness_ms = lateness // timedelta(milliseconds=1)
-        # Spark plans each micro-batch without its idle sources, yet state keys must keep their
-        # shape. So ticks take part from the first batch on, and their null columns are read, not
-        # constant.
+    def side_table(self, name: str, keys: Sequence[str] = ()) -> Table:
+        """A table in the checkpoint for rows that one micro-batch leaves to later ones."""
+        if name not in self._side_tables:
+            self._side_tables[name] = Table(self.spark, f"{self.folder.path}/carried/{name}", keys)
+        return self._side_tables[name]
+
+    def progress_before(self, tag: str) -> Progress:
+        """What the micro-batch before the one with `tag` recorded."""
+        if not (number := _batch_number(tag)):
+            return Progress()
+        return Progress(*json.loads(self.folder.read_text(f"progress/{number - 1}")))
+
+    def record_progress(self, tag: str, progress: Progress) -> None:
+        """Leave `progress` for the next micro-batch. A retry arrives at the same."""
+        number = _batch_number(tag)
+        self.folder.publish_text("progress", json.dumps(progress), str(number))
+        self.folder.withdraw(f"progress/{number - 2}")
+
+    def ticks(self, *null_fields: StructField) -> DataFrame:
+        """A stream of the times, in microseconds, that `advance_to` and `end_input` declare."""
+        self._has_ticks = True
+        # Spark plans a micro-batch without the sources that have had no file yet. That would let it
+        # simplify state keys, so ticks take part from the start and their nulls are not constants.
         if not self.folder.names("ticks"):
             self.folder.publish_text("ticks", "\n")
-        reader = self.spark.readStream.schema(StructType([*events.schema]).add("_millis", "long"))
-        ticks = reader.json(f"{self.folder.path}/ticks")
-        ticks = ticks.withColumn("event_time", F.timestamp_millis("_millis")).drop("_millis")
-        clocked = with_clock(events.unionByName(ticks))
-        return clocked.withWatermark(CLOCK, f"{self._lateness_ms} milliseconds")
+        reader = self.spark.readStream.schema(StructType([*null_fields]).add(TICK, "long"))
+        return reader.json(f"{self.folder.path}/ticks")
 
     def advance_to(self, time: datetime) -> None:
         """Move a quiet feed on: no event up to `time` will come after the next micro-batch."""
-        self._tick(micros(time - _EPOCH) // 1000)
+        self._tick(micros(time - _EPOCH))
 
     def end_input(self) -> None:
-        """Declare that no event at all will come after the next micro-batch."""
-        self._tick(_END_OF_TIME_MS)
+        """Declare that no event will come after the next micro-batch. Any that does is refused."""
+        self._tick(END_OF_TIME)
 
     def start(self, interval: str = "0 seconds") -> list[StreamingQuery]:
         """Start the queries in the background, with one micro-batch per `interval` at most."""
@@ -120,11 +126,9 @@ class Job:
         self.end_input()
         self.catch_up()
 
-    def _tick(self, millis: int) -> None:
-        """The later of two ticks pushes the watermark over the earlier one."""
-        if self._lateness_ms is not None:
-            ticks = (json.dumps({"_millis": at}) for at in (millis, millis + self._lateness_ms))
-            self.folder.publish_text("ticks", "\n".join(ticks))
+    def _tick(self, time: int) -> None:
+        if self._has_ticks:
+            self.folder.publish_text("ticks", json.dumps({TICK: time}))
 
     def _start(self, **trigger: object) -> list[StreamingQuery]:
         queries: list[StreamingQuery] = []
@@ -138,6 +142,10 @@ class Job:
         return queries
 
 
+def _batch_number(tag: str) -> int:
+    return int(tag.rpartition(".")[2])
+
+
 def _stop(queries: list[StreamingQuery]) -> None:
     for query in queries:
         query.stop()

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbflow.functions.grid import CITY, Grid
-from curbflow.functions.times import QUARTER_HOURS, SlidingWindow, shifted
+from curbflow.functions.times import DAY, QUARTER_HOURS, SlidingWindow, shifted
 from curbflow.operators.cleansing import EVENT_ORDER, START
-from curbflow.operators.lateness import DEFAULT_ALLOWANCE
+from curbflow.operators.lateness import DEFAULT_ALLOWANCE, allowance_us
+from curbflow.operators.layouts import PLACES
 from curbflow.operators.places import (
     DEFAULT_THRESHOLD,
     PLACE,
@@ -19,9 +21,14 @@ from curbflow.operators.places import (
     placed_events,
 )
 from curbflow.schemas import RIDE, require_schema
+from curbflow.sources.scratch import cached
 from curbflow.sources.sinks import Sink
 from curbflow.sources.tables import Table
-from curbflow.streaming.job import CLOCK, CLOCK_LEAD, Job
+from curbflow.streaming.job import TICK, Job
+
+# Spark's watermark starts at the epoch and takes anything up to it for late. The watermark
+# therefore runs on a clock that is ahead of event time by more than the years before 1970.
+_CLOCK, _CLOCK_LEAD = "_clock", 720_000 * DAY
 
 
 def popular_places_job(
@@ -33,11 +40,41 @@ def popular_places_job(
     window: SlidingWindow = QUARTER_HOURS,
     lateness: timedelta = DEFAULT_ALLOWANCE,
 ) -> Job:
-    """Emit, once per finished window, the places with more events than `threshold`."""
-    job = Job(rides.sparkSession, checkpoint)
-    events = job.watermarked(_placed(rides, grid).select("event_time", *PLACE), lateness)
-    places = place_report(_window_counts(events, window, CLOCK, CLOCK_LEAD), threshold, grid)
-    return job.each_batch("places", places, sink.append)
+    """Emit, once per finished window, the places with more events than `threshold`.
+
+    Events behind the watermark, which may have missed a window, are kept as the job's late events.
+    So are events stamped later than the present moment, which would drag the watermark with them.
+    """
+    job, lateness_us = Job(rides.sparkSession, checkpoint), allowance_us(lateness)
+    events = _placed(rides, grid).select("event_time", *PLACE, "seq")
+    events = events.unionByName(job.ticks(*events.schema), allowMissingColumns=True).selectExpr(
+        "*",
+        f"""CASE WHEN {TICK} IS NOT NULL THEN {TICK}
+            WHEN event_time <= {shifted("current_timestamp()", lateness_us)}
+            THEN unix_micros(event_time) - {lateness_us}L END AS watermark""",
+    )
+    timely = events.where("watermark IS NOT NULL").selectExpr(
+        f"timestamp_micros(watermark + {lateness_us}L) AS event_time", *PLACE
+    )
+    places = place_report(_watermarked_counts(timely, window, lateness_us), threshold, grid)
+
+    def emit(batch: DataFrame, tag: str) -> None:
+        before = job.progress_before(tag)
+        is_behind = f"unix_micros(event_time) <= {before.horizon}L"
+        is_late = f"event_time IS NOT NULL AND (watermark IS NULL OR {is_behind})"
+        with cached(batch):
+            arrived, late, watermark = batch.selectExpr(
+                "count(event_time)", f"count_if({is_late})", "max(watermark)"
+            ).first()
+            if arrived:
+                before.require_open()
+            if late:
+                job.late_events.append(batch.where(is_late).select("event_time", *PLACE, "seq"), tag)
+            sink.append(PLACES.rows(batch.where("ride_count > 0").select(places.columns)), tag)
+        job.record_progress(tag, before.until(watermark))
+
+    # The events travel beside the counts, since the aggregation does not tell which it dropped.
+    return job.each_batch("places", places.unionByName(events, allowMissingColumns=True), emit)
 
 
 def cell_counts_job(
@@ -50,14 +87,15 @@ def cell_counts_job(
 ) -> Job:
     """Keep the table at `output` up to date with the running count of every window and place.
 
-    By default an event counts however late it is. A `lateness` lets the job forget old windows.
+    By default an event counts however late it is. A `lateness` lets the job forget old windows, and
+    events for those are then only counted in Spark's progress reports.
     """
     job = Job(rides.sparkSession, checkpoint)
     events = _placed(rides, grid).select("event_time", *PLACE)
     if lateness is None:
         counts = _window_counts(events, window, "event_time", 0)
     else:
-        counts = _window_counts(job.watermarked(events, lateness), window, CLOCK, CLOCK_LEAD)
+        counts = _watermarked_counts(events, window, allowance_us(lateness))
     return job.each_batch("counts", counts, Table(job.spark, output, WINDOW_PLACE).upsert, "update")
 
 
@@ -83,6 +121,12 @@ def _placed(rides: DataFrame, grid: Grid) -> DataFrame:
     return placed_events(require_schema(rides, RIDE, "rides"), grid)
 
 
+def _watermarked_counts(events: DataFrame, window: SlidingWindow, lateness_us: int) -> DataFrame:
+    clocked = events.selectExpr("*", f"{shifted('event_time', _CLOCK_LEAD)} AS {_CLOCK}")
+    clocked = clocked.withWatermark(_CLOCK, f"{math.ceil(lateness_us / 1000)} milliseconds")
+    return _window_counts(clocked, window, _CLOCK, _CLOCK_LEAD)
+
+
 def _window_counts(events: DataFrame, window: SlidingWindow, clock: str, lead: int) -> DataFrame:
     """Count by a `clock` column that is `lead` ahead of event time. Ticks have no cell to count."""
     spans = (window.length_us, window.slide_us, lead % window.slide_us)

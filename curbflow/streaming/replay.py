@@ -104,9 +104,11 @@ class Replay:
         return self._path(f"{feed}/inbox")
 
 
-def replay_into_table(build_job: Callable[..., Job], *tables: DataFrame) -> DataFrame:
-    """What `build_job(*streams, sink, checkpoint)` emits for tables replayed by event time."""
-    replay = Replay(tables[0])
+def replay_into_table(
+    build_job: Callable[..., Job], *tables: DataFrame, position: str = BY_EVENT_TIME
+) -> DataFrame:
+    """What `build_job(*streams, sink, checkpoint)` emits for tables replayed by `position`."""
+    replay = Replay(tables[0], position)
     sink = Table.scratch(replay.spark, "results")
     streams = [replay.feed(rows).stream() for rows in tables]
     replay.run(build_job(*streams, sink, replay.checkpoint()))

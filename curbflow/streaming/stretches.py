@@ -1,10 +1,11 @@
 """Running the order-dependent batch operators over a stream, one stretch of time after another.
 
 Keyed state functions give all events of a key to one task, and a taxi rank or a ride id shared by
-unconfigured meters can hold a large part of the feed. So the state store only puts events in order:
-it holds each under its own key until the watermark passes it. The released stretch then goes
-through the same skew-proof operators as stored history, together with the few rows, such as rides
-still under way, that the stretch before it carried over.
+unconfigured meters can hold a large part of the feed. Spark's watermark, for its part, follows any
+event however wrongly stamped, and drops what falls behind it. So these jobs do their work in
+`foreachBatch`, against side tables: of events that wait for stragglers, of rides still under way,
+and of events that came too late. Each finished stretch goes through the same skew-proof operators as
+stored history, and touches only the carried rides that it has events for.
 """
 
 from __future__ import annotations
@@ -13,89 +14,140 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
 from datetime import timedelta
+from functools import cached_property
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from curbflow.operators.skew import COPIES, COPY, count_copies, hot_keys, repeat_copies
-from curbflow.session import HOT_KEY_ROWS, limit
-from curbflow.sources.tables import Table
-from curbflow.streaming.job import CLOCK, Job, with_clock
+from curbflow.functions.times import HOUR, micros
+from curbflow.operators.cleansing import END, START
+from curbflow.operators.lateness import allowance_us
+from curbflow.operators.skew import HotKeys, hot_keys, matcher, use_all_cores
+from curbflow.session import BROADCAST_ROWS, HOT_KEY_ROWS, limit
+from curbflow.sources.sinks import Sink
+from curbflow.sources.tables import DELETED, Table
+from curbflow.streaming.job import TICK, Job
+from curbflow.streaming.progress import BEGINNING_OF_TIME, END_OF_TIME, Arrivals
+
+# A stream may bring unreadable input along in this struct, in rows without a `kind`.
+MALFORMED = "_malformed"
+
+_ROLE = "_role"
+_LONGEST_WAITING_LIST = 32
 
 
 class Stretch:
-    """The events of one micro-batch. Earlier batches hold only earlier events.
+    """The `events` that one micro-batch releases, copies included, and the writes that they cause.
 
-    In event order, `horizon` is a time in microseconds up to which all events have now been seen.
+    In event order, they lie after `since` and up to `horizon`, both in microseconds, except for late
+    ENDs and clearances. Those are included so that they can close what is being carried.
     """
 
-    def __init__(self, job: Job, batch: DataFrame, tag: str, tables: dict[str, Table]) -> None:
+    events: DataFrame
+
+    def __init__(self, job: Job, tag: str) -> None:
+        self.job = job
         self.tag = tag
-        self._job = job
-        self._tables = tables
+        self.since, self.horizon = BEGINNING_OF_TIME, END_OF_TIME
+        self.census: list[Row] = []
         self._cached: list[DataFrame] = []
         self._writes: list[Callable[[], None]] = []
-        self._batch = self.cache(batch)
-        self._hot_rows = limit(job.spark, HOT_KEY_ROWS)
-        self.horizon, self._size, self._most_copies = self._batch.selectExpr(
-            "max(unix_micros(event_time))", "count(*)", f"max({COPIES})"
-        ).first()
 
     @property
-    def events(self) -> DataFrame:
-        """The distinct events."""
-        return self._batch.where("kind IS NOT NULL").drop(COPIES)
+    def size(self) -> int:
+        """At least the number of events."""
+        return sum(group.size for group in self.census)
 
-    @property
-    def events_with_copies(self) -> DataFrame:
-        """Every event as often as it was delivered."""
-        counted = self._batch.where("kind IS NOT NULL")
-        return repeat_copies(counted, self._most_copies > self._hot_rows).drop(COPY)
+    def may_have(self, *kinds: int) -> bool:
+        """False only if there is no event of these kinds."""
+        return any(group.kind in kinds for group in self.census)
 
-    def hot(self, key: str) -> list[int]:
-        """The hot values of a column. A small batch cannot have any."""
-        return hot_keys(self._batch, key) if self._size >= self._hot_rows else []
+    def hot(self, rows: DataFrame, key: str) -> HotKeys:
+        """The hot keys of the events and their carried rows, of which a key has one per cell at most."""
+        return hot_keys(rows, key) if self._is_large else HotKeys()
 
     def resume(self, name: str, rows: DataFrame) -> DataFrame:
-        """`rows` together with what the stretch before this one carried over under `name`."""
-        carried = self._table(name).read_before(self.tag)
+        """`rows` together with what the last stretch that did so carried over under `name`."""
+        carried = self.job.side_table(name).read_before(self.tag)
         return rows if carried is None else rows.unionByName(carried)
 
     def carry(self, name: str, rows: DataFrame) -> None:
-        """Keep exactly `rows` for the next stretch. A retry still sees what this one resumed."""
-        self.write(self._table(name).replace, rows)
+        """Keep exactly `rows`, which must be few. A retry still sees what this stretch resumed."""
+        self.write(self.job.side_table(name).replace, rows)
 
     def write(self, writer: Callable[[DataFrame, str], None], rows: DataFrame) -> None:
         """Have `writer` take `rows` and the stretch's tag when the stretch is committed."""
-        as_part_of_this_batch = inheritable_thread_target(self._job.spark)
+        as_part_of_this_batch = inheritable_thread_target(self.job.spark)
         self._writes.append(as_part_of_this_batch(lambda: writer(rows, self.tag)))
 
+    def cache(self, rows: DataFrame) -> DataFrame:
+        """Keep `rows` at hand until the stretch is done."""
+        self._cached.append(rows.persist())
+        return rows
+
+    def share(self, rows: DataFrame) -> DataFrame:
+        """Cache costly `rows` now, or else each write would set about computing them."""
+        self.cache(rows)
+        if self._is_large:
+            rows.count()
+        return rows
+
     def commit(self) -> None:
         """Run all writes side by side. Their tags make any order, and any retry, safe."""
-        if self._size >= self._hot_rows:
-            # Otherwise each of the writes would set about computing what they share.
-            for rows in self._cached[1:]:
-                rows.count()
         with ThreadPoolExecutor() as pool:
             for outcome in [pool.submit(write) for write in self._writes]:
                 outcome.result()
-        for table in self._tables.values():
-            table.forget_superseded()
-
-    def cache(self, rows: DataFrame) -> DataFrame:
-        """Keep `rows` at hand until the stretch is done."""
-        self._cached.append(rows.persist())
-        return rows
 
     def close(self) -> None:
         for rows in reversed(self._cached):
             rows.unpersist()
 
-    def _table(self, name: str) -> Table:
-        if name not in self._tables:
-            self._tables[name] = Table(self._job.spark, f"{self._job.folder.path}/carried/{name}")
-        return self._tables[name]
+    @property
+    def _is_large(self) -> bool:
+        return self.size >= limit(self.job.spark, HOT_KEY_ROWS)
+
+
+class OpenRides:
+    """The STARTs that a job carries under `name`, divided by whether a stretch concerns them.
+
+    A ride id is `touched` if it is among `events`, or if one of its rows is now `max_age` old. The
+    others are `dormant`: they are neither shuffled nor written again.
+    """
+
+    def __init__(
+        self, stretch: Stretch, name: str, events: DataFrame, max_age: timedelta | None = None
+    ) -> None:
+        self._stretch, self._events, self._max_age = stretch, events, max_age
+        self._table: Table = stretch.job.side_table(name, ["ride_id"])
+        touched = self._table.read_before(stretch.tag, lambda rows: self._match(rows, "semi"))
+        self._is_first = touched is None
+        self.touched = events.limit(0) if touched is None else stretch.cache(touched)
+
+    @cached_property
+    def dormant(self) -> DataFrame:
+        if self._is_first:
+            return self.touched
+        return self._table.read_before(self._stretch.tag, lambda rows: self._match(rows, "anti"))
+
+    def keep(self, rows: DataFrame) -> None:
+        """Carry `rows` on in place of the touched ones."""
+        if self._is_first:
+            self._stretch.write(self._table.replace, rows)
+        else:
+            closed = self.touched.selectExpr("ride_id", f"true AS {DELETED}")
+            changes = rows.unionByName(closed, allowMissingColumns=True)
+            self._stretch.write(self._table.upsert, changes)
+
+    @cached_property
+    def _match(self) -> Callable[[DataFrame, str], DataFrame]:
+        stretch, ids = self._stretch, self._events.select("ride_id")
+        if self._max_age is not None:
+            is_due = f"unix_micros(event_time) <= {stretch.horizon - micros(self._max_age)}L"
+            ids = ids.union(self._table.read_before(stretch.tag).where(is_due).select("ride_id"))
+        elif stretch.size <= limit(stretch.job.spark, BROADCAST_ROWS):
+            return lambda rows, how: rows.join(F.broadcast(ids), "ride_id", how)
+        return matcher(ids, "ride_id")
 
 
 def in_event_order(
@@ -103,36 +155,101 @@ def in_event_order(
     events: DataFrame,
     lateness: timedelta,
     process: Callable[[Stretch], None],
-    alongside: DataFrame | None = None,
+    quarantine: Sink | None = None,
 ) -> Job:
-    """Give `process` a stream's events, which have a `kind`, once no earlier one can still come.
+    """Give `process` a stream's events, which have a `kind`, once no earlier one is expected.
 
-    The events of a stream `alongside` are released with them but do not move time on.
+    Only ride events move time on. One that is stamped far ahead of the others waits until they get
+    there. Events that arrive behind the horizon are kept in the job's table of late events.
     """
-    clocked = job.watermarked(events, lateness)
-    if alongside is not None:
-        clocked = clocked.unionByName(with_clock(alongside), allowMissingColumns=True)
-    # One struct keeps the state key intact in batches where some of its fields are constant.
-    keyed = clocked.select(CLOCK, F.struct(*clocked.drop(CLOCK).columns).alias("event"))
-
-    def unless_empty(stretch: Stretch) -> None:
-        if stretch.horizon is not None:
+    lateness_us, waiting = allowance_us(lateness), job.side_table("waiting")
+
+    def release(stretch: Stretch, batch: DataFrame) -> None:
+        before = job.progress_before(stretch.tag)
+        stretch.since, is_open = before.horizon, f"unix_micros(event_time) > {before.horizon}L"
+        rows = batch.selectExpr("*", f"IF({is_open}, 'fresh', 'late') AS {_ROLE}")
+        if (held := waiting.read_before(stretch.tag)) is not None:
+            held = held.where(is_open).selectExpr("*", f"'held' AS {_ROLE}")
+            rows = rows.unionByName(held, allowMissingColumns=True)
+        rows, census, tick = _survey(stretch, rows, quarantine)
+        if any(group.role != "held" for group in census):
+            before.require_open()
+
+        rides = [
+            Arrivals(it.first, it.last, it.size, it.size * (it.role != "held"))
+            for it in census
+            if it.kind in (START, END)
+        ]
+        progress = before.after(rides, lateness_us).until(tick)
+        job.record_progress(stretch.tag, progress)
+        stretch.horizon = horizon = progress.horizon
+
+        def chosen(condition: str) -> DataFrame:
+            return rows.where(condition).drop(_ROLE)
+
+        if any(group.role == "late" for group in census):
+            stretch.write(job.late_events.append, chosen(f"{_ROLE} = 'late'"))
+        is_due = f"unix_micros(event_time) <= {horizon}L"
+        new, old = (
+            sum(it.size for it in census if it.role == role and it.last > horizon)
+            for role in ("fresh", "held")
+        )
+        if new and old > new and len(waiting.current_paths) < _LONGEST_WAITING_LIST:
+            stretch.write(waiting.append, chosen(f"NOT {is_due} AND {_ROLE} = 'fresh'"))
+        elif new:
+            stretch.write(waiting.replace, chosen(f"NOT {is_due}"))
+
+        stretch.census = [group for group in census if group.first <= horizon]
+        stretch.events = chosen(f"{is_due} AND ({_ROLE} != 'late' OR kind >= {END})")
+        if stretch.census or horizon > before.horizon:
             process(stretch)
 
-    return _each_stretch(job, count_copies(keyed).select("event.*", COPIES), unless_empty)
-
-
-def in_arrival_order(job: Job, events: DataFrame, process: Callable[[Stretch], None]) -> Job:
-    """Give `process` a stream's events as soon as they arrive."""
-    return _each_stretch(job, events.selectExpr("*", f"1L AS {COPIES}"), process)
+    return _each_stretch(job, events.unionByName(job.ticks(), allowMissingColumns=True), release)
 
 
-def _each_stretch(job: Job, stream: DataFrame, process: Callable[[Stretch], None]) -> Job:
-    tables: dict[str, Table] = {}
-
+def in_arrival_order(
+    job: Job, events: DataFrame, process: Callable[[Stretch], None], quarantine: Sink | None = None
+) -> Job:
+    """Give `process` a stream's events as soon as they arrive. None is late."""
+
+    def release(stretch: Stretch, batch: DataFrame) -> None:
+        fresh = batch.selectExpr("*", f"'fresh' AS {_ROLE}", f"bigint(NULL) AS {TICK}")
+        rows, stretch.census, _ = _survey(stretch, fresh, quarantine, by_hour=False)
+        stretch.events = rows.drop(_ROLE)
+        process(stretch)
+
+    return _each_stretch(job, events, release)
+
+
+def _survey(
+    stretch: Stretch, rows: DataFrame, quarantine: Sink | None, by_hour: bool = True
+) -> tuple[DataFrame, list[Row], int | None]:
+    """Read a batch once: its events, their census by role, kind and hour, and its latest tick."""
+    rows, at = stretch.cache(use_all_cores(rows)), "unix_micros(event_time)"
+    hour = f"IF({by_hour} AND {_ROLE} != 'late', {at} DIV {HOUR}, NULL)"
+    groups = (
+        rows.groupBy(F.col(_ROLE).alias("role"), "kind", F.expr(hour))
+        .agg(
+            F.expr("count(*) AS size"),
+            F.expr(f"min({at}) AS first"),
+            F.expr(f"max({at}) AS last"),
+            F.expr(f"max({TICK}) AS tick"),
+            F.expr(f"count_if(kind IS NULL AND {TICK} IS NULL) AS malformed"),
+        )
+        .collect()
+    )
+    if quarantine is not None and any(group.malformed for group in groups):
+        unreadable = rows.where(f"{MALFORMED} IS NOT NULL").select(f"{MALFORMED}.*")
+        stretch.write(quarantine.append, unreadable)
+    events = rows.where("kind IS NOT NULL").drop(TICK, MALFORMED)
+    tick = max((group.tick for group in groups if group.tick is not None), default=None)
+    return events, [group for group in groups if group.kind is not None], tick
+
+
+def _each_stretch(job: Job, stream: DataFrame, fill: Callable[[Stretch, DataFrame], None]) -> Job:
     def run(batch: DataFrame, tag: str) -> None:
-        with closing(Stretch(job, batch, tag, tables)) as stretch:
-            process(stretch)
+        with closing(Stretch(job, tag)) as stretch:
+            fill(stretch, batch)
             stretch.commit()
 
     return job.each_batch("events", stream, run)

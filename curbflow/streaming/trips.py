@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from curbflow.functions.grid import CITY, Grid
 from curbflow.functions.measures import LONGEST_TRIP_MS, unguarded_speed
 from curbflow.functions.times import QUARTER_HOURS, SlidingWindow, micros, require_positive
-from curbflow.operators.cleansing import EVENT_ORDER, POINTS, clean_rides, complete_events
+from curbflow.operators.cleansing import EVENT_ORDER, POINTS, clean_rides
 from curbflow.operators.lateness import DEFAULT_ALLOWANCE
+from curbflow.operators.layouts import TRIPS
 from curbflow.operators.trips import (
+    SPEED_COLUMNS,
     link_events,
     paired,
     pending,
@@ -25,16 +27,15 @@ from curbflow.operators.trips import (
     within_age,
 )
 from curbflow.schemas import RIDE, require_schema
-from curbflow.sources.messages import ARRIVAL_ORDER
+from curbflow.sources.messages import ARRIVAL_ORDER, POSITION
 from curbflow.sources.sinks import Sink
 from curbflow.streaming.ingest import consume_rides
 from curbflow.streaming.job import Job
-from curbflow.streaming.stretches import Stretch, in_arrival_order, in_event_order
+from curbflow.streaming.stretches import OpenRides, Stretch, in_arrival_order, in_event_order
 
 DEFAULT_MAX_AGE = timedelta(hours=2)
 
 _PAIRING_COLUMNS = ("ride_id", *EVENT_ORDER, "travel_distance")
-_POSITION = ("msg_partition", "msg_offset")
 _BEYOND_PLAUSIBLE = timedelta(milliseconds=LONGEST_TRIP_MS + 1)
 
 
@@ -50,12 +51,12 @@ def speed_job(
     require_positive(max_age, "the maximum age")
 
     def emit(stretch: Stretch) -> None:
-        trips = _pair(stretch, max_age, order=(*EVENT_ORDER, *_POSITION))
-        stretch.write(sink.append, trips.select("ride_id", "start_time", "end_time", "avg_speed"))
+        trips = _pair(stretch, max_age, order=(*EVENT_ORDER, *POSITION))
+        stretch.write(sink.append, trips.select(*SPEED_COLUMNS))
 
     job = Job(messages.sparkSession, checkpoint)
-    events = complete_events(consume_rides(job, messages, quarantine))
-    return in_event_order(job, events.select(*_PAIRING_COLUMNS, *_POSITION), lateness, emit)
+    events = consume_rides(messages, (*_PAIRING_COLUMNS, *POSITION))
+    return in_event_order(job, events, lateness, emit, quarantine)
 
 
 def arrival_speed_job(
@@ -69,13 +70,12 @@ def arrival_speed_job(
 
     def emit(stretch: Stretch) -> None:
         speed = f"{unguarded_speed('travel_distance', 'duration_ms')} AS avg_speed"
-        trips = _pair(stretch, order=ARRIVAL_ORDER, keep=_POSITION)
-        speeds = trips.selectExpr(*_POSITION, "ride_id", "start_time", "end_time", speed)
+        trips = _pair(stretch, order=ARRIVAL_ORDER, keep=POSITION)
+        speeds = trips.selectExpr(*POSITION, "ride_id", "start_time", "end_time", speed)
         stretch.write(sink.append, speeds)
 
-    job = Job(messages.sparkSession, checkpoint)
-    events = complete_events(consume_rides(job, messages, quarantine))
-    return in_arrival_order(job, events.select(*_PAIRING_COLUMNS, *ARRIVAL_ORDER), emit)
+    events = consume_rides(messages, (*_PAIRING_COLUMNS, *ARRIVAL_ORDER))
+    return in_arrival_order(Job(messages.sparkSession, checkpoint), events, emit, quarantine)
 
 
 def trip_job(
@@ -90,7 +90,7 @@ def trip_job(
     require_positive(max_age, "the maximum age")
 
     def emit(stretch: Stretch) -> None:
-        stretch.write(sink.append, _pair(stretch, max_age))
+        stretch.write(sink.append, TRIPS.rows(_pair(stretch, max_age)))
 
     events = _clean(rides, grid).select(*_PAIRING_COLUMNS)
     return in_event_order(Job(rides.sparkSession, checkpoint), events, lateness, emit)
@@ -108,14 +108,16 @@ def timeout_job(
     require_positive(max_age, "the maximum age")
 
     def emit(stretch: Stretch) -> None:
-        linked = link_events(stretch.resume("starts", stretch.events), hot=stretch.hot("ride_id"))
-        outcomes = stretch.cache(start_outcomes(linked, max_age))
+        starts = OpenRides(stretch, "starts", stretch.events, max_age)
+        events = stretch.events.unionByName(starts.touched)
+        linked = link_events(events, hot=stretch.hot(events, "ride_id"), merge_copies=True)
+        outcomes = stretch.share(start_outcomes(linked, max_age))
         is_final = f"unix_micros(closed_time) <= {stretch.horizon}L"
         closed = outcomes.where(is_final).selectExpr(
             "seq AS start_seq", "ride_id", "event_time AS start_time", "outcome", "closed_time"
         )
         stretch.write(sink.append, closed)
-        stretch.carry("starts", outcomes.where(f"NOT {is_final}").select(stretch.events.columns))
+        starts.keep(outcomes.where(f"NOT {is_final}").select(events.columns))
 
     events = _clean(rides, grid).select("ride_id", *EVENT_ORDER)
     return in_event_order(Job(rides.sparkSession, checkpoint), events, lateness, emit)
@@ -138,8 +140,8 @@ def speed_window_job(
             "1L AS trips",
             "avg_speed AS speeds",
         )
-        totals = stretch.cache(
-            stretch.resume("windows", finished)
+        totals = stretch.share(
+            stretch.resume("windows", finished.where(f"start > {stretch.since - window.length_us}L"))
             .groupBy("start", "district")
             .agg(F.expr("sum(trips) AS trips"), F.expr("sum(speeds) AS speeds"))
         )
@@ -168,10 +170,11 @@ def _pair(
     keep: Sequence[str] = (),
 ) -> DataFrame:
     """The trips that end in a stretch. Only STARTs that are still waiting are carried on."""
-    events = stretch.resume("starts", stretch.events)
-    linked = stretch.cache(link_events(events, order, stretch.hot("ride_id")))
+    starts = OpenRides(stretch, "starts", stretch.events, max_age)
+    events = stretch.events.unionByName(starts.touched)
+    linked = stretch.share(link_events(events, order, stretch.hot(events, "ride_id")))
     waiting = pending(linked).select(events.columns)
     if max_age is not None:
         waiting = waiting.where(f"unix_micros(event_time) > {stretch.horizon - micros(max_age)}L")
-    stretch.carry("starts", waiting)
+    starts.keep(waiting)
     return within_age(paired(linked, *keep), max_age)

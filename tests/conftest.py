@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from curbflow.session import BROADCAST_ROWS, HOT_KEY_ROWS, TASK_ROWS, build_session, overridden
 from tests.events import tangled_events, write_data_folder
+from tests.sites import Site
 
 
 @pytest.fixture(scope="session")
@@ -37,6 +39,8 @@ def crowded(spark: SparkSession) -> Iterator[None]:
 @pytest.fixture(scope="session")
 def week_dir() -> str:
     """A week of realistic events."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
@@ -52,6 +56,12 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_data_folder(tmp_path_factory.mktemp("empty"), [], [])
 
 
+@pytest.fixture
+def site(spark: SparkSession, tmp_path: Path) -> Site:
+    """Empty folders for one live job."""
+    return Site(spark, tmp_path)
+
+
 @pytest.fixture(params=["tangled_dir", "week_dir"])
 def any_dir(request: pytest.FixtureRequest) -> str:
     """The tangled events and the realistic week in turn."""

@@ -90,3 +90,27 @@ def alerts(
             elif blocking:
                 raised.append((cell, seq, time, "ride_start"))
     return raised
+
+
+def alerts_by_arrival(events: Iterable[Ride | Accident]) -> list[tuple]:
+    """(cell, the START's seq and time, alert time, cause, the cause's seq), in the given order."""
+    riding, blocking, raised = defaultdict(dict), defaultdict(set), []
+    for it in events:
+        if isinstance(it, Accident):
+            if None in (*it[:3], where := point(it.lon, it.lat)):
+                continue
+            cell, cause = cell_of(where), (it.event_time, "accident_onset", it.seq)
+            if it.is_cleared:
+                blocking[cell].discard(it.accident_id)
+            else:
+                blocking[cell].add(it.accident_id)
+                raised += [(cell, own.seq, own.event_time, *cause) for own in riding[cell].values()]
+        elif clean([it]):
+            for cell in route(*ends_of(it)):
+                if not it.is_start:
+                    riding[cell].pop(it.ride_id, None)
+                    continue
+                riding[cell].setdefault(it.ride_id, it)
+                if blocking[cell]:
+                    raised.append((cell, it.seq, it.event_time, it.event_time, "ride_start", it.seq))
+    return raised

@@ -22,7 +22,8 @@ def run(spark, tmp_path):
 
 def test_cleansing_feeds_the_speed_job_which_prints(run, capsys):
     run("cleanse --rides @rides --format text --topic @topic --checkpoint @one --mode catch-up")
-    run("speeds --topic @topic --checkpoint @two --mode drain")
+    run("relay --topic @topic --to-topic @relayed --checkpoint @relay --mode catch-up")
+    run("speeds --topic @relayed --output - --checkpoint @two --mode drain")
     printed = [json.loads(line) for line in capsys.readouterr().out.splitlines()]
     assert [(it["ride_id"], it["avg_speed"]) for it in printed] == [(1, 15.0)]
 
@@ -32,6 +33,8 @@ def test_cleansing_feeds_the_speed_job_which_prints(run, capsys):
     [
         ("popular-places --threshold 1 --window 14 --slide 7 --checkpoint @job --mode drain", 3),
         ("alerts --accidents @accidents --max-age 0.5 --checkpoint @job --mode drain", 0),
+        ("alerts --accidents @accidents --by-arrival --checkpoint @job --mode catch-up", 1),
+        ("trips --checkpoint @job --mode drain", 1),
         ("backfill-cleansing --rejects @rejects --bounds -74.3 40.5 -73.7 40.95", 5),
         ("backfill-trips --quarantine @bad", 1),
         ("backfill-places --threshold 1 --window 14 --slide 7", 3),
@@ -45,7 +48,7 @@ def test_commands_write_their_tables(spark, tmp_path, run, command, rows):
 
 def test_each_text_input_has_its_own_quarantine(spark, tmp_path, run):
     inputs = "--rides @rides --accidents @accidents --format text"
-    run(f"alerts {inputs} --quarantine @bad --checkpoint @job --mode catch-up")
+    run(f"alerts {inputs} --quarantine @bad --output - --checkpoint @job --mode catch-up")
     for name, line_no in {"rides": 6, "accidents": 2}.items():
         (line,) = Table(spark, str(tmp_path / "bad" / name)).read().collect()
         assert (line.line_no, line.line_text) == (line_no, "1,2")
@@ -56,9 +59,11 @@ def test_each_text_input_has_its_own_quarantine(spark, tmp_path, run):
     [
         ("cleanse --rides @nowhere --topic @topic --checkpoint @job", "no input"),
         ("cleanse --rides @rides --topic rides --brokers nohost --checkpoint @job", "host:port"),
-        ("popular-places --rides @rides --threshold -1 --checkpoint @job", "threshold"),
+        ("popular-places --rides @rides --threshold -1 --output - --checkpoint @job", "threshold"),
         ("alerts --rides @rides --checkpoint @job", "--accidents"),
-        ("speeds --topic @rides --lateness -1 --checkpoint @job", "lateness"),
+        ("speeds --topic @rides --lateness -1 --output - --checkpoint @job", "lateness"),
+        ("relay --topic @rides --to-topic @rides --checkpoint @job", "must differ"),
+        ("repair-trips --rides @rides --output @output --checkpoint @nowhere", "no checkpoint"),
     ],
 )
 def test_bad_arguments_are_explained(run, capsys, command, complaint):

@@ -54,6 +54,10 @@ INVALID_VALUES = [
     b'{"seq":1}]',
     b'{"seq":1}{"seq":2}',
     b'{"seq":1},{"seq":2}',
+    b'{"seq":1},{}]} junk',
+    b'{"seq":1},null]}',
+    b'{"seq":1},{}],"x":[{}',
+    b'{"seq":1}],"items":[{"seq":2}',
     b'{"seq":1,}',
     b"{'seq':1}",
     b'{"seq":"1"}',

@@ -14,9 +14,9 @@ from curbflow.models.kmeans import rhythm_clusters
 from curbflow.operators.places import placed_events
 from curbflow.operators.trips import trips
 from curbflow.plans import models
-from curbflow.plans.definitions_sql import DEFINITIONS
+from curbflow.plans.definitions_sql import DEFINITIONS, routes_of
 from tests import sequential
-from tests.comparing import run_sql, sql_tuples
+from tests.comparing import assert_same_rows, run_sql, sql_tuples
 from tests.events import (
     at,
     clearance,
@@ -209,3 +209,20 @@ def test_a_planted_delay_is_found_although_long_trips_meet_more_accidents(spark)
     overall = accident_effect(counted).where("trip_length = 'all'").first()
     assert overall.naive_minutes > 6
     assert 3.5 < overall.low_minutes < 4 < overall.high_minutes < 4.5
+
+
+def test_delays_point_to_the_reported_accidents(spark, week_dir):
+    sql = f"""
+        SELECT cell_id, hour_start, trips, EXISTS (
+            SELECT 1 FROM accident_periods a WHERE a.cell_id = busy.cell_id
+                AND hour_start + INTERVAL 30 MINUTE BETWEEN a.event_time AND a.closed_time) AS reported
+        FROM (
+            SELECT cell_id, hour_start, count(*) AS trips
+            FROM (SELECT cell_id, unnest(generate_series(
+                    date_trunc('hour', start_time), end_time, INTERVAL 1 HOUR)) AS hour_start
+                FROM ({routes_of("plausible")}))
+            GROUP BY ALL HAVING count(*) >= 10) busy"""
+    found = models.accident_detection(spark, week_dir).toArrow()
+    assert_same_rows(found.drop_columns("score"), run_sql(week_dir, DEFINITIONS + sql))
+    score, reported = found["score"].to_numpy(), found["reported"].to_numpy()
+    assert np.greater.outer(score[reported], score[~reported]).mean() > 0.8

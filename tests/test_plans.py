@@ -60,12 +60,15 @@ def test_accidents_meet_rides_in_equi_joins_chosen_by_size(request, plan_of, que
     "query",
     [
         ingest.ride_cleansing,
+        ingest.ride_topic_relay,
         trips.avg_ride_speed_by_arrival,
         trips.cleansed_ride_speeds,
         trips.cell_peak_load,
         places.crowd_events,
         places.approx_heavy_routes,
         accidents.stream_alerts_with_expiry,
+        accidents.accident_delays_by_arrival,
+        accidents.accident_impact,
         dispatch.place_importance,
         dispatch.quickest_times_from_hub,
         dispatch.mobility_communities,
@@ -77,6 +80,7 @@ def test_accidents_meet_rides_in_equi_joins_chosen_by_size(request, plan_of, que
         models.place_rhythm_clusters,
         models.trip_anomaly_scores,
         models.accident_delay_effect,
+        models.accident_detection,
     ],
 )
 def test_empty_tables_give_empty_results(spark, empty_dir, query):

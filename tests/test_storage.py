@@ -1,11 +1,12 @@
 """Tables, topics and the shared working space."""
 
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
 
-from curbflow.schemas import MESSAGE
-from curbflow.sources.scratch import shared_folder
+from curbflow.schemas import MESSAGE, SchemaError
+from curbflow.sources.scratch import shared_folder, workspace
 from curbflow.sources.tables import Table
 from curbflow.sources.topics import KafkaTopic, from_kafka_records
 from tests.events import tuples
@@ -73,6 +74,37 @@ def test_only_a_writers_own_superseded_snapshots_are_removed(spark, tmp_path):
     assert tuples(table.read_before("run3")) == [(0, 2)]
 
 
+def test_a_write_with_other_columns_or_keys_is_refused(spark, tmp_path):
+    table = Table(spark, str(tmp_path))
+    table.append(pairs(spark, (1, 1), (1, 1), (2, 2)))
+    table.upsert(pairs(spark, (1, 3), (1, 4), (1, 4)), keys=["k"])
+    for write in (
+        lambda: table.append(pairs(spark, (5, 5)).drop("v")),
+        lambda: table.upsert(pairs(spark, (5, 5)).selectExpr("k", "string(v) AS v"), keys=["k"]),
+        lambda: Table(spark, str(tmp_path), ["v"]).upsert(pairs(spark, (5, 5))),
+    ):
+        with pytest.raises(SchemaError):
+            write()
+    assert content(spark, tmp_path) == [(1, 3), (1, 4), (1, 4), (2, 2)]
+    assert len(list(tmp_path.iterdir())) == 2
+
+
+def test_plain_parquet_readers_find_the_current_snapshot(spark, tmp_path):
+    table = Table(spark, str(tmp_path))
+    table.replace(pairs(spark, (1, 1)), partition_by="v")
+    earlier = table.current_paths
+    table.replace(pairs(spark, (2, 2)), partition_by="v")
+    assert tuples(spark.read.parquet(*table.current_paths)) == [(2, 2)]
+    assert table.superseded_paths == earlier
+
+
+def test_a_workspace_removes_its_tables(spark):
+    with workspace(spark, "trial") as store:
+        file = Path(store(spark.range(3)).inputFiles()[0].removeprefix("file://"))
+        assert file.exists()
+    assert not file.parents[1].exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = Mock()
     cluster.sparkContext.master = "yarn"
@@ -93,7 +125,7 @@ def test_kafka_options_and_columns(spark):
         "kafka.bootstrap.servers": "a:9092,b:9093",
         "subscribe": "rides",
         "startingOffsets": "earliest",
-        "groupIdPrefix": "speeds",
+        "kafka.group.id": "speeds",
         "maxOffsetsPerTrigger": "10",
     }
     connector = "key binary, value binary, partition int, offset long, timestamp timestamp"

@@ -8,13 +8,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from curbflow.operators.alerts import alerts
+from curbflow.operators.layouts import ALERTS
 from curbflow.operators.trips import trips
-from curbflow.schemas import ACCIDENT, MESSAGE, RIDE
+from curbflow.schemas import ACCIDENT, RIDE
 from curbflow.session import overridden
 from curbflow.sources.feeds import Feed
 from curbflow.sources.folders import Folder
 from curbflow.sources.messages import decode_messages
-from curbflow.sources.tables import Table
 from curbflow.sources.topics import FolderTopic
 from curbflow.streaming.alerts import alert_job, occupancy_job
 from curbflow.streaming.ingest import archive_job, cleansing_job
@@ -24,7 +24,6 @@ from curbflow.streaming.trips import arrival_speed_job, speed_job, timeout_job,
 from tests.comparing import assert_same_rows
 from tests.events import (
     arrow_table,
-    as_json,
     as_line,
     at,
     clearance,
@@ -35,6 +34,7 @@ from tests.events import (
     tangled_events,
     tuples,
 )
+from tests.sites import Crashing
 
 ROCKSDB = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -43,58 +43,6 @@ ROCKSDB = {
 }
 
 
-class Site:
-    """The folders of one job: its feeds, its checkpoint and its output."""
-
-    def __init__(self, spark, folder):
-        self.spark, self.folder = spark, folder
-        self.checkpoint, self.output = str(folder / "checkpoint"), str(folder / "output")
-        self._schemas = {"rides": RIDE, "accidents": ACCIDENT, "messages": MESSAGE}
-        self._deliveries = 0
-        for name in self._schemas:
-            (folder / name).mkdir()
-
-    def stream(self, name, **pace):
-        return Feed(self.spark, str(self.folder / name), self._schemas[name], **pace).stream()
-
-    def deliver(self, name, *rows):
-        self._deliveries += 1
-        pq.write_table(
-            arrow_table(rows, self._schemas[name]), self.folder / name / str(self._deliveries)
-        )
-
-    def send(self, *events):
-        values = [it if isinstance(it, bytes) else as_json(it) for it in events]
-        numbered = enumerate(values, start=100 * self._deliveries)
-        self.deliver(
-            "messages", *((offset, 0, at(offset), None, value) for offset, value in numbered)
-        )
-
-    def table(self, name="output"):
-        return Table(self.spark, str(self.folder / name))
-
-    def rows(self, *columns, name="output"):
-        stored = self.table(name).read_before(None)
-        return [] if stored is None else sorted(tuples(stored.select(*columns)))
-
-
-class Crashing:
-    """A sink that fails, after passing its rows on to `sink` if there is one."""
-
-    def __init__(self, sink=None):
-        self._sink = sink
-
-    def append(self, rows, tag=None):
-        if self._sink is not None:
-            self._sink.append(rows, tag)
-        raise RuntimeError("power cut")
-
-
-@pytest.fixture
-def site(spark, tmp_path):
-    return Site(spark, tmp_path)
-
-
 def test_speeds_wait_for_stragglers_and_keep_only_pending_starts(site):
     def job():
         return speed_job(site.stream("messages"), site.table(), site.checkpoint, site.table("bad"))
@@ -109,10 +57,11 @@ def test_speeds_wait_for_stragglers_and_keep_only_pending_starts(site):
     assert site.rows("ride_id", "avg_speed") == [(1, 15.0), (3, 30.0)]
     assert site.rows("ride_id", name="checkpoint/carried/starts") == [(2,)]
 
-    too_late = end(2, 5, 99.0)
-    site.send(too_late, end(2, 31, 5.0))
+    late = end(2, 5, 3.0)
+    site.send(late, end(2, 31, 5.0))
     job().drain()
-    assert site.rows("ride_id", "avg_speed") == [(1, 15.0), (2, 10.0), (3, 30.0)]
+    assert site.rows("ride_id", "avg_speed") == [(1, 15.0), (2, 45.0), (3, 30.0)]
+    assert site.rows("seq", name="checkpoint/late") == [(late.seq,)]
     assert site.rows("msg_offset", "msg_value", name="bad") == [(2, b'{"ride_id":')]
 
 
@@ -164,24 +113,23 @@ def test_a_maximum_age_bounds_the_pending_starts_as_it_does_in_a_batch(spark, si
     assert site.rows("ride_id") == tuples(in_a_batch.select("ride_id")) == [(2,)]
 
 
-def test_alerts_go_on_while_the_accident_feed_is_quiet(spark, site):
+def test_alerts_go_on_while_the_accident_feed_is_quiet(site):
     def job():
         return alert_job(
             site.stream("rides"), site.stream("accidents"), site.table(), site.checkpoint
         )
 
-    with overridden(spark, ROCKSDB):
-        site.deliver("accidents", onset(1, 0), onset(2, 1), clearance(2, 2))
-        job().catch_up()
-        site.deliver("rides", start(1, 5), start(2, 6), end(2, 7), end(9, 30))
-        job().catch_up()
-        assert site.rows("ride_id", "cause") == [(1, "ride_start"), (2, "ride_start")]
-        assert site.rows("ride_id", name="checkpoint/carried/rides") == [(1,)]
-        assert site.rows("accident_id", name="checkpoint/carried/accidents") == [(1,)]
+    site.deliver("accidents", onset(1, 0), onset(2, 1), clearance(2, 2))
+    job().catch_up()
+    site.deliver("rides", start(1, 5), start(2, 6), end(2, 7), end(9, 30))
+    job().catch_up()
+    assert site.rows("ride_id", "cause") == [(1, "ride_start"), (2, "ride_start")]
+    assert site.rows("ride_id", name="checkpoint/carried/rides") == [(1,)]
+    assert site.rows("accident_id", name="checkpoint/carried/accidents") == [(1,)]
 
-        site.deliver("accidents", onset(3, 40))
-        job().catch_up()
-        job().drain()
+    site.deliver("accidents", onset(3, 40))
+    job().catch_up()
+    job().drain()
     assert site.rows("alert_time", "ride_id") == [(at(5), 1), (at(6), 2), (at(40), 1)]
 
 
@@ -219,12 +167,13 @@ def test_idle_cells_leave_the_board(site):
     assert site.rows("cell_id") == []
 
 
-def test_each_window_is_reported_once_when_it_is_finished(site):
+def test_each_window_is_reported_once_when_it_is_finished(spark, site):
     def job():
         return popular_places_job(site.stream("rides"), site.table(), site.checkpoint, threshold=1)
 
     site.deliver("rides", start(1, 1), start(2, 5), end(9, 21))
-    job().catch_up()
+    with overridden(spark, ROCKSDB):
+        job().catch_up()
     assert site.rows("window_start", "ride_count") == [(at(-5), 2)]
     site.deliver("rides", start(3, 14))
     job().catch_up()
@@ -277,7 +226,7 @@ def test_a_replay_in_many_deliveries_equals_the_batch_and_cleans_up_after_itself
     streams = replay.feed(rides).stream(), replay.feed(accidents).stream()
     replay.run(alert_job(*streams, sink, replay.checkpoint()))
     assert sink.version == 5
-    assert_same_rows(sink.read(), alerts(rides, accidents))
+    assert_same_rows(sink.read(), ALERTS.rows(alerts(rides, accidents)))
     assert not Folder(spark, replay.checkpoint()).exists()
 
 
