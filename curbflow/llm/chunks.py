@@ -18,6 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from curbflow.llm.rows import LAST_ID, with_fields, wrap
@@ -91,12 +92,14 @@ class Chunks:
         self, mail: DataFrame, work: Callable[[Chunk, pa.Table], dict], columns: str
     ) -> DataFrame:
         """Like `apply_with`, for `work` that returns new columns for the chunk's own rows."""
+        schema = with_fields(self.rows, columns)
 
         def annotated(chunk: Chunk, own: pa.Table) -> pa.Table:
             given = dict(zip(chunk.rows.column_names, chunk.rows.columns))
-            return pa.table(given | work(chunk, own))
+            # Timestamps arrive in the session's time zone, but must be handed back in UTC.
+            return pa.table(given | work(chunk, own)).cast(to_arrow_schema(schema))
 
-        return self.apply_with(mail, annotated, with_fields(self.rows, columns))
+        return self.apply_with(mail, annotated, schema)
 
 
 @dataclass(frozen=True)

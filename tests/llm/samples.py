@@ -56,9 +56,10 @@ def documents(spark: SparkSession, rows: Sequence[tuple], *outputs: str) -> Data
 
 
 def with_clashes(table: DataFrame, *outputs: str) -> DataFrame:
-    """Add the clashing columns and a map, each string column holding its own name."""
+    """Add the clashing columns, each holding its own name, and columns of other types."""
     added = (F.lit(name).alias(name) for name in (*CLASHING, *outputs))
-    return table.select("*", *added, F.expr("map('key', 1) AS labels"))
+    typed = {"labels": "map('key', 1)", "seen": "timestamp_micros(1)", "price": "1.50BD"}
+    return table.select("*", *added, *(F.expr(f"{sql} AS {name}") for name, sql in typed.items()))
 
 
 def collected(result: DataFrame, *names: str) -> Counter:
