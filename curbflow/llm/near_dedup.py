@@ -41,10 +41,15 @@ _SKETCH = (
 
 @dataclass(frozen=True)
 class Similarity:
-    """When texts are near copies. The default bands miss one pair in 20,000 at the threshold."""
+    """When texts are near copies. The default bands miss one pair in 20,000 at the threshold.
+
+    A large family of copies makes its own shingles frequent, so with an `idf_power` of 1 a few edits
+    would outweigh all that its members share.
+    """
 
     threshold: float = 0.8
     shingle_words: int = 5
+    idf_power: float = 0.5
     bands: int = 25
     band_rows: int = 5
 
@@ -59,8 +64,8 @@ def near_copy_classes(
     """Add `class_id`, the least `doc_id` that chains of near copies reach, and `kept`.
 
     `kept` is true for exactly one row of each class, one with that least id. A shingle weighs its
-    count in the text times 1 + ln((1 + documents) / (1 + documents with the shingle)), and texts are
-    near copies if their weighted Jaccard similarity reaches the threshold.
+    count in the text times a power of 1 + ln((1 + documents) / (1 + documents with the shingle)),
+    and texts are near copies if their weighted Jaccard similarity reaches the threshold.
 
     Every row comes back. A text shorter than a shingle is one shingle, so null, empty and blank
     texts form one class. A null `doc_id` is the greatest. Rows with equal ids are judged by their
@@ -119,7 +124,7 @@ def _sketch(
 ) -> pa.Table:
     owners, shingles, counts = shingle_counts(chunk.texts, similarity.shingle_words)
     frequencies = np.maximum(tally.totals(mail, shingles), 1)
-    weights = counts * (1 + np.log((1 + documents) / (1 + frequencies)))
+    weights = counts * (1 + np.log((1 + documents) / (1 + frequencies))) ** similarity.idf_power
     totals = np.bincount(owners, weights)
     needed = totals * (similarity.threshold - _ROUNDING)
     may_match = np.bincount(owners, weights * (frequencies > 1)) >= needed

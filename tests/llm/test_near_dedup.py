@@ -15,7 +15,7 @@ from tests.llm.samples import collected, documents, edited, odd_documents, prose
 def check(spark, docs, similarity=Similarity(), **options):
     result = near_copy_classes(documents(spark, docs, "kept"), similarity, **options)
     found = list(collected(result, "doc_id", "text", "class_id", "kept").elements())
-    classes = brute_force.near_copy_classes(docs, similarity.threshold)
+    classes = brute_force.near_copy_classes(docs, similarity.threshold, similarity.idf_power)
     expected = [(doc_id, text, least) for (doc_id, text, _), least in zip(docs, classes)]
     assert Counter(row[:3] for row in found) == Counter(expected)
     assert all(doc_id == class_id for doc_id, _, class_id, kept in found if kept)
@@ -42,7 +42,7 @@ def test_nothing_to_compare(spark, docs):
     check(spark, docs)
 
 
-@pytest.mark.parametrize("similarity", [Similarity(), Similarity(bands=12, band_rows=1)], ids=repr)
+@pytest.mark.parametrize("similarity", [Similarity(), Similarity(idf_power=1, band_rows=1)])
 def test_no_link_is_lost_in_crowded_buckets(spark, crowded, similarity):
     texts = [prose(1, 80)] * 60 + [edited(prose(2, 400), it, it % 8) for it in range(90)]
     for step in range(25):
