@@ -54,8 +54,15 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row, repeated or without an id too, its own `shard` and `slot`."""
-    return assign_shards(docs, SHARDS)
+    """Give every row, with an id or without, its own `shard` and `slot`, replacing such columns.
+
+    The repeats of a document get keys of their own, so that they are not read one after another.
+    """
+    repeat = "row_number() OVER (PARTITION BY doc_id, xxhash64(text) ORDER BY 0)"
+    key = F.expr(f"struct(doc_id, {repeat})")
+    return _keeping_columns(
+        docs, lambda rows: assign_shards(rows.withColumn("key", key), SHARDS, "key"), "shard", "slot"
+    )
 
 
 STAGES = [
@@ -77,7 +84,10 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return stored(last(spark, docs, sf_dir))
 
 
-def _keeping_columns(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _keeping_columns(
+    docs: DataFrame, operator: Callable[[DataFrame], DataFrame], *added: str
+) -> DataFrame:
     """Apply an operator with the columns it does not read out of reach of its output names."""
-    names = [it if it in _READ_BY_OPERATORS else f"other_{at}" for at, it in enumerate(docs.columns)]
-    return operator(docs.toDF(*names)).select(names).toDF(*docs.columns)
+    docs = docs.drop(*added)
+    names = [it if it in _READ_BY_OPERATORS else f"other_{n}" for n, it in enumerate(docs.columns)]
+    return operator(docs.toDF(*names)).select(*names, *added).toDF(*docs.columns, *added)
