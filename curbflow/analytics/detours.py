@@ -119,7 +119,8 @@ def shortest_ways(
     choice = np.arange(len(pairs)) + len(pairs) * stopped[0]
     hard = np.flatnonzero(stopped.all(axis=0))
     choice[hard] = len(lengths) + np.arange(len(hard))
-    searched = [shortest_way(int(starts[it]), int(goals[it]), blocked, columns, rows) for it in hard]
+    ends = zip(starts[hard].tolist(), goals[hard].tolist())
+    searched = [shortest_way(start, goal, blocked, columns, rows) for start, goal in ends]
     simple = pa.ListArray.from_arrays(offsets.astype(np.int32), cells.astype(np.int32))
     return pa.concat_arrays([simple, pa.array(searched, _PATH)]).take(choice[pair_of])
 

@@ -166,7 +166,7 @@ def impact(ride_periods: DataFrame, log: AccidentLog) -> DataFrame:
 
 
 def _with_pauses(crossings: DataFrame) -> DataFrame:
-    """When each ride period of a cell `opened` and `closed`, and when its id last `paused` there."""
+    """When each ride period of a cell `opened` and `closed`, and when its id last `paused`."""
     periods = materialize(
         crossings.selectExpr(
             "cell_id",
@@ -176,18 +176,19 @@ def _with_pauses(crossings: DataFrame) -> DataFrame:
             "unix_micros(closed_time) AS closed",
         )
     )
-    order = ["opened", "seq"]
-    look_back = partial(with_neighbours, keys=["ride_id", "cell_id"], order=order, columns=["closed"])
+    keys, order = ["ride_id", "cell_id"], ["opened", "seq"]
+    look_back = partial(with_neighbours, keys=keys, order=order, columns=["closed"])
     linked = per_key(periods, "ride_id", order, look_back)
     return linked.selectExpr("cell_id", "opened", "closed", "previous_closed AS paused")
 
 
 def _totals_around(accidents: DataFrame, rides: DataFrame) -> DataFrame:
-    """How many ride periods had opened, closed and paused just `before` and `after` each accident."""
+    """How many ride periods had opened, closed and paused `before` and `after` each accident."""
     counters, order = ("opened", "closed", "paused"), ["at", "turn"]
     steps = rides.unpivot("cell_id", list(counters), "step", "at").dropna().groupBy("cell_id", "at")
     steps = steps.agg(*(F.expr(f"count_if(step = '{it}') AS {it}") for it in counters))
-    probes = accidents.selectExpr("*", f"stack(2, first, 0, nvl(last, {2**63 - 1}), 2) AS (at, turn)")
+    borders = f"stack(2, first, 0, nvl(last, {2**63 - 1}), 2) AS (at, turn)"
+    probes = accidents.selectExpr("*", borders)
     story = materialize(
         steps.withColumn("turn", F.lit(1)).unionByName(probes, allowMissingColumns=True)
     )

@@ -158,8 +158,9 @@ def _move(
 ) -> np.ndarray | None:
     """Move units, which are districts or whole zones, to better zones; None if that gains little.
 
-    The most promising go first, and the ties are not updated in between. So no unit joins a zone that
-    has just shrunk or leaves one that has just grown, and then every move gains what it promises.
+    The most promising go first, and the ties are not updated in between. So no unit joins a zone
+    that has just shrunk or leaves one that has just grown, and then every move gains what it
+    promises.
     """
     whole = float(weight.sum())
     size, volume = (np.bincount(it, weight, len(weight)).astype(np.int64) for it in (unit, zone))
@@ -185,7 +186,10 @@ def _best_moves(
     ties = (
         links.where(f"{units}[source] != {units}[target]")
         .selectExpr(
-            f"{units}[source] AS unit", f"{zones}[source] AS own", f"{zones}[target] AS zone", "count"
+            f"{units}[source] AS unit",
+            f"{zones}[source] AS own",
+            f"{zones}[target] AS zone",
+            "count",
         )
         .groupBy("unit", "own", "zone")
         .agg(F.sum("count").alias("tie"))

@@ -20,7 +20,9 @@ _GREATEST_DELAY = 0.6
 _LEAST_WEIGHT = 0.1
 
 
-def accident_scores(plausible_trips: DataFrame, grid: Grid = CITY, min_trips: int = 10) -> DataFrame:
+def accident_scores(
+    plausible_trips: DataFrame, grid: Grid = CITY, min_trips: int = 10
+) -> DataFrame:
     """Per cell and hour that `min_trips` cross, a `score` for how unusually slow those trips were.
 
     A regression tells what a trip of that route, length and time of day takes, so usual congestion
@@ -37,10 +39,11 @@ def accident_scores(plausible_trips: DataFrame, grid: Grid = CITY, min_trips: in
         delay=delay,
         weight=f"greatest({nearness}, {_LEAST_WEIGHT}D)",
     )
+    score = F.expr("sum(weight * delay) / sqrt(sum(weight)) AS score")
     return (
         along_route(under_way.select(*POINTS, "hour", "delay", "weight"), grid)
         .groupBy("cell_id", F.timestamp_micros("hour").alias("hour_start"))
-        .agg(F.count("*").alias("trips"), F.expr("sum(weight * delay) / sqrt(sum(weight)) AS score"))
+        .agg(F.count("*").alias("trips"), score)
         .where(f"trips >= {min_trips}")
     )
 

@@ -58,7 +58,7 @@ class Folder:
         self._made.add(name)
 
     def publish_text(self, folder: str, text: str, name: str | None = None) -> None:
-        """Let a text file appear in a subfolder, complete from the first moment, unless it exists."""
+        """Let a text file appear in a subfolder, complete at once, unless its name is taken."""
         attempt = uuid.uuid4().hex
         if not self._files.exists(self._child(target := f"{folder}/{name or attempt}")):
             self.write_text(f"{folder}/_{attempt}", text)

@@ -75,7 +75,7 @@ class _Scene:
             stretch.carry("accidents", self.open_accidents)
 
     def periods_for(self, kind: int) -> DataFrame:
-        """The ride periods that accident events of `kind` meet. Without any, no old ride is read."""
+        """The ride periods that accident events of `kind` meet; none if there is no such event."""
         if not self.stretch.may_have(kind):
             return self._touched_periods.limit(0)
         dormant = self._backdate(self.carried.dormant)
@@ -123,9 +123,9 @@ def arrival_alert_job(
         first = min((group.first for group in stretch.census), default=0)
         before = F.timestamp_micros(F.lit(first - 1))
         scene = _Scene(stretch, grid, backdate=lambda rows: rows.withColumn("event_time", before))
-        periods = scene.periods_for(ONSET)
-        raised = start_alerts(scene.rides, scene.log).selectExpr("*", "_stamp AS _caused")
-        raised = raised.unionByName(onset_alerts(periods, scene.onsets, scene.log, _caused="_stamp"))
+        on_start = start_alerts(scene.rides, scene.log).selectExpr("*", "_stamp AS _caused")
+        on_onset = onset_alerts(scene.periods_for(ONSET), scene.onsets, scene.log, _caused="_stamp")
+        raised = on_start.unionByName(on_onset)
         stamps = {
             "event_time": F.col("_stamp"),
             "alert_time": F.col("_caused"),

@@ -26,9 +26,10 @@ def board_changes(
     rides are consulted only for cells that may have lost their oldest ride, and only those that
     started no earlier than it.
     """
+    sides = {"old": before, "new": after, "board": shown.select(after.columns)}
     old, new, board = (
         rows.select("cell_id", F.struct(*rows.columns[1:]).alias(name))
-        for name, rows in {"old": before, "new": after, "board": shown.select(after.columns)}.items()
+        for name, rows in sides.items()
     )
     others = "coalesce(board.active_rides, 0) - coalesce(old.active_rides, 0)"
     cells = old.join(new, "cell_id", "full").join(board, "cell_id", "left")

@@ -96,8 +96,8 @@ def archive_job(
 def _near_seqs(events: DataFrame) -> str:
     """A condition that all `seq` values of `events` meet, as a few ranges.
 
-    Events are stored roughly by seq, so it skips nearly all of a long archive. The ranges are cut by
-    order of magnitude behind the newest, so an old resend adds a small one and widens no other.
+    Events are stored roughly by seq, so it skips nearly all of a long archive. The ranges are cut
+    by order of magnitude behind the newest, so an old resend adds a small one and widens no other.
     """
     seqs = events.select("seq").dropna()
     newest = seqs.agg(F.max("seq")).first()[0] or 0
@@ -107,7 +107,7 @@ def _near_seqs(events: DataFrame) -> str:
 
 
 def consume_rides(messages: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The `columns` of a message stream's complete events, and its malformed messages beside them."""
+    """The `columns` of a message stream's complete events, and beside them its malformed rows."""
     decoded = decode_messages(require_schema(messages, MESSAGE, "messages").select(MESSAGE.names))
     return (
         decoded.where(f"status = 'malformed' OR {IS_COMPLETE}")

@@ -46,7 +46,8 @@ def popular_places_job(
     So are events stamped later than the present moment, which would drag the watermark with them.
     """
     job, lateness_us = Job(rides.sparkSession, checkpoint), allowance_us(lateness)
-    events = _placed(rides, grid).select("event_time", *PLACE, "seq")
+    columns = ["event_time", *PLACE, "seq"]
+    events = _placed(rides, grid).select(columns)
     events = events.unionByName(job.ticks(*events.schema), allowMissingColumns=True).selectExpr(
         "*",
         f"""CASE WHEN {TICK} IS NOT NULL THEN {TICK}
@@ -69,7 +70,7 @@ def popular_places_job(
             if arrived:
                 before.require_open()
             if late:
-                job.late_events.append(batch.where(is_late).select("event_time", *PLACE, "seq"), tag)
+                job.late_events.append(batch.where(is_late).select(columns), tag)
             sink.append(PLACES.rows(batch.where("ride_count > 0").select(places.columns)), tag)
         job.record_progress(tag, before.until(watermark))
 

@@ -44,7 +44,8 @@ class Progress(NamedTuple):
             is_leap = it.first - newest > max(_LONGEST_STEP, lateness_us)
             if is_leap and (ahead < _WITNESSES or 2 * fresh_ahead <= fresh):
                 break
-            newest, ahead, fresh_ahead = max(newest, it.last), ahead - it.size, fresh_ahead - it.fresh
+            newest = max(newest, it.last)
+            ahead, fresh_ahead = ahead - it.size, fresh_ahead - it.fresh
         return Progress(newest, max(self.horizon, newest - lateness_us - 1))
 
     def until(self, tick: int | None) -> Progress:

@@ -4,8 +4,8 @@ Keyed state functions give all events of a key to one task, and a taxi rank or a
 unconfigured meters can hold a large part of the feed. Spark's watermark, for its part, follows any
 event however wrongly stamped, and drops what falls behind it. So these jobs do their work in
 `foreachBatch`, against side tables: of events that wait for stragglers, of rides still under way,
-and of events that came too late. Each finished stretch goes through the same skew-proof operators as
-stored history, and touches only the carried rides that it has events for.
+and of events that came too late. Each finished stretch goes through the same skew-proof operators
+as stored history, and touches only the carried rides that it has events for.
 """
 
 from __future__ import annotations
@@ -40,8 +40,8 @@ _LONGEST_WAITING_LIST = 32
 class Stretch:
     """The `events` that one micro-batch releases, copies included, and the writes that they cause.
 
-    In event order, they lie after `since` and up to `horizon`, both in microseconds, except for late
-    ENDs and clearances. Those are included so that they can close what is being carried.
+    In event order, they lie after `since` and up to `horizon`, both in microseconds, except for
+    late ENDs and clearances. Those are included so that they can close what is being carried.
     """
 
     events: DataFrame
@@ -64,7 +64,7 @@ class Stretch:
         return any(group.kind in kinds for group in self.census)
 
     def hot(self, rows: DataFrame, key: str) -> HotKeys:
-        """The hot keys of the events and their carried rows, of which a key has one per cell at most."""
+        """The hot keys among events and carried rows. A key carries one row per cell at most."""
         return hot_keys(rows, key) if self._is_large else HotKeys()
 
     def resume(self, name: str, rows: DataFrame) -> DataFrame:

@@ -140,8 +140,9 @@ def speed_window_job(
             "1L AS trips",
             "avg_speed AS speeds",
         )
+        unreported = finished.where(f"start > {stretch.since - window.length_us}L")
         totals = stretch.share(
-            stretch.resume("windows", finished.where(f"start > {stretch.since - window.length_us}L"))
+            stretch.resume("windows", unreported)
             .groupBy("start", "district")
             .agg(F.expr("sum(trips) AS trips"), F.expr("sum(speeds) AS speeds"))
         )

@@ -106,11 +106,12 @@ def alerts_by_arrival(events: Iterable[Ride | Accident]) -> list[tuple]:
                 blocking[cell].add(it.accident_id)
                 raised += [(cell, own.seq, own.event_time, *cause) for own in riding[cell].values()]
         elif clean([it]):
+            cause = (it.event_time, "ride_start", it.seq)
             for cell in route(*ends_of(it)):
                 if not it.is_start:
                     riding[cell].pop(it.ride_id, None)
                     continue
                 riding[cell].setdefault(it.ride_id, it)
                 if blocking[cell]:
-                    raised.append((cell, it.seq, it.event_time, it.event_time, "ride_start", it.seq))
+                    raised.append((cell, it.seq, it.event_time, *cause))
     return raised

@@ -43,7 +43,8 @@ from tests.sites import Crashing
 def test_a_small_batch_among_a_million_open_rides_writes_only_its_changes(
     spark, site, build, feeds, state
 ):
-    dormant = frame(spark, [start(0, 0)]).withColumn("ride_id", F.expr("explode(sequence(1L, 1000000))"))
+    ride_ids = F.expr("explode(sequence(1L, 1000000))")
+    dormant = frame(spark, [start(0, 0)]).withColumn("ride_id", ride_ids)
     dormant.withColumn("seq", -F.col("ride_id")).write.parquet(str(site.folder / "rides" / "old"))
     streams = [site.stream(name) for name in ("rides", "accidents")[:feeds]]
     job = build(*streams, site.table(), site.checkpoint)

@@ -215,7 +215,8 @@ def test_delays_point_to_the_reported_accidents(spark, week_dir):
     sql = f"""
         SELECT cell_id, hour_start, trips, EXISTS (
             SELECT 1 FROM accident_periods a WHERE a.cell_id = busy.cell_id
-                AND hour_start + INTERVAL 30 MINUTE BETWEEN a.event_time AND a.closed_time) AS reported
+                AND hour_start + INTERVAL 30 MINUTE BETWEEN a.event_time AND a.closed_time
+        ) AS reported
         FROM (
             SELECT cell_id, hour_start, count(*) AS trips
             FROM (SELECT cell_id, unnest(generate_series(

@@ -64,10 +64,12 @@ def test_the_speed_table_is_repaired_from_its_topic(site):
 def test_backfilled_tables_are_repaired_and_other_tables_are_refused(spark):
     rides, accidents = map(partial(frame, spark), tangled_events(), (RIDE, ACCIDENT))
     late, late_accidents = rides.where("seq % 5 = 0"), accidents.where("seq % 25 = 0")
+    histories = [rides, late, accidents, late_accidents]
+    placed = map(placed_events, (rides, late))
     for backfill, inputs, repair, arguments in [
         (backfill_trips, [rides], repair_trips, [rides, late]),
-        (backfill_popular_places, [rides], repair_popular_places, map(placed_events, [rides, late])),
-        (backfill_alerts, [rides, accidents], repair_alerts, [rides, late, accidents, late_accidents]),
+        (backfill_popular_places, [rides], repair_popular_places, placed),
+        (backfill_alerts, [rides, accidents], repair_alerts, histories),
     ]:
         table, rebuilt = Table.scratch(spark, "table"), Table.scratch(spark, "rebuilt")
         backfill(*(it.exceptAll(own) for it, own in zip(inputs, (late, late_accidents))), table)

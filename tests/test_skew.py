@@ -47,7 +47,7 @@ def test_matching_many_values_repeats_only_the_hot_ones(spark, crowded, capsys):
     match(spark.range(900), "semi").explain()
     assert "Generate" not in capsys.readouterr().out
 
-    rows = spark.range(1100).selectExpr("CASE WHEN id < 900 THEN id WHEN id < 1090 THEN id % 2 END id")
+    rows = spark.range(1100).selectExpr("IF(id < 900, id, IF(id < 1090, id % 2, NULL)) AS id")
     assert (match(rows, "semi").count(), match(rows, "anti").count()) == (300 + 95, 600 + 95 + 10)
 
 

@@ -50,7 +50,8 @@ def report(spark, tmp_path):
 def test_feed_quality(report):
     first = start(1, 0)
     rides = [first, first, end(2, 60 - MICROSECOND, 0.0), start(None, 60, goal=(-1, 0))]
-    rides += [end(3, 60, math.nan)._replace(end_lat=math.inf), start(4, 0)._replace(event_time=None)]
+    rides += [end(3, 60, math.nan)._replace(end_lat=math.inf)]
+    rides += [start(4, 0)._replace(event_time=None)]
     assert report(ingest.ride_feed_quality, rides) == [
         (0, 3, 1, 0, 0, 0, 1, 3),
         (60, 2, 0, 1, 1, 1, 1, 0),
@@ -87,7 +88,7 @@ def test_unpaired_events(report):
 
 def test_trips_on_the_limits_are_plausible(report):
     cases = [(1, 2.5), (180, 1.0), (1, 2.501), (1 - MICROSECOND, 1.0), (180.001, 1.0), (0, 0.0)]
-    rides = [it for n, (minutes, km) in enumerate(cases) for it in trip(n, 0, minutes, HERE, HERE, km)]
+    rides = [it for n, (span, km) in enumerate(cases) for it in trip(n, 0, span, HERE, HERE, km)]
     assert [(row[0], *row[4:]) for row in report(trips.implausible_trips, rides)] == [
         (2, 60_000, "too_fast"),
         (3, 59_999, "too_short"),
@@ -247,7 +248,7 @@ def test_alerted_trips_against_their_peers(report):
 def test_exactly_300_metres_is_near(report):
     # 2,702 units north are 300.46 metres, and one more are 300.57.
     cases = [(0, 2702), (10, 0), (0, 2703), (10 + MICROSECOND, 0)]
-    rides = [it for n, (minute, y) in enumerate(cases) for it in trip(n, minute, 10, (0, y), (9000, y))]
+    rides = [it for n, (time, y) in enumerate(cases) for it in trip(n, time, 10, (0, y), (9000, y))]
     assert report(accident_queries.rides_near_accidents, rides, [onset(7, 10, (5000, 0))]) == [
         (0, 7, 10, 0, 0, 300),
         (0, 7, 10, 1, 10, 0),
