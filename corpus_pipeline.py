@@ -1,7 +1,7 @@
 """From raw documents to training shards: filter, deduplicate, decontaminate, mix and shard.
 
-Each stage is a function of (spark, docs, sf_dir), where `sf_dir` is the data folder. All but the last
-return the columns that they were given, extra ones included, whatever their names. Every stage
+Each stage is a function of (spark, docs, sf_dir), where `sf_dir` is the data folder. All but the
+last return the columns that they were given, extra ones included, whatever their names. Every stage
 accepts an empty table and works on whole texts.
 """
 
@@ -34,7 +34,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop each row with 5% or more of its words in benchmark passages. Texts without words stay."""
+    """Drop each row with 5% or more of its words in benchmark passages. Wordless texts stay."""
     benchmark = read_corpus_table(spark, sf_dir, "benchmark")
     return _keeping_columns(
         docs, lambda rows: find_benchmark_passages(rows, benchmark).where("NOT contaminated")
@@ -44,8 +44,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat and thin out the sources, null being one, until their words weigh 1, 2, 3, 1, ...
 
-    A row comes up to three times, under its own id. One that is taken in part has its `text` cut and
-    its `n_chars` corrected. Texts without words go, and repeated rows are mixed separately.
+    A row comes up to three times, under its own id. One that is taken in part has its `text` cut
+    and its `n_chars` corrected. Texts without words go, and repeated rows are mixed separately.
     """
     mixed = _keeping_columns(docs, lambda rows: mix_sources(rows, cycling_weights).documents())
     if "n_chars" not in docs.columns:
@@ -59,9 +59,9 @@ def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     The repeats of a document get keys of their own, so that they are not read one after another.
     """
     repeat = "row_number() OVER (PARTITION BY doc_id, xxhash64(text) ORDER BY 0)"
-    key = F.expr(f"struct(doc_id, {repeat})")
+    key = f"struct(doc_id, {repeat}) AS key"
     return _keeping_columns(
-        docs, lambda rows: assign_shards(rows.withColumn("key", key), SHARDS, "key"), "shard", "slot"
+        docs, lambda rows: assign_shards(rows.selectExpr("*", key), SHARDS, "key"), "shard", "slot"
     )
 
 
