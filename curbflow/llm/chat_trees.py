@@ -1,9 +1,9 @@
 """Formatting conversations as prefix trees, so that shared opening turns are trained on once.
 
-Sorting conversations by the hashes of their turns puts them in the depth-first order of their prefix
-tree. Each then shares some leading turns with the one before it and adds the rest. A tree is closed
-at a token budget and at the end of a task, so an opening that a third of all conversations share
-makes many trees on many executors.
+Sorting conversations by the hashes of their turns puts them in the depth-first order of their
+prefix tree. Each then shares some leading turns with the one before it and adds the rest. A tree is
+closed at a token budget and at the end of a task, so an opening that a third of all conversations
+share makes many trees on many executors.
 """
 
 from __future__ import annotations
@@ -52,8 +52,8 @@ def format_trees(
 
     Position ids count along a conversation's own path. The loss covers the texts of the template's
     learned role and, with `learn_end`, their end markers. A tree holds at most `max_conversations`
-    and `max_tokens`, unless a single conversation is longer: none is ever cut. Where a large tree is
-    divided may differ between runs; what it holds does not.
+    and `max_tokens`, unless a single conversation is longer: none is ever cut. Where a large tree
+    is divided may differ between runs; what it holds does not.
 
     A null role or text is empty. Turns without a number come last, tied turns are ordered by role
     and text, and a repeated row is a turn of its own. Rows without a `conv_id` form one

@@ -41,7 +41,8 @@ def fit_tree(features: np.ndarray, labels: np.ndarray, max_depth: int, min_leaf:
     threshold = float(values[cut : cut + 2, feature].mean())
     is_low = features[:, feature] <= threshold
     low, high = (
-        fit_tree(features[side], labels[side], max_depth - 1, min_leaf) for side in (is_low, ~is_low)
+        fit_tree(features[side], labels[side], max_depth - 1, min_leaf)
+        for side in (is_low, ~is_low)
     )
     return low if low == high else Split(feature, threshold, low, high)
 

@@ -8,7 +8,8 @@ from html import unescape
 from typing import NamedTuple
 
 BLOCKS = (
-    "array<struct<text: string, words: int, link_density: double, is_heading: boolean, zone: string>>"
+    "array<struct<text: string, words: int, link_density: double,"
+    " is_heading: boolean, zone: string>>"
 )
 
 # The zone of a block is what the page's own markup says about it, if anything.
@@ -30,8 +31,8 @@ _FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
 _FURNITURE_NAMES = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments"
     " complementary consent contentinfo cookie cookies dialog footer masthead menu modal nav navbar"
-    " navigation newsletter notice pagination popup promo related replies reply share sidebar social"
-    " sponsor sponsored subscribe widget".split()
+    " navigation newsletter notice pagination popup promo related replies reply share sidebar"
+    " social sponsor sponsored subscribe widget".split()
 )
 _ARTICLE_NAMES = frozenset("article articlebody content entry main post story".split())
 
@@ -96,7 +97,8 @@ class _Page:
             linked = sum(len("".join(text.split())) for text, inside in pieces if inside.is_link)
             _, inside = max(pieces, key=lambda piece: len(piece[0].strip()))
             density = linked / sum(map(len, words))
-            self.blocks.append((" ".join(words), len(words), density, inside.is_heading, inside.zone))
+            features = len(words), density, inside.is_heading, inside.zone
+            self.blocks.append((" ".join(words), *features))
 
 
 def text_blocks(html: str | None) -> list[tuple]:

@@ -43,8 +43,8 @@ _SKETCH = (
 class Similarity:
     """When texts are near copies. The default bands miss one pair in 20,000 at the threshold.
 
-    A large family of copies makes its own shingles frequent, so with an `idf_power` of 1 a few edits
-    would outweigh all that its members share.
+    A large family of copies makes its own shingles frequent, so with an `idf_power` of 1 a few
+    edits would outweigh all that its members share.
     """
 
     threshold: float = 0.8

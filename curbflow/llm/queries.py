@@ -1,4 +1,4 @@
-"""Ready-made reports: each operator applied to a data folder, with digests in place of the texts."""
+"""Ready-made reports: each operator applied to a data folder, often with digests for texts."""
 
 from __future__ import annotations
 
@@ -94,7 +94,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, five measures, whether it is too short or repetitive, and the rules' verdict."""
+    """Per document, five measures, whether it is too short or repetitive, and the verdict."""
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
     measures = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return judge(docs, report=measures).selectExpr(
@@ -127,10 +127,11 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chat_digests(turns: DataFrame, ranks_path: str | None = None) -> DataFrame:
-    """Per conversation, digests of its turns and its learned text as read back from prefix trees."""
+    """Per conversation, digests of its turns and learned text as read back from prefix trees."""
     tokenizer = Template().tokenizer(ranks_path)
     lines = r"transform(turns, it -> concat(it.role, '\n', it.text, '\n'))"
-    return read_conversations(format_trees(turns, tokenizer, learn_end=False), tokenizer).selectExpr(
+    trees = format_trees(turns, tokenizer, learn_end=False)
+    return read_conversations(trees, tokenizer).selectExpr(
         "conv_id",
         "bigint(size(turns)) AS n_turns",
         f"sha2(array_join({lines}, ''), 256) AS turns_sha256",

@@ -21,8 +21,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbflow.functions.columns import computed_once
-from curbflow.llm.rows import integer_array, unwrap, wrap
+from curbflow.functions.columns import computed_once, integer_array
+from curbflow.llm.rows import unwrap, wrap
 from curbflow.operators.ordering import with_running
 from curbflow.operators.skew import SLICE, Slices
 from curbflow.session import task_count

@@ -1,7 +1,8 @@
 """Word shingles, consistent weighted samples of them, and weighted Jaccard similarity.
 
-The sampling follows Ioffe, "Improved Consistent Sampling, Weighted Minhash and L1 Sketching" (2010):
-two weighted sets draw the same sample with a probability equal to their weighted Jaccard similarity.
+The sampling follows Ioffe, "Improved Consistent Sampling, Weighted Minhash and L1 Sketching"
+(2010): two weighted sets draw the same sample with a probability equal to their weighted Jaccard
+similarity.
 """
 
 from __future__ import annotations

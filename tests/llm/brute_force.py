@@ -109,7 +109,7 @@ def quality_measures(text: str | None) -> tuple:
     return len(own), sum(map(len, own)), symbols, len(lines) - len(set(lines)), len(repeated)
 
 
-def near_copy_classes(docs: Documents, threshold: float = 0.8, power: float = 0.5) -> list[int | None]:
+def near_copy_classes(docs: Documents, threshold: float = 0.8, power: float = 0.5) -> list:
     """The least doc_id that weighted Jaccard links connect each document to."""
     tokens = [words((text or "").encode().lower().decode()) for _, text, _ in docs]
     counts = [Counter(windows(own, min(5, len(own)))) for own in tokens]
@@ -123,7 +123,8 @@ def near_copy_classes(docs: Documents, threshold: float = 0.8, power: float = 0.
         return sum(count * idf[shingle] ** power for shingle, count in shingles.items())
 
     totals, classes = list(map(weight, counts)), [{number} for number in range(len(docs))]
-    for a, b in {pair for own in set(map(tuple, holders.values())) for pair in combinations(own, 2)}:
+    groups = set(map(tuple, holders.values()))
+    for a, b in {pair for group in groups for pair in combinations(group, 2)}:
         common = weight(counts[a] & counts[b])
         if common / (totals[a] + totals[b] - common) >= threshold and a not in classes[b]:
             merged = classes[a] | classes[b]

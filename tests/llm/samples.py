@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Columns that every test table carries: the operators' working names, and one that needs quoting.
-CLASHING = ("in_text", "chunk", "words", "lines", "size", "digest", "document", "node", "_slice", "a.b`_x41_")
+CLASHING = "in_text chunk words lines size digest document node key _slice a.b`_x41_".split()
 
 
 def prose(seed: int, words: int, vocabulary: int = 5000) -> str:

@@ -66,7 +66,8 @@ def test_odd_rows_and_control_strings_come_back(spark, tokenizer):
         *dialogue(None, "no id", "<", "", "/s>"),
         *[(3, None, "assistant", "last"), (3, 1, None, "b"), (3, 1, "</s>", "a")] * 2,
     ]
-    back = read_conversations(format_trees(turns_table(spark, rows), tokenizer), tokenizer).collect()
+    trees = format_trees(turns_table(spark, rows), tokenizer)
+    back = read_conversations(trees, tokenizer).collect()
     found = multiset((row.conv_id, row.turns, row.loss_text) for row in back)
     assert found == multiset(conversations(rows))
     assert all(row.formatted.count("</s>") == len(row.turns) for row in back)

@@ -7,6 +7,7 @@ from curbflow.llm.decontamination import find_benchmark_passages
 from curbflow.llm.queries import benchmark_contamination, read_corpus_table
 from curbflow.llm.wu_manber import Patterns
 from tests.llm import brute_force
+from tests.llm.brute_force import digest
 from tests.llm.samples import collected, documents, multiset, odd_documents, prose, with_clashes
 
 
@@ -25,7 +26,8 @@ def test_the_search_finds_every_occurrence(length):
     patterns, numbers = Patterns.of(words, np.arange(50), length)
     known = dict(zip(brute_force.windows(words, length), numbers))
     places = enumerate(brute_force.windows(text, length))
-    assert sorted(zip(*patterns.search(text))) == [(at, known[it]) for at, it in places if it in known]
+    expected = [(at, known[window]) for at, window in places if window in known]
+    assert sorted(zip(*patterns.search(text))) == expected
 
 
 def test_the_shift_table_rules_out_nearly_all_positions():
@@ -70,7 +72,7 @@ def test_a_large_benchmark_takes_several_passes(spark):
 def test_report(spark, corpus_dir, corpus):
     items = read_corpus_table(spark, corpus_dir, "benchmark").collect()
     expected = [
-        (doc_id, size, sum(b - a for a, b in hits), len(ids), brute_force.digest(",".join(ids)), bad)
+        (doc_id, size, sum(b - a for a, b in hits), len(ids), digest(",".join(ids)), bad)
         for doc_id, size, hits, ids, bad in brute_force.benchmark_hits(corpus, items, 13)
     ]
     assert multiset(benchmark_contamination(spark, corpus_dir).collect()) == multiset(expected)

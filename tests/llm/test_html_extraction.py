@@ -28,7 +28,8 @@ MARKED = f"""<html><head><title>Tab</title><style>p > a {{}}</style></head><body
 <section id="comments"><article><p>{prose(4, 60)}</p></article></section></article>
 <aside><p>{prose(5, 50)}</p></aside></div><div>{prose(6, 30)}</div><footer>&copy; Site</footer>"""
 PLAIN = f"""<div><a href="/">Home</a></div><div><a href="/a">About us</a></div>
-<h2>A plain title here</h2><div>{prose(7, 70)}</div><div>{prose(8, 45)}</div><div>{prose(9, 60)}</div>
+<h2>A plain title here</h2>
+<div>{prose(7, 70)}</div><div>{prose(8, 45)}</div><div>{prose(9, 60)}</div>
 <div><a href="/t">Terms</a> <a href="/p">Privacy</a></div><div>All rights reserved</div>"""
 
 

@@ -11,7 +11,8 @@ from tests.llm.samples import collected, documents, edited, multiset, odd_docume
 
 def check(spark, docs, threshold=0.8):
     table = documents(spark, docs, "kept_text")
-    found = collected(remove_similar_lines(table, threshold), "doc_id", "removed_lines", "kept_text")
+    result = remove_similar_lines(table, threshold)
+    found = collected(result, "doc_id", "removed_lines", "kept_text")
     ordered = table.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text")).collect()
     assert found == multiset(brute_force.similar_lines(ordered, threshold))
     return {doc_id: removed for doc_id, removed, _ in found}

@@ -39,7 +39,8 @@ def test_indexes_are_permuted_anew_for_each_key(spark):
 
 def test_odd_rows_give_the_same_mix_as_usage_documents_and_blocks(spark):
     docs = [*odd_documents(), (1, "", "wordless")]
-    mix = mix_sources(documents(spark, docs, "epoch"), cycling_weights, block_words=16, shard_blocks=64)
+    table = documents(spark, docs, "epoch")
+    mix = mix_sources(table, cycling_weights, block_words=16, shard_blocks=64)
     usage = mix.usage().collect()
     assert multiset(row[:2] for row in usage) == multiset((it[0], len(words(it[1]))) for it in docs)
     size = sum(len(words(text)) for _, text, source in docs if source == "c")
@@ -55,7 +56,7 @@ def test_odd_rows_give_the_same_mix_as_usage_documents_and_blocks(spark):
     assert texts[905, "a", prose(7, 70)] == 6
     blocks = mix.blocks().collect()
     tokens = Counter((block.source, word) for block in blocks for word in block.tokens)
-    assert tokens == Counter((source, it) for _, source, text in texts.elements() for it in words(text))
+    assert tokens == Counter((row[1], word) for row in texts.elements() for word in words(row[2]))
     assert tokens.total() == sum(row.taken for row in usage)
     assert sorted(64 * block.shard + block.slot for block in blocks) == list(range(len(blocks)))
     short = Counter((block.source, block.epoch) for block in blocks if len(block.tokens) != 16)

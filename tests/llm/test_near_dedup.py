@@ -25,7 +25,8 @@ def check(spark, docs, similarity=Similarity(), **options):
 @pytest.mark.parametrize("size, factor", [(3, 1.5), (700, 1.25), (700, 4)])
 def test_samples_agree_as_often_as_the_weights_are_similar(size, factor):
     draw = np.random.default_rng(size)
-    shingles, weights = draw.integers(2**64, size=size, dtype=np.uint64), draw.uniform(0.2, 30, size)
+    shingles = draw.integers(2**64, size=size, dtype=np.uint64)
+    weights = draw.uniform(0.2, 30, size)
     others = weights * draw.choice([1 / factor, factor], size)
     similarity = np.minimum(weights, others).sum() / np.maximum(weights, others).sum()
     samples = [consistent_samples(shingles, it, 4000) for it in (weights, others)]

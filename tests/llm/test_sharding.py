@@ -10,6 +10,8 @@ from curbflow.llm.queries import ring_shards
 from curbflow.llm.sharding import Ring, assign_shards
 from tests.llm.samples import collected, documents, multiset, odd_documents
 
+ONE_KEY = [(7, f"text {number}", "a") for number in range(40)]
+
 
 def assert_even_and_gapless(places, shards):
     counts = Counter(shard for shard, _ in places)
@@ -24,9 +26,7 @@ def test_a_full_shard_is_passed_clockwise():
     assert ring.next_open({0, 2}) == [0, 2, 2, 0, 0]
 
 
-@pytest.mark.parametrize(
-    "docs", [odd_documents() + [(7, f"hot {it}", "a") for it in range(40)], [(1, "", "")], []], ids=len
-)
+@pytest.mark.parametrize("docs", [odd_documents() + ONE_KEY, [(1, "", "")], []], ids=len)
 def test_odd_rows_and_a_hot_key(spark, docs):
     result = assign_shards(documents(spark, docs, "shard"), 4)
     rows = list(collected(result, "shard", "slot", "doc_id", "text", "source").elements())

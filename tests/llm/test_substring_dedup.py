@@ -27,7 +27,8 @@ def test_a_window_is_found_at_every_alignment_and_a_shorter_passage_never(spark)
 
 
 def test_repeats_within_a_document_count_even_if_they_overlap(spark):
-    docs = [(1, "la " * 35, "a"), (2, "lo " * 36, "a"), (3, f"{prose(1, 40)} x {prose(1, 40)}", "a")]
+    twice = f"{prose(1, 40)} x {prose(1, 40)}"
+    docs = [(1, "la " * 35, "a"), (2, "lo " * 36, "a"), (3, twice, "a")]
     assert check(spark, docs) == {1: (), 2: ((0, 36),), 3: ((0, 40), (41, 81))}
 
 
@@ -40,8 +41,8 @@ def test_odd_rows(spark, docs):
 def test_many_chunks_and_hot_blocks(spark, crowded, window):
     common = prose(0, 50)
     docs = [
-        (number, f"{prose(number, 50, 3)} {common * (number % 2)} {prose(number + 500, 30, 2)}", "a")
-        for number in range(1, 150)
+        (it, f"{prose(it, 50, 3)} {common * (it % 2)} {prose(it + 500, 30, 2)}", "a")
+        for it in range(1, 150)
     ]
     check(spark, docs, window, chunk_bytes=3000)
 

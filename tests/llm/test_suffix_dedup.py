@@ -62,8 +62,9 @@ def test_many_chunks_batches_and_hot_anchors(spark, crowded, length):
 
 
 def test_report(spark, corpus_dir, corpus):
+    sizes = {doc_id: len(text.encode()) for doc_id, text, _ in corpus}
     expected = [
-        (doc_id, len(text.encode()), len(text.encode()) - len(kept), len(gone), brute_force.digest(kept))
-        for (_, text, _), (doc_id, gone, kept) in zip(corpus, brute_force.earlier_strings(corpus, 50))
+        (doc_id, sizes[doc_id], sizes[doc_id] - len(kept), len(gone), brute_force.digest(kept))
+        for doc_id, gone, kept in brute_force.earlier_strings(corpus, 50)
     ]
     assert multiset(suffix_array_dedup(spark, corpus_dir).collect()) == multiset(expected)
