@@ -36,7 +36,7 @@ def with_component(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             .drop("_lowest")
         )
         ties = roots.join(lowest, "component").where("root != _lowest")
-        edges = materialize(ties.selectExpr("root AS a", "_lowest AS b").distinct())
+        edges = materialize(ties.selectExpr("root AS a", "_lowest AS b").distinct().coalesce(tasks))
         fewest_tasks = 1
     return labelled
 

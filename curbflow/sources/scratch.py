@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -9,7 +10,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbflow.session import is_local, overridden
+from curbflow.session import TASK_ROWS, is_local, limit, overridden
 from curbflow.sources.folders import Folder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -56,6 +57,17 @@ def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def in_few_files(store: Store, expected_rows: int) -> Store:
+    """A version of `store` for narrow tables, which would otherwise get a tiny file per task."""
+
+    def compactly(rows: DataFrame) -> DataFrame:
+        spark = rows.sparkSession
+        files = math.ceil(expected_rows / limit(spark, TASK_ROWS))
+        return store(rows.repartition(max(files, spark.sparkContext.defaultParallelism)))
+
+    return compactly
+
+
 @contextmanager
 def workspace(spark: SparkSession, label: str) -> Iterator[Store]:
     """A version of `stored` for intermediate tables, which are removed when the block ends."""
