@@ -171,7 +171,7 @@ def in_event_order(
         if (held := waiting.read_before(stretch.tag)) is not None:
             held = held.where(is_open).selectExpr("*", f"'held' AS {_ROLE}")
             rows = rows.unionByName(held, allowMissingColumns=True)
-        rows, census, tick = _survey(stretch, rows, quarantine)
+        rows, census, tick = _take_census(stretch, rows, quarantine)
         if any(group.role != "held" for group in census):
             before.require_open()
 
@@ -214,14 +214,14 @@ def in_arrival_order(
 
     def release(stretch: Stretch, batch: DataFrame) -> None:
         fresh = batch.selectExpr("*", f"'fresh' AS {_ROLE}", f"bigint(NULL) AS {TICK}")
-        rows, stretch.census, _ = _survey(stretch, fresh, quarantine, by_hour=False)
+        rows, stretch.census, _ = _take_census(stretch, fresh, quarantine, by_hour=False)
         stretch.events = rows.drop(_ROLE)
         process(stretch)
 
     return _each_stretch(job, events, release)
 
 
-def _survey(
+def _take_census(
     stretch: Stretch, rows: DataFrame, quarantine: Sink | None, by_hour: bool = True
 ) -> tuple[DataFrame, list[Row], int | None]:
     """Read a batch once: its events, their census by role, kind and hour, and its latest tick."""
