@@ -3,7 +3,7 @@
 1. A suffix belongs to the shard of its *anchor*: the least hash among the short strings within its
    first `length` bytes. Suffixes that match that far share their anchor, and neighbours mostly do,
    so a text travels to the shards as fragments. A hot anchor's suffixes go by their own hash.
-2. A suffix whose anchor occurs only once in the corpus can match nothing and stays at home.
+2. A suffix whose anchor occurs in no other document can match nothing and stays at home.
 3. Each shard feeds its suffixes, in document order and in batches, to a `SuffixFamily`. That
    compares the bytes themselves, so hashes only route work and the result is exact.
 """
@@ -32,6 +32,7 @@ from curbflow.llm.text_arrays import (
     window_minima,
 )
 from curbflow.session import HOT_KEY_ROWS, limit
+from curbflow.sources.scratch import stored
 
 _SHARDS_PER_CHUNK = 2
 
@@ -66,7 +67,7 @@ def remove_earlier_strings(
         ends = np.where(alone, starts, lasts[run]) + length
         return _dispatch(chunk, starts, ends, routes, shards)
 
-    anchors = tally.repeats(chunks, lambda chunk: (_anchored_runs(chunk.texts, length)[2], None))
+    anchors = stored(tally.repeats(chunks, lambda chunk: (_anchors(chunk.texts, length), None)))
     sent = chunks.apply_with(
         anchors, fragments, "shard bigint, doc_id bigint, address bigint, size bigint, text binary"
     )
@@ -85,6 +86,13 @@ def _anchored_runs(texts: Texts, length: int) -> tuple[np.ndarray, np.ndarray, n
     return firsts, lasts, mix(anchors[firsts])
 
 
+def _anchors(texts: Texts, length: int) -> np.ndarray:
+    """The anchors of all texts, each once per text that has it."""
+    firsts, _, anchors = _anchored_runs(texts, length)
+    pairs = pa.table({"text": owners_of(firsts, texts.offsets), "anchor": anchors})
+    return pairs.group_by(pairs.column_names, use_threads=False).aggregate([])["anchor"].to_numpy()
+
+
 def _dispatch(
     chunk: Chunk, starts: np.ndarray, ends: np.ndarray, routes: np.ndarray, shards: int
 ) -> pa.Table:
