@@ -5,7 +5,7 @@
    each of those, and two postings of a word are candidates only if they pass the length, positional
    and bitmap filters. None of these can reject a true match.
 3. A semi join finds the postings that have any candidate at all, which are few.
-4. One earlier match is enough to remove a line. So a line meets the postings of its words in rounds
+4. One earlier match is enough to remove a line. So a line meets the postings of its words in waves
    of growing size and leaves after its first verified match: a large group of similar lines costs a
    few comparisons per line, and a line that stays has met every candidate.
 
@@ -21,16 +21,19 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbflow.functions.columns import computed_once
-from curbflow.llm.rows import LAST_ID, WORD, integer_array, join_totals, unwrap, words_of, wrap
-from curbflow.session import HOT_KEY_ROWS, limit, task_count
-from curbflow.sources.scratch import Store, stored, workspace
+from curbflow.functions.columns import computed_once, integer_array
+from curbflow.llm.rows import LAST_ID, WORD, join_totals, unwrap, wrap
+from curbflow.operators.skew import matcher
+from curbflow.session import HOT_KEY_ROWS, limit, overridden, task_count
+from curbflow.sources.scratch import Store, in_few_files, stored, workspace
 
-# Words are counted in this many hash slots. Any fixed order of words gives the same result.
-_RARITY_SLOTS = 1 << 18
+# Words are counted by this many bits of their hash. Any fixed order of words gives the same result.
+_SLOT_BITS = 18
+# Postings meet by this many bits of it. A collision only adds candidates.
+_LIST_MASK = 2**40 - 1
 _GRADES_PER_DOUBLING = 4
-# A line meets about this many postings of a word in the first round, and then ever more.
-_FIRST_ROUND, _ROUND_GROWTH = 4, 8
+# A line meets about this many postings of a word in the first wave, and then ever more.
+_FIRST_WAVE, _WAVE_GROWTH = 4, 16
 
 _DOCUMENT = f"struct(coalesce(bigint(in_doc_id), {LAST_ID}) AS id, xxhash64(in_text) AS tie)"
 
@@ -52,17 +55,21 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     ratio = Fraction(threshold).limit_denominator(10**6)
     rows = wrap(docs, "doc_id", "text").selectExpr("*", f"{_DOCUMENT} AS document")
     split = r"coalesce(split(in_text, '\n'), array())"
+    tabs = r"r'[\x09-\x0D]'"
 
     with workspace(docs.sparkSession, "lines") as store:
         lines = store(
             rows.selectExpr("document", f"posexplode({split}) AS (number, line)")
             .where(f"line RLIKE {WORD}")
-            .groupBy("line")
+            .groupBy(F.expr(f"IF(line RLIKE {tabs}, regexp_replace(line, {tabs}, ' '), line) line"))
             .agg(F.expr("min(struct(document, number)) AS place"))
             .withColumn("id", F.monotonically_increasing_id())
         )
-        staying = lines.join(_later_matches(lines, ratio, store), "id", "anti").select("place.*")
-        staying = stored(staying.groupBy("document").agg(F.collect_list("number").alias("staying")))
+        distinct = lines.count()
+        matches = _later_matches(lines, ratio, in_few_files(store, distinct))
+        places = lines.join(matches, "id", "anti").select("place.*")
+        staying = places.groupBy("document").agg(F.collect_list("number").alias("staying"))
+        staying = in_few_files(stored, distinct)(staying)
 
     worded = f"transform(lines, (line, number) -> IF(line RLIKE {WORD}, number, NULL))"
     removed = f"array_except(array_compact({worded}), coalesce(staying, array()))"
@@ -81,22 +88,15 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 def _later_matches(lines: DataFrame, ratio: Fraction, store: Store) -> DataFrame:
     """The ids of the distinct lines that are similar to an earlier one."""
     grades, hot_grade = _rarity(lines)
-    live = store(_live_postings(_with_tokens(lines, grades), ratio, hot_grade))
-    suspects = store(_with_tokens(lines.join(live, "id"), grades))
-    postings = suspects.selectExpr(
-        "id",
-        "place",
-        "size",
-        "low",
-        "high",
-        "inline(transform(positions, position -> struct(position, tokens[position] AS token)))",
-    )
-    lengths = postings.groupBy("token").agg(F.count("*").alias("listed"))
+    live = store(_live_postings(_postings(lines, grades, ratio), ratio, hot_grade))
+    suspects = store(matcher(live, "id")(lines, "semi"))
+    postings = live.join(suspects.select("id", "place"), "id")
+    lengths = live.groupBy("token").agg(F.count("*").alias("listed"))
     turn = F.expr(f"floor(pmod(xxhash64(place), {2**40}) / {2**40} * listed)")
     postings = store(join_totals(postings, lengths, "token").withColumn("turn", turn))
 
     longest = postings.agg(F.max("listed")).first()[0] or 0
-    removed, met, reach = lines.select("id").limit(0), 0, _FIRST_ROUND
+    removed, met, reach = lines.select("id").limit(0), 0, _FIRST_WAVE
     while met < longest:
         seekers = postings.where(f"listed > {met}").join(removed, "id", "anti")
         partners = postings.where(f"turn >= {met} AND turn < {reach}")
@@ -108,7 +108,7 @@ def _later_matches(lines: DataFrame, ratio: Fraction, store: Store) -> DataFrame
             .distinct()
         )
         removed = removed.union(store(_verified(pairs, suspects, ratio)))
-        met, reach = reach, reach * _ROUND_GROWTH
+        met, reach = reach, reach * _WAVE_GROWTH
     return removed
 
 
@@ -118,76 +118,86 @@ def _rarity(lines: DataFrame) -> tuple[list[int], int]:
     Words of that grade could fill more than one task's share of the postings.
     """
     spark = lines.sparkSession
-    words = lines.selectExpr(f"explode({words_of('line')}) AS word")
-    counts = words.groupBy(F.expr(f"hash(word) & {_RARITY_SLOTS - 1} AS slot")).count()
-    slots, sizes = counts.agg(F.collect_list("slot"), F.collect_list("count")).first()
+    words = lines.selectExpr(f"explode({_words('line')}) AS word")
+    counts = words.groupBy(F.expr(f"xxhash64(word) & {2**_SLOT_BITS - 1} AS slot")).count()
+    with overridden(spark, {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": _SLOT_BITS}):
+        slots, sizes = counts.agg(F.collect_list("slot"), F.collect_list("count")).first()
 
     def grade(count: float) -> int:
         return math.floor(_GRADES_PER_DOUBLING * math.log2(count))
 
-    grades = [0] * _RARITY_SLOTS
+    grades = [0] * 2**_SLOT_BITS
     for slot, size in zip(slots, sizes):
         grades[slot] = grade(size)
     return grades, grade(max(limit(spark, HOT_KEY_ROWS), sum(sizes) / 10 / task_count(spark)))
 
 
-def _with_tokens(lines: DataFrame, grades: list[int]) -> DataFrame:
-    """Add `tokens`, the distinct words as grade and hash, rarest first, and their bitmap."""
-    hashes = f"transform(array_distinct({words_of('line')}), word -> hash(word))"
-    bases = integer_array([(grade << 32) + 2**31 for grade in grades])
-    tokens = f"sort_array(transform({hashes}, code -> {bases}[code & {_RARITY_SLOTS - 1}] + code))"
-    bit = "shiftleft(shiftright({}, 6) & 1, int(token & 63))"
-    flip = f"aggregate(tokens, 0L, (bits, token) -> bits ^ {bit})"
-    return computed_once(
-        computed_once(lines, tokens=tokens),
-        size="bigint(size(tokens))",
-        low=flip.format("~token"),
-        high=flip.format("token"),
-    )
+def _words(line: str) -> str:
+    """SQL for the words of a line whose only white space is the space character."""
+    return f"array_remove(split({line}, ' '), '')"
 
 
-def _live_postings(lines: DataFrame, ratio: Fraction, hot_grade: int) -> DataFrame:
-    """Per line, the prefix `positions` at which it has a candidate.
+def _postings(lines: DataFrame, grades: list[int], ratio: Fraction) -> DataFrame:
+    """Each `token` of each line's prefix, with its `position` and the line's `size` and bitmaps.
 
-    Postings of a word too common for one task each get a list of their own, and pass unexamined.
+    A token is a word's hash under its grade, so tokens sort by rarity. Each flips one of 64 `bits`.
+    For long lines, `upper` tells which flips came from one half of all words, which makes 128.
     """
+    grade = f"nvl({integer_array(grades)}[int(code & {2**_SLOT_BITS - 1})], 0)"
+    codes = f"transform({_words('line')}, word -> xxhash64(word))"
+    tokens = f"transform({codes}, code -> shiftleft({grade}, 55) | shiftrightunsigned(code, 9))"
+    fold = "aggregate(tokens, 0L, (bits, token) -> bits ^ shiftleft({}, int(token & 63)))"
     prefix = f"int(size * {ratio.denominator - ratio.numerator} DIV {ratio.denominator}) + 1"
-    own_list = f"xxhash64(id, position) | {-(2**63)}"
-    postings = (
-        lines.selectExpr(
-            "id",
-            "size",
-            "low",
-            "high",
-            f"posexplode(slice(tokens, 1, {prefix})) AS (position, token)",
+    return (
+        lines.selectExpr("id", f"sort_array(array_distinct({tokens})) AS tokens")
+        .selectExpr(
+            "*",
+            "bigint(size(tokens)) AS size",
+            f"{fold.format('1L')} AS bits",
+            f"IF(size(tokens) > 64, {fold.format('shiftright(token, 6) & 1')}, NULL) AS upper",
         )
-        .withColumn("token", F.expr(f"IF(token >> 32 < {hot_grade}, token, {own_list})"))
-        .hint("merge")
+        .selectExpr("*", f"posexplode(slice(tokens, 1, {prefix})) AS (position, token)")
+        .drop("tokens")
     )
+
+
+def _live_postings(postings: DataFrame, ratio: Fraction, hot_grade: int) -> DataFrame:
+    """The postings that have a candidate.
+
+    Those of a word too common for one task are scattered over negative lists, and pass unexamined.
+    """
+    scatter = f"IF(token >> 55 < {hot_grade}, 0, xxhash64(id) & {~_LIST_MASK} | {-(2**63)})"
+    listed = postings.withColumn("token", F.expr(f"token & {_LIST_MASK} | {scatter}")).hint("merge")
     has_candidate = f"x.token = y.token AND (x.token < 0 OR {_may_match(ratio)} AND x.id != y.id)"
-    live = postings.alias("x").join(postings.alias("y"), F.expr(has_candidate), "semi")
-    return live.groupBy("id").agg(F.collect_list("position").alias("positions"))
+    live = listed.alias("x").join(listed.alias("y"), F.expr(has_candidate), "semi")
+    return live.withColumn("token", F.expr(f"token & {_LIST_MASK}"))
 
 
 def _may_match(ratio: Fraction) -> str:
     """SQL for the filters on postings `x` and `y`, which hold at two lines' first common word."""
     part, whole = ratio.numerator, ratio.denominator
     both = "(x.size + y.size)"
+    flips, upper = "x.bits ^ y.bits", "x.upper ^ y.upper"
+    bitmap, wide_bitmap = (
+        f"{whole + part} * {differing} <= {whole - part} * {both}"
+        for differing in (
+            f"bit_count({flips})",
+            f"nvl(bit_count({upper}) + bit_count({flips} ^ {upper}), 0)",
+        )
+    )
     length = f"{whole} * x.size >= {part} * y.size AND {whole} * y.size >= {part} * x.size"
     rest = "least(x.size - x.position, y.size - y.position)"
     positional = f"{whole + part} * {rest} >= {part} * {both}"
-    flipped = "(bit_count(x.low ^ y.low) + bit_count(x.high ^ y.high))"
-    bitmap = f"{whole + part} * {flipped} <= {whole - part} * {both}"
-    return f"{length} AND {positional} AND {bitmap}"
+    return f"{bitmap} AND {length} AND {positional} AND {wide_bitmap}"
 
 
 def _verified(pairs: DataFrame, lines: DataFrame, ratio: Fraction) -> DataFrame:
     """The ids of the lines whose words, compared in full, are similar to their `earlier` one's."""
     texts = lines.select("id", "line").hint("merge")
     paired = pairs.join(texts, "id").join(texts.toDF("earlier", "other"), "earlier")
-    sets = computed_once(
-        paired, x=f"array_distinct({words_of('line')})", y=f"array_distinct({words_of('other')})"
+    common, either = "size(array_intersect(x, y))", "size(array_union(x, y))"
+    return (
+        computed_once(paired, x=_words("line"), y=_words("other"))
+        .where(f"{ratio.denominator}L * {common} >= {ratio.numerator}L * {either}")
+        .select("id")
     )
-    part, whole = ratio.numerator, ratio.denominator
-    similar = f"{whole + part}L * size(array_intersect(x, y)) >= {part}L * (size(x) + size(y))"
-    return sets.where(similar).select("id").distinct()

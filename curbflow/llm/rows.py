@@ -6,9 +6,7 @@ working name. Its outputs replace input columns of the same name; all others pas
 
 from __future__ import annotations
 
-import json
 import re
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -64,11 +62,6 @@ def let(name: str, value: str, body: str) -> str:
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
-def integer_array(values: Sequence[int]) -> str:
-    """SQL for a constant array, which stays a single node of the plan however long it is."""
-    return f"from_json('{json.dumps(list(values), separators=(',', ':'))}', 'array<bigint>')"
-
-
 def join_totals(rows: DataFrame, totals: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join rows with an aggregate by the same key, such that Spark may split a hot key.
 
