@@ -10,6 +10,8 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -35,6 +37,8 @@ from curbflow.session import HOT_KEY_ROWS, limit
 from curbflow.sources.scratch import stored
 
 _SHARDS_PER_CHUNK = 2
+# Shorter anchors make longer fragments, which overlap less, but repeat more often by chance.
+_ANCHOR_SHARE = 0.4
 
 
 def remove_earlier_strings(
@@ -80,7 +84,7 @@ def remove_earlier_strings(
 
 def _anchored_runs(texts: Texts, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The first and last suffix of each run of suffixes with the same anchor, and that anchor."""
-    short = (length + 1) // 2
+    short = math.ceil(_ANCHOR_SHARE * length)
     anchors = window_minima(window_hashes(texts.data, short), length - short + 1)
     firsts, lasts = runs(anchors, window_mask(texts.offsets, length))
     return firsts, lasts, mix(anchors[firsts])
