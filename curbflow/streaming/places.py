@@ -48,11 +48,12 @@ def popular_places_job(
     job, lateness_us = Job(rides.sparkSession, checkpoint), allowance_us(lateness)
     columns = ["event_time", *PLACE, "seq"]
     events = _placed(rides, grid).select(columns)
+    # In an array, the moment stays out of the generated code, which then serves every batch.
+    is_believable = f"array(event_time) <= array({shifted('current_timestamp()', lateness_us)})"
     events = events.unionByName(job.ticks(*events.schema), allowMissingColumns=True).selectExpr(
         "*",
         f"""CASE WHEN {TICK} IS NOT NULL THEN {TICK}
-            WHEN event_time <= {shifted("current_timestamp()", lateness_us)}
-            THEN unix_micros(event_time) - {lateness_us}L END AS watermark""",
+            WHEN {is_believable} THEN unix_micros(event_time) - {lateness_us}L END AS watermark""",
     )
     timely = events.where("watermark IS NOT NULL").selectExpr(
         f"timestamp_micros(watermark + {lateness_us}L) AS event_time", *PLACE

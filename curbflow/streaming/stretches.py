@@ -11,7 +11,7 @@ as stored history, and touches only the carried rides that it has events for.
 from __future__ import annotations
 
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import closing
 from datetime import timedelta
 from functools import cached_property
@@ -52,7 +52,9 @@ class Stretch:
         self.since, self.horizon = BEGINNING_OF_TIME, END_OF_TIME
         self.census: list[Row] = []
         self._cached: list[DataFrame] = []
-        self._writes: list[Callable[[], None]] = []
+        self._pool = ThreadPoolExecutor()
+        self._shared: list[Future] = []
+        self._writes: list[Future] = []
 
     @property
     def size(self) -> int:
@@ -77,9 +79,8 @@ class Stretch:
         self.write(self.job.side_table(name).replace, rows)
 
     def write(self, writer: Callable[[DataFrame, str], None], rows: DataFrame) -> None:
-        """Have `writer` take `rows` and the stretch's tag when the stretch is committed."""
-        as_part_of_this_batch = inheritable_thread_target(self.job.spark)
-        self._writes.append(as_part_of_this_batch(lambda: writer(rows, self.tag)))
+        """Have `writer` take `rows` in the background. The tag makes any order or retry safe."""
+        self._writes.append(self._after_shared(lambda: writer(rows, self.tag)))
 
     def cache(self, rows: DataFrame) -> DataFrame:
         """Keep `rows` at hand until the stretch is done."""
@@ -87,22 +88,33 @@ class Stretch:
         return rows
 
     def share(self, rows: DataFrame) -> DataFrame:
-        """Cache costly `rows` now, or else each write would set about computing them."""
+        """Cache costly `rows` ahead of later writes, or each would set about computing them."""
         self.cache(rows)
         if self._is_large:
-            rows.count()
+            self._shared.append(self._after_shared(rows.count))
         return rows
 
     def commit(self) -> None:
-        """Run all writes side by side. Their tags make any order, and any retry, safe."""
-        with ThreadPoolExecutor() as pool:
-            for outcome in [pool.submit(write) for write in self._writes]:
-                outcome.result()
+        """Wait for all writes."""
+        for write in self._writes:
+            write.result()
 
     def close(self) -> None:
+        self._pool.shutdown()
         for rows in reversed(self._cached):
             rows.unpersist()
 
+    def _after_shared(self, action: Callable[[], object]) -> Future:
+        earlier = list(self._shared)
+
+        @inheritable_thread_target(self.job.spark)
+        def run() -> None:
+            for shared in earlier:
+                shared.result()
+            action()
+
+        return self._pool.submit(run)
+
     @property
     def _is_large(self) -> bool:
         return self.size >= limit(self.job.spark, HOT_KEY_ROWS)
