@@ -56,7 +56,7 @@ def hot_keys(rows: DataFrame, key: str) -> HotKeys:
     """
     threshold = limit(rows.sparkSession, HOT_KEY_ROWS)
     fraction = min(1.0, _SAMPLES_PER_HOT_KEY / threshold)
-    sample = rows.select(key).sample(fraction, seed=0).dropna()
+    sample = rows.select(key).sample(fraction=fraction, seed=0).dropna()
     frequent = sample.groupBy(key).count().where(f"count >= {threshold * fraction}").select(key)
     listed = sorted(row[key] for row in frequent.take(_LISTED_KEYS + 1))
     if len(listed) <= _LISTED_KEYS:
