@@ -4,7 +4,7 @@
 2. Similar lines share a word within their *prefixes*, the few rarest words. A line is posted under
    each of those, and two postings of a word are candidates only if they pass the length, positional
    and bitmap filters. None of these can reject a true match.
-3. A semi join finds the postings that have any candidate at all, which are few.
+3. Semi joins find the postings that have any candidate at all, which are few.
 4. One earlier match is enough to remove a line. So a line meets the postings of its words in waves
    of growing size and leaves after its first verified match: a large group of similar lines costs a
    few comparisons per line, and a line that stays has met every candidate.
@@ -54,34 +54,42 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         raise ValueError("the threshold must lie in (0, 1]")
     ratio = Fraction(threshold).limit_denominator(10**6)
     rows = wrap(docs, "doc_id", "text").selectExpr("*", f"{_DOCUMENT} AS document")
-    split = r"coalesce(split(in_text, '\n'), array())"
-    tabs = r"r'[\x09-\x0D]'"
 
     with workspace(docs.sparkSession, "lines") as store:
-        lines = store(
-            rows.selectExpr("document", f"posexplode({split}) AS (number, line)")
-            .where(f"line RLIKE {WORD}")
-            .groupBy(F.expr(f"IF(line RLIKE {tabs}, regexp_replace(line, {tabs}, ' '), line) line"))
-            .agg(F.expr("min(struct(document, number)) AS place"))
-            .withColumn("id", F.monotonically_increasing_id())
-        )
+        lines = store(_distinct_lines(rows))
         distinct = lines.count()
         matches = _later_matches(lines, ratio, in_few_files(store, distinct))
-        places = lines.join(matches, "id", "anti").select("place.*")
+        places = lines.join(matches, "id", "anti").select("place.*").repartition("document")
         staying = places.groupBy("document").agg(F.collect_list("number").alias("staying"))
         staying = in_few_files(stored, distinct)(staying)
 
-    worded = f"transform(lines, (line, number) -> IF(line RLIKE {WORD}, number, NULL))"
-    removed = f"array_except(array_compact({worded}), coalesce(staying, array()))"
-    kept = "array_except(transform(lines, (line, number) -> number), removed_lines)"
-    joined = computed_once(rows.join(staying, "document", "left"), lines=split)
+    numbers = "slice(sequence(0, size(lines)), 1, size(lines))"
+    others = f"array_except({numbers}, coalesce(staying, array()))"
+    kept = f"transform(array_except({numbers}, removed_lines), number -> lines[number])"
+    judged = (
+        rows.join(staying, "document", "left")
+        .withColumn("lines", F.expr(r"coalesce(split(in_text, '\n'), array())"))
+        .withColumn("removed_lines", F.expr(f"filter({others}, it -> lines[it] RLIKE {WORD})"))
+    )
     return unwrap(
-        computed_once(joined, removed_lines=removed),
+        judged,
         n_lines=F.expr("bigint(size(lines))"),
         removed_lines=F.col("removed_lines"),
-        kept_text=F.expr(
-            rf"nvl2(in_text, array_join(transform({kept}, number -> lines[number]), '\n'), NULL)"
-        ),
+        kept_text=F.expr(rf"IF(size(removed_lines) = 0, in_text, array_join({kept}, '\n'))"),
+    )
+
+
+def _distinct_lines(rows: DataFrame) -> DataFrame:
+    """Each `line` with a word, spaced by plain spaces, with its first `place` and a unique `id`."""
+    has_tabs = " OR ".join(f"contains(in_text, char({code}))" for code in b"\t\v\f\r")
+    text = rf"IF({has_tabs}, regexp_replace(in_text, r'[\t\x0B\f\r]', ' '), in_text)"
+    return (
+        computed_once(rows, owner="document", text=text)
+        .selectExpr("owner AS document", r"posexplode(split(text, '\n')) AS (number, line)")
+        .where("trim(line) != ''")
+        .groupBy(F.xxhash64("line").alias("sort_key"), "line")
+        .agg(F.expr("min(struct(document, number)) AS place"))
+        .selectExpr("line", "place", "monotonically_increasing_id() AS id")
     )
 
 
@@ -104,7 +112,7 @@ def _later_matches(lines: DataFrame, ratio: Fraction, store: Store) -> DataFrame
             seekers.alias("x")
             .join(partners.alias("y"), "token")
             .where(f"{_may_match(ratio)} AND y.place < x.place")
-            .selectExpr("x.id", "y.id AS earlier")
+            .selectExpr("x.id", "y.id AS earlier", "x.size + y.size AS sizes")
             .distinct()
         )
         removed = removed.union(store(_verified(pairs, suspects, ratio)))
@@ -118,7 +126,9 @@ def _rarity(lines: DataFrame) -> tuple[list[int], int]:
     Words of that grade could fill more than one task's share of the postings.
     """
     spark = lines.sparkSession
-    words = lines.selectExpr(f"explode({_words('line')}) AS word")
+    # Every task reports nearly all slots, so fewer and larger tasks shuffle less.
+    tasks = max(spark.sparkContext.defaultParallelism, task_count(spark) // 4)
+    words = lines.coalesce(tasks).selectExpr("explode(split(line, ' ')) AS word")
     counts = words.groupBy(F.expr(f"xxhash64(word) & {2**_SLOT_BITS - 1} AS slot")).count()
     with overridden(spark, {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": _SLOT_BITS}):
         slots, sizes = counts.agg(F.collect_list("slot"), F.collect_list("count")).first()
@@ -164,12 +174,27 @@ def _postings(lines: DataFrame, grades: list[int], ratio: Fraction) -> DataFrame
 def _live_postings(postings: DataFrame, ratio: Fraction, hot_grade: int) -> DataFrame:
     """The postings that have a candidate.
 
-    Those of a word too common for one task are scattered over negative lists, and pass unexamined.
+    The shorter of two similar lines has their first common word in an even shorter prefix, so those
+    postings search first, and the few that succeed then select themselves and their partners.
+    Postings of a word too common for one task are scattered over negative lists, and pass
+    unexamined.
     """
+    part, whole = ratio.numerator, ratio.denominator
     scatter = f"IF(token >> 55 < {hot_grade}, 0, xxhash64(id) & {~_LIST_MASK} | {-(2**63)})"
-    listed = postings.withColumn("token", F.expr(f"token & {_LIST_MASK} | {scatter}")).hint("merge")
-    has_candidate = f"x.token = y.token AND (x.token < 0 OR {_may_match(ratio)} AND x.id != y.id)"
-    live = listed.alias("x").join(listed.alias("y"), F.expr(has_candidate), "semi")
+    listed = postings.withColumn("token", F.expr(f"token & {_LIST_MASK} | {scatter}"))
+    # These flags keep filters and joins above the shuffle, so all three readers share it.
+    listed = computed_once(
+        listed.repartition(task_count(postings.sparkSession), "token"),
+        is_hot="token < 0",
+        leads=f"{whole + part}L * position <= {whole - part} * size",
+    )
+
+    def with_candidate(seekers: DataFrame, partners: DataFrame, also: str = "true") -> DataFrame:
+        match = f"x.token = y.token AND (x.is_hot OR {_may_match(ratio)} AND {also})"
+        return seekers.alias("x").join(partners.alias("y"), F.expr(match), "semi")
+
+    leading = with_candidate(listed.where("is_hot OR leads"), listed.hint("merge"), "x.id != y.id")
+    live = with_candidate(listed, leading.hint("shuffle_hash")).select(postings.columns)
     return live.withColumn("token", F.expr(f"token & {_LIST_MASK}"))
 
 
@@ -195,9 +220,6 @@ def _verified(pairs: DataFrame, lines: DataFrame, ratio: Fraction) -> DataFrame:
     """The ids of the lines whose words, compared in full, are similar to their `earlier` one's."""
     texts = lines.select("id", "line").hint("merge")
     paired = pairs.join(texts, "id").join(texts.toDF("earlier", "other"), "earlier")
-    common, either = "size(array_intersect(x, y))", "size(array_union(x, y))"
-    return (
-        computed_once(paired, x=_words("line"), y=_words("other"))
-        .where(f"{ratio.denominator}L * {common} >= {ratio.numerator}L * {either}")
-        .select("id")
-    )
+    part, whole = ratio.numerator, ratio.denominator
+    common = f"size(array_intersect({_words('line')}, {_words('other')}))"
+    return paired.where(f"{whole + part}L * {common} >= {part} * sizes").select("id")
