@@ -119,34 +119,40 @@ class Commands:
 
     def repair_speeds(self) -> None:
         """Correct the speed job's table with the events that came too late for it."""
-        if (late := self._late_events()) is not None:
-            merges.repair_speeds(self._table(), self._topic().read(), late, self._options.max_age)
+        late, horizon = self._left_behind()
+        if late is not None:
+            settings = self._options.max_age, horizon
+            merges.repair_speeds(self._table(), self._topic().read(), late, *settings)
 
     def repair_trips(self) -> None:
         """Correct the trip table with the events that came too late for its live job."""
-        if (late := self._late_events()) is not None:
-            rides = self._history("rides")
-            merges.repair_trips(self._table(), rides, late, self._grid, self._options.max_age)
+        late, horizon = self._left_behind()
+        if late is not None:
+            settings = self._grid, self._options.max_age, horizon
+            merges.repair_trips(self._table(), self._history("rides"), late, *settings)
 
     def repair_places(self) -> None:
         """Correct the popular-places table with the events that came too late for its live job."""
-        if (late := self._late_events()) is not None:
+        late, horizon = self._left_behind()
+        if late is not None:
             placed = placed_events(self._history("rides"), self._grid)
-            settings = self._options.threshold, self._window, self._grid
+            settings = self._options.threshold, self._window, self._grid, horizon
             merges.repair_popular_places(self._table(), placed, late, *settings)
 
     def repair_alerts(self) -> None:
         """Correct the alert table with the events that came too late for its live job."""
-        if (late := self._late_events()) is not None:
+        late, horizon = self._left_behind()
+        if late is not None:
             rides, accidents = self._history("rides"), self._history("accidents")
-            settings = self._grid, self._options.max_age
+            settings = self._grid, self._options.max_age, horizon
             merges.repair_alerts(self._table(), rides, late, accidents, late, *settings)
 
-    def _late_events(self) -> DataFrame | None:
+    def _left_behind(self) -> tuple[DataFrame | None, int]:
+        """The late events of the checkpoint's job, if it has any, and how far the job has come."""
         job = Job(self._spark, self._options.checkpoint)
         if not job.folder.exists():
             raise FileNotFoundError(f"there is no checkpoint at {job.folder.path}")
-        return job.late_events.read_before(None)
+        return job.late_events.read_before(None), job.horizon
 
     def _run(self, job: Job, *streamed_feeds: str) -> None:
         if self._options.format == "text" and self._options.quarantine:

@@ -3,6 +3,8 @@
 A repair takes the table that a live job or a backfill wrote, the whole history, and the late events
 among it, such as those of `Job.late_events`. Give it the settings that the table was written with,
 and run it while the table has no other writer. It returns the `differences` that it applied.
+
+If a live job will go on writing, pass `Job.horizon` as `until`. Later results are then left to it.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 
 from curbflow.functions.columns import quoted
 from curbflow.functions.grid import CITY, Grid
-from curbflow.functions.times import QUARTER_HOURS, SlidingWindow
+from curbflow.functions.times import END_OF_TIME, QUARTER_HOURS, SlidingWindow
 from curbflow.operators.alerts import alerts
 from curbflow.operators.cells import with_accident_cell
 from curbflow.operators.cleansing import EVENT_ORDER, POINTS, complete_events
@@ -78,22 +80,29 @@ def repair_trips(
     late: DataFrame,
     grid: Grid = CITY,
     max_age: timedelta | None = None,
+    until: int = END_OF_TIME,
 ) -> DataFrame:
     """Bring a trip table up to date. Only the ride ids of the `late` events are paired again."""
     by_ride = matcher(late, "ride_id")
     repaired = trip_rows(materialize(by_ride(rides, "semi")), grid, max_age)
-    return _apply(table, TRIPS.keys, by_ride(table.read(), "semi"), repaired)
+    due = _up_to(repaired, TRIPS.time, until)
+    return _apply(table, TRIPS.keys, by_ride(table.read(), "semi"), due)
 
 
 def repair_speeds(
-    table: Table, messages: DataFrame, late: DataFrame, max_age: timedelta | None = None
+    table: Table,
+    messages: DataFrame,
+    late: DataFrame,
+    max_age: timedelta | None = None,
+    until: int = END_OF_TIME,
 ) -> DataFrame:
     """The same for the speed job's table, from all `messages` of its topic."""
     by_ride = matcher(late, "ride_id")
     events = complete_events(well_formed(decode_messages(messages), RIDE, *POSITION))
     linked = link_events(materialize(by_ride(events, "semi")), (*EVENT_ORDER, *POSITION))
     repaired = within_age(paired(linked), max_age).select(*SPEED_COLUMNS)
-    return _apply(table, TRIPS.keys, by_ride(table.read(), "semi"), repaired)
+    due = _up_to(repaired, TRIPS.time, until)
+    return _apply(table, TRIPS.keys, by_ride(table.read(), "semi"), due)
 
 
 def repair_alerts(
@@ -104,6 +113,7 @@ def repair_alerts(
     late_accidents: DataFrame,
     grid: Grid = CITY,
     max_age: timedelta | None = None,
+    until: int = END_OF_TIME,
 ) -> DataFrame:
     """Bring an alert table up to date. In the differences, each key has its number of `alerts`.
 
@@ -118,7 +128,7 @@ def repair_alerts(
         repaired = repaired.unionByName(
             alerts(by_ride(rides, "anti"), in_those_cells, grid, max_age)
         )
-    repaired, stored = materialize(ALERTS.rows(repaired)), table.read()
+    repaired, stored = materialize(ALERTS.rows(_up_to(repaired, ALERTS.time, until))), table.read()
     affected = by_ride(stored, "semi").unionByName(by_cell(by_ride(stored, "anti"), "semi"))
 
     keys = list(ALERTS.keys)
@@ -138,13 +148,15 @@ def repair_popular_places(
     threshold: int = DEFAULT_THRESHOLD,
     window: SlidingWindow = QUARTER_HOURS,
     grid: Grid = CITY,
+    until: int = END_OF_TIME,
 ) -> DataFrame:
     """Bring a table of popular places up to date with `placed` events and the `late` ones of them.
 
     A place may only now pass the threshold, so the touched ones are counted again from the events.
     The history outside the span of the late events is not read.
     """
-    keys, touched = list(PLACES.keys), materialize(window_counts(late, window))
+    keys = list(PLACES.keys)
+    touched = materialize(_up_to(window_counts(late, window), "window_end", until))
     first, last = touched.selectExpr(
         "coalesce(unix_micros(min(window_start)), 0)", "coalesce(unix_micros(max(window_end)), 0)"
     ).first()
@@ -154,6 +166,10 @@ def repair_popular_places(
     return _apply(table, keys, affected, PLACES.rows(place_report(counts, threshold, grid)))
 
 
+def _up_to(rows: DataFrame, time: str, until: int) -> DataFrame:
+    return rows.where(f"unix_micros({time}) <= {until}L")
+
+
 def _apply(
     table: Table, keys: Sequence[str], affected: DataFrame, repaired: DataFrame
 ) -> DataFrame:

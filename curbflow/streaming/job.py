@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructField, StructType
 
-from curbflow.functions.times import micros
+from curbflow.functions.times import BEGINNING_OF_TIME, END_OF_TIME, micros
 from curbflow.session import overridden, streaming_defaults
 from curbflow.sources.folders import Folder
 from curbflow.sources.tables import Table
-from curbflow.streaming.progress import END_OF_TIME, Progress
+from curbflow.streaming.progress import Progress
 
 TICK = "_tick"
 
@@ -68,11 +68,15 @@ class Job:
             self._side_tables[name] = Table(self.spark, f"{self.folder.path}/carried/{name}", keys)
         return self._side_tables[name]
 
+    @property
+    def horizon(self) -> int:
+        """The event time, in microseconds, up to which the job has written its results."""
+        recorded = [int(name) for name in self.folder.names("progress") if name.isdigit()]
+        return self._progress(max(recorded)).horizon if recorded else BEGINNING_OF_TIME
+
     def progress_before(self, tag: str) -> Progress:
         """What the micro-batch before the one with `tag` recorded."""
-        if not (number := _batch_number(tag)):
-            return Progress()
-        return Progress(*json.loads(self.folder.read_text(f"progress/{number - 1}")))
+        return self._progress(number - 1) if (number := _batch_number(tag)) else Progress()
 
     def record_progress(self, tag: str, progress: Progress) -> None:
         """Leave `progress` for the next micro-batch. A retry arrives at the same."""
@@ -126,6 +130,9 @@ class Job:
         self.end_input()
         self.catch_up()
 
+    def _progress(self, number: int) -> Progress:
+        return Progress(*json.loads(self.folder.read_text(f"progress/{number}")))
+
     def _tick(self, time: int) -> None:
         if self._has_ticks:
             self.folder.publish_text("ticks", json.dumps({TICK: time}))

@@ -6,9 +6,7 @@ from collections.abc import Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
-from curbflow.functions.times import HOUR
-
-BEGINNING_OF_TIME, END_OF_TIME = -(2**62), 2**62
+from curbflow.functions.times import BEGINNING_OF_TIME, END_OF_TIME, HOUR
 
 # A leap of more than this is believed only if most new events, and this many in all, have made it.
 _LONGEST_STEP = HOUR

@@ -20,7 +20,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from curbflow.functions.times import HOUR, micros
+from curbflow.functions.times import BEGINNING_OF_TIME, END_OF_TIME, HOUR, micros
 from curbflow.operators.cleansing import END, START
 from curbflow.operators.lateness import allowance_us
 from curbflow.operators.skew import HotKeys, hot_keys, matcher, use_all_cores
@@ -28,7 +28,7 @@ from curbflow.session import BROADCAST_ROWS, HOT_KEY_ROWS, limit
 from curbflow.sources.sinks import Sink
 from curbflow.sources.tables import DELETED, Table
 from curbflow.streaming.job import TICK, Job
-from curbflow.streaming.progress import BEGINNING_OF_TIME, END_OF_TIME, Arrivals
+from curbflow.streaming.progress import Arrivals
 
 # A stream may bring unreadable input along in this struct, in rows without a `kind`.
 MALFORMED = "_malformed"

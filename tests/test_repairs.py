@@ -51,14 +51,17 @@ def test_a_live_job_fed_by_arrival_and_then_repaired_equals_a_backfill(site, liv
     assert_same_rows(site.table().read(), site.table("rebuilt").read())
 
 
-def test_the_speed_table_is_repaired_from_its_topic(site):
+def test_a_repair_leaves_unfinished_results_to_the_live_job(site):
     shared = "--topic @messages --output @output --checkpoint @checkpoint"
-    for events in [(start(1, 0), end(1, 10), end(2, 10), end(9, 40)), (start(1, 5), start(2, 4))]:
+    on_time = start(1, 0), end(1, 10), end(2, 10), start(1, 38), end(1, 40)
+    for events in [on_time, (start(1, 5), start(2, 4))]:
         site.send(*events)
         command(site, f"speeds {shared} --mode catch-up")
     assert site.rows("ride_id", "avg_speed") == [(1, 6.0)]
     command(site, f"repair-speeds {shared}")
     assert site.rows("ride_id", "avg_speed") == [(1, 12.0), (2, 10.0)]
+    command(site, f"speeds {shared} --mode drain")
+    assert site.rows("ride_id", "avg_speed") == [(1, 12.0), (1, 30.0), (2, 10.0)]
 
 
 def test_backfilled_tables_are_repaired_and_other_tables_are_refused(spark):
