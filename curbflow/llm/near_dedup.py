@@ -25,7 +25,7 @@ from curbflow.llm.rows import LAST_ID, join_totals, unwrap, wrap
 from curbflow.llm.text_arrays import lists
 from curbflow.llm.weighted_minhash import band_keys, common_weight, shingle_counts
 from curbflow.operators.components import with_component
-from curbflow.sources.scratch import Store, stored, workspace
+from curbflow.sources.scratch import Store, in_few_files, stored, workspace
 
 _BYTES_PER_SHINGLE = 6
 # Keeps a similarity that equals the threshold from being lost to rounding.
@@ -75,6 +75,8 @@ def near_copy_classes(
     threshold = similarity.threshold - _ROUNDING
     with workspace(docs.sparkSession, "near-copies") as store:
         sketches = store(_sketches(docs, similarity, chunk_bytes))
+        sketched = sketches.count()
+        store = in_few_files(store, sketched * similarity.bands)
         nodes = store(sketches.groupBy("digest").agg(F.min("node").alias("node")))
         vectors = sketches.join(nodes.select("node"), "node", "semi")
         members = store(
@@ -88,7 +90,7 @@ def near_copy_classes(
         labelled = store(join_totals(sketches.select("doc_id", "digest"), classes, "digest"))
         heads = labelled.groupBy("component").agg(F.expr("min(struct(doc_id, digest)) AS head"))
         labels = join_totals(labelled, heads, "component").select("doc_id", "digest", "head")
-        labels = stored(labels.distinct())
+        labels = in_few_files(stored, sketched)(labels.distinct())
 
     rows = wrap(docs).selectExpr(
         "*", f"coalesce(bigint(in_doc_id), {LAST_ID}) AS doc_id", _digest("in_text")
@@ -159,8 +161,9 @@ def _sketch(
 
 def _pivot_pairs(members: DataFrame) -> DataFrame:
     """Each text with its buckets' pivots: the members that have the least weight to themselves."""
-    pivots = members.groupBy("bucket").agg(F.expr("max_by(node, typical) AS b"), F.count("*"))
-    paired = join_totals(members, pivots.where("`count(1)` > 1"), "bucket")
+    size = F.count("*").alias("size")
+    pivots = members.groupBy("bucket").agg(F.expr("max_by(node, typical) AS b"), size)
+    paired = join_totals(members, pivots.where("size > 1"), "bucket")
     return paired.where("node != b").selectExpr("node AS a", "b").distinct()
 
 
