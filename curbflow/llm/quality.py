@@ -26,21 +26,29 @@ _LEAST_SECONDS = 0.001
 def _repeated_words() -> str:
     """SQL for the number of words inside a window that the text holds twice or more.
 
-    Distinct hashes prove that no window repeats. Otherwise sorting puts equal windows side by side.
+    Distinct hashes prove that no window repeats. Otherwise the windows that share their hash are
+    sorted by their words, which puts equal ones side by side.
     """
-    starts = f"sequence(0, size(words) - {_WINDOW})"
     window = ", ".join(f"words[i + {step}]" for step in range(_WINDOW))
-    distinct = f"size(array_distinct(transform({starts}, i -> hash({window}))))"
-    entry = f"named_struct('code', hash({window}), 'words', concat_ws(' ', {window}), 'start', i)"
-    has_twin = "it.words IN (get(ranked, i - 1).words, get(ranked, i + 1).words)"
-    repeats = let(
-        "ranked",
-        f"sort_array(transform({starts}, i -> {entry}))",
-        f"sort_array(filter(ranked, (it, i) -> {has_twin}).start)",
+    hashes = f"transform(sequence(0, size(words) - {_WINDOW}), i -> hash({window}))"
+
+    def with_twins(entries: str, key: str) -> str:
+        """SQL for the entries whose `key`, by which they sort, equals a neighbour's."""
+        own, before, after = map(key.format, ("it", "get(ranked, n - 1)", "get(ranked, n + 1)"))
+        twins = f"filter(ranked, (it, n) -> {own} = {before} OR {own} = {after})"
+        return let("ranked", f"sort_array({entries})", twins)
+
+    coded = "transform(hashes, (code, i) -> shiftleft(bigint(code), 32) + i)"
+    suspects = f"transform({with_twins(coded, 'shiftright({}, 32)')}, it -> int(it & {2**31 - 1}))"
+    spelled = f"transform({suspects}, i -> struct(concat_ws(' ', {window}) AS phrase, i AS start))"
+    gaps = f"transform(found, (start, n) -> least({_WINDOW}, start - get(found, n - 1)))"
+    covered = let(
+        "found",
+        f"sort_array({with_twins(spelled, '{}.phrase')}.start)",
+        f"aggregate({gaps}, 0L, (total, gap) -> total + gap)",
     )
-    gaps = f"transform(found, (start, i) -> least({_WINDOW}, start - get(found, i - 1)))"
-    covered = let("found", repeats, f"aggregate({gaps}, 0L, (total, gap) -> total + gap)")
-    return f"IF(size(words) <= {_WINDOW} OR {distinct} > size(words) - {_WINDOW}, 0, {covered})"
+    counted = f"IF(size(array_distinct(hashes)) = size(hashes), 0, {covered})"
+    return f"IF(size(words) <= {_WINDOW}, 0, {let('hashes', hashes, counted)})"
 
 
 # Counts over a document's `text` and `words`, which rules use by name.
@@ -118,7 +126,7 @@ def estimate_rules(
 ) -> list[Estimate]:
     """Run each rule on a random sample, and time it against a rule that does nothing."""
     rows = wrap(docs, "text").select("in_text")
-    sample = rows.sample(min(1.0, sample_rows / max(docs.count(), 1)), seed=0)
+    sample = rows.sample(fraction=min(1.0, sample_rows / max(docs.count(), 1)), seed=0)
     spread = sample.repartition(docs.sparkSession.sparkContext.defaultParallelism)
     with cached(_measured(spread, report).drop("in_text")) as measured:
         size = max(measured.count(), 1)
