@@ -33,7 +33,7 @@ Source = str | None
 # The weight of each source, or a function from all sources, by code point and null last, to theirs.
 Weights = Mapping[Source, float] | Callable[[Sequence[Source]], Sequence[float]]
 
-_PERMUTATION_ROUNDS = 64
+_PERMUTATION_TURNS = 64
 _DOCUMENT = "struct(in_source AS source, in_doc_id AS doc_id, xxhash64(in_text) AS text)"
 
 
@@ -59,12 +59,12 @@ class Mix:
         )
 
     def documents(self) -> DataFrame:
-        """Each input row once per `epoch` that takes any of it, its `text` cut to the words taken."""
+        """Each input row once per `epoch` that takes any of it, with only the `text` taken."""
         part = "slice(tokens, int(piece.first) + 1, int(piece.end - piece.first))"
         cut = f"rtrim(concat_ws('', flatten(transform(own, piece -> {part}))))"
         tokens = f"regexp_extract_all(in_text, {WORD_AND_GAP}, 0)"
         is_whole = "aggregate(own, 0L, (total, piece) -> total + piece.end - piece.first) = size"
-        epochs = self._with_texts().selectExpr("*", "explode(array_distinct(pieces.epoch)) AS epoch")
+        epochs = self._with_texts().withColumn("epoch", F.explode(F.array_distinct("pieces.epoch")))
         return unwrap(
             computed_once(epochs, own="filter(pieces, piece -> piece.epoch = epoch)"),
             "epoch",
@@ -173,7 +173,7 @@ def permuted(index: str, size: str, key: str) -> str:
     """
     partner = f"pmod(pmod(xxhash64({key}, turn), {size}) - place, {size})"
     step = f"IF(xxhash64({key}, turn, greatest(place, {partner})) < 0, {partner}, place)"
-    turns = f"sequence(1, {_PERMUTATION_ROUNDS})"
+    turns = f"sequence(1, {_PERMUTATION_TURNS})"
     return f"aggregate({turns}, bigint({index}), (place, turn) -> {step})"
 
 
@@ -227,20 +227,22 @@ def _slots(
     )
 
     full, per_epoch = f"(source_size DIV {block_words})", f"ceil(source_size / {block_words})"
-    shuffled = permuted("position", full, f"{seed}, source, epoch")
-    before = f"position * {block_words}"
-    order = f"PARTITION BY shard ORDER BY xxhash64({seed}, number, draw), number, draw"
-    return (
-        per_shard.join(F.broadcast(sources), "number")
+    # The counts are few, so without a number of tasks Spark would expand them all in one.
+    draws = (
+        per_shard.repartition(tasks, "shard")
+        .join(F.broadcast(sources), "number")
         .selectExpr("*", "explode(sequence(earlier, earlier + count - 1)) AS draw")
         .selectExpr("*", f"draw DIV {per_epoch} AS epoch", f"draw % {per_epoch} AS position")
-        .selectExpr(
-            "shard",
-            f"bigint(row_number() OVER ({order})) - 1 AS slot",
-            "number",
-            "epoch",
-            f"IF(position < {full}, {shuffled}, position) AS block",
-            f"least({block_words}, least(source_size, quota - epoch * source_size) - {before})"
-            " AS filled",
-        )
+    )
+    keyed = computed_once(draws, full=full, key=f"xxhash64({seed}, source, epoch)")
+    block = f"IF(position < full, {permuted('position', 'full', 'key')}, position)"
+    order = f"PARTITION BY shard ORDER BY xxhash64({seed}, number, draw), number, draw"
+    left = f"least(source_size, quota - epoch * source_size) - position * {block_words}"
+    return computed_once(keyed, block=block).selectExpr(
+        "shard",
+        f"bigint(row_number() OVER ({order})) - 1 AS slot",
+        "number",
+        "epoch",
+        "block",
+        f"least({block_words}, {left}) AS filled",
     )
