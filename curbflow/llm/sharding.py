@@ -5,7 +5,7 @@ clockwise. A shard takes rows until it is full; the others continue clockwise to
 room (Mirrokni, Thorup and Zadimoghaddam, 2018). A new shard adds its nodes and moves no others, so
 beyond the rows it takes, only some of those that overflow change their place.
 
-All rows ask at once, in rounds. Each round fills at least one shard and passes only its overflow to
+All rows ask at once, in passes. Each pass fills at least one shard and leaves only its overflow to
 the next, and a shard's applicants are ranked in many slices, never in one task.
 """
 
@@ -73,20 +73,22 @@ def assign_shards(
         raise ValueError("shards and virtual_nodes must be positive")
     ring = Ring.of(shards, virtual_nodes)
     waiting = _on_ring(rows, key, ring)
-    even, extra = divmod(rows.count(), shards)
+    total = rows.count()
+    even, extra = divmod(total, shards)
     capacities = [even + (shard < extra) for shard in range(shards)]
-    slices = _SLICES_PER_TASK * task_count(rows.sparkSession)
+    tasks = task_count(rows.sparkSession)
 
     loads, open_shards, placed = [0] * shards, set(range(shards)), []
     while open_shards:
-        bits = math.ceil(slices / len(open_shards)).bit_length()
+        bits = math.ceil(_SLICES_PER_TASK * tasks / len(open_shards)).bit_length()
         asking = waiting.selectExpr(
             "*",
             f"int({integer_array(ring.next_open(open_shards))}[node]) AS shard",
             f"priority >> {64 - bits} AS {SLICE}",
         )
         ranked = with_running(asking, ["shard"], ["priority"], before={"slot": ("sum", "1L")})
-        ranked = stored(ranked.withColumn("slot", F.expr(f"slot + {integer_array(loads)}[shard]")))
+        ranked = ranked.withColumn("slot", F.expr(f"slot + {integer_array(loads)}[shard]"))
+        ranked = stored(ranked.coalesce(math.ceil(tasks * (1 - sum(loads) / max(total, 1)))))
         fits = F.expr(f"slot < {even} + int(shard < {extra})")
         placed.append(ranked.where(fits))
         waiting = ranked.where(~fits).select(waiting.columns)
