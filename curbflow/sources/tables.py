@@ -25,6 +25,7 @@ from curbflow.sources.scratch import scratch_path
 DELETED = "_deleted"
 
 _VERSION = "_version"
+_MOST_FOLDERS = 200
 _DESCRIPTION = "_table.json"
 _KINDS = ("snapshot", "rows", "changes")
 _WRITE_NAME = re.compile(rf"([0-9]{{10}})-({'|'.join(_KINDS)})-(.+)")
@@ -105,7 +106,7 @@ class Table:
         With `keys`, this also corrects a table that is otherwise appended to.
 
         Only the changes are written. Every so often they are folded into a new snapshot, but only
-        if they outweigh the last one, so that all rewriting costs about as much as the changes did.
+        if they outweigh the last one or have become too many folders to read quickly.
         """
         if not (keys := keys or self.keys):
             raise ValueError("an upsert needs keys")
@@ -115,7 +116,7 @@ class Table:
         self._write(numbered, "changes", tag, keys=keys)
         if self.version % compact_every == 0:
             oldest, *later = (self._folder.size(it.name) for it in _since_snapshot(self._writes()))
-            if sum(later) >= oldest:
+            if sum(later) >= oldest or len(later) > _MOST_FOLDERS:
                 self.replace(self.read(), tag)
 
     def read(self) -> DataFrame:
