@@ -63,13 +63,17 @@ def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def in_few_files(store: Store, expected_rows: int) -> Store:
-    """A version of `store` for narrow tables, which would otherwise get a tiny file per task."""
+def in_few_files(store: Store, expected_rows: int, shuffle: bool = True) -> Store:
+    """A version of `store` for narrow tables, which would otherwise get a tiny file per task.
+
+    Without `shuffle`, the job's whole last stage runs in that few tasks, so it should be light.
+    """
 
     def compactly(rows: DataFrame) -> DataFrame:
         spark = rows.sparkSession
-        files = math.ceil(expected_rows / limit(spark, TASK_ROWS))
-        return store(rows.repartition(max(files, spark.sparkContext.defaultParallelism)))
+        needed = math.ceil(expected_rows / limit(spark, TASK_ROWS))
+        files = max(needed, spark.sparkContext.defaultParallelism)
+        return store(rows.repartition(files) if shuffle else rows.coalesce(files))
 
     return compactly
 
