@@ -18,10 +18,10 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbflow.functions.columns import computed_once, integer_array
+from curbflow.functions.columns import computed_once
 from curbflow.llm.rows import LAST_ID, WORD, join_totals, unwrap, wrap
 from curbflow.operators.skew import matcher
 from curbflow.session import HOT_KEY_ROWS, limit, overridden, task_count
@@ -32,6 +32,8 @@ _SLOT_BITS = 18
 # Postings meet by this many bits of it. A collision only adds candidates.
 _LIST_MASK = 2**40 - 1
 _GRADES_PER_DOUBLING = 4
+# Beyond this many distinct words, a bitmap of 64 bits lets too many pairs through.
+_LONG_LINE = 88
 # A line meets about this many postings of a word in the first wave, and then ever more.
 _FIRST_WAVE, _WAVE_GROWTH = 4, 16
 
@@ -58,10 +60,8 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     with workspace(docs.sparkSession, "lines") as store:
         lines = store(_distinct_lines(rows))
         distinct = lines.count()
-        matches = _later_matches(lines, ratio, in_few_files(store, distinct))
-        places = lines.join(matches, "id", "anti").select("place.*").repartition("document")
-        staying = places.groupBy("document").agg(F.collect_list("number").alias("staying"))
-        staying = in_few_files(stored, distinct)(staying)
+        matches = _later_matches(lines, ratio, in_few_files(store, distinct, shuffle=False))
+        staying = in_few_files(stored, distinct, shuffle=False)(_staying(lines, matches))
 
     numbers = "slice(sequence(0, size(lines)), 1, size(lines))"
     others = f"array_except({numbers}, coalesce(staying, array()))"
@@ -84,8 +84,8 @@ def _distinct_lines(rows: DataFrame) -> DataFrame:
     has_tabs = " OR ".join(f"contains(in_text, char({code}))" for code in b"\t\v\f\r")
     text = rf"IF({has_tabs}, regexp_replace(in_text, r'[\t\x0B\f\r]', ' '), in_text)"
     return (
-        computed_once(rows, owner="document", text=text)
-        .selectExpr("owner AS document", r"posexplode(split(text, '\n')) AS (number, line)")
+        computed_once(rows, owner="document")
+        .selectExpr("owner AS document", rf"posexplode(split({text}, '\n')) AS (number, line)")
         .where("trim(line) != ''")
         .groupBy(F.xxhash64("line").alias("sort_key"), "line")
         .agg(F.expr("min(struct(document, number)) AS place"))
@@ -93,9 +93,19 @@ def _distinct_lines(rows: DataFrame) -> DataFrame:
     )
 
 
+def _staying(lines: DataFrame, matches: DataFrame) -> DataFrame:
+    """Per document, the numbers of the distinct lines that it holds first, less the `matches`."""
+    both = lines.select("place.document.*", "place.number").unionByName(
+        matches.selectExpr("place.document.*", "place.number AS matched"), allowMissingColumns=True
+    )
+    staying = F.expr("array_except(collect_list(number), collect_list(matched)) AS staying")
+    grouped = both.repartition("id", "tie").groupBy("id", "tie").agg(staying)
+    return grouped.selectExpr("struct(id, tie) AS document", "staying")
+
+
 def _later_matches(lines: DataFrame, ratio: Fraction, store: Store) -> DataFrame:
-    """The ids of the distinct lines that are similar to an earlier one."""
-    grades, hot_grade = _rarity(lines)
+    """The ids and places of the distinct lines that are similar to an earlier one."""
+    grades, hot_grade = _rarity(lines, store)
     live = store(_live_postings(_postings(lines, grades, ratio), ratio, hot_grade))
     suspects = store(matcher(live, "id")(lines, "semi"))
     postings = live.join(suspects.select("id", "place"), "id")
@@ -104,7 +114,7 @@ def _later_matches(lines: DataFrame, ratio: Fraction, store: Store) -> DataFrame
     postings = store(join_totals(postings, lengths, "token").withColumn("turn", turn))
 
     longest = postings.agg(F.max("listed")).first()[0] or 0
-    removed, met, reach = lines.select("id").limit(0), 0, _FIRST_WAVE
+    removed, met, reach = lines.select("id", "place").limit(0), 0, _FIRST_WAVE
     while met < longest:
         seekers = postings.where(f"listed > {met}").join(removed, "id", "anti")
         partners = postings.where(f"turn >= {met} AND turn < {reach}")
@@ -112,7 +122,7 @@ def _later_matches(lines: DataFrame, ratio: Fraction, store: Store) -> DataFrame
             seekers.alias("x")
             .join(partners.alias("y"), "token")
             .where(f"{_may_match(ratio)} AND y.place < x.place")
-            .selectExpr("x.id", "y.id AS earlier", "x.size + y.size AS sizes")
+            .selectExpr("x.id AS later", "x.place", "y.id AS earlier", "x.size + y.size AS sizes")
             .distinct()
         )
         removed = removed.union(store(_verified(pairs, suspects, ratio)))
@@ -120,26 +130,26 @@ def _later_matches(lines: DataFrame, ratio: Fraction, store: Store) -> DataFrame
     return removed
 
 
-def _rarity(lines: DataFrame) -> tuple[list[int], int]:
-    """A grade per hash slot that rises with its words' count, and the grade that is too common.
+def _rarity(lines: DataFrame, store: Store) -> tuple[Column, int]:
+    """An array with a grade per hash slot that rises with its words' count, and a hot grade.
 
-    Words of that grade could fill more than one task's share of the postings.
+    Words of the hot grade could fill more than one task's share of the postings.
     """
     spark = lines.sparkSession
     # Every task reports nearly all slots, so fewer and larger tasks shuffle less.
     tasks = max(spark.sparkContext.defaultParallelism, task_count(spark) // 4)
     words = lines.coalesce(tasks).selectExpr("explode(split(line, ' ')) AS word")
-    counts = words.groupBy(F.expr(f"xxhash64(word) & {2**_SLOT_BITS - 1} AS slot")).count()
+    slots = words.selectExpr(f"xxhash64(word) & {2**_SLOT_BITS - 1} AS slot")
+    counts = slots.groupBy("slot").count().join(
+        spark.range(2**_SLOT_BITS).toDF("slot"), "slot", "right"
+    )
+    graded = f"slot * 256 + floor({_GRADES_PER_DOUBLING} * log2(nvl(count, 1)))"
+    grades = f"transform(sort_array(collect_list({graded})), it -> shiftleft(it % 256, 55))"
     with overridden(spark, {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": _SLOT_BITS}):
-        slots, sizes = counts.agg(F.collect_list("slot"), F.collect_list("count")).first()
-
-    def grade(count: float) -> int:
-        return math.floor(_GRADES_PER_DOUBLING * math.log2(count))
-
-    grades = [0] * 2**_SLOT_BITS
-    for slot, size in zip(slots, sizes):
-        grades[slot] = grade(size)
-    return grades, grade(max(limit(spark, HOT_KEY_ROWS), sum(sizes) / 10 / task_count(spark)))
+        table = store(counts.selectExpr(f"{grades} AS grades", "sum(count) AS words"))
+    share = (table.select("words").first()[0] or 0) / 10 / task_count(spark)
+    hot_grade = _GRADES_PER_DOUBLING * math.log2(max(limit(spark, HOT_KEY_ROWS), share))
+    return table.select("grades").scalar(), math.floor(hot_grade)
 
 
 def _words(line: str) -> str:
@@ -147,24 +157,27 @@ def _words(line: str) -> str:
     return f"array_remove(split({line}, ' '), '')"
 
 
-def _postings(lines: DataFrame, grades: list[int], ratio: Fraction) -> DataFrame:
+def _postings(lines: DataFrame, grades: Column, ratio: Fraction) -> DataFrame:
     """Each `token` of each line's prefix, with its `position` and the line's `size` and bitmaps.
 
     A token is a word's hash under its grade, so tokens sort by rarity. Each flips one of 64 `bits`.
     For long lines, `upper` tells which flips came from one half of all words, which makes 128.
     """
-    grade = f"nvl({integer_array(grades)}[int(code & {2**_SLOT_BITS - 1})], 0)"
+    grade = f"nvl(grades[int(code & {2**_SLOT_BITS - 1})], 0)"
     codes = f"transform({_words('line')}, word -> xxhash64(word))"
-    tokens = f"transform({codes}, code -> shiftleft({grade}, 55) | shiftrightunsigned(code, 9))"
+    tokens = f"transform({codes}, code -> {grade} | shiftrightunsigned(code, 9))"
     fold = "aggregate(tokens, 0L, (bits, token) -> bits ^ shiftleft({}, int(token & 63)))"
+    upper = fold.format("shiftright(token, 6) & 1")
     prefix = f"int(size * {ratio.denominator - ratio.numerator} DIV {ratio.denominator}) + 1"
     return (
-        lines.selectExpr("id", f"sort_array(array_distinct({tokens})) AS tokens")
+        # Being used once, right above the scan, the array is looked into and not copied per row.
+        lines.withColumn("grades", grades)
+        .selectExpr("id", f"sort_array(array_distinct({tokens})) AS tokens")
         .selectExpr(
             "*",
             "bigint(size(tokens)) AS size",
             f"{fold.format('1L')} AS bits",
-            f"IF(size(tokens) > 64, {fold.format('shiftright(token, 6) & 1')}, NULL) AS upper",
+            f"IF(size(tokens) > {_LONG_LINE}, {upper}, NULL) AS upper",
         )
         .selectExpr("*", f"posexplode(slice(tokens, 1, {prefix})) AS (position, token)")
         .drop("tokens")
@@ -217,9 +230,10 @@ def _may_match(ratio: Fraction) -> str:
 
 
 def _verified(pairs: DataFrame, lines: DataFrame, ratio: Fraction) -> DataFrame:
-    """The ids of the lines whose words, compared in full, are similar to their `earlier` one's."""
-    texts = lines.select("id", "line").hint("merge")
-    paired = pairs.join(texts, "id").join(texts.toDF("earlier", "other"), "earlier")
+    """The lines whose words, compared in full, are similar to those of their `earlier` one."""
+    texts = lines.select("id", "line").where("line IS NOT NULL").hint("merge")
+    paired = pairs.join(texts.alias("x"), F.expr("x.id = later"))
+    paired = paired.join(texts.alias("y"), F.expr("y.id = earlier"))
     part, whole = ratio.numerator, ratio.denominator
-    common = f"size(array_intersect({_words('line')}, {_words('other')}))"
-    return paired.where(f"{whole + part}L * {common} >= {part} * sizes").select("id")
+    common = f"size(array_intersect({_words('x.line')}, {_words('y.line')}))"
+    return paired.where(f"{whole + part}L * {common} >= {part} * sizes").select("x.id", "place")
