@@ -37,6 +37,9 @@ _LONG_LINE = 88
 # A line meets about this many postings of a word in the first wave, and then ever more.
 _FIRST_WAVE, _WAVE_GROWTH = 4, 16
 
+# By default, Spark sorts its input as soon as it has to collect lists for over 128 groups.
+_GROUP_WITHOUT_SORTING = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": 100_000}
+
 _DOCUMENT = f"struct(coalesce(bigint(in_doc_id), {LAST_ID}) AS id, xxhash64(in_text) AS tie)"
 
 
@@ -61,7 +64,8 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         lines = store(_distinct_lines(rows))
         distinct = lines.count()
         matches = _later_matches(lines, ratio, in_few_files(store, distinct, shuffle=False))
-        staying = in_few_files(stored, distinct, shuffle=False)(_staying(lines, matches))
+        with overridden(docs.sparkSession, _GROUP_WITHOUT_SORTING):
+            staying = in_few_files(stored, distinct, shuffle=False)(_staying(lines, matches))
 
     numbers = "slice(sequence(0, size(lines)), 1, size(lines))"
     others = f"array_except({numbers}, coalesce(staying, array()))"
@@ -99,7 +103,8 @@ def _staying(lines: DataFrame, matches: DataFrame) -> DataFrame:
         matches.selectExpr("place.document.*", "place.number AS matched"), allowMissingColumns=True
     )
     staying = F.expr("array_except(collect_list(number), collect_list(matched)) AS staying")
-    grouped = both.repartition("id", "tie").groupBy("id", "tie").agg(staying)
+    tasks = task_count(lines.sparkSession)
+    grouped = both.repartition(tasks, "id", "tie").groupBy("id", "tie").agg(staying)
     return grouped.selectExpr("struct(id, tie) AS document", "staying")
 
 
@@ -208,7 +213,7 @@ def _live_postings(postings: DataFrame, ratio: Fraction, hot_grade: int) -> Data
 
     leading = with_candidate(listed.where("is_hot OR leads"), listed.hint("merge"), "x.id != y.id")
     live = with_candidate(listed, leading.hint("shuffle_hash")).select(postings.columns)
-    return live.withColumn("token", F.expr(f"token & {_LIST_MASK}"))
+    return live.withColumn("token", F.expr(f"token & {_LIST_MASK}")).repartition("id")
 
 
 def _may_match(ratio: Fraction) -> str:
