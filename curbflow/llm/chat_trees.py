@@ -57,7 +57,8 @@ def format_trees(
 
     A null role or text is empty. Turns without a number come last, tied turns are ordered by role
     and text, and a repeated row is a turn of its own. Rows without a `conv_id` form one
-    conversation. Other columns are ignored, and an empty table gives no trees.
+    conversation. Other columns are ignored, and an empty table gives no trees. A conversation is
+    one training sequence, so it has to fit the memory of one task.
     """
     shared = turns.sparkSession.sparkContext.broadcast(tokenizer)
     schema = to_arrow_schema(StructType.fromDDL(TREE))

@@ -1,10 +1,13 @@
 """Line dedup against a comparison of each line with all earlier ones."""
 
+from fractions import Fraction
+
 import pytest
 from pyspark.sql import functions as F
 
-from curbflow.llm.line_dedup import remove_similar_lines
+from curbflow.llm.line_dedup import _live_postings, _postings, remove_similar_lines
 from curbflow.llm.queries import line_dedup
+from curbflow.sources.scratch import stored
 from tests.llm import brute_force
 from tests.llm.samples import collected, documents, edited, multiset, odd_documents, prose
 
@@ -41,6 +44,16 @@ def test_a_large_group_of_similar_lines_among_common_words(spark, crowded, thres
     check(spark, [(number * 37 % 201, text(number), "a") for number in range(200)], threshold)
 
 
+def test_postings_are_built_once_without_copying_the_rarity_table(spark, capsys):
+    lines = stored(spark.range(9).selectExpr("id", "concat('a b c d ', id) AS line"))
+    grades = stored(spark.sql(f"SELECT array_repeat(0L, {2**18}) AS slots")).scalar()
+    live = _live_postings(_postings(lines, grades, Fraction(1, 2)), Fraction(1, 2), hot_grade=99)
+    assert live.collect()
+    live.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("ReusedExchange") == 2 and "AS grades" not in plan
+
+
 def test_report(spark, corpus, tmp_path):
     docs = corpus[:150]
     documents(spark, docs).write.parquet(f"{tmp_path}/documents.parquet")
