@@ -3,7 +3,8 @@
 Sorting conversations by the hashes of their turns puts them in the depth-first order of their
 prefix tree. Each then shares some leading turns with the one before it and adds the rest. A tree is
 closed at a token budget and at the end of a task, so an opening that a third of all conversations
-share makes many trees on many executors.
+share makes many trees on many executors. A conversation with an opening of its own is a tree by
+itself and skips that sort, so its text is shuffled only once.
 """
 
 from __future__ import annotations
@@ -19,8 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from curbflow.functions.columns import computed_once
 from curbflow.llm.chat_template import Template
-from curbflow.llm.rows import wrap
+from curbflow.llm.rows import LAST_ID, join_totals, wrap
 
 # A node is one turn. Its tokens attend causally to the `attends` intervals, which cover exactly its
 # ancestors and itself. `uses` counts the conversations through it, for weighting the loss.
@@ -68,11 +70,11 @@ def format_trees(
         for conversation in _records(batches):
             path = [(turn["role"], turn["text"]) for turn in conversation["turns"]]
             has_room = tree is not None and len(tree.conversations) < max_conversations
-            if not (has_room and tree.add(conversation["conv_id"], path, max_tokens)):
+            if not (has_room and tree.add(conversation["id"], path, max_tokens)):
                 if tree is not None:
                     yield tree.record()
                 tree = _Tree(shared.value, template, learn_end)
-                tree.add(conversation["conv_id"], path, max_tokens)
+                tree.add(conversation["id"], path, max_tokens)
         if tree is not None:
             yield tree.record()
 
@@ -194,24 +196,48 @@ class _Tree:
 
 
 def _in_depth_first_order(turns: DataFrame, template: Template) -> DataFrame:
-    """One row per conversation with its escaped `turns`, sorted across all tasks."""
-    escaped = (
-        template.escape(F.expr(f"make_valid_utf8(coalesce(in_{name}, ''))")).alias(name)
-        for name in ("role", "text")
+    """One row per conversation with its escaped `turns`, those that open alike in sorted order."""
+    # An alias to the input's own name would be dropped in one branch only, which prevents reuse.
+    rows = wrap(turns, "conv_id", "turn", "role", "text").selectExpr(
+        "bigint(in_conv_id) AS id",
+        "in_turn AS turn",
+        *(f"make_valid_utf8(coalesce(in_{name}, '')) AS {name}" for name in ("role", "text")),
     )
-    rows = wrap(turns, "conv_id", "turn", "role", "text").select(
-        F.expr("bigint(in_conv_id) AS conv_id"), F.col("in_turn").alias("turn"), *escaped
-    )
-    conversations = rows.groupBy("conv_id").agg(
+    escaped = rows.withColumns({name: template.escape(F.col(name)) for name in ("role", "text")})
+    conversations = escaped.repartition("id").groupBy("id").agg(
         F.expr("sort_array(collect_list(struct(turn IS NULL AS last, turn, role, text))) AS turns")
     )
-    path = F.expr("transform(turns, it -> xxhash64(it.role, it.text))")
-    return (
-        conversations.withColumn("path", path)
-        .repartitionByRange("path", "conv_id")
-        .sortWithinPartitions("path", "conv_id")
-        .select("conv_id", "turns")
+    # This flag keeps the filters above the shuffle, so both branches share it.
+    marked = computed_once(
+        conversations.join(_shared_openings(rows).hint("shuffle_hash"), "id", "left"),
+        is_alone="id IS NOT NULL AND shared IS NULL",
+    )
+    path = "transform(turns, it -> xxhash64(it.role, it.text))"
+    merging = (
+        marked.where("NOT is_alone")
+        .selectExpr("id", "turns", f"{path} AS path")
+        .repartitionByRange("path", "id")
+        .sortWithinPartitions("path", "id")
+        .drop("path")
+    )
+    return merging.union(marked.where("is_alone").select(merging.columns))
+
+
+def _shared_openings(rows: DataFrame) -> DataFrame:
+    """The conversations whose first turn is `shared`, found from hashes alone.
+
+    All turns that tie for first place count. That, like a collision, can only add to the sorting.
+    """
+    openings = (
+        rows.selectExpr("id", "turn", "xxhash64(role, text) AS opening")
+        .selectExpr("*", "rank() OVER (PARTITION BY id ORDER BY turn NULLS LAST) AS place")
+        .where("place = 1")
     )
+    repeated = openings.groupBy("opening").count().where("count > 1")
+    sharing = join_totals(openings, repeated, "opening", "semi")
+    # A key that is never null pushes no filter into one of the two readers of the hashes.
+    key = F.expr(f"coalesce(id, {LAST_ID}) AS id")
+    return sharing.groupBy(key).agg(F.count("*").alias("shared"))
 
 
 def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:

@@ -88,6 +88,18 @@ def test_a_common_opening_makes_many_bounded_trees(spark, tokenizer):
     assert multiset(back) == multiset(conversations(rows))
 
 
+def test_equal_openings_merge_among_lone_conversations_ties_and_nulls(spark, tokenizer, capsys):
+    rows = [row for number in range(10, 60) for row in dialogue(number, prose(number, 5), "yes")]
+    rows += [*dialogue(1, "hi", "yes"), *dialogue(None, "hi", "no"), (2, None, "user", "hi")]
+    rows += [(3, 7, "user", text) for text in "abcdef"] + dialogue(4, "a", "no")
+    trees = format_trees(turns_table(spark, rows), tokenizer)
+    groups = [{it.conv_id for it in tree.conversations} for tree in trees.collect()]
+    assert len(groups) == 52 and {1, 2, None} in groups and {3, 4} in groups
+    trees.explain()
+    reused = [line for line in capsys.readouterr().out.splitlines() if "ReusedExchange" in line]
+    assert any("text#" in line for line in reused)
+
+
 def test_report(spark, corpus_dir):
     table = read_corpus_table(spark, corpus_dir, "conversations")
     expected = []
