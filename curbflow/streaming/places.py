@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -17,6 +18,7 @@ from curbflow.operators.places import (
     DEFAULT_THRESHOLD,
     PLACE,
     WINDOW_PLACE,
+    above_threshold,
     place_report,
     placed_events,
 )
@@ -30,6 +32,8 @@ from curbflow.streaming.job import TICK, Job
 # therefore runs on a clock that is ahead of event time by more than the years before 1970.
 _CLOCK, _CLOCK_LEAD = "_clock", 720_000 * DAY
 
+_Delivery = Callable[[DataFrame, str], None]
+
 
 def popular_places_job(
     rides: DataFrame,
@@ -45,38 +49,13 @@ def popular_places_job(
     Events behind the watermark, which may have missed a window, are kept as the job's late events.
     So are events stamped later than the present moment, which would drag the watermark with them.
     """
-    job, lateness_us = Job(rides.sparkSession, checkpoint), allowance_us(lateness)
-    columns = ["event_time", *PLACE, "seq"]
-    events = _placed(rides, grid).select(columns)
-    # In an array, the moment stays out of the generated code, which then serves every batch.
-    is_believable = f"array(event_time) <= array({shifted('current_timestamp()', lateness_us)})"
-    events = events.unionByName(job.ticks(*events.schema), allowMissingColumns=True).selectExpr(
-        "*",
-        f"""CASE WHEN {TICK} IS NOT NULL THEN {TICK}
-            WHEN {is_believable} THEN unix_micros(event_time) - {lateness_us}L END AS watermark""",
-    )
-    timely = events.where("watermark IS NOT NULL").selectExpr(
-        f"timestamp_micros(watermark + {lateness_us}L) AS event_time", *PLACE
-    )
-    places = place_report(_watermarked_counts(timely, window, lateness_us), threshold, grid)
+    job, events = Job(rides.sparkSession, checkpoint), _placed(rides, grid)
 
-    def emit(batch: DataFrame, tag: str) -> None:
-        before = job.progress_before(tag)
-        is_behind = f"unix_micros(event_time) <= {before.horizon}L"
-        is_late = f"event_time IS NOT NULL AND (watermark IS NULL OR {is_behind})"
-        with cached(batch):
-            arrived, late, watermark = batch.selectExpr(
-                "count(event_time)", f"count_if({is_late})", "max(watermark)"
-            ).first()
-            if arrived:
-                before.require_open()
-            if late:
-                job.late_events.append(batch.where(is_late).select(columns), tag)
-            sink.append(PLACES.rows(batch.where("ride_count > 0").select(places.columns)), tag)
-        job.record_progress(tag, before.until(watermark))
+    def report(counts: DataFrame, tag: str) -> None:
+        sink.append(PLACES.rows(place_report(counts, threshold, grid)), tag)
 
-    # The events travel beside the counts, since the aggregation does not tell which it dropped.
-    return job.each_batch("places", places.unionByName(events, allowMissingColumns=True), emit)
+    stream, emit = _keeping_late_events(job, events, window, lateness, report, threshold)
+    return job.each_batch("places", stream, emit)
 
 
 def cell_counts_job(
@@ -89,16 +68,17 @@ def cell_counts_job(
 ) -> Job:
     """Keep the table at `output` up to date with the running count of every window and place.
 
-    By default an event counts however late it is. A `lateness` lets the job forget old windows, and
-    events for those are then only counted in Spark's progress reports.
+    By default an event counts however late it is. A `lateness` lets the job forget old windows. It
+    then keeps the events that may have missed one, as `popular_places_job` does.
     """
-    job = Job(rides.sparkSession, checkpoint)
-    events = _placed(rides, grid).select("event_time", *PLACE)
+    job, events = Job(rides.sparkSession, checkpoint), _placed(rides, grid)
+    upsert = Table(job.spark, output, WINDOW_PLACE).upsert
     if lateness is None:
-        counts = _window_counts(events, window, "event_time", 0)
+        timed = events.select("event_time", *PLACE)
+        stream, emit = _window_counts(timed, window, "event_time", 0), upsert
     else:
-        counts = _watermarked_counts(events, window, allowance_us(lateness))
-    return job.each_batch("counts", counts, Table(job.spark, output, WINDOW_PLACE).upsert, "update")
+        stream, emit = _keeping_late_events(job, events, window, lateness, upsert)
+    return job.each_batch("counts", stream, emit, "update")
 
 
 def ride_status_job(rides: DataFrame, output: str, checkpoint: str, grid: Grid = CITY) -> Job:
@@ -123,6 +103,48 @@ def _placed(rides: DataFrame, grid: Grid) -> DataFrame:
     return placed_events(require_schema(rides, RIDE, "rides"), grid)
 
 
+def _keeping_late_events(
+    job: Job,
+    events: DataFrame,
+    window: SlidingWindow,
+    lateness: timedelta,
+    deliver: _Delivery,
+    threshold: int = 0,
+) -> tuple[DataFrame, _Delivery]:
+    """A stream, and a batch function that delivers its counts above `threshold`."""
+    columns, lateness_us = ["event_time", *PLACE, "seq"], allowance_us(lateness)
+    events = events.select(columns)
+    # In an array, the moment stays out of the generated code, which then serves every batch.
+    is_believable = f"array(event_time) <= array({shifted('current_timestamp()', lateness_us)})"
+    events = events.unionByName(job.ticks(*events.schema), allowMissingColumns=True).selectExpr(
+        "*",
+        f"""CASE WHEN {TICK} IS NOT NULL THEN {TICK}
+            WHEN {is_believable} THEN unix_micros(event_time) - {lateness_us}L END AS watermark""",
+    )
+    timely = events.where("watermark IS NOT NULL").selectExpr(
+        f"timestamp_micros(watermark + {lateness_us}L) AS event_time", *PLACE
+    )
+    counts = above_threshold(_watermarked_counts(timely, window, lateness_us), threshold)
+
+    def emit(batch: DataFrame, tag: str) -> None:
+        before = job.progress_before(tag)
+        is_behind = f"unix_micros(event_time) <= {before.horizon}L"
+        is_late = f"event_time IS NOT NULL AND (watermark IS NULL OR {is_behind})"
+        with cached(batch):
+            arrived, late, watermark = batch.selectExpr(
+                "count(event_time)", f"count_if({is_late})", "max(watermark)"
+            ).first()
+            if arrived:
+                before.require_open()
+            if late:
+                job.late_events.append(batch.where(is_late).select(columns), tag)
+            deliver(batch.where("ride_count > 0").select(counts.columns), tag)
+        job.record_progress(tag, before.until(watermark))
+
+    # The events travel beside the counts, since the aggregation does not tell which it dropped.
+    return counts.unionByName(events, allowMissingColumns=True), emit
+
+
 def _watermarked_counts(events: DataFrame, window: SlidingWindow, lateness_us: int) -> DataFrame:
     clocked = events.selectExpr("*", f"{shifted('event_time', _CLOCK_LEAD)} AS {_CLOCK}")
     clocked = clocked.withWatermark(_CLOCK, f"{math.ceil(lateness_us / 1000)} milliseconds")

@@ -190,6 +190,7 @@ def test_running_counts_show_at_once_and_take_late_events(site, lateness, count)
     site.deliver("rides", start(3, 1))
     job.catch_up()
     assert site.rows("window_start", "ride_count")[:3] == [(at(it), count) for it in (-10, -5, 0)]
+    assert site.rows("event_time", name="checkpoint/late") == [(at(1),)] * (2 - count)
 
 
 def test_cleansing_publishes_once_although_a_batch_is_retried(spark, site):
