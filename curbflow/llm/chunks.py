@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 
 from curbflow.llm.rows import LAST_ID, with_fields, wrap
 from curbflow.llm.text_arrays import Texts, lists, whole
+from curbflow.sources.scratch import stored
 
 # The text that a task holds at once. Its working arrays take about fifty times as much.
 CHUNK_BYTES = 2 << 20
@@ -59,7 +60,11 @@ class Chunk:
 
 @dataclass(frozen=True)
 class Chunks:
-    """Documents with a chunk number that their content decides. Copies spread over all chunks."""
+    """Documents with a chunk number that is the same on every read. Copies spread over all chunks.
+
+    Id and text decide the number, unless rows that are equal in both would overfill a chunk. Then
+    the rows are dealt by their place in the input, and stored so that it cannot change.
+    """
 
     rows: DataFrame
     count: int
@@ -69,12 +74,18 @@ class Chunks:
     @classmethod
     def of(cls, docs: DataFrame, chunk_bytes: int) -> Chunks:
         rows = wrap(docs, "doc_id", "text")
-        documents, size = rows.selectExpr("count(*)", "sum(octet_length(in_text))").first()
-        size = (size or 0) + documents
+        content, weight = "xxhash64(in_doc_id, in_text)", "nvl(octet_length(in_text), 0) + 1L"
+        equals = rows.groupBy(F.expr(content)).agg(
+            F.expr("count(*) AS copies"), F.expr(f"sum({weight}) AS size")
+        )
+        totals = equals.selectExpr("sum(copies)", "sum(size)", "max(size - size DIV copies)")
+        documents, size, repeated = (total or 0 for total in totals.first())
         cores = docs.sparkSession.sparkContext.defaultParallelism
         count = max(math.ceil(size / chunk_bytes), cores)
-        number = F.expr(f"pmod(xxhash64(in_doc_id, in_text), {count})")
-        return cls(rows.withColumn("chunk", number), count, documents, size)
+        overfills = repeated > chunk_bytes
+        draw = "xxhash64(monotonically_increasing_id())" if overfills else content
+        rows = rows.withColumn("chunk", F.expr(f"pmod({draw}, {count})"))
+        return cls(stored(rows) if overfills else rows, count, documents, size)
 
     def apply(self, work: Callable[[Chunk], pa.Table], schema: str) -> DataFrame:
         """Run `work` on every chunk."""
