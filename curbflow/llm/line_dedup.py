@@ -29,8 +29,9 @@ from curbflow.sources.scratch import Store, in_few_files, stored, workspace
 
 # Words are counted by this many bits of their hash. Any fixed order of words gives the same result.
 _SLOT_BITS = 18
-# Postings meet by this many bits of it. A collision only adds candidates.
-_LIST_MASK = 2**40 - 1
+# Postings meet by all bits of it. A collision only adds candidates.
+_HASH_BITS = 32
+_LIST_MASK = 2**_HASH_BITS - 1
 _GRADES_PER_DOUBLING = 4
 # Beyond this many distinct words, a bitmap of 64 bits lets too many pairs through.
 _LONG_LINE = 88
@@ -138,18 +139,20 @@ def _later_matches(lines: DataFrame, ratio: Fraction, store: Store) -> DataFrame
 def _rarity(lines: DataFrame, store: Store) -> tuple[Column, int]:
     """An array with a grade per hash slot that rises with its words' count, and a hot grade.
 
-    Words of the hot grade could fill more than one task's share of the postings.
+    Each entry is the middle of its grade's range of tokens, so that a signed hash can be added to
+    it. Words of the hot grade could fill more than one task's share of the postings.
     """
     spark = lines.sparkSession
     # Every task reports nearly all slots, so fewer and larger tasks shuffle less.
     tasks = max(spark.sparkContext.defaultParallelism, task_count(spark) // 4)
     words = lines.coalesce(tasks).selectExpr("explode(split(line, ' ')) AS word")
-    slots = words.selectExpr(f"xxhash64(word) & {2**_SLOT_BITS - 1} AS slot")
+    slots = words.selectExpr(f"hash(word) & {2**_SLOT_BITS - 1}L AS slot")
     counts = slots.groupBy("slot").count().join(
         spark.range(2**_SLOT_BITS).toDF("slot"), "slot", "right"
     )
     graded = f"slot * 256 + floor({_GRADES_PER_DOUBLING} * log2(nvl(count, 1)))"
-    grades = f"transform(sort_array(collect_list({graded})), it -> shiftleft(it % 256, 55))"
+    middle = f"shiftleft(2 * (it % 256) + 1, {_HASH_BITS - 1})"
+    grades = f"transform(sort_array(collect_list({graded})), it -> {middle})"
     with overridden(spark, {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": _SLOT_BITS}):
         table = store(counts.selectExpr(f"{grades} AS grades", "sum(count) AS words"))
     share = (table.select("words").first()[0] or 0) / 10 / task_count(spark)
@@ -158,31 +161,32 @@ def _rarity(lines: DataFrame, store: Store) -> tuple[Column, int]:
 
 
 def _words(line: str) -> str:
-    """SQL for the words of a line whose only white space is the space character."""
-    return f"array_remove(split({line}, ' '), '')"
+    """SQL for the distinct words of a line whose only white space is the space character."""
+    return f"array_except(split({line}, ' '), array(''))"
 
 
 def _postings(lines: DataFrame, grades: Column, ratio: Fraction) -> DataFrame:
     """Each `token` of each line's prefix, with its `position` and the line's `size` and bitmaps.
 
-    A token is a word's hash under its grade, so tokens sort by rarity. Each flips one of 64 `bits`.
-    For long lines, `upper` tells which flips came from one half of all words, which makes 128.
+    A token is a word's hash under its grade, so tokens sort by rarity. Words with equal hashes
+    still count apart. Each word flips one of 64 `bits`, as a shift wraps around. For long lines,
+    `upper` tells which flips came from one half of all words, which makes 128.
     """
-    grade = f"nvl(grades[int(code & {2**_SLOT_BITS - 1})], 0)"
-    codes = f"transform({_words('line')}, word -> xxhash64(word))"
-    tokens = f"transform({codes}, code -> {grade} | shiftrightunsigned(code, 9))"
-    fold = "aggregate(tokens, 0L, (bits, token) -> bits ^ shiftleft({}, int(token & 63)))"
-    upper = fold.format("shiftright(token, 6) & 1")
+    codes = f"transform({_words('line')}, word -> hash(word))"
+    tokens = f"transform(codes, code -> nvl(grades[code & {2**_SLOT_BITS - 1}], 0) + code)"
+    fold, flipped = "aggregate(codes, 0L, (bits, code) -> {})", "bits ^ shiftleft(1L, code)"
+    upper = fold.format(f"IF(code < 0, {flipped}, bits)")
     prefix = f"int(size * {ratio.denominator - ratio.numerator} DIV {ratio.denominator}) + 1"
     return (
-        # Being used once, right above the scan, the array is looked into and not copied per row.
-        lines.withColumn("grades", grades)
-        .selectExpr("id", f"sort_array(array_distinct({tokens})) AS tokens")
+        computed_once(lines, codes=codes)
+        # Being used once, right above a generator, the array is looked into and not copied per row.
+        .withColumn("grades", grades)
         .selectExpr(
-            "*",
-            "bigint(size(tokens)) AS size",
-            f"{fold.format('1L')} AS bits",
-            f"IF(size(tokens) > {_LONG_LINE}, {upper}, NULL) AS upper",
+            "id",
+            f"sort_array({tokens}) AS tokens",
+            "bigint(size(codes)) AS size",
+            f"{fold.format(flipped)} AS bits",
+            f"IF(size(codes) > {_LONG_LINE}, {upper}, NULL) AS upper",
         )
         .selectExpr("*", f"posexplode(slice(tokens, 1, {prefix})) AS (position, token)")
         .drop("tokens")
@@ -198,7 +202,8 @@ def _live_postings(postings: DataFrame, ratio: Fraction, hot_grade: int) -> Data
     unexamined.
     """
     part, whole = ratio.numerator, ratio.denominator
-    scatter = f"IF(token >> 55 < {hot_grade}, 0, xxhash64(id) & {~_LIST_MASK} | {-(2**63)})"
+    is_ordinary = f"token < {hot_grade << _HASH_BITS}"
+    scatter = f"IF({is_ordinary}, 0, xxhash64(id) & {~_LIST_MASK} | {-(2**63)})"
     listed = postings.withColumn("token", F.expr(f"token & {_LIST_MASK} | {scatter}"))
     # These flags keep filters and joins above the shuffle, so all three readers share it.
     listed = computed_once(

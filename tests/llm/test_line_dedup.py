@@ -44,6 +44,15 @@ def test_a_large_group_of_similar_lines_among_common_words(spark, crowded, thres
     check(spark, [(number * 37 % 201, text(number), "a") for number in range(200)], threshold)
 
 
+def test_words_with_equal_hashes_count_apart(spark):
+    words = spark.range(400_000).selectExpr("md5(string(id)) AS word")
+    alike = words.groupBy(F.hash("word")).agg(F.collect_list("word").alias("words"))
+    one, other = alike.where("size(words) = 2").first().words
+    texts = [f"a b c {one}", f"a b c {other}", f"d e {one} {other}", f"d e f {one} {other}"]
+    removed = check(spark, [(number, text, "a") for number, text in enumerate(texts)])
+    assert removed == {0: (), 1: (), 2: (), 3: (0,)}
+
+
 def test_postings_are_built_once_without_copying_the_rarity_table(spark, capsys):
     lines = stored(spark.range(9).selectExpr("id", "concat('a b c d ', id) AS line"))
     grades = stored(spark.sql(f"SELECT array_repeat(0L, {2**18}) AS slots")).scalar()
