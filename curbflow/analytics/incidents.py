@@ -83,8 +83,8 @@ def overlaps(ride_periods: DataFrame, log: AccidentLog) -> DataFrame:
 
     Of two such periods, one begins within the other. `caught` says that the ride came first.
     """
-    rides = log.crossed_by(ride_periods).selectExpr(
-        "cell_id",
+    rides = ride_periods.selectExpr(
+        *POINTS,
         "ride_id",
         "seq AS start_seq",
         "event_time AS start_time",
@@ -103,6 +103,7 @@ def overlaps(ride_periods: DataFrame, log: AccidentLog) -> DataFrame:
         "cell_id",
         smaller="periods",
         broadcast=log.fits_broadcast,
+        expand=log.crossed_by,
     )
     caught = join_within(
         accidents,
@@ -113,6 +114,7 @@ def overlaps(ride_periods: DataFrame, log: AccidentLog) -> DataFrame:
         "cell_id",
         smaller="instants",
         broadcast=log.fits_broadcast,
+        expand=log.crossed_by,
     )
     return entered.unionByName(caught).selectExpr(
         "cell_id",
@@ -280,12 +282,13 @@ def trips_near_onsets(trips: DataFrame, log: AccidentLog, radius: int = 300) ->
     candidates = join_within(
         onsets,
         "unix_micros(onset_time)",
-        along_tiles(trips, size).selectExpr("ride_id", "start_time", "end_time", *POINTS, tile),
+        trips.select("ride_id", "start_time", "end_time", *POINTS),
         "unix_micros(start_time)",
         "unix_micros(end_time)",
         "tile",
         smaller="instants",
         broadcast=log.fits_broadcast,
+        expand=lambda rows: along_tiles(rows, size).selectExpr("* EXCEPT (tile_x, tile_y)", tile),
     )
     measured = candidates.selectExpr(
         "*",

@@ -50,7 +50,7 @@ def start_alerts(events: DataFrame, log: AccidentLog) -> DataFrame:
         f"unix_micros(following.event_time) - int(following.kind != {CLEARANCE}) AS _to",
     )
     matches = join_within(
-        log.crossed_by(events.where(f"kind = {START}")),
+        events.where(f"kind = {START}"),
         "unix_micros(event_time)",
         stretches,
         "_from",
@@ -58,6 +58,7 @@ def start_alerts(events: DataFrame, log: AccidentLog) -> DataFrame:
         "cell_id",
         smaller="periods",
         broadcast=log.fits_broadcast,
+        expand=log.crossed_by,
     )
     return _as_alerts(matches, events, "event_time", "ride_start")
 
@@ -73,12 +74,13 @@ def onset_alerts(
     matches = join_within(
         onsets.selectExpr("cell_id", "event_time AS _onset_time", *added),
         "unix_micros(_onset_time)",
-        log.crossed_by(periods),
+        periods,
         "unix_micros(event_time) + 1",
         "unix_micros(closed_time)",
         "cell_id",
         smaller="instants",
         broadcast=log.fits_broadcast,
+        expand=log.crossed_by,
     )
     return _as_alerts(matches, periods, "_onset_time", "accident_onset", *of_onset)
 
@@ -89,12 +91,13 @@ def all_clear_notices(periods: DataFrame, log: AccidentLog) -> DataFrame:
     matches = join_within(
         freed.selectExpr("cell_id", "event_time AS cleared_time", "seq AS cleared_seq"),
         "unix_micros(cleared_time)",
-        log.crossed_by(periods),
+        periods,
         "unix_micros(event_time)",
         "unix_micros(closed_time) - 1",
         "cell_id",
         smaller="instants",
         broadcast=log.fits_broadcast,
+        expand=log.crossed_by,
     )
     return matches.selectExpr(
         "cleared_seq", "ride_id", "cell_id", "cleared_time", "seq AS start_seq"

@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import Literal
 
 from pyspark.sql import DataFrame
 
-from curbflow.operators.skew import join_smaller
+from curbflow.functions.columns import computed_once, quoted
+from curbflow.operators.skew import Slices, join_smaller
+from curbflow.session import BROADCAST_ROWS, limit, tasks_for
+from curbflow.sources.scratch import materialize
 
 # Time is bucketed at widths of 2**bits microseconds: 72 minutes, 38 hours and 51 days.
 _LEVEL_BITS = (32, 37, 42)
 _ALL_TIME = len(_LEVEL_BITS)
+# So many tasks share a slice of time, in case the larger side crowds into it.
+_LANES = 4
 
 
 def join_within(
@@ -23,6 +29,7 @@ def join_within(
     *,
     smaller: Literal["instants", "periods"],
     broadcast: bool,
+    expand: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Inner join on the column `on` and `first <= at <= last`, where a null `last` means forever.
 
@@ -30,27 +37,72 @@ def join_within(
     finest level that fits it, and an instant looks into its bucket at every level. So a pair meets
     at most once, and only if it is close in time, whatever the lengths of the periods.
 
-    `broadcast` applies to the `smaller` side, as in `join_smaller`.
+    `broadcast` applies to the `smaller` side, as in `join_smaller`. `expand` repeats each row of
+    the other side for its values of `on`, such as a route's cells. Those repeats are not shuffled.
     """
-    probes = [_bucket("_at", level) for level in range(_ALL_TIME)] + [f"{_ALL_TIME}L"]
+    instants = instants.selectExpr("*", f"{at} AS _at")
+    periods = periods.selectExpr("*", f"{first} AS _first", f"{last} AS _last").where(
+        "_last IS NULL OR _first <= _last"
+    )
+    few, many = (instants, periods) if smaller == "instants" else (periods, instants)
+    if expand and not broadcast:
+        joined = _join_by_slice(many, few, on, expand)
+    else:
+        many = _in_buckets(expand(many) if expand else many)
+        joined = join_smaller(many, _in_buckets(few), [on, "_bucket"], "inner", broadcast)
+    holds = "_first <= _at AND (_last IS NULL OR _at <= _last)"
+    return joined.where(holds).drop("_at", "_first", "_last", "_bucket")
+
+
+def _join_by_slice(
+    many: DataFrame, few: DataFrame, on: str, expand: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Bring both sides together by slices of time, and expand the larger one only there.
+
+    An instant lies in one slice and a period goes to all that it touches, so a pair meets once.
+    """
+    spark, few = few.sparkSession, materialize(few)
+    begin = "_at" if "_at" in few.columns else "_first"
+    slices = Slices.of(few.dropna(subset=begin), [begin], tasks_for(spark, few.count() * _LANES))
+
+    few = _in_slices(few, slices)
+    fullest = few.groupBy("_span").count().selectExpr("nvl(max(count), 0)").first()[0]
+    # A hash table cannot spill, so it is held to the size of a broadcast.
+    method = "shuffle_hash" if fullest <= limit(spark, BROADCAST_ROWS) else "merge"
+
+    plain = [quoted(name) for name, kind in many.dtypes if kind in ("int", "bigint", "timestamp")]
+    own_lane = f"_span * {_LANES} + pmod(hash({', '.join(plain)}), {_LANES})"
+    all_lanes = f"explode(sequence(_span * {_LANES}, _span * {_LANES} + {_LANES - 1}))"
+
+    def dealt(rows: DataFrame, task: str) -> DataFrame:
+        placed = rows.selectExpr("* EXCEPT (_span)", f"{task} AS _task")
+        return placed.repartitionById(len(slices) * _LANES, "_task")
+
+    many = _in_buckets(expand(dealt(_in_slices(many, slices), own_lane)))
+    few = _in_buckets(dealt(few, all_lanes))
+    return many.join(few.hint(method), [on, "_bucket", "_task"]).drop("_task")
+
+
+def _in_slices(rows: DataFrame, slices: Slices) -> DataFrame:
+    """Repeat instants or periods for every slice, `_span`, that they touch."""
+    if "_at" in rows.columns:
+        return computed_once(rows, _span=slices.number(rows, ["_at"]))
+    first, last = (slices.number(rows, [bound]) for bound in ("_first", "_last"))
+    spans = f"sequence({first}, nvl2(_last, {last}, {len(slices) - 1}))"
+    return rows.selectExpr("*", f"explode({spans}) AS _span")
+
+
+def _in_buckets(rows: DataFrame) -> DataFrame:
+    """Repeat instants or periods for every `_bucket` in which they look for each other."""
+    if "_at" in rows.columns:
+        probes = [_bucket("_at", level) for level in range(_ALL_TIME)] + [f"{_ALL_TIME}L"]
+        return rows.selectExpr("*", f"explode(array({', '.join(probes)})) AS _bucket")
     homes = " ".join(
         f"WHEN _last - _first < {2**bits}L THEN "
         f"sequence({_bucket('_first', level)}, {_bucket('_last', level)}, 4L)"
         for level, bits in enumerate(_LEVEL_BITS)
     )
-    instants = instants.selectExpr("*", f"{at} AS _at").selectExpr(
-        "*", f"explode(array({', '.join(probes)})) AS _bucket"
-    )
-    periods = (
-        periods.selectExpr("*", f"{first} AS _first", f"{last} AS _last")
-        .where("_last IS NULL OR _first <= _last")
-        .selectExpr("*", f"explode(CASE {homes} ELSE array({_ALL_TIME}L) END) AS _bucket")
-    )
-
-    few, many = (instants, periods) if smaller == "instants" else (periods, instants)
-    joined = join_smaller(many, few, [on, "_bucket"], "inner", broadcast)
-    holds = "_first <= _at AND (_last IS NULL OR _at <= _last)"
-    return joined.where(holds).drop("_at", "_first", "_last", "_bucket")
+    return rows.selectExpr("*", f"explode(CASE {homes} ELSE array({_ALL_TIME}L) END) AS _bucket")
 
 
 def _bucket(time: str, level: int) -> str:

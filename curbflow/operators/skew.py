@@ -75,10 +75,13 @@ class Slices:
     cuts: list[list[int]]
 
     @classmethod
-    def of(cls, rows: DataFrame, order: Sequence[str]) -> Slices:
-        """Place the cuts from a fixed-size sample of non-null integer or timestamp columns."""
+    def of(cls, rows: DataFrame, order: Sequence[str], tasks: int | None = None) -> Slices:
+        """Place the cuts from a fixed-size sample of non-null integer or timestamp columns.
+
+        The slices are meant for that many `tasks`, by default those of any wide stage.
+        """
         spark = rows.sparkSession
-        most = _SLICES_PER_TASK * task_count(spark)
+        most = _SLICES_PER_TASK * (tasks or task_count(spark))
         terms = _as_integers(rows, order)
         draw = f"xxhash64({', '.join(terms)})"
         sample = rows.groupBy(F.expr(f"pmod({draw}, {most * _SAMPLES_PER_SLICE})")).agg(

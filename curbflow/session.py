@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -75,6 +76,11 @@ def task_count(spark: SparkSession) -> int:
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """How many tasks keep every core busy, and each task's share of `rows` fit for its memory."""
+    return max(math.ceil(rows / limit(spark, TASK_ROWS)), spark.sparkContext.defaultParallelism)
+
+
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Apply session settings inside a block and put the earlier values back after it."""
