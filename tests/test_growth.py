@@ -1,10 +1,12 @@
 """What is shuffled, collected or held by one task stays small when the input gets large."""
 
+import os
 from collections import Counter
 
 import pytest
 
 from curbflow.operators.alerts import alerts
+from curbflow.operators.blocks import Blocks
 from curbflow.schemas import ACCIDENT
 from curbflow.session import BROADCAST_ROWS, overridden
 from tests.events import clearance, frame, onset, start, trip
@@ -38,3 +40,12 @@ def test_route_cells_are_not_shuffled_to_meet_a_large_accident_log(spark, most):
     assert found == Counter(alerts(rides, accidents).collect())
     assert {alert.cause for alert in found} == {"ride_start", "accident_onset"}
     assert shuffled < 5 * (len(events) + len(reports))
+
+
+def test_answers_about_tiles_are_merged_before_they_are_collected(spark):
+    def merge(one, other):
+        return one[0] + other[0], one[1] | other[1] | {os.getpid()}
+
+    with Blocks(spark.range(0, 900, 1, 9).selectExpr("int(id % 7) AS cell"), ["cell"]) as blocks:
+        rows, merged_by = blocks.sweep(lambda block: (len(block["cell"]), set()), merge)
+    assert rows == 900 and merged_by and os.getpid() not in merged_by
