@@ -23,6 +23,9 @@ _SAMPLES_PER_HOT_KEY = 100
 _SLICES_PER_TASK = 2
 _SAMPLES_PER_SLICE = 32
 _SALTS = 16
+# A row of a Bloom filter has this many words of 64 bits, and a value sets one bit in each.
+_FILTER_WORDS = 4
+_VALUES_PER_FILTER_ROW = 16
 
 
 @dataclass(frozen=True)
@@ -183,25 +186,55 @@ def join_smaller(
 def matcher(source: DataFrame, key: str) -> Callable[[DataFrame, str], DataFrame]:
     """A 'semi' or 'anti' join of any rows against the values of `key` in `source`, found once.
 
-    Too many values to broadcast are shuffled once each. Only those that are hot among the rows are
-    joined apart.
+    Of too many values to broadcast, a Bloom filter is broadcast instead, and only the rows that
+    pass it are shuffled to meet them. Values that are hot among the rows are joined apart.
     """
     most = limit(source.sparkSession, BROADCAST_ROWS)
     values = materialize(source.select(key).distinct())
-    are_few = values.count() <= most
+    size = values.count()
+    height = min(size // _VALUES_PER_FILTER_ROW, most)
+    screen = _bloom_filter(values, height) if size > most else None
 
-    def match(rows: DataFrame, how: str) -> DataFrame:
-        names = list(map(quoted, rows.columns))
-        hot = HotKeys() if are_few else hot_keys(rows, key)
+    def shuffled(rows: DataFrame, hot: HotKeys, how: str) -> DataFrame:
         if not hot:
-            return rows.join(F.broadcast(values) if are_few else values, key, how).select(names)
+            return rows.join(values, key, how)
         ordinary, heavy = hot.split(rows, key)
         spread = join_smaller(heavy, hot.split(values, key)[1], [key], how, len(hot) <= most)
-        return ordinary.join(values, key, how).unionByName(spread).select(names)
+        return ordinary.join(values, key, how).unionByName(spread)
+
+    def match(rows: DataFrame, how: str) -> DataFrame:
+        names = list(map(quoted, rows.columns))
+        if screen is None:
+            return rows.join(F.broadcast(values), key, how).select(names)
+        possible, absent = screen(rows)
+        matched = shuffled(possible, hot_keys(rows, key), how).select(names)
+        return matched.unionByName(absent) if how == "anti" else matched
 
     return match
 
 
+def _bloom_filter(
+    values: DataFrame, height: int
+) -> Callable[[DataFrame], tuple[DataFrame, DataFrame]]:
+    """A split of any rows into those whose key may be among the integer `values`, and the rest."""
+    (key,) = values.columns
+    code = f"xxhash64(bigint({quoted(key)}))"
+    place = F.expr(f"pmod(shiftright({code}, {6 * _FILTER_WORDS}), {max(height, 1)})")
+    bits = {
+        f"_word{number}": f"shiftleft(1L, int(shiftright({code}, {6 * number}) & 63))"
+        for number in range(_FILTER_WORDS)
+    }
+    words = [F.expr(f"bit_or({bit}) AS {word}") for word, bit in bits.items()]
+    table = materialize(values.groupBy(place.alias("_place")).agg(*words))
+    passes = " AND ".join(f"(nvl({word}, 0L) & {bit}) != 0" for word, bit in bits.items())
+
+    def screen(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        probed = rows.join(F.broadcast(table), place == F.col("_place"), "left")
+        return tuple(probed.where(it).drop(*table.columns) for it in (passes, f"NOT ({passes})"))
+
+    return screen
+
+
 def use_all_cores(scan: DataFrame) -> DataFrame:
     """Redistribute a scan of too few splits ahead of costly work. Large inputs are left alone."""
     spark = scan.sparkSession

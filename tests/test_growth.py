@@ -7,6 +7,7 @@ import pytest
 
 from curbflow.operators.alerts import alerts
 from curbflow.operators.blocks import Blocks
+from curbflow.operators.skew import matcher
 from curbflow.schemas import ACCIDENT
 from curbflow.session import BROADCAST_ROWS, overridden
 from tests.events import clearance, frame, onset, start, trip
@@ -49,3 +50,15 @@ def test_answers_about_tiles_are_merged_before_they_are_collected(spark):
     with Blocks(spark.range(0, 900, 1, 9).selectExpr("int(id % 7) AS cell"), ["cell"]) as blocks:
         rows, merged_by = blocks.sweep(lambda block: (len(block["cell"]), set()), merge)
     assert rows == 900 and merged_by and os.getpid() not in merged_by
+
+
+@pytest.mark.parametrize("how", ["semi", "anti"])
+def test_only_likely_matches_are_shuffled_to_meet_many_values(spark, how):
+    rows = spark.range(20_000).selectExpr("int(IF(id < 19990, id div 2, NULL)) AS id")
+    keys = [number // 2 for number in range(19_990)] + [None] * 10
+    wanted = set(range(0, 10_000, 50))
+    with overridden(spark, FIXED_PLANS | {BROADCAST_ROWS: 50}):
+        match = matcher(spark.range(0, 10_000, 50), "id")
+        found, shuffled = run_counting_shuffles(match(rows, how))
+    assert found == Counter((key,) for key in keys if (key in wanted) == (how == "semi"))
+    assert shuffled < len(keys) / 10
