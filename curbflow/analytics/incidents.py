@@ -26,19 +26,28 @@ from curbflow.operators.skew import (
     per_key,
     repeat_copies,
 )
-from curbflow.session import BROADCAST_ROWS, limit
+from curbflow.session import BROADCAST_ROWS, limit, overridden, tasks_for
 from curbflow.sources.scratch import materialize
 
 
 def timeline(rides: DataFrame, log: AccidentLog) -> DataFrame:
-    """The ordered history of every cell with an accident, with what is active after each event."""
+    """The ordered history of every cell with an accident, with what is active after each event.
+
+    The number of tasks follows the number of events, so a longer history makes no task larger.
+    """
+    tasks = tasks_for(rides.sparkSession, rides.count() + log.size)
     events = clean_rides(rides, log.grid).select("ride_id", *EVENT_ORDER, *POINTS)
     hot = hot_keys(rides, "ride_id")
-    slices = Slices.of(events.unionByName(log.events, allowMissingColumns=True), EVENT_ORDER)
+    slices = Slices.of(events.unionByName(log.events, allowMissingColumns=True), EVENT_ORDER, tasks)
     shared = ["cell_id", *EVENT_ORDER, SLICE, COPIES]
 
-    ride_changes = RideActivity(events, log.grid, hot, log.may_be_blocked).changes()
-    crossings = log.crossed_by(materialize(slices.assign(ride_changes, EVENT_ORDER)))
+    in_that_many_tasks = {
+        "spark.sql.shuffle.partitions": tasks,
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
+    }
+    with overridden(rides.sparkSession, in_that_many_tasks):
+        ride_changes = RideActivity(events, log.grid, hot, log.may_be_blocked).changes()
+        crossings = log.crossed_by(materialize(slices.assign(ride_changes, EVENT_ORDER)))
     cells = log.events.select("cell_id").distinct()
     of_rides = join_smaller(crossings, cells, ["cell_id"], "semi", log.fits_broadcast).selectExpr(
         *shared, "ride_id AS entity_id", "change AS rides", "0 AS accidents"
@@ -51,7 +60,8 @@ def timeline(rides: DataFrame, log: AccidentLog) -> DataFrame:
         "active_rides": ("sum", "rides"),
         "active_accidents": ("sum", "accidents"),
     }
-    counted = with_running(of_rides.unionByName(of_accidents), ["cell_id"], EVENT_ORDER, earlier)
+    history = of_rides.unionByName(of_accidents)
+    counted = with_running(history, ["cell_id"], EVENT_ORDER, earlier, slices=slices)
     many_copies = bool((hot and hot_keys(rides, "seq")) or log.hot("seq"))
     return repeat_copies(counted, many_copies).selectExpr(
         "cell_id",

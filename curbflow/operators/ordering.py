@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbflow.operators.skew import SLICE
+from curbflow.operators.skew import SLICE, Slices
 
 _EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
@@ -66,11 +66,13 @@ def with_running(
     order: Sequence[str],
     before: Folds | None = None,
     after: Folds | None = None,
+    slices: Slices | None = None,
 ) -> DataFrame:
     """Add aggregates over all strictly earlier (`before`) or later (`after`) rows of the key.
 
     Each new column is given as `name: (fold, expression)` with a fold of 'sum', 'min' or 'max'. A
     sum over no rows is 0. Sliced rows are read twice, so materialize them if they are costly.
+    Given their `slices`, each is sorted by a task of its own.
     """
     folds = [(name, *fold, "ASC") for name, fold in (before or {}).items()]
     folds += [(name, *fold, "DESC") for name, fold in (after or {}).items()]
@@ -93,4 +95,5 @@ def with_running(
         *(F.expr(f"{fold}({name}) AS {name}") for name, fold, _, _ in folds)
     )
     seeded = values.unionByName(running(totals, keys, [SLICE]), allowMissingColumns=True)
+    seeded = seeded if slices is None else slices.distribute(seeded)
     return running(seeded, local_keys(rows, keys), order).where(f"{order[0]} IS NOT NULL")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbflow.functions.columns import quoted
-from curbflow.session import BROADCAST_ROWS, HOT_KEY_ROWS, limit, task_count
+from curbflow.session import BROADCAST_ROWS, HOT_KEY_ROWS, TASK_ROWS, limit, task_count
 from curbflow.sources.scratch import materialize
 
 SLICE = "_slice"
@@ -91,7 +91,9 @@ class Slices:
             F.count("*"), *(F.expr(f"min_by({term}, {draw})") for term in terms)
         )
         drawn = sample.collect()
-        worthwhile = sum(row[1] for row in drawn) // limit(spark, HOT_KEY_ROWS)
+        # Sampled cuts are uneven, so a slice is aimed well below what a task may hold.
+        size = min(limit(spark, HOT_KEY_ROWS), limit(spark, TASK_ROWS) / _SLICES_PER_TASK)
+        worthwhile = int(sum(row[1] for row in drawn) // size)
         count = min(max(worthwhile, spark.sparkContext.defaultParallelism), most, len(drawn))
         positions = sorted(list(row[2:]) for row in drawn)
         return cls([positions[len(drawn) * number // count] for number in range(1, count)])

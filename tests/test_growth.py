@@ -4,13 +4,16 @@ import os
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+from curbflow.analytics.incidents import timeline
+from curbflow.operators.accidents import AccidentLog
 from curbflow.operators.alerts import alerts
 from curbflow.operators.blocks import Blocks
 from curbflow.operators.skew import matcher
 from curbflow.schemas import ACCIDENT
-from curbflow.session import BROADCAST_ROWS, overridden
-from tests.events import clearance, frame, onset, start, trip
+from curbflow.session import BROADCAST_ROWS, TASK_ROWS, overridden
+from tests.events import clearance, frame, onset, start, trip, tuples
 
 FIXED_PLANS = {"spark.sql.adaptive.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1}
 
@@ -62,3 +65,13 @@ def test_only_likely_matches_are_shuffled_to_meet_many_values(spark, how):
         found, shuffled = run_counting_shuffles(match(rows, how))
     assert found == Counter((key,) for key in keys if (key in wanted) == (how == "semi"))
     assert shuffled < len(keys) / 10
+
+
+@pytest.mark.parametrize("size", [1000, 4000])
+def test_a_longer_timeline_makes_no_task_larger(spark, size):
+    rides = frame(spark, [start(ride, ride) for ride in range(1, size + 1)])
+    log = AccidentLog.of(frame(spark, [onset(1, 0)], ACCIDENT))
+    with overridden(spark, {TASK_ROWS: 250}):
+        rows = tuples(timeline(rides, log).select("step", "active_rides", F.spark_partition_id()))
+    assert sorted(row[:2] for row in rows) == [(number + 1, number) for number in range(size + 1)]
+    assert max(Counter(row[2] for row in rows).values()) <= 250
