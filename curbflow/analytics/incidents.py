Count route cells before shuffling them in accident_impact

Symptom: accident_impact shuffled about twelve times the bytes of its input to return some 900 rows.
Evidence: On 0.06 GB, 581 of 690 shuffled MB were rows per ride and accident cell, moved three times: to find pauses, to group them by instant and to sum them up.
Fix: Only ids with several periods are searched for pauses, and all openings and closings between two accident minutes of a cell are added up before the shuffle. A side is broadcast only if a count keeps it under the row limit.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1843 -> 661 s, shuffle 7.49 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 1.55 -> 1.55 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 503 -> 436 MB; at 6 GB of input CPU 6929 -> 2330 s, shuffle 39.55 -> 7.40 GB, spill 0.00 -> 0.00 GB, read 9.31 -> 9.31 GB, longest task 13 -> 17 s, peak JVM execution memory of a task 436 -> 537 MB; with hot keys, at 1 GB of input CPU 2060 -> 1132 s, shuffle 7.08 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 1.55 -> 1.55 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 503 -> 403 MB.

@@ -9,7 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbflow.functions.grid import CITY, Grid
-from curbflow.functions.times import micros_between, utc_hour
+from curbflow.functions.times import (
+    BEGINNING_OF_TIME,
+    END_OF_TIME,
+    MINUTE,
+    micros_between,
+    utc_hour,
+)
 from curbflow.operators.accidents import AccidentLog
 from curbflow.operators.activity import RideActivity
 from curbflow.operators.cells import along_route, along_tiles
@@ -23,12 +29,16 @@ from curbflow.operators.skew import (
     Slices,
     hot_keys,
     join_smaller,
+    matcher,
     per_key,
     repeat_copies,
 )
 from curbflow.session import BROADCAST_ROWS, limit, overridden, tasks_for
 from curbflow.sources.scratch import materialize
 
+# The time `at` cut to whole minutes, within bounds that keep differences from overflowing.
+_WHOLE_MINUTE = f"least(greatest(at, {BEGINNING_OF_TIME}L), {END_OF_TIME}L) div {MINUTE} * {MINUTE}"
+
 
 def timeline(rides: DataFrame, log: AccidentLog) -> DataFrame:
     """The ordered history of every cell with an accident, with what is active after each event.
@@ -144,19 +154,32 @@ def impact(ride_periods: DataFrame, log: AccidentLog) -> DataFrame:
     Both numbers are differences of running totals per cell, so no ride is paired with an accident.
     An id counts once too often for each *pause* between two of its periods that the accident spans.
     """
-    rides = materialize(_with_pauses(log.crossed_by(ride_periods)))
-    accidents = log.periods.selectExpr(
-        "seq AS onset_seq",
-        "accident_id",
-        "cell_id",
-        "event_time AS onset_time",
-        "unix_micros(event_time) AS first",
-        "unix_micros(closed_time) AS last",
+    rides = materialize(
+        ride_periods.selectExpr(
+            *POINTS,
+            "ride_id",
+            "seq",
+            "unix_micros(event_time) AS opened",
+            "unix_micros(closed_time) AS closed",
+        )
     )
-    totals = _totals_around(accidents, rides)
+    accidents = materialize(
+        log.periods.selectExpr(
+            "seq AS onset_seq",
+            "accident_id",
+            "cell_id",
+            "event_time AS onset_time",
+            "unix_micros(event_time) AS first",
+            "unix_micros(closed_time) AS last",
+        )
+    )
+    repeated_ids = rides.groupBy("ride_id").count().where("count > 1")
+    may_pause = matcher(repeated_ids, "ride_id")(rides, "semi")
+    pauses = materialize(_with_pauses(log.crossed_by(may_pause)).where("paused IS NOT NULL"))
+    totals = _totals_around(accidents, rides, pauses, log)
     cleared = accidents.where("last IS NOT NULL")
     spanned = join_within(
-        rides.where("paused IS NOT NULL"),
+        pauses,
         "paused",
         cleared,
         "first",
@@ -178,29 +201,23 @@ def impact(ride_periods: DataFrame, log: AccidentLog) -> DataFrame:
 
 
 def _with_pauses(crossings: DataFrame) -> DataFrame:
-    """When each ride period of a cell `opened` and `closed`, and when its id last `paused`."""
-    periods = materialize(
-        crossings.selectExpr(
-            "cell_id",
-            "ride_id",
-            "seq",
-            "unix_micros(event_time) AS opened",
-            "unix_micros(closed_time) AS closed",
-        )
-    )
+    """When each ride period of a cell `opened`, and when its id last `paused` there."""
+    periods = materialize(crossings.select("cell_id", "ride_id", "seq", "opened", "closed"))
     keys, order = ["ride_id", "cell_id"], ["opened", "seq"]
     look_back = partial(with_neighbours, keys=keys, order=order, columns=["closed"])
     linked = per_key(periods, "ride_id", order, look_back)
-    return linked.selectExpr("cell_id", "opened", "closed", "previous_closed AS paused")
+    return linked.selectExpr("cell_id", "opened", "previous_closed AS paused")
 
 
-def _totals_around(accidents: DataFrame, rides: DataFrame) -> DataFrame:
+def _totals_around(
+    accidents: DataFrame, rides: DataFrame, pauses: DataFrame, log: AccidentLog
+) -> DataFrame:
     """How many ride periods had opened, closed and paused `before` and `after` each accident."""
     counters, order = ("opened", "closed", "paused"), ["at", "turn"]
-    steps = rides.unpivot("cell_id", list(counters), "step", "at").dropna().groupBy("cell_id", "at")
-    steps = steps.agg(*(F.expr(f"count_if(step = '{it}') AS {it}") for it in counters))
     borders = f"stack(2, first, 0, nvl(last, {2**63 - 1}), 2) AS (at, turn)"
     probes = accidents.selectExpr("*", borders)
+    paused = pauses.groupBy("cell_id", F.expr("paused AS at")).agg(F.expr("count(*) AS paused"))
+    steps = _steps_between(probes, rides, log).unionByName(paused, allowMissingColumns=True)
     story = materialize(
         steps.withColumn("turn", F.lit(1)).unionByName(probes, allowMissingColumns=True)
     )
@@ -214,6 +231,34 @@ def _totals_around(accidents: DataFrame, rides: DataFrame) -> DataFrame:
     )
 
 
+def _steps_between(probes: DataFrame, rides: DataFrame, log: AccidentLog) -> DataFrame:
+    """How many ride periods `opened` and `closed` in a cell, `at` times as exact as `probes` need.
+
+    All that happens between two minutes with a probe becomes one row before it is shuffled. Within
+    such a minute times stay exact, so that a burst of accidents adds only one row to the join.
+    """
+    minutes = probes.selectExpr("cell_id", f"{_WHOLE_MINUTE} AS minute").distinct()
+    look_back = partial(with_neighbours, keys=["cell_id"], order=["minute"], columns=["minute"])
+    placed = join_within(
+        rides.unpivot(list(POINTS), ["opened", "closed"], "step", "at").dropna(subset="at"),
+        _WHOLE_MINUTE,
+        per_key(minutes, "cell_id", ["minute"], look_back, log.hot("cell_id")),
+        f"nvl(previous_minute + 1, {BEGINNING_OF_TIME}L)",
+        "minute",
+        "cell_id",
+        smaller="periods",
+        broadcast=log.fits_broadcast,
+        expand=log.crossed_by,
+    )
+    exact_time = F.expr(f"IF({_WHOLE_MINUTE} = minute, at, NULL)")
+    steps = placed.groupBy("cell_id", "minute", exact_time).agg(
+        F.expr("min(at) AS at"),
+        F.expr("count_if(step = 'opened') AS opened"),
+        F.expr("count_if(step = 'closed') AS closed"),
+    )
+    return steps.select("cell_id", "at", "opened", "closed")
+
+
 def black_spots(ride_periods: DataFrame, log: AccidentLog) -> DataFrame:
     """Per cell, its accidents and the time that cleared ones blocked it, against its traffic."""
     route_cells = along_route(ride_periods, log.grid)
