@@ -31,6 +31,7 @@ from curbflow.operators.lateness import DEFAULT_ALLOWANCE
 from curbflow.operators.layouts import ALERTS
 from curbflow.operators.notices import DEFAULT_GAP, as_notices, merge_notices
 from curbflow.schemas import ACCIDENT, RIDE, require_schema
+from curbflow.session import overridden
 from curbflow.sources.sinks import Sink
 from curbflow.sources.tables import Table
 from curbflow.streaming.board import board_changes
@@ -39,6 +40,8 @@ from curbflow.streaming.stretches import OpenRides, Stretch, in_arrival_order, i
 
 _ROUTE_COLUMNS = ["ride_id", *EVENT_ORDER, *POINTS]
 _ACCIDENT_COLUMNS = ["accident_id", *EVENT_ORDER, "cell_id"]
+# A cache otherwise keeps every shuffle partition, however few rows it has.
+_PARTITIONS_BY_SIZE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
 
 class _Scene:
@@ -56,7 +59,6 @@ class _Scene:
     ) -> None:
         self.stretch, self._backdate = stretch, backdate
         self.rides = stretch.events.where("ride_id IS NOT NULL").drop("accident_id", "cell_id")
-        self.onsets = stretch.events.where(f"kind = {ONSET}")
         outlasts = f"closed_time IS NULL OR unix_micros(closed_time) > {stretch.horizon}L"
 
         self.carried = OpenRides(stretch, "rides", self.rides, max_age)
@@ -66,12 +68,18 @@ class _Scene:
         self.open_rides = self._touched_periods.where(outlasts).drop("closed_time", "closed_seq")
         self.carried.keep(self.open_rides)
 
-        reports = stretch.events.where("accident_id IS NOT NULL").select(_ACCIDENT_COLUMNS)
-        self.carried_accidents = backdate(stretch.resume("accidents", reports.limit(0)))
-        accidents = stretch.cache(reports.unionByName(self.carried_accidents))
-        self.log = AccidentLog(accidents, grid, max_age)
+        reports = stretch.events.where("accident_id IS NOT NULL").withColumn("_is_new", F.lit(True))
+        no_reports = reports.select(_ACCIDENT_COLUMNS).limit(0)
+        self.carried_accidents = backdate(stretch.resume("accidents", no_reports))
+        accidents = stretch.cache(
+            reports.unionByName(self.carried_accidents, allowMissingColumns=True)
+        )
+        self.onsets = accidents.where(f"_is_new AND kind = {ONSET}")
+        self.log = AccidentLog(accidents.select(_ACCIDENT_COLUMNS), grid, max_age)
         self.open_accidents = self.log.periods.where(outlasts).select(_ACCIDENT_COLUMNS)
         if max_age is not None or stretch.may_have(ONSET, CLEARANCE):
+            with overridden(accidents.sparkSession, _PARTITIONS_BY_SIZE):
+                stretch.share(self.log.periods)
             stretch.carry("accidents", self.open_accidents)
 
     def periods_for(self, kind: int) -> DataFrame:

@@ -53,8 +53,8 @@ class Stretch:
         self.census: list[Row] = []
         self._cached: list[DataFrame] = []
         self._pool = ThreadPoolExecutor()
-        self._shared: list[Future] = []
         self._writes: list[Future] = []
+        self._leading_writes = 0
 
     @property
     def size(self) -> int:
@@ -88,10 +88,13 @@ class Stretch:
         return rows
 
     def share(self, rows: DataFrame) -> DataFrame:
-        """Cache costly `rows` ahead of later writes, or each would set about computing them."""
+        """Cache costly `rows`, which the next write is to read.
+
+        Later writes wait for that one, or each would set about computing them.
+        """
         self.cache(rows)
         if self._is_large:
-            self._shared.append(self._after_shared(rows.count))
+            self._leading_writes = len(self._writes) + 1
         return rows
 
     def commit(self) -> None:
@@ -105,12 +108,12 @@ class Stretch:
             rows.unpersist()
 
     def _after_shared(self, action: Callable[[], object]) -> Future:
-        earlier = list(self._shared)
+        earlier = self._writes[: self._leading_writes]
 
         @inheritable_thread_target(self.job.spark)
         def run() -> None:
-            for shared in earlier:
-                shared.result()
+            for write in earlier:
+                write.result()
             action()
 
         return self._pool.submit(run)
@@ -131,6 +134,7 @@ class OpenRides:
         self, stretch: Stretch, name: str, events: DataFrame, max_age: timedelta | None = None
     ) -> None:
         self._stretch, self._events, self._max_age = stretch, events, max_age
+        self._most = limit(stretch.job.spark, BROADCAST_ROWS)
         self._table: Table = stretch.job.side_table(name, ["ride_id"])
         touched = self._table.read_before(stretch.tag, lambda rows: self._match(rows, "semi"))
         self._is_first = touched is None
@@ -140,7 +144,10 @@ class OpenRides:
     def dormant(self) -> DataFrame:
         if self._is_first:
             return self.touched
-        return self._table.read_before(self._stretch.tag, lambda rows: self._match(rows, "anti"))
+        # Even a large stretch touches few carried rides, and those tell which are left.
+        touches_few = self._stretch.size > self._most and self.touched.count() <= self._most
+        match = _broadcast_matcher(self.touched) if touches_few else self._match
+        return self._table.read_before(self._stretch.tag, lambda rows: match(rows, "anti"))
 
     def keep(self, rows: DataFrame) -> None:
         """Carry `rows` on in place of the touched ones."""
@@ -157,11 +164,16 @@ class OpenRides:
         if self._max_age is not None:
             is_due = f"unix_micros(event_time) <= {stretch.horizon - micros(self._max_age)}L"
             ids = ids.union(self._table.read_before(stretch.tag).where(is_due).select("ride_id"))
-        elif stretch.size <= limit(stretch.job.spark, BROADCAST_ROWS):
-            return lambda rows, how: rows.join(F.broadcast(ids), "ride_id", how)
+        elif stretch.size <= self._most:
+            return _broadcast_matcher(ids)
         return matcher(ids, "ride_id")
 
 
+def _broadcast_matcher(few: DataFrame) -> Callable[[DataFrame, str], DataFrame]:
+    """A `matcher` for the ride ids of rows that have been counted already."""
+    return lambda rows, how: rows.join(F.broadcast(few.select("ride_id")), "ride_id", how)
+
+
 def in_event_order(
     job: Job,
     events: DataFrame,
