@@ -100,12 +100,12 @@ class Activity:
         """Of the openings before one closing, the first counts, then the first after its lapse."""
         upcoming = {"_close": ("min", _CLOSING)}
         followed = with_running(self._in_lanes(events), self._track, EVENT_ORDER, after=upcoming)
-        openings = followed.where(_OPENS).withColumn("_run", F.struct(*self._track, "_close"))
         space_out = _space_out_by_doubling if SLICE in events.columns else _space_out_in_place
+        kept = space_out(followed.where(_OPENS), self._track, max_age_us)
         lapse = shifted("event_time", max_age_us)
         close = f"""IF(_close.event_time <= {lapse}, _close,
             struct({lapse} AS event_time, bigint(NULL) AS seq))"""
-        return space_out(openings, self._key, max_age_us).withColumn("_close", F.expr(close))
+        return kept.withColumn("_close", F.expr(close))
 
 
 class RideActivity(Activity):
@@ -162,28 +162,30 @@ class RideActivity(Activity):
         return legs.withColumns({it: F.expr(f"IF({unless}, {it}, int({at}))") for it, at in corner})
 
 
-def _space_out_in_place(openings: DataFrame, key: str, gap_us: int) -> DataFrame:
-    """Keep each opening that comes over `gap_us` after the last kept one of its `_run`.
+def _space_out_in_place(openings: DataFrame, track: list[str], gap_us: int) -> DataFrame:
+    """Keep each opening that comes over `gap_us` after the last kept one of its run.
 
-    A run is gathered into one row, so this is for ids that are not hot.
+    A run is the openings of a `track` with the same `_close`. It is gathered into one row, by the
+    task that has sorted the track, so this is for ids that are not hot.
     """
     in_turn = """array_sort(_openings, (a, b) ->
         IF((a.event_time, a.seq) < (b.event_time, b.seq), -1,
             int((a.event_time, a.seq) > (b.event_time, b.seq))))"""
     too_soon = f"it.event_time <= {shifted('try_element_at(kept, -1).event_time', gap_us)}"
     keep = f"(kept, it) -> IF({too_soon}, kept, concat(kept, array(it)))"
-    runs = openings.groupBy(key, "_run").agg(F.collect_list(F.struct("*")).alias("_openings"))
+    runs = openings.groupBy(*track, "_close").agg(F.collect_list(F.struct("*")).alias("_openings"))
     return runs.selectExpr(f"inline(aggregate({in_turn}, slice(_openings, 1, 0), {keep}))")
 
 
-def _space_out_by_doubling(openings: DataFrame, key: str, gap_us: int) -> DataFrame:
+def _space_out_by_doubling(openings: DataFrame, track: list[str], gap_us: int) -> DataFrame:
     """The same for runs of any length, in logarithmically many passes.
 
     Every instant with an opening points `_to` the first one after its lapse, and the kept ones are
     the chain from the run's first. Each pass keeps what the kept instants point to, and then makes
     every pointer reach twice as far.
     """
-    run, order = [key, "_run"], ["_when", "_lapses"]
+    run, order = [track[0], "_run"], ["_when", "_lapses"]
+    openings = openings.withColumn("_run", F.struct(*track, "_close"))
     openings = materialize(openings.selectExpr("*", "unix_micros(event_time) AS _at"))
     instants = openings.groupBy(*run, "_at").agg(F.min("seq").alias("seq"))
     story = instants.selectExpr("*", f"stack(2, _at, 0, _at + {gap_us}L, 1) AS (_when, _lapses)")
@@ -205,4 +207,4 @@ def _space_out_by_doubling(openings: DataFrame, key: str, gap_us: int) -> DataFr
             .join(onward, [*run, "_via"], "left")
             .drop("_via")
         )
-    return openings.join(chain.where("_kept"), own, "semi").drop("_at")
+    return openings.join(chain.where("_kept"), own, "semi").drop("_at", "_run")

@@ -147,6 +147,12 @@ class Table:
         current = rows.where(f"{DELETED} IS NOT TRUE").join(latest, is_replaced, "anti")
         return current.drop(DELETED, _VERSION)
 
+    def rows_stored_before(self, tag: str | None) -> int:
+        """At least the number of rows that `read_before` gives, from the files' footers alone."""
+        writes = _since_snapshot([write for write in self._writes() if write.tag != tag])
+        kinds = ([it for it in writes if it.kind == kind] for kind in _KINDS)
+        return sum(self._load(own).count() for own in kinds if own)
+
     def forget_superseded(self) -> None:
         """Remove what this object wrote before the last two snapshots; a retry needs no more."""
         writes = self._writes()

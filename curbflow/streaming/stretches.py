@@ -136,7 +136,7 @@ class OpenRides:
         self._stretch, self._events, self._max_age = stretch, events, max_age
         self._most = limit(stretch.job.spark, BROADCAST_ROWS)
         self._table: Table = stretch.job.side_table(name, ["ride_id"])
-        touched = self._table.read_before(stretch.tag, lambda rows: self._match(rows, "semi"))
+        touched = self._read(lambda rows: self._match(rows, "semi"))
         self._is_first = touched is None
         self.touched = events.limit(0) if touched is None else stretch.cache(touched)
 
@@ -145,9 +145,10 @@ class OpenRides:
         if self._is_first:
             return self.touched
         # Even a large stretch touches few carried rides, and those tell which are left.
-        touches_few = self._stretch.size > self._most and self.touched.count() <= self._most
+        has_many_ids = self._stretch.size > self._most and self._few_carried is None
+        touches_few = has_many_ids and self.touched.count() <= self._most
         match = _broadcast_matcher(self.touched) if touches_few else self._match
-        return self._table.read_before(self._stretch.tag, lambda rows: match(rows, "anti"))
+        return self._read(lambda rows: match(rows, "anti"))
 
     def keep(self, rows: DataFrame) -> None:
         """Carry `rows` on in place of the touched ones."""
@@ -158,12 +159,33 @@ class OpenRides:
             changes = rows.unionByName(closed, allowMissingColumns=True)
             self._stretch.write(self._table.upsert, changes)
 
+    def _read(
+        self, choose: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame | None:
+        if self._few_carried is not None:
+            return choose(self._few_carried)
+        return self._table.read_before(self._stretch.tag, choose)
+
+    @cached_property
+    def _few_carried(self) -> DataFrame | None:
+        """All carried rows, read once, if they fit a broadcast while the stretch does not.
+
+        Without a maximum age they only grow, so they are not counted.
+        """
+        stretch = self._stretch
+        if self._max_age is None or stretch.size <= self._most:
+            return None
+        are_few = 0 < self._table.rows_stored_before(stretch.tag) <= self._most
+        return stretch.cache(self._table.read_before(stretch.tag)) if are_few else None
+
     @cached_property
     def _match(self) -> Callable[[DataFrame, str], DataFrame]:
         stretch, ids = self._stretch, self._events.select("ride_id")
+        if self._few_carried is not None:
+            ids = _broadcast_matcher(self._few_carried)(ids, "semi")
         if self._max_age is not None:
             is_due = f"unix_micros(event_time) <= {stretch.horizon - micros(self._max_age)}L"
-            ids = ids.union(self._table.read_before(stretch.tag).where(is_due).select("ride_id"))
+            ids = ids.union(self._read().where(is_due).select("ride_id"))
         elif stretch.size <= self._most:
             return _broadcast_matcher(ids)
         return matcher(ids, "ride_id")

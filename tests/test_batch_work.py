@@ -3,21 +3,28 @@
 from collections import Counter
 from datetime import timedelta
 
+from curbflow.operators.accidents import AccidentLog
+from curbflow.operators.alerts import alerts
+from curbflow.operators.layouts import ALERTS
+from curbflow.schemas import ACCIDENT
 from curbflow.session import BROADCAST_ROWS, HOT_KEY_ROWS, overridden
 from curbflow.streaming.alerts import alert_job
+from curbflow.streaming.replay import Replay
 from tests import sequential
-from tests.events import at, clearance, end, onset, start, with_odd_rows
+from tests.comparing import assert_same_rows
+from tests.events import at, clearance, end, frame, onset, start, tuples, with_odd_rows
 from tests.work import recorded_stages
 
 OPEN_RIDES = 211
+NEW_RIDES = 300
 ACCIDENTS = 17
 
 
 def second_batch(spark, site, most, ended=20, max_age=None):
     """The stages of a batch of over `most` events, odd ones included, that meets open rides."""
     earlier = [start(ride, ride % 2) for ride in range(OPEN_RIDES)]
-    later = [end(ride, 20) for ride in range(ended)] + [start(-n, 12) for n in range(1, 301)]
-    later = with_odd_rows(later)
+    later = [start(ride, 12) for ride in range(-NEW_RIDES, 0)]
+    later = with_odd_rows(later + [end(ride, 20) for ride in range(ended)])
     standing = onset(-1, 0)
     reports = [onset(number, 10 + number) for number in range(ACCIDENTS)]
     reports += [clearance(number, 11 + number) for number in range(ACCIDENTS)]
@@ -50,3 +57,34 @@ def test_a_batch_may_touch_more_open_rides_than_can_be_broadcast(spark, site):
     second_batch(spark, site, most=100, ended=150)
     carried = site.rows("ride_id", name="checkpoint/carried/rides")
     assert [ride for (ride,) in carried if ride >= 0] == list(range(150, OPEN_RIDES))
+
+
+def test_few_expiring_rides_are_read_once_and_only_their_ids_are_shuffled(spark, site):
+    stages = second_batch(spark, site, most=250, max_age=timedelta(minutes=29.5))
+    # One stage counts the rows that the files' footers name, and one reads them.
+    assert sum(OPEN_RIDES <= stage.read < NEW_RIDES for stage in stages) == 2
+    # One stage spreads the batch over the cores, and one brings each ride's events together.
+    assert sum(stage.shuffled >= NEW_RIDES for stage in stages) <= 2
+    carried = site.rows("ride_id", name="checkpoint/carried/rides")
+    assert [ride for (ride,) in carried if ride >= 0] == list(range(21, OPEN_RIDES, 2))
+
+
+def test_expiring_rides_are_followed_through_many_large_batches(spark, site):
+    events = [start(number % 170, number / 4) for number in range(600)]
+    events += [end(number % 170, number / 4 + 2) for number in range(600) if number % 4]
+    reports = [onset(number % 4, number * 3) for number in range(50)] + [clearance(1, 70)]
+    rides, accidents = frame(spark, with_odd_rows(events)), frame(spark, reports * 2, ACCIDENT)
+    max_age, replay, sink = timedelta(minutes=40), Replay(rides, deliveries=4), site.table()
+    streams = replay.feed(rides).stream(), replay.feed(accidents).stream()
+    with overridden(spark, {BROADCAST_ROWS: 250}):
+        replay.run(alert_job(*streams, sink, replay.checkpoint(), max_age))
+    assert_same_rows(sink.read(), ALERTS.rows(alerts(rides, accidents, max_age=max_age)))
+
+
+def test_lapsing_accidents_are_shuffled_once(spark, tmp_path):
+    reports = [onset(1, minute) for minute in (0, 20, 31)] * 2 + [clearance(1, 40), onset(None, 0)]
+    periods = AccidentLog.of(frame(spark, reports, ACCIDENT), max_age=timedelta(minutes=30)).periods
+    with recorded_stages(spark, tmp_path) as stages:
+        found = tuples(periods.select("event_time", "closed_time"))
+    assert sorted(found) == [(at(0), at(30)), (at(31), at(40))]
+    assert sum(stage.shuffled > 0 for stage in stages) == 1
